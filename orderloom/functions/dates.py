@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 
+def timestamp_literal(moment: date | datetime) -> Column:
+    """A zoneless timestamp. ``lit`` alone would read a Python time in the machine's own zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def local_time(utc: ColumnOrName) -> Column:
     """The business's wall-clock time at a UTC timestamp, with daylight saving."""
     return F.convert_timezone(F.lit("UTC"), F.lit(BUSINESS_TIME_ZONE), utc)
@@ -52,7 +59,7 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def epoch_micros(moment: ColumnOrName) -> Column:
     """Microseconds from the start of 1970 to a timestamp."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    epoch = timestamp_literal(date(1970, 1, 1))
     return (seconds_between(epoch, moment) * MICROS_PER_SECOND).cast("bigint")
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import string
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,3 +41,29 @@ def digits_of(text: ColumnOrName) -> Column:
 def non_empty(text: ColumnOrName) -> Column:
     """The text, or null where it is empty."""
     return F.nullif(text, F.lit(""))
+
+
+def tagged(**values: Column) -> Column:
+    """The non-null values as a list of ``keyword:value`` texts, so that different kinds never match."""
+    return F.array_compact(F.array(*(F.concat(F.lit(f"{tag}:"), value) for tag, value in values.items())))
+
+
+def _plain_letters() -> dict[str, str]:
+    """Each Latin letter that Unicode names as an ASCII letter with a mark, mapped to that letter."""
+    marked = re.compile(r"LATIN (?:SMALL|CAPITAL) LETTER ([A-Z])(?: WITH .*)?")
+    matches = {letter: marked.fullmatch(unicodedata.name(letter, "")) for letter in map(chr, range(0x250))}
+    return {letter: match[1].lower() for letter, match in matches.items() if match}
+
+
+_PLAIN_LETTERS = _plain_letters()
+
+
+def fold(text: ColumnOrName) -> Column:
+    """A text with its Latin letters in lower case and without accents."""
+    return F.translate(text, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+
+
+def similarity(left: ColumnOrName, right: ColumnOrName) -> Column:
+    """From 1 for equal texts down to 0, by edit distance over the longer length; 0 if either is missing."""
+    distance = F.try_divide(F.levenshtein(left, right), F.greatest(F.length(left), F.length(right)))
+    return F.coalesce(1 - distance, F.lit(0.0))

@@ -36,6 +36,11 @@ def is_standing_refund() -> Column:
     return is_refund() & (F.col("order_status") != codes.STATUS_CANCELLED)
 
 
+def sale_number() -> Column:
+    """The number of the sale that a raw header belongs with: its own, or the one that it refunds."""
+    return F.when(is_refund(), F.col("original_order")).otherwise(F.col("order_number"))
+
+
 def financial_status(has_refund: Column, net_cents: Column) -> Column:
     """The storefront's name for how much of a sale was paid back. Over-refunded sales stay ``paid``."""
     return (

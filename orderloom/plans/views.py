@@ -169,6 +169,10 @@ class Views:
     def storefront_lines(self) -> DataFrame:
         return storefront_lines.stage_lines(self.raw["store_order_lines"])
 
+    @cached_property
+    def sku_purchases(self) -> DataFrame:
+        return storefront_lines.sku_purchases(self.storefront_lines, self.real_order_headers)
+
     @cached_property
     def classified_lines(self) -> DataFrame:
         index = variants.index_variants(self.product_variants, self.bundle_variants)

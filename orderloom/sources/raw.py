@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from orderloom.concurrency import run_each
+from orderloom.functions.dates import timestamp_literal
 from orderloom.sources import files
 from orderloom.sources.schemas import SCHEMAS
 
@@ -72,10 +74,21 @@ def live(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col("is_deleted"))
 
 
-def read_stream(
-    spark: SparkSession, landing_dir: str, name: str, max_bytes_per_batch: str = "64g"
-) -> DataFrame:
-    """Follow the Parquet files that land anywhere below ``<landing_dir>/<name>``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes_per_batch)
+def arrived_between(
+    raw: Mapping[str, DataFrame], names: Iterable[str], since: datetime | None, until: datetime | None
+) -> dict[str, DataFrame]:
+    """The rows of the named tables that arrived from ``since`` until before ``until``; either may be open."""
+    in_span = F.lit(True)
+    if since is not None:
+        in_span &= F.col("synced_at") >= timestamp_literal(since)
+    if until is not None:
+        in_span &= F.col("synced_at") < timestamp_literal(until)
+    return {name: raw[name].where(in_span) for name in names}
+
+
+def read_stream(spark: SparkSession, landing_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Follow the Parquet files that land below ``<landing_dir>/<name>``, at most ``max_files`` a batch."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(f"{landing_dir}/{name}")

@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Mapping
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.functions import named
+from orderloom.concurrency import run_each
 from orderloom.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -37,15 +38,15 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write several tables side by side, each as ``<folder>/<name>.parquet``, and return the stored ones."""
+    stored = run_each(spark, lambda name: write_table(tables[name], f"{folder}/{name}.parquet"), tables)
+    return dict(zip(tables, stored, strict=True))
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into a working table and return that table.
 
     Unlike a cache the table survives the loss of executors, and Spark plans later joins from its real size.
     """
     return write_table(rows, f"{new_folder(rows.sparkSession, purpose)}/rows")
-
-
-def materialize_and_measure(rows: DataFrame, purpose: str, **metrics: Column) -> tuple[DataFrame, dict]:
-    """Like ``materialize``, and return the given aggregates of the rows without a second pass."""
-    observation = Observation()
-    return materialize(rows.observe(observation, *named(**metrics)), purpose), observation.get

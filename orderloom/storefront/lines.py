@@ -42,6 +42,12 @@ def stage_lines(store_order_lines: DataFrame) -> DataFrame:
     return store_order_lines.withColumns(prices).withColumnsRenamed(_RENAMED).drop(*unused)
 
 
+def sku_purchases(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Who bought how many of which sku when: the staged lines that have a sku, on the given orders."""
+    with_sku = lines.where(F.col("sku") != "").select("order_id", "sku", "quantity_ordered")
+    return lookup(with_sku, headers.select("order_id", "customer_id", "created_at"), "order_id", "inner")
+
+
 def classify(lines: DataFrame, variant_index: DataFrame) -> DataFrame:
     """Add the bundle type and gift tag of a line's variant, from ``catalog.variants.index_variants``.
 

@@ -207,9 +207,13 @@ def _members_of_orders(headers: DataFrame, members: DataFrame) -> DataFrame:
     return matched.drop("customer_id").dropDuplicates(["order_id"])
 
 
-def _flat_address(address: str, prefix: str) -> list[Column]:
-    names = {"province_code": "state"}
-    return [F.col(f"{address}.{field}").alias(prefix + names.get(field, field)) for field in _ADDRESS_FIELDS]
+def flat_addresses() -> list[Column]:
+    """The fields of a raw order's two addresses as ``ship_to_*`` and ``bill_to_*`` columns."""
+    return [
+        F.col(f"{address}.{field}").alias(f"{prefix}_{'state' if field == 'province_code' else field}")
+        for prefix, address in (("ship_to", "shipping_address"), ("bill_to", "billing_address"))
+        for field in _ADDRESS_FIELDS
+    ]
 
 
 def conform_orders(
@@ -245,8 +249,7 @@ def conform_orders(
             *REFUND_COLUMNS,
             *LABEL_COLUMNS,
             *attributes,
-            *_flat_address("shipping_address", "ship_to_"),
-            *_flat_address("billing_address", "bill_to_"),
+            *flat_addresses(),
             *_CHECKOUT_COLUMNS,
             "test",
             "synced_at",
