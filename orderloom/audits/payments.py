@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions import named
+from orderloom.functions.dates import whole_seconds
 from orderloom.functions.money import cents, list_cents
 from orderloom.operators.sequences import close_successors
 from orderloom.storefront import payments
 
-DUPLICATE_WINDOW_SECONDS = 600
-
 # Codes of this type are already taken off the shipping price.
 _SHIPPING_CODE_TYPE = "shipping"
 
@@ -51,16 +52,16 @@ def reconcile_refunds(store_refunds: DataFrame, store_transactions: DataFrame) -
     return both.withColumn("finding", finding)
 
 
-def repeated_charges(store_transactions: DataFrame, within_seconds: int = DUPLICATE_WINDOW_SECONDS) -> DataFrame:
+def repeated_charges(store_transactions: DataFrame, within: timedelta = timedelta(minutes=10)) -> DataFrame:
     """Charges that soon follow another of the same order, amount and gateway. A redelivery is not one."""
     is_charge = (F.col("kind") == payments.SALE) & payments.succeeded() & (F.col("amount") > 0)
     real_charges = store_transactions.where(is_charge & payments.is_not_test())
     charges = payments.once_each(real_charges, "gateway", "amount", "created_at")
     same_charge = ["order_id", "amount", "gateway"]
-    return close_successors(charges, same_charge, "created_at", "transaction_id", within_seconds).select(
+    return close_successors(charges, same_charge, "created_at", "transaction_id", within).select(
         "transaction_id",
         "previous_id",
         "order_id",
         "gateway",
-        *named(amount_cents=cents("amount"), gap_seconds=F.floor("gap_seconds").cast("bigint")),
+        *named(amount_cents=cents("amount"), gap_seconds=whole_seconds("gap")),
     )

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions import is_true, named
-from orderloom.functions.dates import SECONDS_PER_DAY, month_start, seconds_between
+from orderloom.functions.dates import elapsed, month_start, whole_seconds
 from orderloom.functions.money import cents, total
 from orderloom.legacy.codes import DISCOUNT_SKU, REWARD_CREDIT_SKU
 from orderloom.operators.frames import union_all
@@ -57,6 +58,9 @@ CHANGE_TIMES = (
     Field("store_refunds", "created_at"),
 )
 
+# More than a day, counted in whole seconds.
+_LATE_FROM = timedelta(days=1, seconds=1)
+
 _CHECK = ["table_name", "column_name"]
 
 
@@ -138,16 +142,16 @@ def sync_lag(raw: Mapping[str, DataFrame]) -> DataFrame:
         is_redelivered = Field(field.table, "id") in UNIQUE_FIELDS
         return (rows.distinct() if is_redelivered else rows).withColumn("table_name", F.lit(field.table))
 
-    lag = F.floor(seconds_between("changed_at", "synced_at")).cast("bigint")
+    lag = elapsed("changed_at", "synced_at")
     return (
         union_all(map(arrivals, CHANGE_TIMES))
         .groupBy("table_name", month_start("changed_at").alias("change_month"))
         .agg(
             *named(
                 row_count=F.count("*"),
-                late_rows=F.count_if(lag > SECONDS_PER_DAY),
+                late_rows=F.count_if(lag >= _LATE_FROM),
                 next_month_rows=F.count_if(month_start("synced_at") > month_start("changed_at")),
-                max_lag_seconds=F.max(lag),
+                max_lag_seconds=whole_seconds(F.max(lag)),
                 last_synced_at=F.max("synced_at"),
             )
         )

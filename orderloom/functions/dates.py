@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,10 +12,6 @@ from orderloom.functions import ColumnOrName, as_column
 # The zone in which the business keeps its books.
 BUSINESS_TIME_ZONE = "America/Boise"
 
-MICROS_PER_SECOND = 1_000_000
-SECONDS_PER_HOUR = 3_600
-SECONDS_PER_DAY = 86_400
-
 
 def timestamp_literal(moment: date | datetime) -> Column:
     """A zoneless timestamp. ``lit`` alone would read a Python time in the machine's own zone."""
@@ -52,21 +48,26 @@ def hour_start(moment: ColumnOrName) -> Column:
     return date_of(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
 
 
-def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """The exact seconds, with their fraction, from one timestamp to another."""
-    return (as_column(end) - as_column(start)).cast("decimal(20,6)")
+def elapsed(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The exact interval from one timestamp to another, which can be compared with a ``timedelta``."""
+    return as_column(end) - as_column(start)
+
+
+def whole_seconds(interval: ColumnOrName) -> Column:
+    """The seconds of an interval, rounded down also when it is negative."""
+    return F.floor(as_column(interval).cast("decimal(20,6)")).cast("bigint")
 
 
 def epoch_micros(moment: ColumnOrName) -> Column:
     """Microseconds from the start of 1970 to a timestamp."""
-    epoch = timestamp_literal(date(1970, 1, 1))
-    return (seconds_between(epoch, moment) * MICROS_PER_SECOND).cast("bigint")
+    seconds = elapsed(timestamp_literal(date(1970, 1, 1)), moment).cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("bigint")
 
 
-def time_slot(moment: ColumnOrName, seconds: int) -> Column:
-    """Number the consecutive slots of the given length and return the one a timestamp falls in."""
-    micros, width = epoch_micros(moment), F.lit(seconds * MICROS_PER_SECOND)
-    return F.call_function("div", micros - F.pmod(micros, width), width)
+def time_slot(moment: ColumnOrName, length: timedelta) -> Column:
+    """Number consecutive slots, each a whole number of seconds long, and return a timestamp's slot."""
+    seconds = elapsed(timestamp_literal(date.min), moment).cast("bigint")
+    return F.call_function("div", seconds, F.lit(int(length.total_seconds())))
 
 
 def parse_period(text: ColumnOrName) -> Column:

@@ -18,19 +18,22 @@ from orderloom.sources.scratch import materialize
 
 # One shared buyer is a coincidence.
 _MIN_SHARED_BUYERS = 2
+# Similarities are integers, so that their sum, and with it the ranking, does not depend on row order.
+_SIMILARITY_SCALE = 10**9
 
 
 def _nearest_neighbours(owned: DataFrame, neighbours: int) -> DataFrame:
-    """For each ``item``, the skus most like it by cosine ``similarity``, as ``neighbour``."""
+    """For each ``item``, a list of the skus most like it, each with its cosine similarity."""
     both_ways = F.array(record(item="item_a", neighbour="item_b"), record(item="item_b", neighbour="item_a"))
     cosine = F.col("baskets") / (F.sqrt("baskets_a") * F.sqrt("baskets_b"))
     closeness = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("similarity"), "neighbour"))
     return (
         shared_baskets(owned, _MIN_SHARED_BUYERS)
-        .select(F.inline(both_ways), cosine.cast("decimal(8,7)").alias("similarity"))
+        .select(F.inline(both_ways), (cosine * _SIMILARITY_SCALE).cast("bigint").alias("similarity"))
         .withColumn("closeness", closeness)
         .where(F.col("closeness") <= neighbours)
-        .drop("closeness")
+        .groupBy("item")
+        .agg(F.collect_list(F.struct("neighbour", "similarity")).alias("neighbours"))
     )
 
 
@@ -51,15 +54,24 @@ def recommend(purchases: DataFrame, count: int = 10, neighbours: int = 30) -> Da
     owned = purchases.select(*named(basket="customer_id", item="sku")).dropna().distinct()
     owned = materialize(owned, "owned-skus")
     model = materialize(_nearest_neighbours(owned, neighbours), "sku-neighbours")
-    similar = lookup(owned, model, "item", "inner").select("basket", "similarity", *named(item="neighbour"))
-    best_first = Window.partitionBy("basket").orderBy(
-        F.desc_nulls_last("score"), F.asc_nulls_last("popularity"), "item"
-    )
+    seeds = union_all([owned.withColumn("is_owned", F.lit(True)), _popular_candidates(owned, count)])
+    itself = F.array(record(neighbour="item", similarity=F.lit(0).cast("bigint")))
+    reached = F.coalesce(F.when(F.col("is_owned"), F.concat(itself, "neighbours")), itself)
+    is_seed = F.col("neighbour") == F.col("item")
+    best_first = Window.partitionBy("basket").orderBy(F.desc("score"), F.asc_nulls_last("popularity"), "neighbour")
+    # Dealing customers out before their skus fan out into neighbours keeps those many rows off the network.
     return (
-        union_all([similar, _popular_candidates(owned, count), owned.withColumn("is_owned", F.lit(True))])
-        .groupBy("basket", "item")
-        .agg(*named(score=F.sum("similarity"), popularity=F.min("popularity"), times_owned=F.count("is_owned")))
-        .where(F.col("times_owned") == 0)
-        .select(*named(customer_id="basket", sku_rank=F.row_number().over(best_first), sku="item"))
+        lookup(seeds.repartition("basket"), model, "item")
+        .select("basket", "item", "is_owned", "popularity", F.inline(reached))
+        .groupBy("basket", "neighbour")
+        .agg(
+            *named(
+                score=F.sum("similarity"),
+                popularity=F.min(F.when(is_seed, F.col("popularity"))),
+                is_new=F.count_if(is_seed & F.col("is_owned")) == 0,
+            )
+        )
+        .where("is_new")
+        .select(*named(customer_id="basket", sku_rank=F.row_number().over(best_first), sku="neighbour"))
         .where(F.col("sku_rank") <= count)
     )

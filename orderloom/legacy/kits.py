@@ -38,7 +38,7 @@ def find_kits(lines: DataFrame, groups: Groups) -> DataFrame:
     is_positioned = (kit_line > 0) | ((kit_line == 0) & is_flagged_head())
     is_detailed = F.col("bonus_period") >= codes.FIRST_DETAILED_PERIOD
     in_kit = (F.col("skuable_type") == BUNDLE) | (is_detailed & is_positioned)
-    marked = lines.withColumns(
+    marked = groups.prepare(lines).withColumns(
         {
             "in_kit": is_true(in_kit),
             "is_head": is_true(in_kit & (kit_line == 0)),
@@ -88,7 +88,7 @@ def _match_heads(lines: DataFrame, groups: Groups) -> DataFrame:
     )
     head_price = record(line_id="order_line_id", suggested_cents="suggested_cents")
     return groups.attach(
-        lines,
+        groups.prepare(lines),
         component_sum=Over(F.sum(F.when(F.col("is_component"), or_zero("suggested_cents"))), _KIT_GROUP),
         head_below=Over(F.max(F.when(F.col("is_head"), head_price)), [*_KIT_GROUP, position + kit_line]),
         head_above=Over(F.max(F.when(F.col("is_head"), head)), [*_KIT_GROUP, position - kit_line]),
@@ -128,12 +128,12 @@ def _kit_of_component() -> Column:
 def allocate(lines: DataFrame, groups: Groups) -> DataFrame:
     """Spread each head's price over its components in proportion to their list prices.
 
-    ``lines`` come from ``find_kits``. Adds ``is_allocated``, ``allocated_cents`` and the struct ``kit``.
+    Adds the columns of ``find_kits``, ``is_allocated``, ``allocated_cents`` and the struct ``kit``.
     A component that no head stands the right distance from is a stray: it dilutes the shares of its
     group but receives nothing.
     """
     has_head = F.col("head_above").isNotNull() | F.col("head_below").isNotNull()
-    return _match_heads(lines, groups).withColumns(
+    return _match_heads(find_kits(lines, groups), groups).withColumns(
         {
             "is_allocated": F.col("head_sku").isNotNull() & has_head,
             "allocated_cents": _allocated_cents(),

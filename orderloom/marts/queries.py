@@ -160,14 +160,14 @@ def gift_card_uses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def legacy_kit_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per legacy kit sold, with its contents."""
-    return bundles.kit_purchases(Views.read(spark, source_dir).order_lines)
+    return bundles.kit_purchases(Views.read(spark, source_dir).purchase_lines)
 
 
 def custom_bundle_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
     """The bundles that storefront buyers put together, recovered from the properties of their lines."""
-    return bundles.custom_purchases(Views.read(spark, source_dir).order_lines)
+    return bundles.custom_purchases(Views.read(spark, source_dir).purchase_lines)
 
 
 def loyalty_box_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per loyalty box sold, with its contents."""
-    return bundles.box_purchases(Views.read(spark, source_dir).order_lines)
+    return bundles.box_purchases(Views.read(spark, source_dir).purchase_lines)

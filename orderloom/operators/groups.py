@@ -1,19 +1,19 @@
-"""Give each row values computed over its group, by the cheapest plan that the group sizes allow.
+"""Give each row values computed over its group, by the cheapest plan that the group's size allows.
 
 Windows do this with one shuffle, however many values are needed, but hold a whole group in one task.
-``choose_groups`` therefore counts the groups first and, if any is too large, switches to partial
-aggregates that are joined back. Both plans give the same rows.
+``GroupSizes`` therefore counts the groups first, and sends the rows of any that are too large through
+partial aggregates that are joined back. A job is written once, against ``Groups``, and serves both plans.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions import ColumnOrName, as_column
+from orderloom.functions import ColumnOrName, named
 from orderloom.operators.joins import lookup
 from orderloom.operators.sequences import totals_before
 from orderloom.sources.scratch import materialize
@@ -32,16 +32,28 @@ class Over(NamedTuple):
 class Groups(Protocol):
     """A way to compute over groups. Every set of keys must include the key that was counted."""
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Make costly rows cheap for the other methods, which may read them several times."""
+
     def attach(self, rows: DataFrame, **columns: Over) -> DataFrame:
         """Add each aggregate as a column."""
 
     def max_before(self, rows: DataFrame, key: str, position: str, value: Column, name: str) -> DataFrame:
         """Add the greatest value among the key's rows with a lower position; neither may be null."""
 
+    def shortlist(self, rows: DataFrame, flag: str, keys: Sequence[str], row_id: str, first: int) -> DataFrame:
+        """Add ``shortlisted``, true on few enough of the flagged rows that a task can hold those of a key.
+
+        Each key's ``first`` flagged rows by id are always among them.
+        """
+
 
 class WindowedGroups:
     """For groups that each fit in a task."""
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def attach(self, rows: DataFrame, **columns: Over) -> DataFrame:
         return rows.withColumns(
             {name: aggregate.over(Window.partitionBy(*keys)) for name, (aggregate, keys) in columns.items()}
@@ -51,26 +63,52 @@ class WindowedGroups:
         in_order = Window.partitionBy(key).orderBy(F.col(position).cast("bigint"))
         return rows.withColumn(name, F.max(value).over(in_order.rangeBetween(Window.unboundedPreceding, -1)))
 
+    def shortlist(self, rows: DataFrame, flag: str, keys: Sequence[str], row_id: str, first: int) -> DataFrame:
+        return rows.withColumn("shortlisted", F.col(flag))
+
 
 class SplitGroups:
-    """For groups of any size: they are aggregated before the shuffle, and the joins split hot keys."""
+    """For groups of any size: they are reduced before the shuffle, and the joins split hot keys."""
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows, "groups")
 
     def attach(self, rows: DataFrame, **columns: Over) -> DataFrame:
-        result = stored = materialize(rows, "groups")
+        result = rows
         for name, (aggregate, keys) in columns.items():
-            aliases = {f"_{name}_key_{index}": as_column(key) for index, key in enumerate(keys)}
-            per_group = stored.withColumns(aliases).groupBy(*aliases).agg(aggregate.alias(name))
-            same_group = [key.eqNullSafe(F.col(alias)) for alias, key in aliases.items()]
-            result = result.join(per_group, same_group, "left").drop(*aliases)
+            # Unlike separate join keys, null fields of a struct match. The hash only makes sorting cheap.
+            group = {"_hash": F.xxhash64(*keys), "_keys": F.struct(*keys)}
+            per_group = rows.groupBy(*named(**group)).agg(aggregate.alias(name))
+            result = self._join_back(result.withColumns(group), per_group, list(group)).drop(*group)
         return result
 
     def max_before(self, rows: DataFrame, key: str, position: str, value: Column, name: str) -> DataFrame:
-        stored = materialize(rows, "groups")
-        return lookup(stored, totals_before(stored, [key], position, F.max, value, name), [key, position])
-
-
-def choose_groups(rows: DataFrame, key: str) -> Groups:
-    """Count the rows per key and pick the plan. Runs one job that reads only that column."""
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    oversized = rows.groupBy(key).count().where(F.col("count") > limit)
-    return WindowedGroups() if oversized.isEmpty() else SplitGroups()
+        return self._join_back(rows, totals_before(rows, [key], position, F.max, value, name), [key, position])
+
+    def shortlist(self, rows: DataFrame, flag: str, keys: Sequence[str], row_id: str, first: int) -> DataFrame:
+        # Spark applies a limit on a row number in every task before it shuffles.
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(row_id))
+        leading = rows.where(flag).withColumn("_place", place).where(F.col("_place") <= first)
+        return rows.join(leading.select(row_id, F.lit(True).alias("shortlisted")), row_id, "left")
+
+    @staticmethod
+    def _join_back(rows: DataFrame, results: DataFrame, on: Sequence[str]) -> DataFrame:
+        # If Spark switched to a broadcast after shuffling, it would no longer split the hot partitions.
+        return lookup(rows, results.hint("merge"), on)
+
+
+class GroupSizes:
+    """Which keys of a table have too many rows for one task. Counting them reads only the key column."""
+
+    def __init__(self, table: DataFrame, key: str) -> None:
+        limit = int(table.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+        oversized = table.groupBy(key).count().where(F.col("count") > limit).select(key)
+        self.key = key
+        self.oversized = None if oversized.isEmpty() else materialize(oversized, "oversized-keys")
+
+    def apply(self, rows: DataFrame, job: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
+        """Run a job that never looks across keys on rows drawn from the counted table."""
+        if self.oversized is None:
+            return job(rows, WindowedGroups())
+        ordinary = job(lookup(rows, self.oversized, self.key, "left_anti"), WindowedGroups())
+        return ordinary.unionByName(job(lookup(rows, self.oversized, self.key, "left_semi"), SplitGroups()))

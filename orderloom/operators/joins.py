@@ -13,16 +13,23 @@ from orderloom.sources import files
 
 MAX_BROADCAST_FILE_BYTES = 8 * 1024 * 1024
 _MORE_THAN_ANY_PARTITION_COUNT = 2**31 - 1
+_FORCE_SPLIT_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join facts to a dimension so that a key holding much of the facts is split over many tasks.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A dimension
-    that was just aggregated or joined on the key is already partitioned by it, gets no shuffle, and so
-    turns the split off. Coalescing to more partitions than there are moves no data but makes Spark forget
-    that partitioning. Spark can still broadcast the dimension, or drop the join if no column of it is used.
+    Adaptive execution can split a skewed join, but left alone it declines in two common cases:
+
+    * The dimension was just aggregated or joined on the key, and so needs no shuffle of its own.
+      Coalescing to more partitions than there are moves no data but makes Spark forget that partitioning.
+    * The next step would need another shuffle. Unless the session says otherwise, that is accepted here.
+
+    Spark can still broadcast the dimension, or drop the join if none of its columns is used.
     """
+    settings = facts.sparkSession.conf
+    if settings.get(_FORCE_SPLIT_SETTING, None) is None:
+        settings.set(_FORCE_SPLIT_SETTING, "true")
     keys = [on] if isinstance(on, str) else list(on)
     return facts.join(dimension.coalesce(_MORE_THAN_ANY_PARTITION_COUNT), keys, how)
 

@@ -8,16 +8,19 @@ pass only one summary row per segment through a window over the group.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.functions import ColumnOrName, is_true, named, record
-from orderloom.functions.dates import SECONDS_PER_HOUR, seconds_between, time_slot
+from orderloom.functions.dates import elapsed, time_slot
 from orderloom.functions.money import or_zero
 from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import materialize
 
+_HOUR = timedelta(hours=1)
+
 
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
@@ -67,23 +70,22 @@ def with_descending_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     return lookup(ranked, ahead, "_position").withColumn(name, or_zero(name) + 1).drop("_position")
 
 
-def close_successors(
-    rows: DataFrame, keys: Sequence[str], moment: str, row_id: str, max_gap_seconds: int
-) -> DataFrame:
-    """The rows that follow their predecessor in the group by at most ``max_gap_seconds``.
+def close_successors(rows: DataFrame, keys: Sequence[str], moment: str, row_id: str, within: timedelta) -> DataFrame:
+    """The rows that follow their predecessor in the group ``within`` a span, with ``previous_id`` and ``gap``.
 
-    Rows are ordered by ``moment``, then ``row_id``. Adds ``previous_id`` and the exact ``gap_seconds``.
-    A predecessor that close lies in the row's own time slot or the one before, so each row is also lent
-    to the next slot and no task needs more of a group than two slots.
+    Rows are ordered by ``moment``, then ``row_id``. Segments are an hour longer than the span, and a row
+    near the end of one is also lent to the next, where it may be the predecessor.
     """
-    in_slot = Window.partitionBy(*keys, F.col("_slot") + F.col("_lent")).orderBy(moment, row_id)
-    gap = seconds_between(F.lag(moment).over(in_slot), moment)
+    length = within + _HOUR
+    own_segment = time_slot(moment, length)
+    segments = F.sequence(own_segment, time_slot(F.col(moment) + within, length))
+    in_segment = Window.partitionBy(*keys, "_segment").orderBy(moment, row_id)
+    gap = elapsed(F.lag(moment).over(in_segment), moment)
     return (
-        rows.withColumn("_slot", time_slot(moment, max_gap_seconds))
-        .withColumn("_lent", F.explode(F.lit([0, 1])))
-        .withColumns({"previous_id": F.lag(row_id).over(in_slot), "gap_seconds": gap})
-        .where((F.col("_lent") == 0) & (F.col("gap_seconds") <= max_gap_seconds))
-        .drop("_slot", "_lent")
+        rows.withColumn("_segment", F.explode(segments))
+        .withColumns({"previous_id": F.lag(row_id).over(in_segment), "gap": gap})
+        .where((F.col("_segment") == own_segment) & (F.col("gap") <= within))
+        .drop("_segment")
     )
 
 
@@ -96,7 +98,7 @@ def value_runs(rows: DataFrame, key: str, moment: str, tie_breakers: Sequence[st
     segment = [key, "_segment"]
     in_time = Window.partitionBy(*segment).orderBy(moment, *tie_breakers)
     changes = materialize(
-        rows.withColumn("_segment", time_slot(moment, SECONDS_PER_HOUR))
+        rows.withColumn("_segment", time_slot(moment, _HOUR))
         .select(
             *segment,
             value,

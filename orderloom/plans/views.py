@@ -19,7 +19,7 @@ from orderloom.legacy import lines as legacy_lines
 from orderloom.legacy import orders as legacy_orders
 from orderloom.legacy.members import stage_members
 from orderloom.marts import bundles, discounts, members, migration, orders, refunds, rewards
-from orderloom.operators.groups import Groups, choose_groups
+from orderloom.operators.groups import Groups, GroupSizes
 from orderloom.operators.joins import broadcast_if_small
 from orderloom.sources.raw import RawTables
 from orderloom.storefront import lines as storefront_lines
@@ -47,6 +47,7 @@ class Views:
     def __init__(self, raw: Mapping[str, DataFrame], ignore_null_references: bool = False) -> None:
         self.raw = raw
         self.ignore_null_references = ignore_null_references
+        self.stored: dict[str, DataFrame] = {}
 
     @classmethod
     def read(cls, spark: SparkSession, source_dir: str, ignore_null_references: bool = False) -> Self:
@@ -55,6 +56,7 @@ class Views:
 
     def use_stored(self, name: str, table: DataFrame) -> None:
         """Let the views assembled from now on read a stored table instead of computing view ``name``."""
+        self.stored[name] = table
         setattr(self, name, table)
 
     # Catalog
@@ -98,17 +100,20 @@ class Views:
         return legacy_lines.attach_orders(self.legacy_lines, self.legacy_orders)
 
     @cached_property
-    def _legacy_groups(self) -> Groups:
-        return choose_groups(self.raw["legacy_order_lines"], "order_number")
+    def _legacy_order_sizes(self) -> GroupSizes:
+        return GroupSizes(self.raw["legacy_order_lines"].withColumnRenamed("order_number", "order_id"), "order_id")
+
+    def _lines_of(self, is_refund: bool | None) -> DataFrame:
+        wanted = F.col("is_refund").isNotNull() if is_refund is None else F.col("is_refund") == is_refund
+        return self.legacy_lines_with_orders.where(wanted)
 
     def lines_with_kits(self, is_refund: bool | None = None) -> DataFrame:
         """The lines of legacy refunds, of sales, or by default of both, with their kits marked."""
-        wanted = F.col("is_refund").isNotNull() if is_refund is None else F.col("is_refund") == is_refund
-        return kits.find_kits(self.legacy_lines_with_orders.where(wanted), self._legacy_groups)
+        return self._legacy_order_sizes.apply(self._lines_of(is_refund), kits.find_kits)
 
     def lines_with_kit_prices(self, is_refund: bool | None = None) -> DataFrame:
         """``lines_with_kits``, with each kit's price spread over its components."""
-        return kits.allocate(self.lines_with_kits(is_refund), self._legacy_groups)
+        return self._legacy_order_sizes.apply(self._lines_of(is_refund), kits.allocate)
 
     @cached_property
     def legacy_sold_lines(self) -> DataFrame:
@@ -174,24 +179,32 @@ class Views:
         return storefront_lines.sku_purchases(self.storefront_lines, self.real_order_headers)
 
     @cached_property
-    def classified_lines(self) -> DataFrame:
+    def variant_index(self) -> DataFrame:
         index = variants.index_variants(self.product_variants, self.bundle_variants)
-        index = broadcast_if_small(index, bounded_by=self.raw["store_products"])
-        return storefront_lines.classify(self.storefront_lines, index)
+        return broadcast_if_small(index, bounded_by=self.raw["store_products"])
+
+    @cached_property
+    def _storefront_order_sizes(self) -> GroupSizes:
+        return GroupSizes(self.raw["store_order_lines"], "order_id")
 
     @cached_property
-    def _storefront_groups(self) -> Groups:
-        return choose_groups(self.raw["store_order_lines"], "order_id")
+    def lines_with_terms(self) -> DataFrame:
+        return with_order_terms(self.storefront_lines, self.raw["store_orders"])
 
-    def with_boxes(self, lines: DataFrame) -> DataFrame:
-        """Staged or classified storefront lines with the loyalty boxes that they came in."""
-        with_terms = with_order_terms(lines, self.raw["store_orders"])
-        return loyalty_boxes.find_boxes(with_terms, self._storefront_groups)
+    @cached_property
+    def lines_with_boxes(self) -> DataFrame:
+        return self._storefront_order_sizes.apply(self.lines_with_terms, loyalty_boxes.find_boxes)
+
+    def _with_box_prices(self, lines_with_terms: DataFrame) -> DataFrame:
+        def price(lines: DataFrame, groups: Groups) -> DataFrame:
+            classified = storefront_lines.classify(loyalty_boxes.find_boxes(lines, groups), self.variant_index)
+            return loyalty_boxes.allocate(storefront_lines.without_loyalty_boxes(classified), groups)
+
+        return self._storefront_order_sizes.apply(lines_with_terms, price)
 
     @cached_property
     def lines_with_box_prices(self) -> DataFrame:
-        goods = storefront_lines.without_loyalty_boxes(self.with_boxes(self.classified_lines))
-        return loyalty_boxes.allocate(goods, self._storefront_groups)
+        return self._with_box_prices(self.lines_with_terms)
 
     @cached_property
     def storefront_sold_lines(self) -> DataFrame:
@@ -199,7 +212,9 @@ class Views:
 
     @cached_property
     def storefront_refunded_lines(self) -> DataFrame:
-        return storefront_lines.conform_refunded_lines(self.raw["store_refunds"], self.storefront_sold_lines)
+        lines = storefront_lines.on_refunded_orders(self.lines_with_terms, self.raw["store_refunds"])
+        sold = storefront_lines.conform_sold_lines(self._with_box_prices(lines))
+        return storefront_lines.conform_refunded_lines(self.raw["store_refunds"], sold)
 
     # Rewards
 
@@ -264,9 +279,17 @@ class Views:
     def reward_credits(self) -> DataFrame:
         return rewards.unify_rewards(self.redeemed_codes, self.orders, self.legacy_credits)
 
+    @cached_property
+    def purchase_lines(self) -> DataFrame:
+        """``order_lines`` for telling purchases apart, which does not take a line's full list of boxes."""
+        if "order_lines" in self.stored:
+            return self.order_lines
+        brief = self.lines_with_box_prices.withColumn("boxes", F.col("first_boxes"))
+        return orders.unify_lines(storefront_lines.conform_sold_lines(brief), self.legacy_sold_lines, self.orders)
+
     @cached_property
     def bundle_purchases(self) -> DataFrame:
-        return bundles.unify_purchases(self.order_lines, self.orders)
+        return bundles.unify_purchases(self.purchase_lines, self.orders)
 
 
 class V1Views(Views):

@@ -80,9 +80,9 @@ class Warehouse:
 
     def read(self, mart: str) -> DataFrame:
         """A stored mart."""
-        if mart not in self._stored:
-            self._remember(mart, self.spark.read.parquet(self.path(mart)))
-        return self._stored[mart]
+        if mart not in self._views.stored:
+            self._views.use_stored(mart, self.spark.read.parquet(self.path(mart)))
+        return self._views.stored[mart]
 
     def write(self, mart: str) -> DataFrame:
         """Compute one mart, replace its stored table and return that table.
@@ -90,8 +90,8 @@ class Warehouse:
         Marts that it depends on are read from storage if this object has written or read them, and are
         otherwise computed on the way.
         """
-        self._remember(mart, scratch.write_table(getattr(self._views, mart), self.path(mart)))
-        return self._stored[mart]
+        self._views.use_stored(mart, scratch.write_table(getattr(self._views, mart), self.path(mart)))
+        return self._views.stored[mart]
 
     def build(self, marts: Collection[str] = MARTS, resume: bool = False) -> set[str]:
         """Check the sources, then write the given marts, each after those that it reads.
@@ -114,6 +114,14 @@ class Warehouse:
             run_each(self.spark, finish, [mart for mart in layer if mart in marts and mart not in reused])
         return reused
 
+    def register(self, marts: Collection[str] = MARTS) -> None:
+        """Offer stored marts to SQL as ``<schema>.<mart>``; earlier generations as ``<schema>_v1.<mart>``."""
+        suffix = "" if self.generation == "current" else f"_{self.generation}"
+        for mart in marts:
+            schema, location = MARTS[mart].schema + suffix, self.path(mart).replace("`", "``")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{mart} AS SELECT * FROM parquet.`{location}`")
+
     def control_totals(self, marts: Collection[str] = MARTS) -> DataFrame:
         """The row count and control total of each stored mart, for comparing one build with another."""
         return union_all(self._control_total(mart) for mart in marts)
@@ -134,13 +142,8 @@ class Warehouse:
         """Start afresh: plans made earlier hold lists of files that a new build replaces."""
         raw = RawTables(self.spark, self.source_dir)
         self._views = GENERATIONS[self.generation](raw, self.ignore_null_references)
-        self._stored: dict[str, DataFrame] = {}
         return raw
 
-    def _remember(self, mart: str, table: DataFrame) -> None:
-        self._stored[mart] = table
-        self._views.use_stored(mart, table)
-
     def _build_number(self, resume: bool) -> int:
         folder = f"{self.root}/_builds"
         latest = max((int(name) for name in files.names_in(self.spark, folder) if name.isdigit()), default=0)

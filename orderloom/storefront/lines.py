@@ -133,6 +133,12 @@ def conform_sold_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def on_refunded_orders(lines: DataFrame, store_refunds: DataFrame) -> DataFrame:
+    """The staged lines of the orders that have a refunded line: all that is needed to price those lines."""
+    refunded = lines.join(refunded_lines(store_refunds).select("order_line_id").distinct(), "order_line_id")
+    return lookup(lines, refunded.select("order_id").distinct(), "order_id", "left_semi")
+
+
 def conform_refunded_lines(store_refunds: DataFrame, sold_lines: DataFrame) -> DataFrame:
     """Refunded lines in cents with their order and product; those of unknown lines stay, with nulls.
 

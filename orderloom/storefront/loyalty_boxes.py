@@ -13,11 +13,22 @@ from orderloom.functions import is_true, record
 from orderloom.functions.money import FRACTIONAL_CENTS, or_zero, prorate, whole
 from orderloom.operators.groups import Groups, Over
 
+# However many boxes a line came in, only the first two count towards its price.
+_CHARGED_BOXES = 2
+
+
+def _named_among(order_boxes: str) -> Column:
+    """The boxes in a list that the line's discounts name, by id; null if there are none."""
+    named = F.filter(order_boxes, lambda box: F.array_contains("box_skus", box["sku"]))
+    return F.when(F.arrays_overlap("box_skus", f"{order_boxes}.sku"), F.sort_array(named))
+
 
 def find_boxes(lines: DataFrame, groups: Groups) -> DataFrame:
-    """Add ``boxes``: the lines of the same order that a line's discounts name, by id; null if none.
+    """Add ``boxes``: the lines of the same order that a line's discounts name, in whole dollars.
 
-    ``lines`` come from ``discounts.with_order_terms``. A box's amounts are rounded to whole dollars.
+    ``lines`` come from ``discounts.with_order_terms``. ``first_boxes`` is the same list, except that it may
+    stop after the charged boxes of each sku. Prices depend on that one alone, so they stay cheap even if an
+    order repeats a box thousands of times; Spark only builds the full list for a job that returns it.
     """
     box = record(
         box_line_id="order_line_id",
@@ -28,17 +39,15 @@ def find_boxes(lines: DataFrame, groups: Groups) -> DataFrame:
         subtotal_dollars=whole(F.col("price") * F.col("quantity_ordered")),
         total_dollars=whole("pre_tax_price"),
     )
-    with_order_boxes = groups.attach(
-        lines, order_boxes=Over(F.collect_list(F.when(F.col("is_box"), box)), ["order_id"])
-    )
-    named_boxes = F.filter("order_boxes", lambda candidate: F.array_contains("box_skus", candidate["sku"]))
-    has_box = F.arrays_overlap("box_skus", "order_boxes.sku")
-    return with_order_boxes.withColumn("boxes", F.when(has_box, F.sort_array(named_boxes))).drop("order_boxes")
+    marked = groups.shortlist(groups.prepare(lines), "is_box", ["order_id", "sku"], "order_line_id", _CHARGED_BOXES)
+    flags = {"boxes": "is_box", "first_boxes": "shortlisted"}
+    of_order = {name: Over(F.collect_list(F.when(F.col(flag), box)), ["order_id"]) for name, flag in flags.items()}
+    return groups.attach(marked, **of_order).withColumns({name: _named_among(name) for name in flags})
 
 
 def _box_cents(field: str) -> Column:
-    """An amount of the first box plus that of the second, if any. Further boxes are not charged."""
-    dollars = F.col("boxes")[field]
+    """An amount of the charged boxes: null if that of the first is, while a missing second adds nothing."""
+    dollars = F.col("first_boxes")[field]
     return (F.get(dollars, 0) + or_zero(F.get(dollars, 1))) * 100
 
 
@@ -48,13 +57,13 @@ def allocate(lines: DataFrame, groups: Groups) -> DataFrame:
     ``lines`` come from ``find_boxes``. The struct is null outside boxes, and on lines whose own properties
     put them in a bundle instead. Lines of one order that have the same boxes share their price.
     """
-    is_content = F.col("boxes").isNotNull() & ~is_true(F.size("properties") > 0)
-    box_group = F.when(is_content, F.array_distinct("boxes.sku"))
+    is_content = F.col("first_boxes").isNotNull() & ~is_true(F.size("properties") > 0)
+    box_group = F.when(is_content, F.array_distinct("first_boxes.sku"))
     line, contents = F.col("line_price_cents"), F.col("contents_cents")
     box_subtotal = _box_cents("subtotal_dollars")
     discount = F.when(contents == 0, line).otherwise(prorate(contents - box_subtotal, line, of=contents))
     box_price = record(
-        bundle_line_id=F.get("boxes.box_line_id", 0),
+        bundle_line_id=F.get("first_boxes.box_line_id", 0),
         line_price_cents=line,
         share=or_zero(F.try_divide(line, contents)),
         subtotal_cents=prorate(box_subtotal, line, of=contents),

@@ -22,21 +22,19 @@ def storefront_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def storefront_line_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Storefront lines as products or bundles with their catalog id, without the loyalty boxes."""
-    classified = Views.read(spark, source_dir).classified_lines
+    views = Views.read(spark, source_dir)
+    classified = lines.classify(views.storefront_lines, views.variant_index)
     return lines.without_loyalty_boxes(classified).select(*lines.CLASS_COLUMNS)
 
 
 def storefront_bundle_discounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The amount of each bundle discount on each storefront line."""
-    views = Views.read(spark, source_dir)
-    with_terms = discounts.with_order_terms(views.storefront_lines, views.raw["store_orders"])
-    return discounts.bundle_discounts(with_terms)
+    return discounts.bundle_discounts(Views.read(spark, source_dir).lines_with_terms)
 
 
 def loyalty_box_properties(spark: SparkSession, source_dir: str) -> DataFrame:
     """Storefront lines with the loyalty boxes that their discount titles name."""
-    views = Views.read(spark, source_dir)
-    return loyalty_boxes.box_links(views.with_boxes(views.storefront_lines))
+    return loyalty_boxes.box_links(Views.read(spark, source_dir).lines_with_boxes)
 
 
 def loyalty_box_allocation(spark: SparkSession, source_dir: str) -> DataFrame:

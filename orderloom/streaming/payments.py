@@ -6,11 +6,13 @@ other jobs grows with their input; run them on the RocksDB state store, which ke
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import is_true, named
-from orderloom.functions.dates import SECONDS_PER_HOUR, epoch_micros, hour_start, seconds_between, time_slot
+from orderloom.functions.dates import elapsed, epoch_micros, hour_start, time_slot
 from orderloom.functions.money import cents, total
 from orderloom.operators.frames import cached, union_all
 from orderloom.operators.joins import lookup
@@ -44,7 +46,7 @@ class HourlyPayments(StreamJob):
     output_mode = "append"
     table_type = TotalsTable
 
-    late_after_seconds = 72 * SECONDS_PER_HOUR
+    late_after = timedelta(hours=72)
     arrival_disorder = "7 days"
 
     def changes(self, transactions: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ class HourlyPayments(StreamJob):
         )
 
     def store(self, batch: DataFrame, number: int) -> None:
-        is_late = seconds_between("created_at", "synced_at") > self.late_after_seconds
+        is_late = elapsed("created_at", "synced_at") > self.late_after
         is_success = ~is_late & payments.succeeded()
         key = named(hour_start=hour_start("created_at"), gateway=F.coalesce("gateway", F.lit("unknown")))
         figures = named(
@@ -84,7 +86,7 @@ class RefundMatching(StreamJob):
     keys = ("transaction_id",)
     output_mode = "append"
 
-    max_apart_seconds = 72 * SECONDS_PER_HOUR
+    max_apart = timedelta(hours=72)
     # Spark does not split hot keys in a streaming join, so one refund's payments are dealt over this many.
     salts = 8
 
@@ -99,7 +101,7 @@ class RefundMatching(StreamJob):
         matches = (
             paid.withColumn("salt", F.pmod(F.hash("transaction_id"), F.lit(self.salts)))
             .join(headers, ["refund_id", "order_id", "salt"])
-            .where(F.abs(seconds_between("header_created_at", "refunded_at")) <= self.max_apart_seconds)
+            .where(F.abs(elapsed("header_created_at", "refunded_at")) <= self.max_apart)
             .drop("salt")
         )
         return union_all([paid.withColumn("matched", F.lit(False)), matches.withColumn("matched", F.lit(True))])
@@ -121,7 +123,7 @@ class PaymentSessions(StreamJob):
     keys = ("order_id",)
     output_mode = "append"
 
-    idle_seconds = 30 * 60
+    idle_time = timedelta(minutes=30)
 
     def changes(self, transactions: DataFrame) -> DataFrame:
         attempts = transactions.where(F.col("kind").isin(payments.SALE, payments.AUTHORIZATION))
@@ -139,7 +141,7 @@ class PaymentSessions(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         # Attempts in one slot of the idle time always share a session. Merging them first leaves the
         # window below two rows an hour at most, however often an order was attempted.
-        with cached(_merge_sessions(batch, time_slot("started_at", self.idle_seconds))) as pieces:
+        with cached(_merge_sessions(batch, time_slot("started_at", self.idle_time))) as pieces:
             if number > 0:
                 touched = pieces.select("order_id").distinct()
                 pieces = pieces.unionByName(lookup(self.table.read(), touched, "order_id", "left_semi"))
@@ -152,7 +154,7 @@ class PaymentSessions(StreamJob):
     def _chain(self, pieces: DataFrame) -> DataFrame:
         in_time = Window.partitionBy("order_id").orderBy("started_at")
         busy_until = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        after_pause = seconds_between(busy_until, "started_at") >= self.idle_seconds
+        after_pause = elapsed(busy_until, "started_at") >= self.idle_time
         marked = pieces.withColumn("after_pause", after_pause)
         return _merge_sessions(marked, F.count_if("after_pause").over(in_time))
 

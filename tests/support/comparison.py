@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from functools import cache
+from io import StringIO
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -29,8 +32,8 @@ def _rows(table: pa.Table, columns: list[str]) -> list[tuple]:
     return list(zip(*(table[name].to_pylist() for name in columns), strict=True))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, source_dir: str) -> None:
-    """The same columns and rows, in any order. Only doubles may differ, in their last digits."""
+def assert_matches_sql(result: DataFrame, sql: str, source_dir: str) -> int:
+    """Require the same columns and rows, in any order and but for the last digits of doubles; count the rows."""
     actual, expected = result.toArrow(), connect(source_dir).sql(sql).to_arrow_table()
     assert sorted(actual.column_names) == sorted(expected.column_names)
     doubles = [name for name, data_type in result.dtypes if data_type == "double"]
@@ -47,6 +50,14 @@ def assert_matches_sql(result: DataFrame, sql: str, source_dir: str) -> None:
         )
         for (row, value), (_, other) in zip(ours, theirs, strict=True):
             assert math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-12), f"{name}: {value}, {other} in {row}"
+    return actual.num_rows
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The text of the plan; once the result has been collected, as it was really run."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue().partition("\n+- == Initial Plan ==")[0]
 
 
 def values(result: DataFrame, *columns: str) -> list:
@@ -54,3 +65,8 @@ def values(result: DataFrame, *columns: str) -> list:
     rows = [tuple(row) for row in result.select(*columns).collect()]
     rows.sort(key=lambda row: [(value is None, value) for value in row])
     return [row[0] for row in rows] if len(columns) == 1 else rows
+
+
+def file_times(folder: str | Path) -> dict[Path, int]:
+    """When each file below a folder was last written, to tell whether a job has touched it."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
