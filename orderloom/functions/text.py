@@ -64,6 +64,5 @@ def fold(text: ColumnOrName) -> Column:
 
 
 def similarity(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """From 1 for equal texts down to 0, by edit distance over the longer length; 0 if either is missing."""
-    distance = F.try_divide(F.levenshtein(left, right), F.greatest(F.length(left), F.length(right)))
-    return F.coalesce(1 - distance, F.lit(0.0))
+    """From 1 for equal texts down to 0, by their edit distance over the longer length."""
+    return 1 - F.try_divide(F.levenshtein(left, right), F.greatest(F.length(left), F.length(right)))

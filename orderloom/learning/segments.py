@@ -40,10 +40,12 @@ def assign_segments(profiles: DataFrame, segments: int = 5, seed: int = 1) -> Da
     The logarithms keep a few very large accounts from each taking a segment of their own.
     """
     profiles = materialize(profiles, "profiles")
+    # K-means fails if it is asked for more segments than there are distinct points.
+    segments = profiles.select(*MEASURES).distinct().limit(segments).count()
+    if segments < 2:
+        return profiles.withColumn("segment", F.lit(0))
     logs = [F.log1p(measure) for measure in MEASURES]
     means, spreads = profiles.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
-    if None in means:
-        return profiles.withColumn("segment", F.lit(0))
     coordinates = [(log - mean) / (spread or 1.0) for log, mean, spread in zip(logs, means, spreads, strict=True)]
     points = profiles.withColumn("point", array_to_vector(F.array(*coordinates)))
     k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-2, featuresCol="point", predictionCol="segment")

@@ -12,16 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions import ColumnOrName, named
+from orderloom.functions import ColumnOrName, is_true, named
+from orderloom.functions.money import or_zero
 from orderloom.functions.text import fold, non_empty, similarity, tagged
 from orderloom.network.identity import email_key, phone_key
 from orderloom.operators.frames import union_all
 from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import materialize
 
-# No single piece of evidence reaches the minimum, and neither do a shared address and phone alone.
-WEIGHTS = {"name_similarity": 0.35, "email_similarity": 0.25, "same_address": 0.2, "same_phone": 0.2}
-MIN_SCORE = 0.595
+# What each piece of evidence adds to a score. A name adds its points if equal, nothing if missing or half
+# alike, and takes them off if wholly different, so a lodger at the same address and phone falls short.
+_POINTS = {"same_mailbox": 4.0, "similar_mailbox": 2.0, "same_phone": 2.5, "same_address": 2.0}
+_NAME_POINTS = 3.0
+MIN_SCORE = 4.0
 
 
 def _name_key(name: ColumnOrName) -> Column:
@@ -104,14 +107,20 @@ def _scored(nominees: DataFrame, records: DataFrame) -> DataFrame:
     for contact in ("email", "address", "phone"):
         seen = records.groupBy("member_id", contact).agg(F.lit(True).alias(f"same_{contact}"))
         compared = lookup(compared, seen, ["member_id", contact]).fillna(False, subset=[f"same_{contact}"])
-    mailbox_similarity = similarity(_mailbox("email"), _mailbox("member_email"))
-    similarities = {
+    ours, theirs = _mailbox("email"), _mailbox("member_email")
+    same_mailbox = F.col("same_email") | is_true(ours == theirs)
+    is_variant = ours.endswith(theirs) | theirs.endswith(ours) | (F.levenshtein(ours, theirs, 1) == 1)
+    evidence = {
         "name_similarity": similarity("name", "member_name"),
-        "email_similarity": F.when(F.col("same_email"), 1.0).otherwise(mailbox_similarity),
+        "same_mailbox": same_mailbox,
+        "similar_mailbox": is_true(is_variant) & ~same_mailbox,
     }
-    score = sum(F.col(evidence).cast("double") * weight for evidence, weight in WEIGHTS.items())
-    return compared.withColumns(similarities).select(
-        "customer_id", "member_id", F.round(score, 6).alias("score"), *WEIGHTS
+    # An account with only a first or a last name does not contradict the full one.
+    is_partial = F.col("member_name").contains(F.col("name")) | F.col("name").contains(F.col("member_name"))
+    name_agreement = or_zero(F.greatest(2 * F.col("name_similarity") - 1, F.when(is_partial, 0.0)))
+    score = sum((F.col(name).cast("int") * points for name, points in _POINTS.items()), name_agreement * _NAME_POINTS)
+    return compared.withColumns(evidence).select(
+        "customer_id", "member_id", F.round(score, 6).alias("score"), "name_similarity", *_POINTS
     )
 
 

@@ -93,8 +93,9 @@ def test_jobs_scan_only_the_tables_behind_the_columns_they_use(spark, sample_dir
 
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     orders = Views.read(spark, sample_dir).legacy_orders
-    plan = physical_plan(orders.where("order_source = 904").select("ship_to_zip"))
-    assert "EqualTo(is_deleted,false)" in plan
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(orders.where("order_source = 904").select("ship_to_zip"))
+    assert "Not(EqualTo(is_deleted,true)), EqualTo(order_source,904)" in plan
     assert "ReadSchema: struct<order_source:int,ship_to:struct<zip:string>,is_deleted:boolean>" in plan
 
 
