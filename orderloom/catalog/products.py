@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,35 +33,37 @@ PRODUCT_ATTRIBUTES = (
 )
 
 
+@cache
 def is_sellable_type() -> Column:
     """Whether ``skuable_type`` names a product or a bundle."""
     return F.col("skuable_type").isin(PRODUCT, BUNDLE)
 
 
+@cache
 def _is_listed() -> Column:
     return is_sellable_type() & F.col("entry").isNotNull()
 
 
-def list_products(catalog_skus: DataFrame) -> DataFrame:
-    """One row per sku whose product or bundle still exists, in one shape for both."""
-    entry = F.col("entry")
+@cache
+def _only_for(skuable_type: str, *fields: str) -> tuple[Column, ...]:
+    entry = F.when(F.col("skuable_type") == skuable_type, F.col("entry"))
+    return tuple(entry[field].alias(field) for field in fields)
 
-    def only_for(skuable_type: str, field: str) -> Column:
-        return F.when(F.col("skuable_type") == skuable_type, entry[field]).alias(field)
 
+def list_products(catalog_skus: DataFrame) -> DataFrame:
+    """One row per sku whose product or bundle still exists, in one shape for both."""
     return catalog_skus.where(_is_listed()).select(
         "sku",
         F.col("skuable_id").alias("catalog_id"),
         "skuable_type",
-        entry["name"].alias("title"),
-        *(only_for(PRODUCT, field) for field in PRODUCT_ATTRIBUTES),
+        F.col("entry.name").alias("title"),
+        *_only_for(PRODUCT, *PRODUCT_ATTRIBUTES),
         "entry.status_id",
-        only_for(PRODUCT, "status"),
+        *_only_for(PRODUCT, "status"),
         "entry.price",
         "entry.pv",
-        only_for(PRODUCT, "component"),
-        only_for(PRODUCT, "finish"),
-        only_for(BUNDLE, "bundle_value"),
+        *_only_for(PRODUCT, "component", "finish"),
+        *_only_for(BUNDLE, "bundle_value"),
     )
 
 

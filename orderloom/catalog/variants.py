@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ _BUNDLE_TYPE_TAGS = (LOYALTY_BOX, "Bundle_Fixed", "Bundle_Custom")
 _GIFT_TAG = "bogos-gift"
 
 
+@cache
 def _first_tag(*tags: str) -> Column:
     return F.coalesce(*(F.when(F.array_contains("tags", tag), tag) for tag in tags))
 

@@ -1,16 +1,24 @@
-"""Column expressions shared by the jobs. All are built-in Spark functions and run in the JVM."""
+"""Column expressions shared by the jobs. All are built-in Spark functions and run in the JVM.
+
+Each step of an expression is a call from Python into the JVM, and a wide mart takes thousands of them.
+Columns are immutable, so throughout the library functions that always build the same ones are cached.
+"""
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+_column_named = cache(F.col)
+
 
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
-    return F.col(value) if isinstance(value, str) else value
+    return _column_named(value) if isinstance(value, str) else value
 
 
 def is_true(condition: ColumnOrName) -> Column:

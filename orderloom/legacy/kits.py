@@ -10,11 +10,13 @@ Where two heads share a line number, the one with the greater id counts.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.catalog.products import BUNDLE, is_sellable_type
-from orderloom.functions import is_true, record
+from orderloom.functions import ColumnOrName, is_true, record
 from orderloom.functions.dates import date_of
 from orderloom.functions.money import FRACTIONAL_CENTS, or_zero, prorate
 from orderloom.legacy import codes
@@ -24,77 +26,81 @@ from orderloom.operators.groups import Groups, Over
 _KIT_GROUP = ("order_id", "head_sku", "promo_id")
 
 
+@cache
 def is_flagged_head() -> Column:
     """Whether a line carries a kit head's flag; null if it has no flag at all."""
     return F.col("component_status").isin(*codes.KIT_HEAD_FLAGS)
 
 
-def find_kits(lines: DataFrame, groups: Groups) -> DataFrame:
-    """Mark heads and components, value them, and give each component the nearest catalogued head above it.
-
-    ``lines`` come from ``lines.attach_orders``.
-    """
+@cache
+def _roles() -> dict[str, Column]:
     kit_line = F.col("kit_line")
     is_positioned = (kit_line > 0) | ((kit_line == 0) & is_flagged_head())
     is_detailed = F.col("bonus_period") >= codes.FIRST_DETAILED_PERIOD
     in_kit = (F.col("skuable_type") == BUNDLE) | (is_detailed & is_positioned)
-    marked = groups.prepare(lines).withColumns(
-        {
-            "in_kit": is_true(in_kit),
-            "is_head": is_true(in_kit & (kit_line == 0)),
-            "is_component": is_true(in_kit & (kit_line > 0)),
-            "promo_id": F.coalesce("promo_id", F.lit("0")),
-        }
-    )
+    return {
+        "in_kit": is_true(in_kit),
+        "is_head": is_true(in_kit & (kit_line == 0)),
+        "is_component": is_true(in_kit & (kit_line > 0)),
+        "promo_id": F.coalesce("promo_id", F.lit("0")),
+    }
 
-    is_head, is_component = F.col("is_head"), F.col("is_component")
-    catalogued_head = F.when(is_head & is_sellable_type(), F.struct("order_line", "order_line_id", "sku"))
 
-    def by_role(head: Column, component: Column) -> Column:
-        return F.when(is_head, head).when(is_component, component)
+@cache
+def _values_by_role() -> dict[str, Column]:
+    def by_role(head: Column, component: str) -> Column:
+        return F.when(F.col("is_head"), head).when(F.col("is_component"), F.col(component))
 
-    unit_cents = by_role(F.col("retail_cents"), F.col("list_price_cents"))
-    return groups.max_before(marked, "order_id", "order_line", catalogued_head, "nearest_head").withColumns(
-        {
-            "suggested_cents": unit_cents * F.col("quantity_ordered"),
-            "head_sku": by_role(catalogued_head["sku"], F.col("nearest_head.sku")),
-            "head_line_id": by_role(F.col("order_line_id"), F.col("nearest_head.order_line_id")),
-        }
-    )
+    return {
+        "suggested_cents": by_role(F.col("retail_cents"), "list_price_cents") * F.col("quantity_ordered"),
+        "head_sku": by_role(F.when(is_sellable_type(), F.col("sku")), "nearest_head.sku"),
+        "head_line_id": by_role(F.col("order_line_id"), "nearest_head.order_line_id"),
+    }
 
 
+def find_kits(lines: DataFrame, groups: Groups) -> DataFrame:
+    """Mark heads and components, value them, and give each component the nearest catalogued head above it.
+
+    ``lines`` come from ``lines.attach_orders``.
+    """
+    marked = groups.prepare(lines).withColumns(_roles())
+    head = F.when(F.col("is_head") & is_sellable_type(), F.struct("order_line", "order_line_id", "sku"))
+    return groups.max_before(marked, "order_id", "order_line", head, "nearest_head").withColumns(_values_by_role())
+
+
+@cache
 def _unless_giveaway(amount: str) -> Column:
     return F.when(F.col("product_name").contains(codes.GIVEAWAY_NAME), 0).otherwise(F.col(amount))
 
 
-def _match_heads(lines: DataFrame, groups: Groups) -> DataFrame:
-    """Add each group's component sum and the heads exactly ``kit_line`` lines above and below a line.
+@cache
+def _kit_context() -> dict[str, Over]:
+    """The component sum of a line's group, and the heads exactly ``kit_line`` lines above and below it.
 
     A head has ``kit_line`` 0, so it shares ``order_line - kit_line`` with the components under it, and
     ``order_line + kit_line`` with any that were entered before it.
     """
     position, kit_line = F.col("order_line").cast("bigint"), F.col("kit_line")
-    returned_or_ordered = F.when(F.col("is_refund"), F.col("quantity_returned")).otherwise(
-        F.col("quantity_ordered")
-    )
-    head = record(
-        line_id="order_line_id",
-        suggested_cents="suggested_cents",
-        is_flagged=is_flagged_head(),
-        name="product_name",
-        price_cents=_unless_giveaway("retail_cents"),
-        quantity=returned_or_ordered,
-        total_cents=_unless_giveaway("suggested_cents"),
-    )
-    head_price = record(line_id="order_line_id", suggested_cents="suggested_cents")
-    return groups.attach(
-        groups.prepare(lines),
-        component_sum=Over(F.sum(F.when(F.col("is_component"), or_zero("suggested_cents"))), _KIT_GROUP),
-        head_below=Over(F.max(F.when(F.col("is_head"), head_price)), [*_KIT_GROUP, position + kit_line]),
-        head_above=Over(F.max(F.when(F.col("is_head"), head)), [*_KIT_GROUP, position - kit_line]),
-    )
-
-
+    price = {"line_id": "order_line_id", "suggested_cents": "suggested_cents"}
+    details = {
+        "is_flagged": is_flagged_head(),
+        "name": "product_name",
+        "price_cents": _unless_giveaway("retail_cents"),
+        "quantity": F.when(F.col("is_refund"), F.col("quantity_returned")).otherwise(F.col("quantity_ordered")),
+        "total_cents": _unless_giveaway("suggested_cents"),
+    }
+
+    def head_at(line: Column, **fields: ColumnOrName) -> Over:
+        return Over(F.max(F.when(F.col("is_head"), record(**fields))), [*_KIT_GROUP, line])
+
+    return {
+        "component_sum": Over(F.sum(F.when(F.col("is_component"), or_zero("suggested_cents"))), _KIT_GROUP),
+        "head_below": head_at(position + kit_line, **price),
+        "head_above": head_at(position - kit_line, **price, **details),
+    }
+
+
+@cache
 def _allocated_cents() -> Column:
     above, below = F.col("head_above"), F.col("head_below")
     kit_price = F.when(above.isNotNull(), above["suggested_cents"]).otherwise(below["suggested_cents"])
@@ -108,6 +114,7 @@ def _allocated_cents() -> Column:
     )
 
 
+@cache
 def _kit_of_component() -> Column:
     """The kit that a component stands properly under. On refunds its head need not be flagged."""
     head, is_refund = F.col("head_above"), F.col("is_refund")
@@ -133,7 +140,7 @@ def allocate(lines: DataFrame, groups: Groups) -> DataFrame:
     group but receives nothing.
     """
     has_head = F.col("head_above").isNotNull() | F.col("head_below").isNotNull()
-    return _match_heads(find_kits(lines, groups), groups).withColumns(
+    return groups.attach(groups.prepare(find_kits(lines, groups)), **_kit_context()).withColumns(
         {
             "is_allocated": F.col("head_sku").isNotNull() & has_head,
             "allocated_cents": _allocated_cents(),

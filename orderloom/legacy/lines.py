@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.bundle_properties import KIT, bundle_property
@@ -76,11 +78,9 @@ def attach_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup(lines, details, "order_id")
 
 
-def _priced_goods(lines: DataFrame) -> DataFrame:
-    """Allocated lines without kit heads and bookkeeping entries, each with the revenue it carries.
-
-    A kit's component is shown at its list price and earns its allocation; other lines earn their price.
-    """
+@cache
+def _prices() -> dict[str, Column]:
+    """A kit's component is shown at its list price and earns its allocation; other lines earn their price."""
     kit = F.col("kit")
     in_kit = kit.isNotNull()
     price_cents = F.when(in_kit, F.col("list_price_cents")).otherwise(F.col("retail_cents"))
@@ -96,16 +96,19 @@ def _priced_goods(lines: DataFrame) -> DataFrame:
         price_cents=kit["price_cents"],
         total_cents=kit["total_cents"],
     )
+    return {
+        "bundle_line_id": kit["bundle_line_id"],
+        "price_cents": price_cents,
+        "line_price_cents": line_price_cents,
+        "revenue_cents": revenue.cast(FRACTIONAL_CENTS),
+        "bundle_properties": F.when(in_kit, F.array(kit_property)),
+    }
+
+
+def _priced_goods(lines: DataFrame) -> DataFrame:
+    """Allocated lines without kit heads and bookkeeping entries, each with the revenue that it carries."""
     is_goods = ~F.col("sku").isin(codes.DISCOUNT_SKU, codes.REWARD_CREDIT_SKU) & ~is_flagged_head()
-    return lines.where(is_goods).withColumns(
-        {
-            "bundle_line_id": kit["bundle_line_id"],
-            "price_cents": price_cents,
-            "line_price_cents": line_price_cents,
-            "revenue_cents": revenue.cast(FRACTIONAL_CENTS),
-            "bundle_properties": F.when(in_kit, F.array(kit_property)),
-        }
-    )
+    return lines.where(is_goods).withColumns(_prices())
 
 
 def conform_sold_lines(lines: DataFrame) -> DataFrame:

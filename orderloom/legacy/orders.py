@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions import is_true, named
+from orderloom.functions import ColumnOrName, is_true, named
 from orderloom.functions.dates import at_clock_time, parse_period
 from orderloom.functions.money import cents, or_zero
 from orderloom.legacy import codes
@@ -26,6 +28,7 @@ _REFUNDED_AMOUNTS = {
 }
 
 
+@cache
 def is_refund() -> Column:
     """Whether a header is a refund order; null without a source, so that it is no sale either."""
     return F.col("order_source") == codes.SOURCE_REFUND
@@ -50,9 +53,9 @@ def financial_status(has_refund: Column, net_cents: Column) -> Column:
     )
 
 
-def stage_orders(legacy_orders: DataFrame) -> DataFrame:
-    """Live headers with money in cents and real dates; malformed periods and times become null."""
-    return live(legacy_orders).select(
+@cache
+def _staged_columns() -> tuple[ColumnOrName, ...]:
+    return (
         F.col("order_number").alias("order_id"),
         "member_id",
         "original_order",
@@ -79,6 +82,11 @@ def stage_orders(legacy_orders: DataFrame) -> DataFrame:
     )
 
 
+def stage_orders(legacy_orders: DataFrame) -> DataFrame:
+    """Live headers with money in cents and real dates; malformed periods and times become null."""
+    return live(legacy_orders).select(*_staged_columns())
+
+
 def _refunds_by_sale(refunds: DataFrame) -> DataFrame:
     return refunds.select(
         *named(
@@ -130,11 +138,8 @@ def _sales_with_refund_totals(orders: DataFrame) -> DataFrame:
     return sales.fillna(0, subset=["refund_count", *_REFUNDED_AMOUNTS])
 
 
-def conform_sales(orders: DataFrame) -> DataFrame:
-    """One row per staged sale, net of its refunds, with the storefront's statuses and tags.
-
-    A sale loses its subscription, enrolment or pop-up label as soon as it has a refund.
-    """
+@cache
+def _conformed_columns() -> tuple[ColumnOrName, ...]:
     has_refund = F.col("refund_count") > 0
     net_cents = F.col("invoice_cents") - F.col("refund_cents")
     labelled_source = F.when(~has_refund, F.col("order_source"))
@@ -148,7 +153,7 @@ def conform_sales(orders: DataFrame) -> DataFrame:
         .when(F.col("order_status") == codes.STATUS_CANCELLED, "cancelled")
         .otherwise("fulfilled")
     )
-    return _sales_with_refund_totals(orders).select(
+    return (
         "order_id",
         "member_id",
         "member_status",
@@ -171,6 +176,14 @@ def conform_sales(orders: DataFrame) -> DataFrame:
     )
 
 
+def conform_sales(orders: DataFrame) -> DataFrame:
+    """One row per staged sale, net of its refunds, with the storefront's statuses and tags.
+
+    A sale loses its subscription, enrolment or pop-up label as soon as it has a refund.
+    """
+    return _sales_with_refund_totals(orders).select(*_conformed_columns())
+
+
 def net_volumes(orders: DataFrame) -> DataFrame:
     """Each staged sale's qualifying volume less that of its refunds, as ``net_pv_cents``."""
     net_pv_cents = or_zero("pv_cents") - F.col("pv_refund_cents")

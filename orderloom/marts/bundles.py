@@ -5,6 +5,8 @@ A line belongs to at most one purchase, so all four kinds come out of one pass o
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ def _purchase(kind: Column, **fields: Column) -> Column:
     return record(kind=kind, **{**absent, **fields})
 
 
+@cache
 def _kit_or_box_purchase() -> Column:
     """Described by the first bundle on the line; lines with different further boxes are kept apart."""
     bundle = F.get("bundle_properties", 0)
@@ -44,6 +47,7 @@ def _kit_or_box_purchase() -> Column:
     )
 
 
+@cache
 def _custom_purchase() -> Column:
     """Read from the line's own properties; null if they hold no price and so describe something else."""
     values = F.col("bundle_properties.value")
@@ -61,6 +65,7 @@ def _custom_purchase() -> Column:
     return F.when(price_cents.isNotNull(), purchase)
 
 
+@cache
 def _unitemized_purchase() -> Column:
     return _purchase(
         F.lit(_UNITEMIZED),

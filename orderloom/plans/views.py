@@ -212,8 +212,9 @@ class Views:
 
     @cached_property
     def storefront_refunded_lines(self) -> DataFrame:
-        lines = storefront_lines.on_refunded_orders(self.lines_with_terms, self.raw["store_refunds"])
-        sold = storefront_lines.conform_sold_lines(self._with_box_prices(lines))
+        lines = storefront_lines.on_refunded_orders(self.storefront_lines, self.raw["store_refunds"])
+        priced = self._with_box_prices(with_order_terms(lines, self.raw["store_orders"]))
+        sold = storefront_lines.conform_sold_lines(priced)
         return storefront_lines.conform_refunded_lines(self.raw["store_refunds"], sold)
 
     # Rewards

@@ -11,7 +11,6 @@ from orderloom.functions.dates import month_label
 from orderloom.functions.money import FRACTIONAL_CENTS_SUM, total
 from orderloom.operators.cooccurrence import shared_baskets
 from orderloom.operators.frames import union_all
-from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import materialize
 from orderloom.systems import LEGACY, STOREFRONT, from_system, on_orders
 
@@ -80,7 +79,8 @@ def bundle_sales(purchases: DataFrame, bundle_variants: DataFrame) -> DataFrame:
     def types_by(column: str, purchase_column: str, name: str) -> DataFrame:
         return bundle_variants.groupBy(F.col(column).alias(purchase_column)).agg(F.max("bundle_type").alias(name))
 
-    counted = purchases.groupBy("source", month_label("created_at").alias("order_month"), "bundle_sku", "bundle_name").agg(
+    order_month = month_label("created_at").alias("order_month")
+    counted = purchases.groupBy("source", order_month, "bundle_sku", "bundle_name").agg(
         *named(purchase_count=F.count("*"), units=F.sum("quantity_ordered"), pre_tax_cents=F.sum("pre_tax_cents"))
     )
     by_sku, by_title = F.col("type_by_sku"), F.col("type_by_title")

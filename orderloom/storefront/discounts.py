@@ -5,10 +5,12 @@ Both are short lists inside their parent rows, so they are matched within the ro
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions import record
+from orderloom.functions import named, record
 from orderloom.functions.money import list_cents
 from orderloom.operators.joins import lookup
 
@@ -27,18 +29,17 @@ def _box_offer(application: Column) -> Column:
     return record(index=application["application_index"], sku=F.ltrim(F.get(pieces, 1)))
 
 
-def with_order_terms(lines: DataFrame, store_orders: DataFrame) -> DataFrame:
-    """Add what the discount applications of a line's order, deleted or not, say about the line.
-
-    ``bundle_allocations`` are its allocations of bundle discounts, ``box_skus`` are the boxes that its
-    discounts name, and ``is_box`` tells whether any discount of the order names the line's own sku.
-    """
-    applications = F.col("discount_applications")
-    terms = store_orders.where(F.size(applications) > 0).select(
-        F.col("id").alias("order_id"),
-        F.filter(applications, _is_bundle_discount)["application_index"].alias("bundle_indexes"),
-        F.transform(applications, _box_offer).alias("box_offers"),
+@cache
+def _order_terms() -> list[Column]:
+    return named(
+        order_id="id",
+        bundle_indexes=F.filter("discount_applications", _is_bundle_discount)["application_index"],
+        box_offers=F.transform("discount_applications", _box_offer),
     )
+
+
+@cache
+def _line_terms() -> dict[str, Column]:
     allocations, offers = F.col("discount_allocations"), F.col("box_offers")
 
     def is_bundle_allocation(allocation: Column) -> Column:
@@ -47,17 +48,25 @@ def with_order_terms(lines: DataFrame, store_orders: DataFrame) -> DataFrame:
     def is_taken(offer: Column) -> Column:
         return offer["sku"].isNotNull() & F.array_contains(allocations["application_index"], offer["index"])
 
-    return (
-        lookup(lines, terms, "order_id")
-        .withColumns(
-            {
-                "bundle_allocations": F.filter(allocations, is_bundle_allocation),
-                "box_skus": F.filter(offers, is_taken)["sku"],
-                "is_box": F.array_contains(offers["sku"], F.col("sku")),
-            }
-        )
-        .drop("bundle_indexes", "box_offers", "discount_allocations")
-    )
+    bundle_allocations = F.filter(allocations, is_bundle_allocation)
+    return {
+        "bundle_allocations": bundle_allocations,
+        "allocated_cents": list_cents(bundle_allocations["amount"]),
+        "box_skus": F.filter(offers, is_taken)["sku"],
+        "is_box": F.array_contains(offers["sku"], F.col("sku")),
+    }
+
+
+def with_order_terms(lines: DataFrame, store_orders: DataFrame) -> DataFrame:
+    """Add what the discount applications of a line's order, deleted or not, say about the line.
+
+    ``bundle_allocations`` are its allocations of bundle discounts and ``allocated_cents`` is their sum.
+    ``box_skus`` are the boxes that its discounts name, and ``is_box`` tells whether any discount of the
+    order names the line's own sku.
+    """
+    terms = store_orders.where(F.size("discount_applications") > 0).select(*_order_terms())
+    with_terms = lookup(lines, terms, "order_id").withColumns(_line_terms())
+    return with_terms.drop("bundle_indexes", "box_offers", "discount_allocations")
 
 
 def bundle_discounts(lines: DataFrame) -> DataFrame:

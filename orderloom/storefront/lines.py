@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.bundle_properties import BOX, OWN, bundle_property
 from orderloom.catalog.variants import LOYALTY_BOX
 from orderloom.functions import named
-from orderloom.functions.money import FRACTIONAL_CENTS, cents, list_cents
+from orderloom.functions.money import FRACTIONAL_CENTS, cents
 from orderloom.operators.joins import lookup
 from orderloom.storefront.orders import refunded_lines
 
@@ -66,6 +68,7 @@ def without_loyalty_boxes(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("bundle_type").eqNullSafe(LOYALTY_BOX))
 
 
+@cache
 def _bundle_properties() -> Column:
     def own(pair: Column) -> Column:
         return bundle_property(OWN, name=pair["name"], value=pair["value"])
@@ -86,55 +89,51 @@ def _bundle_properties() -> Column:
     return F.when(has_own, F.transform("properties", own)).otherwise(F.transform("boxes", boxed))
 
 
-def conform_sold_lines(lines: DataFrame) -> DataFrame:
-    """Price the lines of ``loyalty_boxes.allocate`` after bundle, box and order discounts.
-
-    The order discount is whatever separates the subtotal from the amount that was really charged.
-    """
-    box_price = F.col("box_price")
+@cache
+def _prices() -> list[Column]:
+    """The order discount is whatever separates the subtotal from the amount that was really charged."""
+    box_price, bundle_discount = F.col("box_price"), F.col("allocated_cents")
 
     def from_box(field: str, otherwise: Column) -> Column:
         return F.when(box_price.isNotNull(), box_price[field]).otherwise(otherwise.cast(FRACTIONAL_CENTS))
 
-    bundle_discount = F.col("allocated_discount_cents")
-    prices = {
-        "bundle_discount_cents": from_box("bundle_discount_cents", bundle_discount),
-        "subtotal_cents": from_box("subtotal_cents", F.col("line_price_cents") - bundle_discount),
-        "pre_tax_cents": from_box("pre_tax_cents", cents("pre_tax_price")),
-    }
-    order_discount = F.round(F.col("subtotal_cents") - F.col("pre_tax_cents"))
-    return (
-        lines.withColumn("allocated_discount_cents", list_cents("bundle_allocations.amount"))
-        .withColumns(prices)
-        .select(
-            "order_line_id",
-            "order_id",
-            "product_id",
-            "catalog_id",
-            "variant_id",
-            "product_name",
-            "variant_name",
-            "sku",
-            "order_line",
-            "bundle_type",
-            "product_tag",
-            "box_price.bundle_line_id",
-            "price_cents",
-            "quantity_ordered",
-            "line_price_cents",
-            "bundle_discount_cents",
-            "subtotal_cents",
-            order_discount.cast(FRACTIONAL_CENTS).alias("order_discount_cents"),
-            "pre_tax_cents",
-            "fulfillable_quantity",
-            "gift_card",
-            _bundle_properties().alias("bundle_properties"),
-        )
+    subtotal = from_box("subtotal_cents", F.col("line_price_cents") - bundle_discount)
+    pre_tax = from_box("pre_tax_cents", cents("pre_tax_price"))
+    return named(
+        bundle_discount_cents=from_box("bundle_discount_cents", bundle_discount),
+        subtotal_cents=subtotal,
+        order_discount_cents=F.round(subtotal - pre_tax).cast(FRACTIONAL_CENTS),
+        pre_tax_cents=pre_tax,
+    )
+
+
+def conform_sold_lines(lines: DataFrame) -> DataFrame:
+    """Price the lines of ``loyalty_boxes.allocate`` after bundle, box and order discounts."""
+    return lines.select(
+        "order_line_id",
+        "order_id",
+        "product_id",
+        "catalog_id",
+        "variant_id",
+        "product_name",
+        "variant_name",
+        "sku",
+        "order_line",
+        "bundle_type",
+        "product_tag",
+        "box_price.bundle_line_id",
+        "price_cents",
+        "quantity_ordered",
+        "line_price_cents",
+        *_prices(),
+        "fulfillable_quantity",
+        "gift_card",
+        _bundle_properties().alias("bundle_properties"),
     )
 
 
 def on_refunded_orders(lines: DataFrame, store_refunds: DataFrame) -> DataFrame:
-    """The staged lines of the orders that have a refunded line: all that is needed to price those lines."""
+    """The lines of the orders that have a refunded line, which are all that is needed to price it."""
     refunded = lines.join(refunded_lines(store_refunds).select("order_line_id").distinct(), "order_line_id")
     return lookup(lines, refunded.select("order_id").distinct(), "order_id", "left_semi")
 

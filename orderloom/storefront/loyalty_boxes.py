@@ -6,6 +6,8 @@ link between them is the box's sku in the title of that discount.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,20 @@ from orderloom.operators.groups import Groups, Over
 _CHARGED_BOXES = 2
 
 
+@cache
+def _box() -> Column:
+    return record(
+        box_line_id="order_line_id",
+        sku="sku",
+        title="product_name",
+        quantity="quantity_ordered",
+        price_dollars=whole("price"),
+        subtotal_dollars=whole(F.col("price") * F.col("quantity_ordered")),
+        total_dollars=whole("pre_tax_price"),
+    )
+
+
+@cache
 def _named_among(order_boxes: str) -> Column:
     """The boxes in a list that the line's discounts name, by id; null if there are none."""
     named = F.filter(order_boxes, lambda box: F.array_contains("box_skus", box["sku"]))
@@ -30,18 +46,9 @@ def find_boxes(lines: DataFrame, groups: Groups) -> DataFrame:
     stop after the charged boxes of each sku. Prices depend on that one alone, so they stay cheap even if an
     order repeats a box thousands of times; Spark only builds the full list for a job that returns it.
     """
-    box = record(
-        box_line_id="order_line_id",
-        sku="sku",
-        title="product_name",
-        quantity="quantity_ordered",
-        price_dollars=whole("price"),
-        subtotal_dollars=whole(F.col("price") * F.col("quantity_ordered")),
-        total_dollars=whole("pre_tax_price"),
-    )
     marked = groups.shortlist(groups.prepare(lines), "is_box", ["order_id", "sku"], "order_line_id", _CHARGED_BOXES)
     flags = {"boxes": "is_box", "first_boxes": "shortlisted"}
-    of_order = {name: Over(F.collect_list(F.when(F.col(flag), box)), ["order_id"]) for name, flag in flags.items()}
+    of_order = {name: Over(F.collect_list(F.when(F.col(flag), _box())), ["order_id"]) for name, flag in flags.items()}
     return groups.attach(marked, **of_order).withColumns({name: _named_among(name) for name in flags})
 
 
@@ -51,18 +58,11 @@ def _box_cents(field: str) -> Column:
     return (F.get(dollars, 0) + or_zero(F.get(dollars, 1))) * 100
 
 
-def allocate(lines: DataFrame, groups: Groups) -> DataFrame:
-    """Add the struct ``box_price``: a line's part of its boxes' price, in proportion to its own price.
-
-    ``lines`` come from ``find_boxes``. The struct is null outside boxes, and on lines whose own properties
-    put them in a bundle instead. Lines of one order that have the same boxes share their price.
-    """
-    is_content = F.col("first_boxes").isNotNull() & ~is_true(F.size("properties") > 0)
-    box_group = F.when(is_content, F.array_distinct("first_boxes.sku"))
-    line, contents = F.col("line_price_cents"), F.col("contents_cents")
-    box_subtotal = _box_cents("subtotal_dollars")
+@cache
+def _box_price() -> Column:
+    line, contents, box_subtotal = F.col("line_price_cents"), F.col("contents_cents"), _box_cents("subtotal_dollars")
     discount = F.when(contents == 0, line).otherwise(prorate(contents - box_subtotal, line, of=contents))
-    box_price = record(
+    return record(
         bundle_line_id=F.get("first_boxes.box_line_id", 0),
         line_price_cents=line,
         share=or_zero(F.try_divide(line, contents)),
@@ -70,8 +70,18 @@ def allocate(lines: DataFrame, groups: Groups) -> DataFrame:
         pre_tax_cents=prorate(_box_cents("total_dollars"), line, of=contents),
         bundle_discount_cents=discount.cast(FRACTIONAL_CENTS),
     )
-    summed = groups.attach(lines, contents_cents=Over(F.sum(line), ["order_id", box_group]))
-    return summed.withColumn("box_price", F.when(is_content, box_price)).drop("contents_cents")
+
+
+def allocate(lines: DataFrame, groups: Groups) -> DataFrame:
+    """Add the struct ``box_price``: a line's part of its boxes' price, in proportion to its own price.
+
+    ``lines`` come from ``find_boxes``. ``is_content`` is false, and the struct null, outside boxes and on
+    lines whose own properties put them in a bundle. Lines of one order with the same boxes share their price.
+    """
+    marked = lines.withColumn("is_content", F.col("first_boxes").isNotNull() & ~is_true(F.size("properties") > 0))
+    box_group = F.when(F.col("is_content"), F.array_distinct("first_boxes.sku"))
+    summed = groups.attach(marked, contents_cents=Over(F.sum("line_price_cents"), ["order_id", box_group]))
+    return summed.withColumn("box_price", F.when(F.col("is_content"), _box_price()))
 
 
 def box_links(lines: DataFrame) -> DataFrame:
@@ -81,4 +91,4 @@ def box_links(lines: DataFrame) -> DataFrame:
 
 def allocation_table(lines: DataFrame) -> DataFrame:
     """The box contents of ``allocate``, with their share and amounts."""
-    return lines.where(F.col("box_price").isNotNull()).select("order_line_id", "order_id", "box_price.*")
+    return lines.where("is_content").select("order_line_id", "order_id", "box_price.*")

@@ -7,6 +7,8 @@ whose columns a job does not use.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,25 +110,37 @@ def order_headers(store_orders: DataFrame) -> DataFrame:
     return live(store_orders).withColumnRenamed("id", "order_id")
 
 
-def _with_sums(headers: DataFrame, sums: DataFrame) -> DataFrame:
-    amounts = [name for name in sums.columns if name != "order_id"]
-    return headers.join(sums, "order_id", "left").fillna(0, subset=amounts)
+def _with_sums(headers: DataFrame, *children: DataFrame) -> DataFrame:
+    """Join tables of sums per order; an order that one of them lacks gets zeros."""
+    for sums in children:
+        headers = headers.join(sums, "order_id", "left")
+    return headers.fillna(0, subset=[name for sums in children for name in sums.columns if name != "order_id"])
 
 
-def with_amounts(headers: DataFrame, store_order_lines: DataFrame, store_transactions: DataFrame) -> DataFrame:
-    """Add ``AMOUNT_COLUMNS``. A line whose discount is unknown adds nothing to the subtotal."""
-    line_sums = store_order_lines.groupBy("order_id").agg(
-        F.sum(cents("price") * F.col("quantity") - cents("total_discount")).alias("subtotal_cents"),
-        F.sum(list_cents("tax_lines.price")).alias("sales_tax_cents"),
+@cache
+def _line_sums() -> list[Column]:
+    """A line whose discount is unknown adds nothing to the subtotal."""
+    return named(
+        subtotal_cents=F.sum(cents("price") * F.col("quantity") - cents("total_discount")),
+        sales_tax_cents=F.sum(list_cents("tax_lines.price")),
     )
-    paid = payments.order_totals(store_transactions).drop("transaction_count", "last_created_at")
+
+
+@cache
+def _header_sums() -> dict[str, Column]:
     shipping_taxes = F.flatten(F.array_compact("shipping_lines.tax_lines"))
-    own_sums = {
+    return {
         "shipping_cents": list_cents("shipping_lines.discounted_price"),
         "shipping_tax_cents": list_cents(shipping_taxes["price"]),
         "discount_cents": list_cents("discount_codes.amount"),
     }
-    return headers.withColumns(own_sums).transform(_with_sums, line_sums).transform(_with_sums, paid)
+
+
+def with_amounts(headers: DataFrame, store_order_lines: DataFrame, store_transactions: DataFrame) -> DataFrame:
+    """Add ``AMOUNT_COLUMNS``: what was ordered according to the lines, and paid according to the payments."""
+    ordered = store_order_lines.groupBy("order_id").agg(*_line_sums())
+    paid = payments.order_totals(store_transactions).drop("transaction_count", "last_created_at")
+    return _with_sums(headers.withColumns(_header_sums()), ordered, paid)
 
 
 def refunded_lines(store_refunds: DataFrame) -> DataFrame:
@@ -141,60 +155,59 @@ def with_order_of_line(rows: DataFrame, store_order_lines: DataFrame) -> DataFra
     return lookup(rows, line_orders, "order_line_id", "inner")
 
 
-def with_refund_amounts(
-    headers: DataFrame, store_refunds: DataFrame, store_order_lines: DataFrame
-) -> DataFrame:
-    """Add ``REFUND_COLUMNS``. Goods count for the order of their line, adjustments for that of the refund."""
-    goods = (
-        with_order_of_line(refunded_lines(store_refunds), store_order_lines)
-        .groupBy("order_id")
-        .agg(
-            F.abs(F.sum(cents("subtotal"))).alias("subtotal_refund_cents"),
-            F.abs(F.sum(cents("total_tax"))).alias("sales_tax_refund_cents"),
-        )
+@cache
+def _goods_refunds() -> list[Column]:
+    return named(
+        subtotal_refund_cents=F.abs(F.sum(cents("subtotal"))),
+        sales_tax_refund_cents=F.abs(F.sum(cents("total_tax"))),
     )
-    is_shipping = F.col("adjustment.kind") == _SHIPPING_ADJUSTMENT
 
-    def adjusted(condition: Column, field: str) -> Column:
-        return F.sum(F.when(condition, cents(f"adjustment.{field}")))
-
-    adjustments = (
-        elements(store_refunds, "adjustments", "adjustment", "order_id")
-        .groupBy("order_id")
-        .agg(
-            *named(
-                shipping_refund_cents=F.abs(adjusted(is_shipping, "amount")),
-                shipping_tax_refund_cents=F.abs(adjusted(is_shipping, "tax_amount")),
-                adjustment_cents=adjusted(~is_shipping, "amount"),
-                adjustment_tax_cents=adjusted(~is_shipping, "tax_amount"),
-            )
-        )
+
+@cache
+def _adjustment_sums() -> list[Column]:
+    is_shipping = F.col("adjustment.kind") == _SHIPPING_ADJUSTMENT
+    amount, tax = cents("adjustment.amount"), cents("adjustment.tax_amount")
+    return named(
+        shipping_refund_cents=F.abs(F.sum(F.when(is_shipping, amount))),
+        shipping_tax_refund_cents=F.abs(F.sum(F.when(is_shipping, tax))),
+        adjustment_cents=F.sum(F.when(~is_shipping, amount)),
+        adjustment_tax_cents=F.sum(F.when(~is_shipping, tax)),
     )
-    return headers.transform(_with_sums, goods).transform(_with_sums, adjustments)
 
 
-def with_labels(headers: DataFrame, store_metafields: DataFrame) -> DataFrame:
-    """Add ``LABEL_COLUMNS``. Of several statuses or volumes the greatest wins.
+def with_refund_amounts(headers: DataFrame, store_refunds: DataFrame, store_order_lines: DataFrame) -> DataFrame:
+    """Add ``REFUND_COLUMNS``. Goods count for the order of their line, adjustments for that of the refund."""
+    goods = with_order_of_line(refunded_lines(store_refunds), store_order_lines).groupBy("order_id")
+    adjustments = elements(store_refunds, "adjustments", "adjustment", "order_id").groupBy("order_id")
+    return _with_sums(headers, goods.agg(*_goods_refunds()), adjustments.agg(*_adjustment_sums()))
 
-    Metafields are matched on the owner's id alone, because their owner type is not reliably filled in.
-    """
-    value, is_volume = F.col("meta_value"), F.col("meta_key") == _VOLUME_KEY
+
+@cache
+def _metafield_labels() -> list[Column]:
+    value = F.col("meta_value")
     # The maximum of a number is a hash aggregate, whereas that of a text would sort all metafields.
     status_code = F.coalesce(*(F.when(value == text, ord(letter)) for text, letter in _BUYER_STATUSES.items()))
-    recorded = (
-        store_metafields.where(is_volume | value.isin(*_BUYER_STATUSES))
-        .groupBy(F.col("owner_id").alias("order_id"))
-        .agg(
-            F.char(F.max(status_code)).alias("member_status"),
-            F.max(F.when(is_volume, parse_cents(value, max_digits=12))).alias("pv_cents"),
-        )
-    )
+    volume = F.when(F.col("meta_key") == _VOLUME_KEY, parse_cents(value, max_digits=12))
+    return named(member_status=F.char(F.max(status_code)), pv_cents=F.max(volume))
+
+
+@cache
+def _tag_labels() -> dict[str, Column]:
     type_tags = F.filter(F.lit(list(_ORDER_TYPE_TAGS)), lambda tag: F.array_contains("tags", tag))
-    tagged = {
+    return {
         "order_tags": F.transform(type_tags, lambda tag: F.translate(tag, " ", "_")),
         "redeemed_pop_up": is_true(F.array_contains("tags", _POP_UP_TAG)),
     }
-    return headers.withColumns(tagged).join(recorded, "order_id", "left").fillna(0, subset=["pv_cents"])
+
+
+def with_labels(headers: DataFrame, store_metafields: DataFrame) -> DataFrame:
+    """Add ``LABEL_COLUMNS``. Of several statuses or volumes the greatest wins.
+
+    Metafields are matched on the owner's id alone, because their owner type is not reliably filled in.
+    """
+    is_label = (F.col("meta_key") == _VOLUME_KEY) | F.col("meta_value").isin(*_BUYER_STATUSES)
+    labels = store_metafields.where(is_label).groupBy(F.col("owner_id").alias("order_id")).agg(*_metafield_labels())
+    return headers.withColumns(_tag_labels()).join(labels, "order_id", "left").fillna(0, subset=["pv_cents"])
 
 
 def _members_of_orders(headers: DataFrame, members: DataFrame) -> DataFrame:
@@ -207,6 +220,7 @@ def _members_of_orders(headers: DataFrame, members: DataFrame) -> DataFrame:
     return matched.drop("customer_id").dropDuplicates(["order_id"])
 
 
+@cache
 def flat_addresses() -> list[Column]:
     """The fields of a raw order's two addresses as ``ship_to_*`` and ``bill_to_*`` columns."""
     return [

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,26 +40,22 @@ def once_each(transactions: DataFrame, *columns: str) -> DataFrame:
     return transactions.select(F.col("id").alias("transaction_id"), "order_id", *columns).distinct()
 
 
+@cache
+def _settled_totals() -> list[Column]:
+    charged, paid_back = (total(F.when(F.col("kind") == kind, cents("amount"))) for kind in (SALE, REFUND))
+    return named(
+        invoice_cents=charged,
+        refund_cents=paid_back,
+        net_cents=charged - paid_back,
+        transaction_count=F.count("*"),
+        last_created_at=F.max("created_at"),
+    )
+
+
 def order_totals(store_transactions: DataFrame) -> DataFrame:
     """What was charged and paid back on each order, test transactions included. Also works on a stream."""
     settled = store_transactions.where(succeeded() & F.col("kind").isin(SALE, REFUND))
-
-    def paid(kind: str) -> Column:
-        return total(F.when(F.col("kind") == kind, cents("amount")))
-
-    return (
-        once_each(settled, "kind", "amount", "created_at")
-        .groupBy("order_id")
-        .agg(
-            *named(
-                invoice_cents=paid(SALE),
-                refund_cents=paid(REFUND),
-                net_cents=paid(SALE) - paid(REFUND),
-                transaction_count=F.count("*"),
-                last_created_at=F.max("created_at"),
-            )
-        )
-    )
+    return once_each(settled, "kind", "amount", "created_at").groupBy("order_id").agg(*_settled_totals())
 
 
 def refund_payments(store_transactions: DataFrame) -> DataFrame:

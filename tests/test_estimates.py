@@ -54,7 +54,8 @@ def test_overlap_of_audiences_far_larger_than_a_sketch(spark):
     lines = first.withColumn("sku", F.lit("A")).union(second.withColumn("sku", F.lit("B")))
     catalog = spark.createDataFrame([("A", "Brush"), ("B", "Serum")], "sku string, category_name string")
     overlap = audiences.category_overlaps(audiences.category_buyer_sketches(lines, headers, catalog))
-    assert values(overlap, "buyers_a", "buyers_b", "shared_buyers") == [pytest.approx((300_000, 300_000, 100_000), rel=0.05)]
+    [estimates] = values(overlap, "buyers_a", "buyers_b", "shared_buyers")
+    assert estimates == pytest.approx((300_000, 300_000, 100_000), rel=0.05)
 
 
 def test_order_value_quantiles(spark, source_dir):

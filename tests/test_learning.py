@@ -9,7 +9,12 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from orderloom.learning import refund_risk
-from orderloom.learning.queries import customer_segments, product_recommendations, refund_risk_model, sku_demand_forecast
+from orderloom.learning.queries import (
+    customer_segments,
+    product_recommendations,
+    refund_risk_model,
+    sku_demand_forecast,
+)
 from orderloom.plans.views import Views
 from tests.support.comparison import connect, values
 
@@ -129,9 +134,8 @@ def test_forecast_beats_repeating_the_last_week(spark, large_sample_dir):
     ids=["trend with outliers", "decline", "one week", "long ago", "returns only"],
 )
 def test_forecast_of_a_single_sku(spark, sources, units_by_week, expected):
-    source_dir = sources(
-        store_orders=[{"id": week, "created_at": datetime(2024, 9, 2) + timedelta(weeks=week)} for week in units_by_week],
-        store_order_lines=[{"id": week, "order_id": week, "sku": "A", "quantity": n} for week, n in units_by_week.items()],
-    )
+    orders = [{"id": week, "created_at": datetime(2024, 9, 2) + timedelta(weeks=week)} for week in units_by_week]
+    lines = [{"id": week, "order_id": week, "sku": "A", "quantity": units} for week, units in units_by_week.items()]
+    source_dir = sources(store_orders=orders, store_order_lines=lines)
     forecast = values(sku_demand_forecast(spark, source_dir), "week_start", "forecast_units")
     assert [units for _, units in forecast] == pytest.approx(expected)

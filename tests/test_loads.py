@@ -12,7 +12,13 @@ from orderloom.sources.order_documents import load_documents
 from orderloom.sources.raw import RawTables
 from tests.support.comparison import values
 
-SOUND_ORDER = {"order_source": 1, "bonus_period": 202103, "entry_date": "2021-03-15", "entry_time": 0, "total_invoice": 1}
+SOUND_ORDER = {
+    "order_source": 1,
+    "bonus_period": 202103,
+    "entry_date": "2021-03-15",
+    "entry_time": 0,
+    "total_invoice": 1,
+}
 
 
 @pytest.fixture
@@ -21,7 +27,8 @@ def load_csv(spark, tmp_path):
 
     def load(records, header=None):
         names = extract_schema().names
-        rows = [header or names] + [[str({**SOUND_ORDER, **record}.get(name, "")) for name in names] for record in records]
+        rows = [header or names]
+        rows += [[str({**SOUND_ORDER, **record}.get(name, "")) for name in names] for record in records]
         (tmp_path / "extract.csv").write_bytes("".join(",".join(row) + "\n" for row in rows).encode())
         return load_extract(spark, str(tmp_path / "extract.csv"), str(tmp_path / "loaded"))
 
@@ -29,7 +36,8 @@ def load_csv(spark, tmp_path):
 
 
 def test_awkward_text_survives_the_extract(load_csv):
-    fields = {"": None, '""': "", " a ": " a ", '"a,""b""\\"': 'a,"b"\\', '"a\r\nb\n"': "a\r\nb\n", "É𝒜": "É𝒜", "\\N": "\\N"}
+    fields = {"": None, '""': "", '"a,""b""\\"': 'a,"b"\\', '"a\r\nb\n"': "a\r\nb\n"}
+    fields |= {unquoted: unquoted for unquoted in (" a ", "É𝒜", "\\N")}
     loaded = load_csv([{"order_number": n, "ship_to_name": field} for n, field in enumerate(fields)])
     assert values(loaded.legacy_orders, "order_number", "ship_to.name") == list(enumerate(fields.values()))
 
@@ -66,13 +74,15 @@ def test_documents_are_split_and_broken_ones_set_aside(spark, tmp_path):
         "shipping_lines": [{"discounted_price": 4, "tax_lines": [{"price": 0.25}]}],
         "shipping_address": {"province_code": "ID"},
     }
-    broken = [json.dumps({**order, "id": 2})[:-1], json.dumps({**order, "id": 3, "test": "perhaps"}), "{}", "[1]", "null"]
+    cut_off, mistyped = json.dumps({**order, "id": 2})[:-1], json.dumps({**order, "id": 3, "test": "perhaps"})
+    broken = [cut_off, mistyped, "{}", "[1]", "null"]
     (tmp_path / "orders.json").write_text("\n".join([json.dumps(order), "", *broken]))
 
     loaded = load_documents(spark, str(tmp_path / "orders.json"), str(tmp_path / "loaded"))
 
     assert values(loaded.quarantine, "document") == sorted(broken)
-    assert values(loaded.orders, "created_at", "note", "ship_to_state") == [(datetime(2023, 3, 12, 2, 30), order["note"], "ID")]
+    [stored] = values(loaded.orders, "created_at", "note", "ship_to_state")
+    assert stored == (datetime(2023, 3, 12, 2, 30), order["note"], "ID")
     assert values(loaded.tags, "order_id", "tag") == [(1, "x"), (1, "x")]
     assert values(loaded.discount_codes, "order_id", "code", "amount") == [(1, "SAVE", Decimal("1.10"))]
     assert values(loaded.shipping_lines, "order_id", "tax_lines.price") == [(1, [Decimal("0.25")])]

@@ -11,7 +11,8 @@ from tests.support.comparison import values
 def customer(customer_id, name, email=None, street=None, phone=None):
     first, _, last = name.partition(" ")
     home = {"address_1": street, "zip": "00001", "is_default": True}
-    return {"id": customer_id, "first_name": first, "last_name": last, "email": email, "phone": phone, "addresses": [home]}
+    contact = {"email": email, "phone": phone, "addresses": [home]}
+    return {"id": customer_id, "first_name": first, "last_name": last, **contact}
 
 
 def test_proposals_need_a_similar_name_and_something_more(spark, sources):

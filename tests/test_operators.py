@@ -96,7 +96,7 @@ def ancestors(parents, node):
 
 def test_climb_finds_the_nearest_stop(table, parents):
     stops = {3, 40, 90, 250}
-    nodes = table([(node, parent, node in stops) for node, parent in parents.items()], "node int, parent int, is_stop boolean")
+    nodes = table(list(parents.items()), "node int, parent int").withColumn("is_stop", F.col("node").isin(stops))
     expected = []
     for node in sorted(parents):
         path = ancestors(parents, node)
@@ -119,11 +119,13 @@ def test_subtree_sums(table, parents, rng):
         if node < 90:
             expected[node, part].update(own=amount)
             for above in ancestors(parents, node):
-                expected[above, part].update(children=amount * (above == parents[node]), descendants=amount, descendant_rows=1)
+                from_child = amount if above == parents[node] else 0
+                expected[above, part].update(children=from_child, descendants=amount, descendant_rows=1)
     nodes = table(list(parents.items()), "node int, parent int")
     sums = subtree_sums(nodes, table(amounts, "node int, part string, amount bigint"), by="part")
     figures = ("own", "children", "descendants", "descendant_rows")
-    assert values(sums, "node", "part", *figures) == sorted((*key, *(found[name] for name in figures)) for key, found in expected.items())
+    expected_rows = [(*key, *(found[name] for name in figures)) for key, found in expected.items()]
+    assert values(sums, "node", "part", *figures) == sorted(expected_rows)
 
 
 def test_tokens_link_long_chains_and_large_groups(table, rng):
@@ -145,7 +147,7 @@ def test_shared_baskets_do_not_depend_on_the_tile_size(table, rng, tile_size):
     baskets = [rng.sample(range(60), size) for size in [55, 40, 40, 30, *rng.choices(range(1, 7), k=150)]]
     per_item = Counter(item for basket in baskets for item in basket)
     per_pair = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
-    contents = table([(number, item) for number, basket in enumerate(baskets) for item in basket], "basket int, item int")
+    contents = table([(n, item) for n, basket in enumerate(baskets) for item in basket], "basket int, item int")
     found = values(shared_baskets(contents, 3, tile_size), "item_a", "item_b", "baskets", "baskets_a", "baskets_b")
     assert found == sorted((a, b, count, per_item[a], per_item[b]) for (a, b), count in per_pair.items() if count >= 3)
 

@@ -18,9 +18,10 @@ def copy_of(order_id, written, **more):
 
 def test_legacy_refunds_roll_up_into_their_sale(spark, sources):
     sales = [{"order_number": number, "order_source": 903, "total_invoice": 10} for number in (1, 2, 3, 4)]
+    paid_back = [(1, 4, 5), (1, 6, 1), (2, 4, 5), (3, 11, 5), (4, 10, 9), (4, 10, None)]
     refunds = [
-        {"order_number": 10 + n, "order_source": 904, "original_order": sale, "total_invoice": paid, "order_status": status}
-        for n, (sale, paid, status) in enumerate([(1, 4, 5), (1, 6, 1), (2, 4, 5), (3, 11, 5), (4, 10, 9), (4, 10, None)])
+        {"order_number": n, "order_source": 904, "original_order": sale, "total_invoice": paid, "order_status": status}
+        for n, (sale, paid, status) in enumerate(paid_back, start=10)
     ]
     orders = legacy_orders_conformed(spark, sources(legacy_orders=sales + refunds))
     assert values(orders, "order_id", "net_cents", "financial_status", "order_tags") == [

@@ -33,7 +33,14 @@ def test_only_estimates_and_models_lack_a_specification():
 
 
 @pytest.mark.parametrize(
-    "name", ["legacy_kit_allocation", "legacy_kit_properties", "loyalty_box_properties", "storefront_lines_conformed", "loyalty_box_purchases"]
+    "name",
+    [
+        "legacy_kit_allocation",
+        "legacy_kit_properties",
+        "loyalty_box_properties",
+        "storefront_lines_conformed",
+        "loyalty_box_purchases",
+    ],
 )
 def test_oversized_orders_give_the_same_rows(spark, awkward_dir, name):
     with session_settings(spark, {MAX_GROUP_ROWS_SETTING: "12"}):

@@ -16,7 +16,8 @@ BUNDLE_DISCOUNT = {"target_selection": "explicit", "target_type": "line_item", "
 
 
 def box_line(line_id, order_id, price, charged):
-    return {"id": line_id, "order_id": order_id, "sku": "3004", "variant_id": 90, "price": price, "pre_tax_price": charged}
+    variant = {"sku": "3004", "variant_id": 90}
+    return {"id": line_id, "order_id": order_id, "price": price, "pre_tax_price": charged, **variant}
 
 
 def content_line(line_id, order_id, price):
@@ -50,7 +51,9 @@ def test_several_bundle_discounts_add_up_on_one_row(spark, sources):
     allocations = [{"application_index": index, "amount": 1} for index in (0, 1, 1, 2, 3)]
     source_dir = sources(
         store_orders=[{"id": 1, "discount_applications": applications}],
-        store_order_lines=[{"id": 1, "order_id": 1, "price": 10, "pre_tax_price": 5, "discount_allocations": allocations}],
+        store_order_lines=[
+            {"id": 1, "order_id": 1, "price": 10, "pre_tax_price": 5, "discount_allocations": allocations}
+        ],
     )
     lines = storefront_lines_conformed(spark, source_dir)
     assert values(lines, "bundle_discount_cents", "subtotal_cents", "order_discount_cents") == [(300, 700, 200)]
@@ -63,14 +66,19 @@ def test_refunds_of_unknown_lines_stay(spark, sources):
         store_refunds=[{"id": 1, "order_id": 6, "line_refunds": [*refunded, None]}],
     )
     lines = storefront_line_refunds(spark, source_dir)
-    assert values(lines, "order_id", "refund_price_cents", "pre_tax_refund_cents") == [(5, 1000, 2000), (None, 1000, 2000)]
+    refunds = values(lines, "order_id", "refund_price_cents", "pre_tax_refund_cents")
+    assert refunds == [(5, 1000, 2000), (None, 1000, 2000)]
 
 
 def test_the_lines_of_a_custom_bundle_give_one_purchase(spark, sources):
     def line(line_id, *stated):
         return {"id": line_id, "order_id": 1, "properties": [{"value": value} for value in stated]}
 
-    lines = [line(1, "Trio", "$39.505", "r1", "2", "B,A"), line(2, "Trio", " 39.51", "r2", " 2", "A,B"), line(3, "Gift wrap")]
+    lines = [
+        line(1, "Trio", "$39.505", "r1", "2", "B,A"),
+        line(2, "Trio", " 39.51", "r2", " 2", "A,B"),
+        line(3, "Gift wrap"),
+    ]
     purchases = custom_bundle_purchases(spark, sources(store_orders=[{"id": 1}], store_order_lines=lines))
     assert values(purchases, *purchases.columns) == [(1, "Trio", 3951, 2, 7902, ["A", "B"])]
 

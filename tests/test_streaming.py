@@ -40,7 +40,8 @@ def deliver(tmp_path):
 def test_order_payments_count_redeliveries_once_and_survive_compaction(spark, target, deliver):
     job, sale = OrderPayments(spark, target, compact_every=2), {"id": 1, "order_id": 1, "amount": 10}
     deliver(job, [sale, sale, {"id": 2, "order_id": 2, "amount": 7}])
-    result = deliver(job, [sale, {"id": 3, "order_id": 1, "kind": "refund", "amount": 4, "created_at": after(days=-900)}])
+    very_late = {"id": 3, "order_id": 1, "kind": "refund", "amount": 4, "created_at": after(days=-900)}
+    result = deliver(job, [sale, very_late])
     assert values(result, *result.columns) == [(1, 1000, 400, 600, 2, NOON), (2, 700, 0, 700, 1, NOON)]
     assert all("snapshot-1" in path for path in result.inputFiles())
 

@@ -92,7 +92,8 @@ def test_generations_do_not_touch_each_other(spark, sample_dir, tmp_path):
     before = file_times(current.root)
     earlier.build(["bundle_variants"])
     assert file_times(current.root) == before
-    assert set(current.read("bundle_variants").columns) - set(earlier.read("bundle_variants").columns) == {"product_type"}
+    added_since = set(current.read("bundle_variants").columns) - set(earlier.read("bundle_variants").columns)
+    assert added_since == {"product_type"}
 
 
 def test_a_missing_column_stops_the_build_before_any_write(spark, sources, tmp_path):
