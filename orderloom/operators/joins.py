@@ -9,11 +9,12 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.session import unless_configured
 from orderloom.sources import files
 
 MAX_BROADCAST_FILE_BYTES = 8 * 1024 * 1024
 _MORE_THAN_ANY_PARTITION_COUNT = 2**31 - 1
-_FORCE_SPLIT_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_ALWAYS_SPLIT = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -27,9 +28,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
 
     Spark can still broadcast the dimension, or drop the join if none of its columns is used.
     """
-    settings = facts.sparkSession.conf
-    if settings.get(_FORCE_SPLIT_SETTING, None) is None:
-        settings.set(_FORCE_SPLIT_SETTING, "true")
+    for setting, value in unless_configured(facts.sparkSession, _ALWAYS_SPLIT).items():
+        facts.sparkSession.conf.set(setting, value)
     keys = [on] if isinstance(on, str) else list(on)
     return facts.join(dimension.coalesce(_MORE_THAN_ANY_PARTITION_COUNT), keys, how)
 

@@ -8,10 +8,21 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.session import session_settings, unless_configured
 from orderloom.sources.raw import read_stream
 from orderloom.sources.scratch import write_table
 from orderloom.sources.tables import BatchedTable, KeyedTable
 
+# State that accepts rows however late they come grows with the input, so it is kept off the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 
 class StreamJob(ABC):
     """Follows the raw tables named in ``sources`` and maintains the table ``<target>/<name>/table``.
@@ -48,14 +59,15 @@ class StreamJob(ABC):
         """Process new files every ``interval``; without one, process those that are there and stop."""
         streams = [read_stream(self.spark, landing_dir, source, max_files) for source in self.sources]
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.changes(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._store_once)
             .trigger(**trigger)
-            .start()
         )
+        with session_settings(self.spark, unless_configured(self.spark, _STATE_ON_DISK)):
+            return writer.start()
 
     def append(self, side_table: str, rows: DataFrame, number: int) -> DataFrame:
         """Write rows as one batch's partition of a plain Parquet table, and return them as stored."""

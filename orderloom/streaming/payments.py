@@ -1,7 +1,6 @@
 """Streaming jobs on storefront transactions.
 
-Money must never be lost for arriving late, so only ``HourlyPayments`` uses a watermark. The state of the
-other jobs grows with their input; run them on the RocksDB state store, which keeps it on disk.
+Money must never be lost for arriving late, so only ``HourlyPayments`` uses a watermark.
 """
 
 from __future__ import annotations

@@ -12,10 +12,10 @@ from orderloom.operators import joins
 from orderloom.operators.groups import MAX_GROUP_ROWS_SETTING, GroupSizes, Over
 from orderloom.plans.views import Views
 from orderloom.reports.queries import party_sales, subscription_streaks
+from orderloom.session import session_settings
 from orderloom.sources import scratch
 from orderloom.storefront.queries import storefront_lines_conformed
 from tests.support.comparison import physical_plan
-from tests.support.session import session_settings
 
 # Makes small tables behave like large ones: nothing is broadcast unasked, and a few kilobytes are a lot.
 AS_IF_LARGE = {

@@ -6,8 +6,8 @@ import pytest
 
 from orderloom.legacy.queries import legacy_kit_allocation, legacy_line_refunds, legacy_lines_conformed
 from orderloom.operators.groups import MAX_GROUP_ROWS_SETTING
+from orderloom.session import session_settings
 from tests.support.rows import write_sources
-from tests.support.session import session_settings
 
 CATALOG = [
     {"sku": "KIT", "skuable_type": "Bundle", "entry": {"name": "Starter Kit", "price": 30}},

@@ -6,8 +6,8 @@ import pytest
 
 from orderloom.jobs import batch_jobs
 from orderloom.operators.groups import MAX_GROUP_ROWS_SETTING
+from orderloom.session import session_settings
 from tests.support.comparison import SPECIFICATIONS, assert_matches_sql, physical_plan
-from tests.support.session import session_settings
 
 JOBS = batch_jobs()
 

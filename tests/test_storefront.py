@@ -6,9 +6,9 @@ import pytest
 
 from orderloom.marts.queries import custom_bundle_purchases
 from orderloom.operators.groups import MAX_GROUP_ROWS_SETTING
+from orderloom.session import session_settings
 from orderloom.storefront.queries import storefront_customers, storefront_line_refunds, storefront_lines_conformed
 from tests.support.comparison import values
-from tests.support.session import session_settings
 
 BOX_PRODUCT = {"id": 9, "tags": ["LoyaltyBox"], "variants": [{"id": 90, "sku": "3004"}]}
 BOX_DISCOUNT = {"application_index": 0, "title": "Monthly Box - 3004"}
