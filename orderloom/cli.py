@@ -54,7 +54,8 @@ def _list_jobs(_: Namespace) -> None:
 def _run(args: Namespace) -> None:
     """Run one batch job and write its result to <target>/<job>, beside any tables or models of its own."""
     job = batch_jobs()[args.job]
-    options = {"target": args.target} if "target" in inspect.signature(job).parameters else {}
+    accepted = inspect.signature(job).parameters
+    options = {name: getattr(args, name) for name in ("target", "warehouse") if name in accepted}
     write_table(job(build_session(), args.source, **options), f"{args.target}/{args.job}").show()
 
 
@@ -114,7 +115,9 @@ def _parser() -> ArgumentParser:
     build.add_argument("--resume", action="store_true", help="continue a stopped build")
     build.add_argument("--register", action="store_true", help="also offer the marts in Spark's catalog")
     command("jobs", _list_jobs)
-    command("run", _run, folders).add_argument("job", choices=batch_jobs(), metavar="job")
+    run = command("run", _run, folders)
+    run.add_argument("job", choices=batch_jobs(), metavar="job")
+    run.add_argument("--warehouse", help="target of a build, whose marts a report then reads")
     command("load-extract", _load_extract, folders)
     command("load-documents", _load_documents, folders)
     refresh = command("refresh-orders", _refresh_orders, folders, null_references)

@@ -1,77 +1,67 @@
-"""Recommend skus by item-based collaborative filtering.
+"""Recommend to each customer what customers of similar taste have bought.
 
-Two skus are similar if the same customers buy both. The model is each sku's nearest neighbours, and a
-customer's score for a sku adds up its similarity to everything they own. Skus without a score rank by
-popularity, so a customer gets a full list as long as there are skus that they do not own.
+Customers are clustered by the skus that they own, and each group gets a chart of all skus by its own
+buyers. No two customers and no two skus are ever compared, so the work grows in step with the purchases.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions import named, record
-from orderloom.operators.cooccurrence import shared_baskets
-from orderloom.operators.frames import union_all
+from orderloom.functions import named
 from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import materialize
 
-# One shared buyer is a coincidence.
-_MIN_SHARED_BUYERS = 2
-# Similarities are integers, so that their sum, and with it the ranking, does not depend on row order.
-_SIMILARITY_SCALE = 10**9
+# Skus are hashed, which bounds a customer's vector however much they have bought.
+_HASHED_SKUS = 1 << 13
+# A group needs about this many different customers for its chart to say anything.
+_TASTES_PER_GROUP = 25
+# The weight of a sku that everybody owns. It is above 0 so that every customer has a direction.
+_LEAST_WEIGHT = 0.01
 
 
-def _nearest_neighbours(owned: DataFrame, neighbours: int) -> DataFrame:
-    """For each ``item``, a list of the skus most like it, each with its cosine similarity."""
-    both_ways = F.array(record(item="item_a", neighbour="item_b"), record(item="item_b", neighbour="item_a"))
-    cosine = F.col("baskets") / (F.sqrt("baskets_a") * F.sqrt("baskets_b"))
-    closeness = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("similarity"), "neighbour"))
-    return (
-        shared_baskets(owned, _MIN_SHARED_BUYERS)
-        .select(F.inline(both_ways), (cosine * _SIMILARITY_SCALE).cast("bigint").alias("similarity"))
-        .withColumn("closeness", closeness)
-        .where(F.col("closeness") <= neighbours)
-        .groupBy("item")
-        .agg(F.collect_list(F.struct("neighbour", "similarity")).alias("neighbours"))
-    )
-
+def _with_taste_group(customers: DataFrame, groups: int, seed: int) -> DataFrame:
+    """Add ``group`` by spherical k-means, in which a rare sku says more about a customer than a common one."""
+    if groups == 1:
+        return customers.withColumn("group", F.lit(0))
+    vectors = HashingTF(inputCol="taste", outputCol="owns", numFeatures=_HASHED_SKUS, binary=True).transform(customers)
+    rarity = IDF(inputCol="owns").fit(vectors).idf + _LEAST_WEIGHT
+    points = ElementwiseProduct(inputCol="owns", outputCol="features", scalingVec=rarity).transform(vectors)
+    k_means = KMeans(k=groups, seed=seed, maxIter=10, distanceMeasure="cosine", predictionCol="group")
+    return k_means.fit(points).transform(points)
 
-def _popular_candidates(owned: DataFrame, count: int) -> DataFrame:
-    """For a customer who owns ``n`` skus, the ``n + count`` most bought, which leave ``count`` new ones.
 
-    The unpartitioned window sees one row per sku.
-    """
-    by_buyers = Window.orderBy(F.desc("count"), "item")
-    chart = owned.groupBy("item").count().select("item", F.row_number().over(by_buyers).alias("popularity"))
-    places = F.explode(F.sequence(F.lit(1), (F.col("count") + count).cast("int")))
-    wanted = owned.groupBy("basket").count().select("basket", places.alias("popularity"))
-    return lookup(wanted, chart, "popularity", "inner")
+def _group_charts(owned: DataFrame, customers: DataFrame, groups: int) -> DataFrame:
+    """Every sku's ``place`` in every group, by its buyers there and then by its buyers overall."""
+    buyers = lookup(owned, customers, "customer_id", "inner").groupBy("sku", "group").count()
+    by_sku = buyers.groupBy("sku").agg(
+        *named(overall=F.sum("count"), by_group=F.map_from_entries(F.collect_list(F.struct("group", "count"))))
+    )
+    in_group = F.try_element_at("by_group", F.col("group"))
+    place = F.row_number().over(Window.partitionBy("group").orderBy(in_group.desc(), F.desc("overall"), "sku"))
+    every_group = F.explode(F.lit(list(range(groups))))
+    return by_sku.withColumn("group", every_group).select("group", place.alias("place"), "sku")
 
 
-def recommend(purchases: DataFrame, count: int = 10, neighbours: int = 30) -> DataFrame:
+def recommend(purchases: DataFrame, count: int = 10, groups: int = 24, seed: int = 1) -> DataFrame:
     """The ``count`` best skus that each ``customer_id`` has not bought, with ``sku_rank`` from 1."""
-    owned = purchases.select(*named(basket="customer_id", item="sku")).dropna().distinct()
-    owned = materialize(owned, "owned-skus")
-    model = materialize(_nearest_neighbours(owned, neighbours), "sku-neighbours")
-    seeds = union_all([owned.withColumn("is_owned", F.lit(True)), _popular_candidates(owned, count)])
-    itself = F.array(record(neighbour="item", similarity=F.lit(0).cast("bigint")))
-    reached = F.coalesce(F.when(F.col("is_owned"), F.concat(itself, "neighbours")), itself)
-    is_seed = F.col("neighbour") == F.col("item")
-    best_first = Window.partitionBy("basket").orderBy(F.desc("score"), F.asc_nulls_last("popularity"), "neighbour")
-    # Dealing customers out before their skus fan out into neighbours keeps those many rows off the network.
+    owned = materialize(purchases.select("customer_id", "sku").dropna().distinct(), "owned-skus")
+    taste = F.sort_array(F.collect_set(F.pmod(F.hash("sku"), F.lit(_HASHED_SKUS))))
+    customers = materialize(owned.groupBy("customer_id").agg(*named(skus=F.count("*"), taste=taste)), "tastes")
+    tastes = customers.select("taste").distinct().limit(groups * _TASTES_PER_GROUP).count()
+    groups = max(tastes // _TASTES_PER_GROUP, 1)
+    customers = _with_taste_group(customers, groups, seed).select("customer_id", "skus", "group")
+
+    # Whoever owns n skus finds their best new ones within the first n + count places.
+    places = F.explode(F.sequence(F.lit(1), (F.col("skus") + count).cast("int")))
+    charts = materialize(_group_charts(owned, customers, groups), "charts")
+    sku_rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
     return (
-        lookup(seeds.repartition("basket"), model, "item")
-        .select("basket", "item", "is_owned", "popularity", F.inline(reached))
-        .groupBy("basket", "neighbour")
-        .agg(
-            *named(
-                score=F.sum("similarity"),
-                popularity=F.min(F.when(is_seed, F.col("popularity"))),
-                is_new=F.count_if(is_seed & F.col("is_owned")) == 0,
-            )
-        )
-        .where("is_new")
-        .select(*named(customer_id="basket", sku_rank=F.row_number().over(best_first), sku="neighbour"))
+        lookup(customers.withColumn("place", places), charts, ["group", "place"], "inner")
+        .join(owned, ["customer_id", "sku"], "left_anti")
+        .select("customer_id", sku_rank.alias("sku_rank"), "sku")
         .where(F.col("sku_rank") <= count)
     )

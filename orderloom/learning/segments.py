@@ -47,6 +47,6 @@ def assign_segments(profiles: DataFrame, segments: int = 5, seed: int = 1) -> Da
     logs = [F.log1p(measure) for measure in MEASURES]
     means, spreads = profiles.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
     coordinates = [(log - mean) / (spread or 1.0) for log, mean, spread in zip(logs, means, spreads, strict=True)]
-    points = profiles.withColumn("point", array_to_vector(F.array(*coordinates)))
-    k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-2, featuresCol="point", predictionCol="segment")
-    return k_means.fit(points).transform(points).drop("point")
+    points = profiles.withColumn("features", array_to_vector(F.array(*coordinates)))
+    k_means = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=50, tol=1e-2, predictionCol="segment")
+    return k_means.fit(points).transform(points).drop("features")

@@ -5,6 +5,7 @@ A line belongs to at most one purchase, so all four kinds come out of one pass o
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from orderloom.catalog.products import BUNDLE
 from orderloom.functions import record
 from orderloom.functions.money import parse_cents, whole
 from orderloom.operators.joins import lookup
-from orderloom.systems import LEGACY, ORDER_KEY, STOREFRONT, from_system
+from orderloom.systems import LEGACY, ORDER_KEY, STOREFRONT, on_orders
 
 # A legacy bundle that was sold as a single line, without components.
 _UNITEMIZED = "unitemized"
@@ -48,9 +49,9 @@ def _kit_or_box_purchase() -> Column:
 
 
 @cache
-def _custom_purchase() -> Column:
+def _custom_purchase(properties: str) -> Column:
     """Read from the line's own properties; null if they hold no price and so describe something else."""
-    values = F.col("bundle_properties.value")
+    values = F.col(properties)["value"]
     price_cents = parse_cents(F.replace(F.get(values, _PRICE_AT), F.lit("$")), max_digits=9)
     quantity_text = F.trim(F.get(values, _QUANTITY_AT))
     quantity = F.when(quantity_text.rlike(r"\A[0-9]{1,6}\z"), quantity_text.try_cast("int"))
@@ -78,47 +79,50 @@ def _unitemized_purchase() -> Column:
     )
 
 
-def _purchases(order_lines: DataFrame) -> DataFrame:
-    """One row per distinct purchase, with its ``kind`` and the sorted skus of its contents."""
-    line_kind = F.get("bundle_properties.kind", 0)
-    purchase = (
-        F.when(line_kind == OWN, _custom_purchase())
-        .when(line_kind.isNotNull(), _kit_or_box_purchase())
-        .when(F.col("skuable_type") == BUNDLE, _unitemized_purchase())
-    )
+def _line_kind() -> Column:
+    return F.get("bundle_properties.kind", 0)
+
+
+def _purchases(lines: DataFrame, order_key: Sequence[str], purchase: Column) -> DataFrame:
+    """One row per distinct non-null ``purchase`` of the lines, with the sorted skus of its contents."""
     is_itemized = F.col("kind").isin(KIT, BOX)
     content_skus = F.sort_array(F.collect_list(F.when(is_itemized, F.col("sku"))))
-    identity = [*ORDER_KEY, "kind", *_DETAILS]
     return (
-        order_lines.select(*ORDER_KEY, "sku", F.inline(F.array(purchase)))
+        lines.select(*order_key, "sku", F.inline(F.array(purchase)))
         .where(F.col("kind").isNotNull())
-        .groupBy(*identity, "stated_skus", "box_skus")
+        .groupBy(*order_key, *_DETAILS, "kind", "stated_skus", "box_skus")
         .agg(F.when(is_itemized, content_skus).otherwise(F.col("stated_skus")).alias("product_skus"))
-        .select(*identity, "product_skus")
+        .drop("kind", "stated_skus", "box_skus")
         .distinct()
     )
 
 
-def _purchases_of_kind(order_lines: DataFrame, source: str, kind: str) -> DataFrame:
-    return from_system(_purchases(order_lines), source).where(F.col("kind") == kind).drop("kind")
+def _itemized_purchases(sold_lines: DataFrame, kind: str) -> DataFrame:
+    return _purchases(sold_lines, ["order_id"], F.when(_line_kind() == kind, _kit_or_box_purchase()))
 
 
-def kit_purchases(order_lines: DataFrame) -> DataFrame:
-    """One row per legacy kit that has components, with one sku per component line."""
-    return _purchases_of_kind(order_lines, LEGACY, KIT)
+def kit_purchases(legacy_sold_lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per kit that has components on one of the orders, with one sku per component line."""
+    return on_orders(_itemized_purchases(legacy_sold_lines, KIT), orders, LEGACY)
 
 
-def box_purchases(order_lines: DataFrame) -> DataFrame:
-    """One row per loyalty box that has contents, with one sku per content line."""
-    return _purchases_of_kind(order_lines, STOREFRONT, BOX)
+def box_purchases(storefront_sold_lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per loyalty box that has contents on one of the orders, with one sku per content line."""
+    return on_orders(_itemized_purchases(storefront_sold_lines, BOX), orders, STOREFRONT)
 
 
-def custom_purchases(order_lines: DataFrame) -> DataFrame:
-    """One row per distinct bundle that a storefront buyer put together, with the skus that it states."""
-    return _purchases_of_kind(order_lines, STOREFRONT, OWN).drop("bundle_line_id", "bundle_sku")
+def custom_purchases(storefront_lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per distinct bundle that a buyer put together on one of the orders; staged lines suffice."""
+    purchases = _purchases(storefront_lines, ["order_id"], _custom_purchase("properties"))
+    return on_orders(purchases.drop("bundle_line_id", "bundle_sku"), orders, STOREFRONT)
 
 
-def unify_purchases(order_lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """The purchases of all kinds, with their order's buyer status and time."""
+def unify_purchases(sold_lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The purchases of all kinds on the given orders, with their order's buyer status and time."""
+    purchase = (
+        F.when(_line_kind() == OWN, _custom_purchase("bundle_properties"))
+        .when(_line_kind().isNotNull(), _kit_or_box_purchase())
+        .when(F.col("skuable_type") == BUNDLE, _unitemized_purchase())
+    )
     from_order = orders.select(*ORDER_KEY, "member_status", "created_at")
-    return lookup(_purchases(order_lines).drop("kind"), from_order, ORDER_KEY)
+    return lookup(_purchases(sold_lines, ORDER_KEY, purchase), from_order, ORDER_KEY, "inner")

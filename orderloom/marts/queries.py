@@ -115,6 +115,11 @@ def order_lines_mart_v1(spark: SparkSession, source_dir: str, target: str | None
     return Warehouse(spark, source_dir, target, "v1").write("order_lines").drop("bundle_properties")
 
 
+def bundle_variants_mart_v1(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """The earlier-generation bundle table, which lacks the storefront's product type."""
+    return Warehouse(spark, source_dir, target, "v1").write("bundle_variants")
+
+
 def members_mart_v1(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The earlier-generation member table, which has no phone numbers."""
     return Warehouse(spark, source_dir, target, "v1").write("members")
@@ -160,14 +165,17 @@ def gift_card_uses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def legacy_kit_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per legacy kit sold, with its contents."""
-    return bundles.kit_purchases(Views.read(spark, source_dir).purchase_lines)
+    views = Views.read(spark, source_dir)
+    return bundles.kit_purchases(views.legacy_sold_lines, views.orders)
 
 
 def custom_bundle_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
     """The bundles that storefront buyers put together, recovered from the properties of their lines."""
-    return bundles.custom_purchases(Views.read(spark, source_dir).purchase_lines)
+    views = Views.read(spark, source_dir)
+    return bundles.custom_purchases(views.classified_lines, views.orders)
 
 
 def loyalty_box_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per loyalty box sold, with its contents."""
-    return bundles.box_purchases(Views.read(spark, source_dir).purchase_lines)
+    views = Views.read(spark, source_dir)
+    return bundles.box_purchases(views.briefly_boxed_lines, views.orders)

@@ -19,10 +19,10 @@ def nearest_distributor_upline(spark: SparkSession, source_dir: str) -> DataFram
     return sponsors.distributor_uplines(Views.read(spark, source_dir).legacy_members)
 
 
-def downline_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Qualifying volume rolled up the sponsor tree for every bonus period."""
+def downline_volume(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Qualifying volume rolled up the sponsor tree for every bonus period, from stored marts if given."""
     members = Views.read(spark, source_dir).legacy_members
-    return sponsors.downline_volumes(members, member_period_volume(spark, source_dir))
+    return sponsors.downline_volumes(members, member_period_volume(spark, source_dir, warehouse))
 
 
 def member_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:

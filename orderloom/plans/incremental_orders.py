@@ -122,7 +122,7 @@ class IncrementalOrders:
         return True
 
     def _changes(self, new: Tables, known: Tables) -> DataFrame:
-        """One row per touched order: as it is now, or a deletion if it does not belong in the mart."""
+        """A deletion of every touched order, and the new row of each that belongs in the mart."""
         touched = both_systems(
             _touched_storefront_orders(new, known),
             _touched_legacy_orders(new, known, self.ignore_null_references),
@@ -133,7 +133,7 @@ class IncrementalOrders:
         all_headers = order_headers(known["store_orders"])
         sales = migration.without_copies(views.legacy_sales, all_headers, self.ignore_null_references)
         current = unify_orders(views.storefront_orders, sales).withColumn(DELETED, F.lit(False))
-        return touched.join(current, list(ORDER_KEY), "left").fillna(True, subset=[DELETED])
+        return union_all([current, touched.withColumn(DELETED, F.lit(True))])
 
 
 def _just_after_last_arrival(raw: Tables) -> datetime:

@@ -28,6 +28,7 @@ from orderloom.storefront import orders as storefront_orders
 from orderloom.storefront.customers import stage_customers
 from orderloom.storefront.discounts import with_order_terms
 from orderloom.storefront.products import list_variants, stage_products
+from orderloom.systems import both_systems
 
 
 def publish(rows: DataFrame, name: str) -> DataFrame:
@@ -183,6 +184,10 @@ class Views:
         index = variants.index_variants(self.product_variants, self.bundle_variants)
         return broadcast_if_small(index, bounded_by=self.raw["store_products"])
 
+    @cached_property
+    def classified_lines(self) -> DataFrame:
+        return storefront_lines.classify_goods(self.storefront_lines, self.variant_index)
+
     @cached_property
     def _storefront_order_sizes(self) -> GroupSizes:
         return GroupSizes(self.raw["store_order_lines"], "order_id")
@@ -197,8 +202,8 @@ class Views:
 
     def _with_box_prices(self, lines_with_terms: DataFrame) -> DataFrame:
         def price(lines: DataFrame, groups: Groups) -> DataFrame:
-            classified = storefront_lines.classify(loyalty_boxes.find_boxes(lines, groups), self.variant_index)
-            return loyalty_boxes.allocate(storefront_lines.without_loyalty_boxes(classified), groups)
+            goods = storefront_lines.classify_goods(loyalty_boxes.find_boxes(lines, groups), self.variant_index)
+            return loyalty_boxes.allocate(goods, groups)
 
         return self._storefront_order_sizes.apply(lines_with_terms, price)
 
@@ -210,6 +215,11 @@ class Views:
     def storefront_sold_lines(self) -> DataFrame:
         return storefront_lines.conform_sold_lines(self.lines_with_box_prices)
 
+    @cached_property
+    def briefly_boxed_lines(self) -> DataFrame:
+        """``storefront_sold_lines`` with only as many of a line's boxes as tell one purchase from another."""
+        return storefront_lines.conform_sold_lines(self.lines_with_box_prices.withColumn("boxes", F.col("first_boxes")))
+
     @cached_property
     def storefront_refunded_lines(self) -> DataFrame:
         lines = storefront_lines.on_refunded_orders(self.storefront_lines, self.raw["store_refunds"])
@@ -260,6 +270,13 @@ class Views:
     def order_lines(self) -> DataFrame:
         return orders.unify_lines(self.storefront_sold_lines, self.legacy_sold_lines, self.orders)
 
+    @cached_property
+    def sold_lines(self) -> DataFrame:
+        """At least the rows of ``order_lines``, for jobs that join them to orders anyway."""
+        if "order_lines" in self.stored:
+            return self.order_lines
+        return both_systems(self.briefly_boxed_lines, self.legacy_sold_lines)
+
     @cached_property
     def refunds(self) -> DataFrame:
         return refunds.unify_refunds(self.storefront_refunds, self.legacy_refunds)
@@ -280,17 +297,9 @@ class Views:
     def reward_credits(self) -> DataFrame:
         return rewards.unify_rewards(self.redeemed_codes, self.orders, self.legacy_credits)
 
-    @cached_property
-    def purchase_lines(self) -> DataFrame:
-        """``order_lines`` for telling purchases apart, which does not take a line's full list of boxes."""
-        if "order_lines" in self.stored:
-            return self.order_lines
-        brief = self.lines_with_box_prices.withColumn("boxes", F.col("first_boxes"))
-        return orders.unify_lines(storefront_lines.conform_sold_lines(brief), self.legacy_sold_lines, self.orders)
-
     @cached_property
     def bundle_purchases(self) -> DataFrame:
-        return bundles.unify_purchases(self.purchase_lines, self.orders)
+        return bundles.unify_purchases(self.sold_lines, self.orders)
 
 
 class V1Views(Views):

@@ -12,9 +12,9 @@ from orderloom.concurrency import run_each
 from orderloom.functions import named
 from orderloom.functions.money import FRACTIONAL_CENTS_SUM, total
 from orderloom.operators.frames import union_all
-from orderloom.plans.views import GENERATIONS
+from orderloom.plans.views import GENERATIONS, Views
 from orderloom.sources import files, scratch
-from orderloom.sources.raw import RawTables
+from orderloom.sources.raw import RawTables, SourceError
 
 
 class Mart(NamedTuple):
@@ -102,18 +102,26 @@ class Warehouse:
         if unknown := set(marts) - set(MARTS):
             raise ValueError(f"unknown marts: {', '.join(sorted(unknown))}")
         self._open_sources().validate()
-        marker = f"_FINISHED_{self._build_number(resume)}"
-        reused = {mart for mart in MARTS if files.exists(self.spark, f"{self.path(mart)}/{marker}")}
-        run_each(self.spark, self.read, reused)
+        number = self._latest_build()
+        if not (resume and number):
+            number += 1
+            files.touch(self.spark, f"{self.root}/_builds/{number}")
+        reused = self._read_finished(number)
 
         def finish(mart: str) -> None:
             self.write(mart)
-            files.touch(self.spark, f"{self.path(mart)}/{marker}")
+            files.touch(self.spark, self._marker(mart, number))
 
         for layer in _LAYERS:
             run_each(self.spark, finish, [mart for mart in layer if mart in marts and mart not in reused])
         return reused
 
+    def views(self) -> Views:
+        """The views over the sources, in which the marts that the latest build finished are read from storage."""
+        if not self._read_finished(self._latest_build()):
+            raise SourceError(f"no finished mart in {self.root}")
+        return self._views
+
     def register(self, marts: Collection[str] = MARTS) -> None:
         """Offer stored marts to SQL as ``<schema>.<mart>``; earlier generations as ``<schema>_v1.<mart>``."""
         suffix = "" if self.generation == "current" else f"_{self.generation}"
@@ -144,10 +152,19 @@ class Warehouse:
         self._views = GENERATIONS[self.generation](raw, self.ignore_null_references)
         return raw
 
-    def _build_number(self, resume: bool) -> int:
-        folder = f"{self.root}/_builds"
-        latest = max((int(name) for name in files.names_in(self.spark, folder) if name.isdigit()), default=0)
-        if resume and latest:
-            return latest
-        files.touch(self.spark, f"{folder}/{latest + 1}")
-        return latest + 1
+    def _latest_build(self) -> int:
+        names = files.names_in(self.spark, f"{self.root}/_builds")
+        return max((int(name) for name in names if name.isdigit()), default=0)
+
+    def _marker(self, mart: str, build_number: int) -> str:
+        return f"{self.path(mart)}/_FINISHED_{build_number}"
+
+    def _read_finished(self, build_number: int) -> set[str]:
+        finished = {mart for mart in MARTS if files.exists(self.spark, self._marker(mart, build_number))}
+        run_each(self.spark, self.read, finished)
+        return finished
+
+
+def open_views(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> Views:
+    """The views over a source folder. Given the target of a build, they read its marts instead of computing them."""
+    return Warehouse(spark, source_dir, warehouse).views() if warehouse else Views.read(spark, source_dir)

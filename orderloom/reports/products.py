@@ -12,7 +12,7 @@ from orderloom.functions.money import FRACTIONAL_CENTS_SUM, total
 from orderloom.operators.cooccurrence import shared_baskets
 from orderloom.operators.frames import union_all
 from orderloom.sources.scratch import materialize
-from orderloom.systems import LEGACY, STOREFRONT, from_system, on_orders
+from orderloom.systems import ORDER_KEY
 
 
 def net_sales(order_lines: DataFrame, refunded_lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -20,18 +20,13 @@ def net_sales(order_lines: DataFrame, refunded_lines: DataFrame, orders: DataFra
 
     Sales and refunds are stacked and not joined, so that several refunds of a line never repeat its sale.
     """
-    key = ("source", "order_id", "sku")
-    sold = order_lines.select(*key, *named(units_sold="quantity_ordered", sales_cents="pre_tax_cents"))
+    sold = order_lines.select(*ORDER_KEY, "sku", *named(units_sold="quantity_ordered", sales_cents="pre_tax_cents"))
     refunded = refunded_lines.select(
-        *key, *named(units_refunded="refund_quantity", refunded_cents="pre_tax_refund_cents")
-    )
-    movements = union_all(
-        on_orders(from_system(rows, source), orders, source, "bonus_period")
-        for rows in (sold, refunded)
-        for source in (STOREFRONT, LEGACY)
+        *ORDER_KEY, "sku", *named(units_refunded="refund_quantity", refunded_cents="pre_tax_refund_cents")
     )
     return (
-        movements.dropna(subset=["bonus_period", "sku"])
+        lookup(union_all([sold, refunded]), orders.select(*ORDER_KEY, "bonus_period"), ORDER_KEY, "inner")
+        .where(F.col("bonus_period").isNotNull() & F.col("sku").isNotNull())
         .groupBy("bonus_period", "sku")
         .agg(
             *named(

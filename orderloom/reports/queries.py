@@ -1,4 +1,7 @@
-"""Reports over a source folder."""
+"""Reports over a source folder.
+
+Pass the target of a finished build as ``warehouse`` to read the marts there instead of computing them again.
+"""
 
 from __future__ import annotations
 
@@ -6,47 +9,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.legacy.orders import net_volumes
 from orderloom.plans.views import Views
+from orderloom.plans.warehouse import open_views
 from orderloom.reports import audiences, members, products, promotions, revenue
 from orderloom.sources import scratch
 
 
-def monthly_revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_revenue_rollup(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Revenue, discounts and refunds per bonus period, system and buyer status, with subtotals."""
-    return revenue.monthly_rollup(Views.read(spark, source_dir).processed_orders)
+    return revenue.monthly_rollup(open_views(spark, source_dir, warehouse).processed_orders)
 
 
-def daily_net_cash(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_net_cash(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """A gap-free daily series of money invoiced and refunded, with trailing and running totals."""
-    views = Views.read(spark, source_dir)
+    views = open_views(spark, source_dir, warehouse)
     return revenue.daily_cash(views.processed_orders, views.refunds)
 
 
-def refund_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def refund_lag_profile(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """How long after the purchase refunds are paid, per system and bonus period."""
-    views = Views.read(spark, source_dir)
+    views = open_views(spark, source_dir, warehouse)
     return revenue.refund_lags(views.refunds, views.orders)
 
 
-def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Estimated typical and extreme order values per system and bonus period."""
-    return revenue.order_value_quantiles(Views.read(spark, source_dir).processed_orders)
+    return revenue.order_value_quantiles(open_views(spark, source_dir, warehouse).processed_orders)
 
 
-def product_net_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_net_sales(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Units and revenue per sku and bonus period across both systems, after allocation and refunds."""
-    views = Views.read(spark, source_dir)
+    views = open_views(spark, source_dir, warehouse)
     return products.net_sales(views.order_lines, views.order_line_refunds, views.processed_orders)
 
 
-def top_products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_products_by_category(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """The five best-selling products of each category and bonus period."""
     catalog_products = Views.read(spark, source_dir).catalog_products
-    return products.best_sellers(product_net_sales(spark, source_dir), catalog_products)
+    return products.best_sellers(product_net_sales(spark, source_dir, warehouse), catalog_products)
 
 
-def bundle_sales_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def bundle_sales_by_type(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Bundle purchases per system, month and bundle type, none counted twice."""
-    views = Views.read(spark, source_dir)
+    views = open_views(spark, source_dir, warehouse)
     return products.bundle_sales(views.bundle_purchases, views.bundle_variants)
 
 
@@ -61,35 +65,35 @@ def discount_code_performance(spark: SparkSession, source_dir: str) -> DataFrame
     return promotions.price_rule_performance(views.raw["store_price_rules"], views.order_amounts)
 
 
-def party_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def party_sales(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Sales, guests and host of each selling party."""
-    return promotions.party_totals(Views.read(spark, source_dir).processed_orders)
+    return promotions.party_totals(open_views(spark, source_dir, warehouse).processed_orders)
 
 
-def member_period_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+def member_period_volume(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each member's own orders and qualifying volume per bonus period, across both systems."""
-    views = Views.read(spark, source_dir)
+    views = open_views(spark, source_dir, warehouse)
     return members.period_volumes(views.processed_orders, net_volumes(views.legacy_orders))
 
 
-def member_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+def member_cohort_retention(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each monthly cohort of buying members, followed through the later periods."""
-    return members.cohort_retention(member_period_volume(spark, source_dir))
+    return members.cohort_retention(member_period_volume(spark, source_dir, warehouse))
 
 
-def member_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+def member_lifetime_value(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each member's whole buying history, and their rank among all members by value."""
-    return members.lifetime_values(Views.read(spark, source_dir).processed_orders)
+    return members.lifetime_values(open_views(spark, source_dir, warehouse).processed_orders)
 
 
-def member_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def member_status_history(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each member's status over time, rebuilt from the status recorded on their orders."""
-    return members.status_spells(Views.read(spark, source_dir).orders)
+    return members.status_spells(open_views(spark, source_dir, warehouse).orders)
 
 
-def subscription_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+def subscription_streaks(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each subscriber's unbroken runs of monthly subscription orders, and whether they have lapsed."""
-    return members.subscription_runs(Views.read(spark, source_dir).processed_orders)
+    return members.subscription_runs(open_views(spark, source_dir, warehouse).processed_orders)
 
 
 def approx_active_buyers(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from orderloom.sources.schemas import SCHEMAS
 
 
 class SourceError(Exception):
-    """A raw table, or one of its declared columns, is missing."""
+    """An input table, or one of its declared columns, is missing."""
 
 
 class RawTables(Mapping[str, DataFrame]):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderloom.sources import files
 
-# An optional boolean column of a keyed table's batches: true on a row that removes its key.
+# An optional boolean column of a keyed table's batches: true on a row that only removes its key's earlier rows.
 DELETED = "_deleted"
 
 _BATCH = "_batch"

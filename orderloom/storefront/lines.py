@@ -50,24 +50,21 @@ def sku_purchases(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return lookup(with_sku, headers.select("order_id", "customer_id", "created_at"), "order_id", "inner")
 
 
-def classify(lines: DataFrame, variant_index: DataFrame) -> DataFrame:
+def classify_goods(lines: DataFrame, variant_index: DataFrame) -> DataFrame:
     """Add the bundle type and gift tag of a line's variant, from ``catalog.variants.index_variants``.
 
     The line gets a ``skuable_type`` and ``catalog_id`` only if it also names the variant's own product.
+    Lines that are loyalty boxes themselves are dropped, because their contents carry the revenue.
     """
     listing = F.try_element_at("listings", F.col("product_id"))
     return (
         lookup(lines, variant_index, ["sku", "variant_id"])
+        .where(~F.col("bundle_type").eqNullSafe(LOYALTY_BOX))
         .withColumns({"skuable_type": listing["skuable_type"], "catalog_id": listing["catalog_id"]})
         .drop("listings")
     )
 
 
-def without_loyalty_boxes(lines: DataFrame) -> DataFrame:
-    """Drop the classified lines that are loyalty boxes themselves; their contents carry the revenue."""
-    return lines.where(~F.col("bundle_type").eqNullSafe(LOYALTY_BOX))
-
-
 @cache
 def _bundle_properties() -> Column:
     def own(pair: Column) -> Column:

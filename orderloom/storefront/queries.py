@@ -22,9 +22,7 @@ def storefront_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def storefront_line_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Storefront lines as products or bundles with their catalog id, without the loyalty boxes."""
-    views = Views.read(spark, source_dir)
-    classified = lines.classify(views.storefront_lines, views.variant_index)
-    return lines.without_loyalty_boxes(classified).select(*lines.CLASS_COLUMNS)
+    return Views.read(spark, source_dir).classified_lines.select(*lines.CLASS_COLUMNS)
 
 
 def storefront_bundle_discounts(spark: SparkSession, source_dir: str) -> DataFrame:

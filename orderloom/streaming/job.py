@@ -22,6 +22,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+# No job emits rows on a watermark alone, so a batch without data would only write empty files.
+_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 class StreamJob(ABC):
@@ -66,7 +68,7 @@ class StreamJob(ABC):
             .foreachBatch(self._store_once)
             .trigger(**trigger)
         )
-        with session_settings(self.spark, unless_configured(self.spark, _STATE_ON_DISK)):
+        with session_settings(self.spark, {**_NO_EMPTY_BATCHES, **unless_configured(self.spark, _STATE_ON_DISK)}):
             return writer.start()
 
     def append(self, side_table: str, rows: DataFrame, number: int) -> DataFrame:

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderloom.plans.warehouse import MARTS, Warehouse
+from orderloom.reports.queries import bundle_sales_by_type, monthly_revenue_rollup, product_net_sales
 from orderloom.sources import files
 from orderloom.sources.raw import SourceError
 from orderloom.storefront.orders import summarize
@@ -54,6 +55,18 @@ def test_stored_marts_keep_their_full_rows(built):
         assert values(kinds, "kind") == ["box", "kit", "own"]
 
 
+@pytest.mark.parametrize("report", [monthly_revenue_rollup, product_net_sales, bundle_sales_by_type])
+def test_reports_can_read_the_stored_marts_alone(spark, built, sample_dir, report):
+    result = report(spark, sample_dir, warehouse=str(Path(built.root).parent))
+    assert all(built.root in path for path in result.inputFiles())
+    assert_matches_sql(result, SPECIFICATIONS[report.__name__], sample_dir)
+
+
+def test_a_report_refuses_a_warehouse_that_was_never_built(spark, sample_dir, tmp_path):
+    with pytest.raises(SourceError, match="no finished mart"):
+        monthly_revenue_rollup(spark, sample_dir, warehouse=str(tmp_path))
+
+
 def test_registered_marts_answer_sql(spark, built):
     built.register(["refunds"])
     assert spark.table("transaction_metrics.refunds").count() == built.read("refunds").count()
