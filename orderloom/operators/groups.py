@@ -41,11 +41,12 @@ class Groups(Protocol):
     def max_before(self, rows: DataFrame, key: str, position: str, value: Column, name: str) -> DataFrame:
         """Add the greatest value among the key's rows with a lower position; neither may be null."""
 
-    def shortlist(self, rows: DataFrame, flag: str, keys: Sequence[str], row_id: str, first: int) -> DataFrame:
-        """Add ``shortlisted``, true on few enough of the flagged rows that a task can hold those of a key.
+    def mark_leading(self, rows: DataFrame, flag: str, keys: Sequence[str], row_id: str, first: int) -> DataFrame:
+        """Add ``is_leading``, true only on the ``first`` rows by id of each group whose rows are flagged."""
 
-        Each key's ``first`` flagged rows by id are always among them.
-        """
+
+def _place(keys: Sequence[str], row_id: str) -> Column:
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(row_id))
 
 
 class WindowedGroups:
@@ -63,8 +64,8 @@ class WindowedGroups:
         in_order = Window.partitionBy(key).orderBy(F.col(position).cast("bigint"))
         return rows.withColumn(name, F.max(value).over(in_order.rangeBetween(Window.unboundedPreceding, -1)))
 
-    def shortlist(self, rows: DataFrame, flag: str, keys: Sequence[str], row_id: str, first: int) -> DataFrame:
-        return rows.withColumn("shortlisted", F.col(flag))
+    def mark_leading(self, rows: DataFrame, flag: str, keys: Sequence[str], row_id: str, first: int) -> DataFrame:
+        return rows.withColumn("is_leading", F.col(flag) & (_place(keys, row_id) <= first))
 
 
 class SplitGroups:
@@ -85,11 +86,10 @@ class SplitGroups:
     def max_before(self, rows: DataFrame, key: str, position: str, value: Column, name: str) -> DataFrame:
         return self._join_back(rows, totals_before(rows, [key], position, F.max, value, name), [key, position])
 
-    def shortlist(self, rows: DataFrame, flag: str, keys: Sequence[str], row_id: str, first: int) -> DataFrame:
+    def mark_leading(self, rows: DataFrame, flag: str, keys: Sequence[str], row_id: str, first: int) -> DataFrame:
         # Spark applies a limit on a row number in every task before it shuffles.
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(row_id))
-        leading = rows.where(flag).withColumn("_place", place).where(F.col("_place") <= first)
-        return rows.join(leading.select(row_id, F.lit(True).alias("shortlisted")), row_id, "left")
+        leading = rows.where(flag).withColumn("_place", _place(keys, row_id)).where(F.col("_place") <= first)
+        return rows.join(leading.select(row_id, F.lit(True).alias("is_leading")), row_id, "left")
 
     @staticmethod
     def _join_back(rows: DataFrame, results: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -109,6 +109,6 @@ class GroupSizes:
     def apply(self, rows: DataFrame, job: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
         """Run a job that never looks across keys on rows drawn from the counted table."""
         if self.oversized is None:
-            return job(rows, WindowedGroups())
-        ordinary = job(lookup(rows, self.oversized, self.key, "left_anti"), WindowedGroups())
-        return ordinary.unionByName(job(lookup(rows, self.oversized, self.key, "left_semi"), SplitGroups()))
+            return job(rows.repartition(self.key), WindowedGroups())
+        ordinary, oversized = (lookup(rows, self.oversized, self.key, how) for how in ("left_anti", "left_semi"))
+        return job(ordinary.repartition(self.key), WindowedGroups()).unionByName(job(oversized, SplitGroups()))

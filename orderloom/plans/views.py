@@ -1,6 +1,7 @@
 """Which job feeds which: every staging, intermediate and mart DataFrame over one set of raw tables.
 
 Each view is assembled on first use and stays a lazy plan, so a job opens only the tables that it needs.
+The one exception is the pricing of kits and boxes, which first counts the lines per order (see ``GroupSizes``).
 """
 
 from __future__ import annotations

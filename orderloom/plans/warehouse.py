@@ -90,6 +90,8 @@ class Warehouse:
         Marts that it depends on are read from storage if this object has written or read them, and are
         otherwise computed on the way.
         """
+        if mart in self._views.stored:
+            self._open_sources()
         self._views.use_stored(mart, scratch.write_table(getattr(self._views, mart), self.path(mart)))
         return self._views.stored[mart]
 
@@ -147,7 +149,7 @@ class Warehouse:
         )
 
     def _open_sources(self) -> RawTables:
-        """Start afresh: plans made earlier hold lists of files that a new build replaces."""
+        """Start afresh: plans made earlier hold lists of files that are about to be replaced."""
         raw = RawTables(self.spark, self.source_dir)
         self._views = GENERATIONS[self.generation](raw, self.ignore_null_references)
         return raw

@@ -39,7 +39,7 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str, warehouse
 def product_net_sales(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Units and revenue per sku and bonus period across both systems, after allocation and refunds."""
     views = open_views(spark, source_dir, warehouse)
-    return products.net_sales(views.order_lines, views.order_line_refunds, views.processed_orders)
+    return products.net_sales(views.sold_lines, views.order_line_refunds, views.processed_orders)
 
 
 def top_products_by_category(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -42,12 +42,13 @@ def _named_among(order_boxes: str) -> Column:
 def find_boxes(lines: DataFrame, groups: Groups) -> DataFrame:
     """Add ``boxes``: the lines of the same order that a line's discounts name, in whole dollars.
 
-    ``lines`` come from ``discounts.with_order_terms``. ``first_boxes`` is the same list, except that it may
-    stop after the charged boxes of each sku. Prices depend on that one alone, so they stay cheap even if an
-    order repeats a box thousands of times; Spark only builds the full list for a job that returns it.
+    ``lines`` come from ``discounts.with_order_terms``. ``first_boxes`` lists only the first two boxes of each
+    sku, which include the charged ones. Prices depend on that list alone, so they stay cheap even if an order
+    repeats a box thousands of times; Spark only builds the full list for a job that returns it.
     """
-    marked = groups.shortlist(groups.prepare(lines), "is_box", ["order_id", "sku"], "order_line_id", _CHARGED_BOXES)
-    flags = {"boxes": "is_box", "first_boxes": "shortlisted"}
+    same_sku = ["order_id", "sku"]
+    marked = groups.mark_leading(groups.prepare(lines), "is_box", same_sku, "order_line_id", _CHARGED_BOXES)
+    flags = {"boxes": "is_box", "first_boxes": "is_leading"}
     of_order = {name: Over(F.collect_list(F.when(F.col(flag), _box())), ["order_id"]) for name, flag in flags.items()}
     return groups.attach(marked, **of_order).withColumns({name: _named_among(name) for name in flags})
 

@@ -79,6 +79,10 @@ def test_pricing_shuffles_lines_and_orders_once_each(spark, sample_dir, job):
     assert [re.sub("#.*", "", keys) for keys in shuffle_keys if "order" in keys] == ["order_id", "order_id"]
 
 
+def test_pricing_shuffles_lines_once_when_the_orders_are_broadcast(spark, sample_dir):
+    assert physical_plan(storefront_lines_conformed(spark, sample_dir)).count("hashpartitioning(order_id") == 1
+
+
 @pytest.mark.parametrize(
     ("job", "tables"),
     [

@@ -80,6 +80,13 @@ def test_a_second_build_replaces_the_first(spark, sources, tmp_path):
         assert values(warehouse.read("discount_info"), "discount_code") == [code]
 
 
+def test_a_mart_is_never_rewritten_from_its_own_stored_table(spark, sources, tmp_path):
+    source_dir = sources(store_price_rules=[{"id": 1, "discount_codes": [{"code": "SAVE"}]}])
+    warehouse = Warehouse(spark, source_dir, str(tmp_path / "target"))
+    warehouse.write("discount_info")
+    assert values(warehouse.write("discount_info"), "discount_code") == ["SAVE"]
+
+
 def test_resuming_keeps_finished_marts_and_rewrites_the_rest(spark, sample_dir, tmp_path, stop_before_marking):
     stop_before_marking(Warehouse(spark, sample_dir, str(tmp_path)), "product_variants")
     restarted = Warehouse(spark, sample_dir, str(tmp_path))
