@@ -38,7 +38,9 @@ _STREAM_JOBS = {
 
 def _build(args: Namespace) -> None:
     """Write the marts and print their control totals."""
-    warehouse = Warehouse(build_session(), args.source, args.target, args.generation, args.ignore_null_references)
+    warehouse = Warehouse(
+        build_session(), args.source, args.target, args.generation, args.ignore_null_references, args.by_period
+    )
     warehouse.build(args.marts, resume=args.resume)
     if args.register:
         warehouse.register(args.marts)
@@ -76,6 +78,8 @@ def _refresh_orders(args: Namespace) -> None:
     spark = build_session()
     orders = IncrementalOrders(spark, args.target, args.ignore_null_references)
     changed = orders.apply(RawTables(spark, args.source), args.until)
+    if args.compact:
+        orders.table.compact()
     print(f"{'applied' if changed else 'already applied'} until {orders.applied_until}")
 
 
@@ -113,6 +117,7 @@ def _parser() -> ArgumentParser:
     build.add_argument("--generation", choices=GENERATIONS, default="current")
     build.add_argument("--marts", nargs="+", choices=MARTS, default=list(MARTS), metavar="MART", help="default: all")
     build.add_argument("--resume", action="store_true", help="continue a stopped build")
+    build.add_argument("--by-period", action="store_true", help="divide orders and refunds by bonus period")
     build.add_argument("--register", action="store_true", help="also offer the marts in Spark's catalog")
     command("jobs", _list_jobs)
     run = command("run", _run, folders)
@@ -122,6 +127,7 @@ def _parser() -> ArgumentParser:
     command("load-documents", _load_documents, folders)
     refresh = command("refresh-orders", _refresh_orders, folders, null_references)
     refresh.add_argument("--until", type=datetime.fromisoformat, help="only rows that arrived before this time")
+    refresh.add_argument("--compact", action="store_true", help="then merge all batches into one snapshot")
     command("refresh-refunds", _refresh_refunds, folders)
     stream = command("stream", _stream, folders)
     stream.add_argument("job", choices=_STREAM_JOBS)

@@ -29,6 +29,16 @@ def read_periods(like: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
+def write_periods(rows: DataFrame, path: str, keep_other_periods: bool = False) -> DataFrame:
+    """Write rows into one folder per bonus period, replacing what was there, and return the stored table.
+
+    Rebalancing gives small periods one file each and splits a large one over several tasks.
+    """
+    writer = rows.hint("rebalance", PERIOD).write.mode("overwrite").partitionBy(PERIOD)
+    writer.option("partitionOverwriteMode", "dynamic" if keep_other_periods else "static").parquet(path)
+    return read_periods(rows, path)
+
+
 def _changed_periods(stored: DataFrame, fresh: DataFrame) -> dict[date | None, bool]:
     """Each period in which some row occurs more or less often than before, and whether it still has rows.
 
@@ -54,9 +64,7 @@ def refresh_periods(fresh: DataFrame, path: str) -> set[date | None]:
     """
     changed = _changed_periods(read_periods(fresh, path), fresh)
     if any(changed.values()):
-        # Rebalancing gives small periods one file each and splits a large one over several tasks.
-        writer = fresh.where(in_periods(set(changed))).hint("rebalance", PERIOD).write
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD).parquet(path)
+        write_periods(fresh.where(in_periods(set(changed))), path, keep_other_periods=True)
     for period in (period for period, has_rows in changed.items() if not has_rows):
         no_rows = fresh.drop(PERIOD).limit(0)
         no_rows.write.mode("overwrite").parquet(f"{path}/{PERIOD}={period or _NULL_PARTITION}")

@@ -12,6 +12,7 @@ from orderloom.concurrency import run_each
 from orderloom.functions import named
 from orderloom.functions.money import FRACTIONAL_CENTS_SUM, total
 from orderloom.operators.frames import union_all
+from orderloom.plans.period_refresh import PERIOD, write_periods
 from orderloom.plans.views import GENERATIONS, Views
 from orderloom.sources import files, scratch
 from orderloom.sources.raw import RawTables, SourceError
@@ -52,7 +53,8 @@ _LAYERS = (
 class Warehouse:
     """The marts of one generation, stored as Parquet in ``<target>/<generation>/<schema>/<mart>``.
 
-    Without a ``target`` they go to a working folder that lasts as long as the application.
+    Without a ``target`` they go to a working folder that lasts as long as the application. ``by_period``
+    divides the marts that have a bonus period by it, which costs a shuffle but lets readers skip months.
 
     Every build takes the next number, noted in ``_builds``, and leaves a marker with that number in each
     mart that it finishes. Rewriting a mart takes its marker with it, so neither a half-written mart nor
@@ -66,11 +68,13 @@ class Warehouse:
         target: str | None = None,
         generation: str = "current",
         ignore_null_references: bool = False,
+        by_period: bool = False,
     ) -> None:
         self.spark = spark
         self.source_dir = source_dir
         self.generation = generation
         self.ignore_null_references = ignore_null_references
+        self.by_period = by_period
         self.root = f"{target or scratch.new_folder(spark, 'warehouse')}/{generation}"
         self._open_sources()
 
@@ -92,7 +96,7 @@ class Warehouse:
         """
         if mart in self._views.stored:
             self._open_sources()
-        self._views.use_stored(mart, scratch.write_table(getattr(self._views, mart), self.path(mart)))
+        self._views.use_stored(mart, self._store(getattr(self._views, mart), self.path(mart)))
         return self._views.stored[mart]
 
     def build(self, marts: Collection[str] = MARTS, resume: bool = False) -> set[str]:
@@ -148,6 +152,13 @@ class Warehouse:
             )
         )
 
+    def _store(self, rows: DataFrame, path: str) -> DataFrame:
+        if not (self.by_period and PERIOD in rows.columns):
+            return scratch.write_table(rows, path)
+        stored = write_periods(rows, path)
+        # Without rows there is no period, and so no file from which a reader could learn the columns.
+        return scratch.write_table(rows.limit(0), path) if stored.isEmpty() else stored
+
     def _open_sources(self) -> RawTables:
         """Start afresh: plans made earlier hold lists of files that are about to be replaced."""
         raw = RawTables(self.spark, self.source_dir)

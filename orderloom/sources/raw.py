@@ -29,7 +29,10 @@ class RawTables(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            reader = self.spark.read.schema(SCHEMAS[name])
+            if not files.exists(self.spark, self._path(name)):
+                raise SourceError(f"table {name} is missing from {self.source_dir}")
+            self._opened[name] = reader.parquet(self._path(name))
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:

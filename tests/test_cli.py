@@ -31,8 +31,9 @@ def test_build_writes_the_chosen_generation(run, sample_dir, tmp_path):
     assert (tmp_path / "target/v1/orders/discount_info").is_dir()
 
 
-def test_missing_sources_fail_with_a_message(run, tmp_path):
-    status, output = run(tmp_path / "nowhere", "build")
+@pytest.mark.parametrize("words", [["build"], ["run", "legacy_refunds"]])
+def test_missing_sources_fail_with_a_message(run, tmp_path, words):
+    status, output = run(tmp_path / "nowhere", *words)
     assert status == 1 and "legacy_orders is missing" in output
 
 

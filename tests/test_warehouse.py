@@ -72,6 +72,18 @@ def test_registered_marts_answer_sql(spark, built):
     assert spark.table("transaction_metrics.refunds").count() == built.read("refunds").count()
 
 
+def test_marts_can_be_divided_by_period(spark, awkward_dir, tmp_path):
+    Warehouse(spark, awkward_dir, str(tmp_path), by_period=True).build(["refunds", "discount_info"])
+    refunds = Warehouse(spark, awkward_dir, str(tmp_path)).read("refunds")
+    assert all("/bonus_period=" in path for path in refunds.inputFiles())
+    assert_matches_sql(refunds, SPECIFICATIONS["refunds_mart"], awkward_dir)
+
+
+def test_an_empty_mart_divided_by_period_can_be_read(spark, empty_dir, tmp_path):
+    Warehouse(spark, empty_dir, str(tmp_path), by_period=True).write("refunds")
+    assert values(Warehouse(spark, empty_dir, str(tmp_path)).read("refunds"), "bonus_period") == []
+
+
 def test_a_second_build_replaces_the_first(spark, sources, tmp_path):
     warehouse = Warehouse(spark, sources(), str(tmp_path / "target"))
     for code in ("OLD", "NEW"):
