@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions import named
+from orderloom.functions import built_once, named
 from orderloom.functions.money import cents, or_zero
 
 PRODUCT = "Product"
@@ -33,18 +31,18 @@ PRODUCT_ATTRIBUTES = (
 )
 
 
-@cache
+@built_once
 def is_sellable_type() -> Column:
     """Whether ``skuable_type`` names a product or a bundle."""
     return F.col("skuable_type").isin(PRODUCT, BUNDLE)
 
 
-@cache
+@built_once
 def _is_listed() -> Column:
     return is_sellable_type() & F.col("entry").isNotNull()
 
 
-@cache
+@built_once
 def _only_for(skuable_type: str, *fields: str) -> tuple[Column, ...]:
     entry = F.when(F.col("skuable_type") == skuable_type, F.col("entry"))
     return tuple(entry[field].alias(field) for field in fields)

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.catalog.products import BUNDLE, PRODUCT, PRODUCT_ATTRIBUTES
+from orderloom.functions import built_once
 from orderloom.functions.text import parse_id
 from orderloom.operators.frames import union_all
 from orderloom.systems import LEGACY, STOREFRONT
@@ -19,7 +18,7 @@ _BUNDLE_TYPE_TAGS = (LOYALTY_BOX, "Bundle_Fixed", "Bundle_Custom")
 _GIFT_TAG = "bogos-gift"
 
 
-@cache
+@built_once
 def _first_tag(*tags: str) -> Column:
     return F.coalesce(*(F.when(F.array_contains("tags", tag), tag) for tag in tags))
 

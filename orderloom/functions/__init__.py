@@ -1,19 +1,29 @@
-"""Column expressions shared by the jobs. All are built-in Spark functions and run in the JVM.
-
-Each step of an expression is a call from Python into the JVM, and a wide mart takes thousands of them.
-Columns are immutable, so throughout the library functions that always build the same ones are cached.
-"""
+"""Column expressions shared by the jobs. All are built-in Spark functions and run in the JVM."""
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Callable
+from functools import cache, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+Built = TypeVar("Built")
+
+
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Reuse the columns that a function builds from plain arguments, for as long as Spark keeps running.
+
+    Each step of an expression is a call from Python into the JVM, and a wide mart takes thousands of them.
+    """
+    remembered = cache(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))
+
 
-_column_named = cache(F.col)
+_column_named = built_once(F.col)
 
 
 def as_column(value: ColumnOrName) -> Column:

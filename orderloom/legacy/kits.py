@@ -10,13 +10,11 @@ Where two heads share a line number, the one with the greater id counts.
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.catalog.products import BUNDLE, is_sellable_type
-from orderloom.functions import ColumnOrName, is_true, record
+from orderloom.functions import ColumnOrName, built_once, is_true, record
 from orderloom.functions.dates import date_of
 from orderloom.functions.money import FRACTIONAL_CENTS, or_zero, prorate
 from orderloom.legacy import codes
@@ -26,13 +24,13 @@ from orderloom.operators.groups import Groups, Over
 _KIT_GROUP = ("order_id", "head_sku", "promo_id")
 
 
-@cache
+@built_once
 def is_flagged_head() -> Column:
     """Whether a line carries a kit head's flag; null if it has no flag at all."""
     return F.col("component_status").isin(*codes.KIT_HEAD_FLAGS)
 
 
-@cache
+@built_once
 def _roles() -> dict[str, Column]:
     kit_line = F.col("kit_line")
     is_positioned = (kit_line > 0) | ((kit_line == 0) & is_flagged_head())
@@ -46,7 +44,7 @@ def _roles() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _values_by_role() -> dict[str, Column]:
     def by_role(head: Column, component: str) -> Column:
         return F.when(F.col("is_head"), head).when(F.col("is_component"), F.col(component))
@@ -68,12 +66,12 @@ def find_kits(lines: DataFrame, groups: Groups) -> DataFrame:
     return groups.max_before(marked, "order_id", "order_line", head, "nearest_head").withColumns(_values_by_role())
 
 
-@cache
+@built_once
 def _unless_giveaway(amount: str) -> Column:
     return F.when(F.col("product_name").contains(codes.GIVEAWAY_NAME), 0).otherwise(F.col(amount))
 
 
-@cache
+@built_once
 def _kit_context() -> dict[str, Over]:
     """The component sum of a line's group, and the heads exactly ``kit_line`` lines above and below it.
 
@@ -100,7 +98,7 @@ def _kit_context() -> dict[str, Over]:
     }
 
 
-@cache
+@built_once
 def _allocated_cents() -> Column:
     above, below = F.col("head_above"), F.col("head_below")
     kit_price = F.when(above.isNotNull(), above["suggested_cents"]).otherwise(below["suggested_cents"])
@@ -114,7 +112,7 @@ def _allocated_cents() -> Column:
     )
 
 
-@cache
+@built_once
 def _kit_of_component() -> Column:
     """The kit that a component stands properly under. On refunds its head need not be flagged."""
     head, is_refund = F.col("head_above"), F.col("is_refund")

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.bundle_properties import KIT, bundle_property
+from orderloom.functions import built_once
 from orderloom.functions.money import FRACTIONAL_CENTS, cents
 from orderloom.legacy import codes
 from orderloom.legacy.kits import is_flagged_head
@@ -78,7 +77,7 @@ def attach_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup(lines, details, "order_id")
 
 
-@cache
+@built_once
 def _prices() -> dict[str, Column]:
     """A kit's component is shown at its list price and earns its allocation; other lines earn their price."""
     kit = F.col("kit")

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions import ColumnOrName, is_true, named
+from orderloom.functions import ColumnOrName, built_once, is_true, named
 from orderloom.functions.dates import at_clock_time, parse_period
 from orderloom.functions.money import cents, or_zero
 from orderloom.legacy import codes
@@ -28,7 +26,7 @@ _REFUNDED_AMOUNTS = {
 }
 
 
-@cache
+@built_once
 def is_refund() -> Column:
     """Whether a header is a refund order; null without a source, so that it is no sale either."""
     return F.col("order_source") == codes.SOURCE_REFUND
@@ -53,7 +51,7 @@ def financial_status(has_refund: Column, net_cents: Column) -> Column:
     )
 
 
-@cache
+@built_once
 def _staged_columns() -> tuple[ColumnOrName, ...]:
     return (
         F.col("order_number").alias("order_id"),
@@ -138,7 +136,7 @@ def _sales_with_refund_totals(orders: DataFrame) -> DataFrame:
     return sales.fillna(0, subset=["refund_count", *_REFUNDED_AMOUNTS])
 
 
-@cache
+@built_once
 def _conformed_columns() -> tuple[ColumnOrName, ...]:
     has_refund = F.col("refund_count") > 0
     net_cents = F.col("invoice_cents") - F.col("refund_cents")

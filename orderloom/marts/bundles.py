@@ -6,14 +6,13 @@ A line belongs to at most one purchase, so all four kinds come out of one pass o
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.bundle_properties import BOX, KIT, OWN
 from orderloom.catalog.products import BUNDLE
-from orderloom.functions import record
+from orderloom.functions import built_once, record
 from orderloom.functions.money import parse_cents, whole
 from orderloom.operators.joins import lookup
 from orderloom.systems import LEGACY, ORDER_KEY, STOREFRONT, on_orders
@@ -32,7 +31,7 @@ def _purchase(kind: Column, **fields: Column) -> Column:
     return record(kind=kind, **{**absent, **fields})
 
 
-@cache
+@built_once
 def _kit_or_box_purchase() -> Column:
     """Described by the first bundle on the line; lines with different further boxes are kept apart."""
     bundle = F.get("bundle_properties", 0)
@@ -48,7 +47,7 @@ def _kit_or_box_purchase() -> Column:
     )
 
 
-@cache
+@built_once
 def _custom_purchase(properties: str) -> Column:
     """Read from the line's own properties; null if they hold no price and so describe something else."""
     values = F.col(properties)["value"]
@@ -66,7 +65,7 @@ def _custom_purchase(properties: str) -> Column:
     return F.when(price_cents.isNotNull(), purchase)
 
 
-@cache
+@built_once
 def _unitemized_purchase() -> Column:
     return _purchase(
         F.lit(_UNITEMIZED),

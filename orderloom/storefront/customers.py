@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions import built_once
 from orderloom.functions.text import first_capture
 from orderloom.sources.raw import live
 from orderloom.storefront import metafields
 
 
-@cache
+@built_once
 def _tag_value(label: str) -> Column:
     """The greatest text that follows ``label:`` in a tag. ``site:`` also matches in ``partner_site:``."""
     pattern = rf'(?i){label}:\s*([^"]*)'

@@ -5,12 +5,10 @@ Both are short lists inside their parent rows, so they are matched within the ro
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions import named, record
+from orderloom.functions import built_once, named, record
 from orderloom.functions.money import list_cents
 from orderloom.operators.joins import lookup
 
@@ -29,7 +27,7 @@ def _box_offer(application: Column) -> Column:
     return record(index=application["application_index"], sku=F.ltrim(F.get(pieces, 1)))
 
 
-@cache
+@built_once
 def _order_terms() -> list[Column]:
     return named(
         order_id="id",
@@ -38,7 +36,7 @@ def _order_terms() -> list[Column]:
     )
 
 
-@cache
+@built_once
 def _line_terms() -> dict[str, Column]:
     allocations, offers = F.col("discount_allocations"), F.col("box_offers")
 

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.bundle_properties import BOX, OWN, bundle_property
 from orderloom.catalog.variants import LOYALTY_BOX
-from orderloom.functions import named
+from orderloom.functions import built_once, named
 from orderloom.functions.money import FRACTIONAL_CENTS, cents
 from orderloom.operators.joins import lookup
 from orderloom.storefront.orders import refunded_lines
@@ -65,7 +63,7 @@ def classify_goods(lines: DataFrame, variant_index: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _bundle_properties() -> Column:
     def own(pair: Column) -> Column:
         return bundle_property(OWN, name=pair["name"], value=pair["value"])
@@ -86,7 +84,7 @@ def _bundle_properties() -> Column:
     return F.when(has_own, F.transform("properties", own)).otherwise(F.transform("boxes", boxed))
 
 
-@cache
+@built_once
 def _prices() -> list[Column]:
     """The order discount is whatever separates the subtotal from the amount that was really charged."""
     box_price, bundle_discount = F.col("box_price"), F.col("allocated_cents")

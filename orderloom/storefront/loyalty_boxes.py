@@ -6,12 +6,10 @@ link between them is the box's sku in the title of that discount.
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions import is_true, record
+from orderloom.functions import built_once, is_true, record
 from orderloom.functions.money import FRACTIONAL_CENTS, or_zero, prorate, whole
 from orderloom.operators.groups import Groups, Over
 
@@ -19,7 +17,7 @@ from orderloom.operators.groups import Groups, Over
 _CHARGED_BOXES = 2
 
 
-@cache
+@built_once
 def _box() -> Column:
     return record(
         box_line_id="order_line_id",
@@ -32,7 +30,7 @@ def _box() -> Column:
     )
 
 
-@cache
+@built_once
 def _named_among(order_boxes: str) -> Column:
     """The boxes in a list that the line's discounts name, by id; null if there are none."""
     named = F.filter(order_boxes, lambda box: F.array_contains("box_skus", box["sku"]))
@@ -59,7 +57,7 @@ def _box_cents(field: str) -> Column:
     return (F.get(dollars, 0) + or_zero(F.get(dollars, 1))) * 100
 
 
-@cache
+@built_once
 def _box_price() -> Column:
     line, contents, box_subtotal = F.col("line_price_cents"), F.col("contents_cents"), _box_cents("subtotal_dollars")
     discount = F.when(contents == 0, line).otherwise(prorate(contents - box_subtotal, line, of=contents))

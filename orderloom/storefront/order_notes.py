@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderloom.functions import built_once
 from orderloom.functions.text import first_capture
 
 # The value of an attribute that an order does not have.
@@ -32,13 +31,13 @@ def _value_on_note_line(line_number: int) -> Column:
     return F.split_part(line, F.lit(":"), F.lit(2))
 
 
-@cache
+@built_once
 def legacy_reference() -> Column:
     """The untrimmed number of the order's copy in the legacy system: empty if none, null if erased."""
     return _value_on_note_line(3)
 
 
-@cache
+@built_once
 def attribute_columns() -> dict[str, Column]:
     """Every attribute and reference of a raw order, by column name."""
     attributes = {

@@ -7,12 +7,10 @@ whose columns a job does not use.
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions import is_true, named
+from orderloom.functions import built_once, is_true, named
 from orderloom.functions.dates import local_time, month_start
 from orderloom.functions.money import cents, list_cents, parse_cents
 from orderloom.operators.frames import elements
@@ -117,7 +115,7 @@ def _with_sums(headers: DataFrame, *children: DataFrame) -> DataFrame:
     return headers.fillna(0, subset=[name for sums in children for name in sums.columns if name != "order_id"])
 
 
-@cache
+@built_once
 def _line_sums() -> list[Column]:
     """A line whose discount is unknown adds nothing to the subtotal."""
     return named(
@@ -126,7 +124,7 @@ def _line_sums() -> list[Column]:
     )
 
 
-@cache
+@built_once
 def _header_sums() -> dict[str, Column]:
     shipping_taxes = F.flatten(F.array_compact("shipping_lines.tax_lines"))
     return {
@@ -155,7 +153,7 @@ def with_order_of_line(rows: DataFrame, store_order_lines: DataFrame) -> DataFra
     return lookup(rows, line_orders, "order_line_id", "inner")
 
 
-@cache
+@built_once
 def _goods_refunds() -> list[Column]:
     return named(
         subtotal_refund_cents=F.abs(F.sum(cents("subtotal"))),
@@ -163,7 +161,7 @@ def _goods_refunds() -> list[Column]:
     )
 
 
-@cache
+@built_once
 def _adjustment_sums() -> list[Column]:
     is_shipping = F.col("adjustment.kind") == _SHIPPING_ADJUSTMENT
     amount, tax = cents("adjustment.amount"), cents("adjustment.tax_amount")
@@ -182,7 +180,7 @@ def with_refund_amounts(headers: DataFrame, store_refunds: DataFrame, store_orde
     return _with_sums(headers, goods.agg(*_goods_refunds()), adjustments.agg(*_adjustment_sums()))
 
 
-@cache
+@built_once
 def _metafield_labels() -> list[Column]:
     value = F.col("meta_value")
     # The maximum of a number is a hash aggregate, whereas that of a text would sort all metafields.
@@ -191,7 +189,7 @@ def _metafield_labels() -> list[Column]:
     return named(member_status=F.char(F.max(status_code)), pv_cents=F.max(volume))
 
 
-@cache
+@built_once
 def _tag_labels() -> dict[str, Column]:
     type_tags = F.filter(F.lit(list(_ORDER_TYPE_TAGS)), lambda tag: F.array_contains("tags", tag))
     return {
@@ -220,7 +218,7 @@ def _members_of_orders(headers: DataFrame, members: DataFrame) -> DataFrame:
     return matched.drop("customer_id").dropDuplicates(["order_id"])
 
 
-@cache
+@built_once
 def flat_addresses() -> list[Column]:
     """The fields of a raw order's two addresses as ``ship_to_*`` and ``bill_to_*`` columns."""
     return [

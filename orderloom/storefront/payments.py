@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions import is_true, named
+from orderloom.functions import built_once, is_true, named
 from orderloom.functions.dates import local_time, month_start
 from orderloom.functions.money import cents, total
 from orderloom.operators.joins import lookup
@@ -40,7 +38,7 @@ def once_each(transactions: DataFrame, *columns: str) -> DataFrame:
     return transactions.select(F.col("id").alias("transaction_id"), "order_id", *columns).distinct()
 
 
-@cache
+@built_once
 def _settled_totals() -> list[Column]:
     charged, paid_back = (total(F.when(F.col("kind") == kind, cents("amount"))) for kind in (SALE, REFUND))
     return named(
