@@ -2,11 +2,15 @@
 
 Shouting, symbol spam and tables shift the character classes. Keyword lists lack a language's common words. Both
 show as a Jensen-Shannon distance from a reference histogram. Everything is a built-in Spark function.
+
+Only ``common_words`` and ``profile_documents`` read texts. References and verdicts come from the small profiles,
+so limits can be tuned without another pass, and the references may be those of a trusted corpus.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,65 +18,87 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import is_true, record
 from orderloom.llm.frames import let, stored, unused_name, with_fields
-from orderloom.llm.text_statistics import text_statistics, total
+from orderloom.llm.text_statistics import N_CLASSES, text_statistics, total, words_of
 from orderloom.operators.joins import broadcast_if_small, lookup
 
 # The reference of all documents together, by which those without a language are judged.
 ANY_LANGUAGE = "*"
 
-# Capitals, digits and the punctuation of prose. Small letters, white space and the rest are three more classes.
-_RARE_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}。，、""")
-_N_CLASSES = len(_RARE_CLASSES) + 3
-_STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-
 
 @dataclass(frozen=True)
 class QualityRule:
     """The limits of a document that is kept.
 
     The base rules are ``min_words`` and ``max_repeat_percent``. A distance is measured only from a minimum
-    length on, and its limit is widened by ``noise_allowance`` times what chance gives a text of that length.
+    length on, and its limit is widened by what chance alone gives a text of that many words.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     max_char_distance: float = 0.17
     min_chars_measured: int = 80
-    max_word_distance: float = 0.36
+    max_word_distance: float = 0.24
     min_words_measured: int = 40
-    noise_allowance: float = 1.0
 
 
-def _class_counts(text: Column, word_chars: Column) -> Column:
-    """The characters per class. The rare classes are counted in what is left without the two frequent ones."""
+def _language() -> Column:
+    return F.col("lang").cast("string")
 
-    def counts(rest: Column) -> Column:
-        rare = F.array(*(F.length(F.regexp_replace(rest, f"[^{members}]+", "")) for members in _RARE_CLASSES))
-        frequent = F.array(word_chars - F.length(rest), F.length(text) - word_chars)
-        return let(rare, lambda known: F.concat(frequent, known, F.array(F.length(rest) - total(known))))
 
-    return let(F.regexp_replace(text, r"[\p{Ll}\x20\x09-\x0D\p{Lo}\p{Lm}\p{M}]+", ""), counts)
+def _with_fields_by_language(rows: DataFrame, by_language: DataFrame, fields: Callable[[Column], Column]) -> DataFrame:
+    """Add fields that are computed from a struct with the row of ``by_language`` for each row's ``lang``."""
+    key, name = unused_name(rows, "language"), unused_name(rows, "of_language")
+    keyed = by_language.select(_language().alias(key), F.struct("*").alias(name))
+    paired = lookup(rows.withColumn(key, F.coalesce(_language(), F.lit(ANY_LANGUAGE))), broadcast_if_small(keyed), key)
+    return with_fields(paired, fields(F.col(name))).drop(key, name)
 
 
-def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0)
+def common_words(docs: DataFrame, count: int = 16) -> DataFrame:
+    """Per ``lang``, its most frequent ``words`` of letters only; of equally frequent ones the first in order."""
+    words = docs.select(_language().alias("lang"), F.explode(words_of(F.col("text"))).alias("word"))
+    counts = words.where(F.col("lang").isNotNull()).groupBy("lang", "word").count()
+    # As a condition on the count, the pattern is tried once per distinct word and not once per occurrence.
+    frequent = counts.where(F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+$"), F.col("count")).isNotNull())
+    # Spark applies the limit on the rank in every task before it shuffles, so no task gets a whole vocabulary.
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    leading = frequent.withColumn("rank", rank).where(F.col("rank") <= count)
+    return stored(leading.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("words")), "common-words")
 
 
-def _term_counts(terms: Column, common: Column) -> Column:
-    """The occurrences of each common word, and then of all other words."""
+def profile_documents(docs: DataFrame, common: DataFrame) -> DataFrame:
+    """Add the ``text_statistics`` of each whole ``text``, with the ``common_words`` of its ``lang``.
 
-    def counts(hits: Column) -> Column:
-        each = F.transform(common, lambda word: F.size(hits) - F.size(F.array_remove(hits, word)))
-        return F.concat(each, F.array(F.size(terms) - F.size(hits)))
+    Null and empty texts count 0 of everything. ``word_counts`` is null for a language without common words.
+    Every row is kept, repeated or not, and columns with the added names are replaced.
+    """
+    return _with_fields_by_language(docs, common, lambda own: text_statistics(F.col("text").cast("string"), own.words))
 
-    return let(F.filter(terms, lambda term: F.array_contains(common, term)), counts)
+
+def language_references(profiles: DataFrame) -> DataFrame:
+    """Per ``lang``, and for ``ANY_LANGUAGE``: the typical ``class_shares`` and the summed ``word_counts``.
+
+    The shares are medians over the documents, so that junk in the corpus does not shift them. They are rounded
+    first, which keeps the state of an exact median small.
+    """
+    counts = F.col("class_counts")
+    medians = (F.median(F.round(F.try_divide(counts[at], total(counts)), 3)) for at in range(N_CLASSES))
+    languages = F.explode(F.array_compact(F.array(_language(), F.lit(ANY_LANGUAGE))))
+    classes = profiles.select(counts, languages.alias("lang")).groupBy("lang").agg(F.array(*medians).alias("class_shares"))
+    words = (
+        profiles.select(_language().alias("lang"), F.posexplode("word_counts").alias("bin", "count"))
+        .groupBy("lang", "bin")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.struct("bin", "count")))["count"].alias("word_counts"))
+    )
+    return stored(classes.join(words, "lang", "left"), "language-references")
 
 
 def jensen_shannon_distance(counts: Column, reference: Column) -> Column:
-    """From 0 for proportional histograms to 1 for disjoint ones; null if either is empty."""
+    """From 0 for proportional histograms to 1 for disjoint ones; null if either is null or all zeros."""
 
     def shares(histogram: Column) -> Column:
-        return let(histogram, lambda bins: let(total(bins), lambda n: F.transform(bins, lambda k: F.try_divide(k, n))))
+        return let(total(histogram), lambda n: F.transform(histogram, lambda count: F.try_divide(count, n)))
 
     def contribution(p: Column, q: Column) -> Column:
         p_part, q_part = (F.when(own == 0, 0.0).otherwise(own * F.log2(2 * own / (p + q))) for own in (p, q))
@@ -81,84 +107,26 @@ def jensen_shannon_distance(counts: Column, reference: Column) -> Column:
     return F.sqrt(F.abs(total(F.zip_with(shares(counts), shares(reference), contribution))))
 
 
-def _character_references(texts: DataFrame) -> DataFrame:
-    """The median document's share of each class. Rounding keeps the exact medians' state small."""
-    text = F.col("text")
-    word_chars = F.length(F.replace(F.regexp_replace(text, r"[\x09-\x0D]+", ""), F.lit(" ")))
-    counted = texts.where(text != "").select("lang", F.explode(F.array(_class_counts(text, word_chars))).alias("n"))
-    counted = counted.select("n", F.explode(F.array_compact(F.array("lang", F.lit(ANY_LANGUAGE)))).alias("lang"))
-    medians = (F.median(F.round(F.col("n")[at] / total(F.col("n")), 3)) for at in range(_N_CLASSES))
-    return counted.groupBy("lang").agg(F.array(*medians).alias("class_shares"))
-
-
-def _word_references(texts: DataFrame, n_common_words: int) -> DataFrame:
-    terms = texts.where(F.col("lang").isNotNull()).select("lang", F.explode(_terms(F.col("text"))).alias("term"))
-    counts = stored(terms.groupBy("lang", "term").count(), "term-counts")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "term"))
-    common = counts.withColumn("rank", rank).where(F.col("rank") <= n_common_words).groupBy("lang")
-    common = common.agg(F.sort_array(F.collect_list(F.struct("rank", "term", "count"))).alias("common"))
-    others = (F.col("n_terms") - total(F.col("common.count"))).cast("bigint")
-    return common.join(counts.groupBy("lang").agg(F.sum("count").alias("n_terms")), "lang").select(
-        "lang", F.col("common.term").alias("common_words"), F.array_append("common.count", others).alias("word_counts")
-    )
-
-
-def language_references(docs: DataFrame, n_common_words: int = 24) -> DataFrame:
-    """From all of ``docs``, per ``lang``: ``class_shares``, ``common_words`` and their ``word_counts``.
+def judge_quality(profiles: DataFrame, references: DataFrame, rule: QualityRule = QualityRule()) -> DataFrame:
+    """Add ``char_distance``, ``word_distance``, ``base_failed`` and ``kept`` to profiles.
 
-    The last count is that of all other words, and of equally frequent words the first in order is taken. The
-    classes are medians, so junk in the corpus does not shift them. ``ANY_LANGUAGE`` has no common words.
+    A document is kept if it passes the base rules and neither distance from the reference of its ``lang`` is
+    over the limit; one exactly at a limit is kept. A distance is null, and no reason to reject, if the text is
+    too short for it or the language has no reference. A null ``lang`` is judged by ``ANY_LANGUAGE``. Null and
+    empty texts fail the base rules. Every row is returned, and columns with the added names are replaced.
     """
-    texts = docs.select(*(F.col(name).cast("string").alias(name) for name in ("lang", "text")))
-    references = _character_references(texts).join(_word_references(texts, n_common_words), "lang", "left")
-    return stored(references, "language-references")
-
-
-def _is_too_far(distance: Column, limit: float, n_bins: Column, n_draws: Column, rule: QualityRule) -> Column:
-    by_chance = F.try_divide(n_bins - 1, 8 * math.log(2) * n_draws)
-    return is_true(distance * distance > limit**2 + rule.noise_allowance * by_chance)
+    n_words, classes, words = F.col("n_words"), F.col("class_counts"), F.col("word_counts")
+    base_failed = (n_words < rule.min_words) | (100 * F.col("n_repeat_words") > rule.max_repeat_percent * n_words)
 
+    def is_too_far(distance: Column, limit: float, histogram: Column) -> Column:
+        # Characters come in words, so for both histograms the words are the independent draws.
+        by_chance = F.try_divide(F.size(histogram) - 1, 8 * math.log(2) * n_words)
+        return is_true(distance**2 > limit**2 + by_chance)
 
-def judge_quality(docs: DataFrame, references: DataFrame, rule: QualityRule = QualityRule()) -> DataFrame:
-    """Add the ``text_statistics``, ``char_distance``, ``word_distance``, ``base_failed`` and ``kept``.
+    def verdict(reference: Column) -> Column:
+        by_class = F.when(total(classes) >= rule.min_chars_measured, jensen_shannon_distance(classes, reference.class_shares))
+        by_word = F.when(n_words >= rule.min_words_measured, jensen_shannon_distance(words, reference.word_counts))
+        diverges = is_too_far(by_class, rule.max_char_distance, classes) | is_too_far(by_word, rule.max_word_distance, words)
+        return record(char_distance=by_class, word_distance=by_word, base_failed=base_failed, kept=~(base_failed | diverges))
 
-    A document is kept if it passes the base rules and neither distance from the reference of its ``lang`` is
-    over the limit; one exactly at a limit is kept. A distance is null, and no reason to reject, if the text is
-    too short for it or the language has no reference. A null ``lang`` is judged by ``ANY_LANGUAGE``.
-
-    Null and empty texts count 0 of everything and so fail the base rules. Long texts are used whole. Every row
-    is kept in the result, and columns with the added names are replaced.
-    """
-    key, name = unused_name(docs, "language"), unused_name(docs, "reference")
-    text, reference = F.coalesce(F.col("text").cast("string"), F.lit("")), F.col(name)
-
-    def measure(parts: Column) -> Column:
-        by_class = jensen_shannon_distance(_class_counts(text, parts.base.word_chars), reference.class_shares)
-        by_word = jensen_shannon_distance(_term_counts(parts.terms, reference.common_words), reference.word_counts)
-        return record(
-            base=parts.base,
-            n_terms=F.size(parts.terms),
-            by_class=F.when(F.length(text) >= rule.min_chars_measured, by_class),
-            by_word=F.when(F.size(parts.terms) >= rule.min_words_measured, by_word),
-        )
-
-    def verdict(measured: Column) -> Column:
-        base = measured.base
-        repetitive = 100 * base.n_repeat_words > rule.max_repeat_percent * base.n_words
-        base_failed = (base.n_words < rule.min_words) | repetitive
-        odd_classes = _is_too_far(measured.by_class, rule.max_char_distance, F.lit(_N_CLASSES), F.length(text), rule)
-        n_bins = F.size(reference.word_counts)
-        odd_words = _is_too_far(measured.by_word, rule.max_word_distance, n_bins, measured.n_terms, rule)
-        return record(
-            **{statistic: base[statistic] for statistic in _STATISTICS},
-            char_distance=measured.by_class,
-            word_distance=measured.by_word,
-            base_failed=base_failed,
-            kept=~(base_failed | odd_classes | odd_words),
-        )
-
-    described = F.struct("class_shares", "common_words", "word_counts")
-    keyed = broadcast_if_small(references.select(F.col("lang").alias(key), described.alias(name)))
-    paired = lookup(docs.withColumn(key, F.coalesce(F.col("lang").cast("string"), F.lit(ANY_LANGUAGE))), keyed, key)
-    measures = let(record(base=text_statistics(text), terms=_terms(text)), measure)
-    return with_fields(paired, let(measures, verdict)).drop(key, name)
+    return _with_fields_by_language(profiles, references, verdict)

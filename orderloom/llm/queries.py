@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import named
 from orderloom.llm.decontamination import find_leaks
+from orderloom.llm.frames import stored
 from orderloom.llm.host_reputation import judge_urls
 from orderloom.llm.html_extraction import extract_main_text
 from orderloom.llm.jaccard_join import jaccard_components
 from orderloom.llm.language_id import fit_language_model, identify_languages
 from orderloom.llm.mixing import replicate, source_rates
 from orderloom.llm.pseudonyms import pseudonym_edits, pseudonymize
-from orderloom.llm.quality import judge_quality, language_references
+from orderloom.llm.quality import common_words, judge_quality, language_references, profile_documents
 from orderloom.llm.substring_dedup import remove_repeated_spans
 from orderloom.llm.token_counts import apply_edits, count_tokens
 from orderloom.llm.urls import ALLOW, BLOCK, host_and_path
@@ -91,7 +92,8 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's statistics, and whether it resembles the corpus's other documents in its language."""
     docs = read_table(spark, source_dir, "documents")
-    return judge_quality(docs, language_references(docs)).select(
+    profiles = stored(profile_documents(docs.select("doc_id", "lang", "text"), common_words(docs)).drop("text"), "profiles")
+    return judge_quality(profiles, language_references(profiles)).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"),
         *("char_distance", "word_distance"),
     )

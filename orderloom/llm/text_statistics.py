@@ -1,34 +1,62 @@
-"""Counts of words, symbols and repetition within one text, as built-in Spark expressions."""
+"""Counts of words, characters and repetition within one text, as built-in Spark expressions."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from orderloom.functions import record
 from orderloom.llm.frames import let
 
-WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 8
 
+# Capitals, digits and the punctuation of prose. Other letters, white space and the rest are three more classes.
+_RARE_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}。，、""")
+N_CLASSES = len(_RARE_CLASSES) + 3
+
 
 def total(numbers: Column) -> Column:
     """The sum of an array, as a double."""
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
 
+def _with_plain_spaces(text: Column) -> Column:
+    for white_space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(white_space), F.lit(" "))
+    return text
+
+
+def words_of(text: Column) -> Column:
+    """The runs of characters between ASCII white space."""
+    return F.array_remove(F.split(_with_plain_spaces(text), " "), "")
+
+
 def _n_repeats(values: Column) -> Column:
     """How many elements equal an earlier one."""
     return let(values, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))
 
 
+def _window_hashes(words: Column, width: int) -> Column:
+    """For each word, a hash of the window that starts there, from those of its halves. ``width`` is a power of 2."""
+    if width == 1:
+        return words
+
+    def paired(halves: Column) -> Column:
+        later = F.slice(halves, width // 2 + 1, F.size(halves))
+        return F.zip_with(halves, later, lambda first, second: F.xxhash64(first, second))
+
+    return let(_window_hashes(words, width // 2), paired)
+
+
 def _n_repeat_words(words: Column) -> Column:
     """How many words lie in a window that occurs twice. Hashes spare most texts the sorting of their windows."""
     starts = F.sequence(F.lit(1), F.size(words) - (WINDOW_WORDS - 1))
 
     def window(start: Column) -> Column:
-        return F.slice(words, start, WINDOW_WORDS)
+        return record(wording=F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS)), start=start)
 
     def repeated(ordered: Column) -> Column:
         def has_twin(each: Column, at: Column) -> Column:
@@ -39,32 +67,58 @@ def _n_repeat_words(words: Column) -> Column:
     def cover(state: Column, start: Column) -> Column:
         return record(covered=state.covered + F.least(start - state.last, F.lit(WINDOW_WORDS)), last=start)
 
-    windows = F.transform(starts, lambda start: record(wording=F.array_join(window(start), " "), start=start))
     nothing = record(covered=F.lit(0), last=F.lit(-WINDOW_WORDS))
     return (
         F.when(F.size(words) <= WINDOW_WORDS, 0)
-        .when(_n_repeats(F.transform(starts, lambda start: F.xxhash64(window(start)))) == 0, 0)
-        .otherwise(F.aggregate(let(F.sort_array(windows), repeated), nothing, cover).covered)
+        .when(_n_repeats(_window_hashes(words, WINDOW_WORDS)) == 0, 0)
+        .otherwise(F.aggregate(let(F.sort_array(F.transform(starts, window)), repeated), nothing, cover).covered)
     )
 
 
-def text_statistics(text: Column) -> Column:
-    """A struct of five counts over the whole text, all 0 for null. Words are split at ASCII white space.
+def _with_remainder(counts: Column, of: Column) -> Column:
+    return let(counts, lambda known: F.array_append(known, (of - total(known)).cast("int")))
+
+
+def _word_counts(words: Column, common: Column) -> Column:
+    def counts(short: Column) -> Column:
+        return F.transform(common, lambda word: F.size(short) - F.size(F.array_remove(short, word)))
 
-    ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, those among ``SYMBOLS``;
-    ``n_dup_lines``, the lines with a word that equal an earlier line; and ``n_repeat_words``, the words in
-    windows of ``WINDOW_WORDS`` that occur more than once, the first occurrence included.
+    longest = F.array_max(F.transform(common, lambda word: F.octet_length(word)))
+    short_words = let(longest, lambda limit: F.filter(words, lambda word: F.octet_length(word) <= limit))
+    return _with_remainder(let(short_words, counts), of=F.size(words))
+
+
+def text_statistics(text: Column, common_words: Column) -> Column:
+    """A struct of counts over the whole text; null counts as empty. Words are split at ASCII white space.
+
+    * ``n_words``, and ``word_chars``: the code points in them
+    * ``n_symbols``: the characters among ``SYMBOLS``
+    * ``n_dup_lines``: the lines with a word that equal an earlier line
+    * ``n_repeat_words``: the words in windows of ``WINDOW_WORDS`` that occur twice, the first time included
+    * ``class_counts``: small letters, white space, capitals, digits, punctuation and other characters
+    * ``word_counts``: each of ``common_words``, and then all other words
     """
     text = F.coalesce(text, F.lit(""))
 
-    def counts(words: Column) -> Column:
-        fields = {
+    def counts(words: Column, solid: Column, rare: Column) -> Column:
+        """``solid`` is the text without white space, and ``rare`` is the little that is left without small letters."""
+        base = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")),
-            "n_dup_lines": _n_repeats(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))),
+            "word_chars": F.length(solid),
+            "n_symbols": F.regexp_count(rare, F.lit(f"[{SYMBOLS}]")),
+            "n_dup_lines": _n_repeats(F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))),
             "n_repeat_words": _n_repeat_words(words),
         }
-        return record(**{name: count.cast("bigint") for name, count in fields.items()})
-
-    return let(F.regexp_extract_all(text, F.lit(WORD), 0), counts)
+        frequent_classes = F.length(solid) - F.length(rare), F.length(text) - F.length(solid)
+        rare_classes = (F.regexp_count(rare, F.lit(f"[{members}]")) for members in _RARE_CLASSES)
+        return record(
+            **{name: count.cast("bigint") for name, count in base.items()},
+            class_counts=_with_remainder(F.array(*frequent_classes, *rare_classes), of=F.length(text)),
+            word_counts=_word_counts(words, common_words),
+        )
+
+    def with_solid(words: Column, solid: Column) -> Column:
+        rare = F.regexp_replace(F.regexp_replace(solid, r"\p{Ll}+", ""), r"[\p{Lo}\p{Lm}\p{M}]+", "")
+        return let(rare, partial(counts, words, solid))
+
+    return let(words_of(text), lambda words: let(F.concat_ws("", words), partial(with_solid, words)))
