@@ -24,28 +24,32 @@ _PARENTS = {"site": "domain", "domain": "suffix", "suffix": "web"}
 _LEAST_CORRELATION, _GREATEST_CORRELATION, _ASSUMED_CORRELATION = 0.001, 0.5, 0.05
 
 
+def _worth(correlation: float) -> Column:
+    """What one outcome of a group tells about its parent. A huge site counts as only so many independent pages."""
+    return 1 / (1 + F.greatest(F.col("n") - 1, F.lit(0)) * correlation)
+
+
 def _correlation(groups: DataFrame, parent: str) -> float:
     """Estimate the beta-binomial overdispersion among the groups of one parent, by the method of moments.
 
-    The squared deviations of the groups' rates from their parent's are compared with what the binomial
+    The weighted squared deviations of the groups' rates from their mean are compared with what the binomial
     distribution alone would give (Kleinman, 1973), summed over all parents.
     """
-    n, bad, n_groups = F.sum("n"), F.sum("bad"), F.count("*")
-    variance = (bad / n) * (1 - bad / n)
-    excess = F.sum(F.col("bad") ** 2 / F.col("n")) - bad**2 / n - variance * (n_groups - 1)
-    scale = variance * (n - F.sum(F.col("n") ** 2) / n - (n_groups - 1))
-    parents = groups.groupBy(parent).agg(*named(excess=excess, scale=scale, n_groups=n_groups))
-    excess, scale = parents.where(F.col("n_groups") > 1).agg(F.sum("excess"), F.sum("scale")).first()
+    weight, rate = F.col("n") * _worth(_ASSUMED_CORRELATION), F.col("bad") / F.col("n")
+    mean = F.sum(weight * rate) / F.sum(weight)
+
+    def expected(relative_variance: Column | int) -> Column:
+        spread = F.sum(weight * relative_variance) - F.sum(weight**2 * relative_variance) / F.sum(weight)
+        return mean * (1 - mean) * spread
+
+    observed, binomial = F.sum(weight * rate**2) - F.sum(weight) * mean**2, expected(1 / F.col("n"))
+    parents = groups.groupBy(parent).agg(*named(excess=observed - binomial, scale=expected(1) - binomial))
+    excess, scale = parents.agg(F.sum("excess"), F.sum("scale")).first()
     if not scale or scale < 1:
         return _ASSUMED_CORRELATION
     return min(max(round(excess / scale, 9), _LEAST_CORRELATION), _GREATEST_CORRELATION)
 
 
-def _worth(correlation: float) -> Column:
-    """What one outcome of a group tells about its parent. A huge site counts as only so many independent pages."""
-    return 1 / (1 + F.greatest(F.col("n") - 1, F.lit(0)) * correlation)
-
-
 def _posterior(correlation: float) -> dict[str, Column]:
     """A group's ``alpha`` and ``beta``, from its parent's and its own ``n`` and ``bad``.
 
