@@ -17,6 +17,7 @@ _INLINE = frozenset(
 _NOT_TEXT = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
+_LANDMARKS = frozenset(("main", "article", "h1"))
 _IMPLIED = frozenset(("html", "head", "body"))
 # The open elements that end, without an end tag, where one of these begins.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -39,15 +40,15 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 
 @dataclass(slots=True)
 class Element:
-    """An element that holds blocks. ``path`` numbers its tag path; ``landmarks`` are the telling tags in it."""
+    """An element that holds blocks. ``landmarks`` are the telling tags in it, and ``path`` numbers its tag path."""
 
     tag: str
-    path: int
     parent: Element | None = None
+    classes: str = ""
     name_words: frozenset[str] = frozenset()
-    is_hidden: bool = False
     n_chars: int = 0
     landmarks: set[str] = field(default_factory=set)
+    path: int = 0
     is_furniture: bool = False
     in_article: bool = False
 
@@ -73,9 +74,8 @@ class Page:
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.page = Page()
-        self.elements = [Element("", 0)]
-        self._paths: dict[tuple[int, str, frozenset[str]], int] = {}
+        self.blocks: list[Block] = []
+        self.elements = [Element("")]
         # The open tags, each with the element that its text belongs to and whether that text is shown.
         self._open: list[tuple[str, Element, bool]] = [("", self.elements[0], True)]
         self._n_open: Counter[str] = Counter()
@@ -88,7 +88,8 @@ class _Reader(HTMLParser):
         if tag in _VOID or tag in _IMPLIED:
             return
         values = {name: value or "" for name, value in attrs}
-        names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
+        # The id of a heading usually repeats its words, and so says nothing about its role.
+        names = "" if tag in HEADINGS else " ".join(values.get(name, "") for name in ("class", "id", "role"))
         words = frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))))
         hides = tag in _NOT_TEXT or "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", ""))
         if tag in _INLINE or tag in _NOT_TEXT:
@@ -97,7 +98,8 @@ class _Reader(HTMLParser):
             self._end_block()
             while self._open[-1][1].tag == "p" or self._open[-1][1].tag in _ENDS.get(tag, ()):
                 self.handle_endtag(self._open[-1][1].tag)
-            element = self._new_element(tag, words)
+            element = Element(tag, self._open[-1][1], values.get("class", ""), words, landmarks={tag} & _LANDMARKS)
+            self.elements.append(element)
         self._open.append((tag, element, self._open[-1][2] and not hides))
         self._n_open[tag] += 1
 
@@ -126,20 +128,11 @@ class _Reader(HTMLParser):
         super().close()
         self._end_block()
 
-    def _new_element(self, tag: str, words: frozenset[str]) -> Element:
-        parent = self._open[-1][1]
-        path = self._paths.setdefault((parent.path, tag, words), len(self.page.path_tags))
-        if path == len(self.page.path_tags):
-            self.page.path_tags.append(tag)
-            self.page.path_parents.append(parent.path)
-        self.elements.append(Element(tag, path, parent, words, landmarks={tag} & {"main", "article", "h1"}))
-        return self.elements[-1]
-
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             element = self._open[-1][1]
             element.n_chars += len(text)
-            self.page.blocks.append(Block(element, text, min(self._link_chars, len(text))))
+            self.blocks.append(Block(element, text, min(self._link_chars, len(text))))
         self._pieces, self._link_chars = [], 0
 
 
@@ -152,11 +145,13 @@ def _is_furniture(element: Element, page_chars: int) -> bool:
     return not ("main" in landmarks or landmarks and 2 * element.n_chars > page_chars)
 
 
-def read_page(html: str) -> Page:
-    """The visible text of a page, with character references decoded.
+def _step(element: Element) -> tuple:
+    """A step of a tag path: a block tag with its names or, if it has none, with whether it holds the headline."""
+    return element.tag, element.classes, element.name_words or "h1" in element.landmarks
+
 
-    A step of a tag path is a block tag with the words of its class, id and role. Inline tags are no steps.
-    """
+def read_page(html: str) -> Page:
+    """The visible text of a page, with character references decoded. Inline tags are no part of a path."""
     reader = _Reader()
     reader.feed(html)
     reader.close()
@@ -164,9 +159,15 @@ def read_page(html: str) -> Page:
     for element in reversed(elements):
         element.parent.n_chars += element.n_chars
         element.parent.landmarks |= element.landmarks
+
+    page, paths = Page(reader.blocks), {}
     for element in elements:
         parent = element.parent
         is_headline = element.tag == "h1" and parent.in_article
         element.is_furniture = (parent.is_furniture or _is_furniture(element, root.n_chars)) and not is_headline
         element.in_article = parent.in_article or (element.tag in ("article", "main") and not element.is_furniture)
-    return reader.page
+        element.path = paths.setdefault((parent.path, _step(element)), len(page.path_tags))
+        if element.path == len(page.path_tags):
+            page.path_tags.append(element.tag)
+            page.path_parents.append(parent.path)
+    return page

@@ -25,6 +25,8 @@ _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
 _MAX_LINK_SHARE = 0.8
 # What is left of a score outside the article, on a page that marks its article.
 _OUTSIDE_ARTICLE = 0.01
+# How much more a path scores in the same container as the headline.
+_BESIDE_HEADLINE = 3
 # What is left of a score for each step that smoothing takes out of the container of a path.
 _STEP_OUTWARD = 0.2
 # These only give a text its form, so smoothing passes through them without loss.
@@ -42,6 +44,25 @@ def _is_link_list(blocks: list[Block]) -> bool:
     return sum(block.link_chars for block in blocks) > _MAX_LINK_SHARE * sum(len(block.text) for block in blocks)
 
 
+def _path_scores(page: Page, blocks: list[Block]) -> dict[int, float]:
+    """The fused ratio of each path that is not a list of links, weighted by where on the page it is."""
+    by_path: dict[int, list[Block]] = defaultdict(list)
+    for block in blocks:
+        by_path[block.element.path].append(block)
+    by_path = {path: own for path, own in by_path.items() if not _is_link_list(own)}
+
+    beside_headline = {block.element.parent.path for block in blocks if block.element.tag == "h1"}
+    for path, parent in enumerate(page.path_parents):
+        if parent in beside_headline:
+            beside_headline.add(path)
+    in_article = {path for path, own in by_path.items() if own[0].element.in_article} or by_path.keys()
+
+    def weight(path: int) -> float:
+        return (1 if path in in_article else _OUTSIDE_ARTICLE) * (_BESIDE_HEADLINE if path in beside_headline else 1)
+
+    return {path: _fused_ratio(own) * weight(path) for path, own in by_path.items()}
+
+
 def _smooth(page: Page, scores: dict[int, float]) -> list[float]:
     """Give each path the best score that reaches it, first up the tree of paths and then down."""
     parents, tags = page.path_parents, page.path_tags
@@ -69,16 +90,7 @@ def main_blocks(html: str, threshold: float = 0.5) -> list[str]:
     """
     page = read_page(html)
     candidates = [block for block in page.blocks if not block.element.is_furniture]
-    by_path: dict[int, list[Block]] = defaultdict(list)
-    for block in candidates:
-        by_path[block.element.path].append(block)
-    by_path = {path: blocks for path, blocks in by_path.items() if not _is_link_list(blocks)}
-
-    outside = _OUTSIDE_ARTICLE if any(blocks[0].element.in_article for blocks in by_path.values()) else 1
-    scores = {
-        path: _fused_ratio(blocks) * (1 if blocks[0].element.in_article else outside)
-        for path, blocks in by_path.items()
-    }
+    scores = _path_scores(page, candidates)
     smoothed = _smooth(page, scores)
     least = threshold * max(smoothed)
 

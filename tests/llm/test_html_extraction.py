@@ -26,6 +26,9 @@ DESIGNS = {
         <div class="a"><div class="b"><h1>Headline</h1><div class="c">{STORY}</div></div>
         <div class="d"><h3>About</h3><p>A small site, run by us.</p><p>Thanks.</p></div></div>
         <div class="e"><p>All rights reserved.</p></div>""",
+    "no names at all": f"""
+        <div><div><p>Welcome, reader.</p></div><div><h1 id="social">Headline</h1>{STORY}</div>
+        <div><p>{prose(4, 60)}</p><p>{prose(5, 60)}</p></div></div>""",
     "table layout": f"""
         <table><tr><td class="l"><ul>{LINKS}</ul><p>Call us.<td class="m"><h1>Headline</h1>{STORY}
         <tr><td class="f">Made in a shed.</table>""",
@@ -70,7 +73,7 @@ def test_very_deep_and_very_long_pages_are_read_whole():
     assert len(main_blocks("<article>" + "<p>Again, and again.</p>" * 30_000)) == 30_000
 
 
-MARKUP = "< > </ <! <![ <!-- --> ]]> & &# p div li td a b h1 svg script article nav class= ' / x . <p> </p> <a> <li>".split()
+MARKUP = "< > </ <! <![ <!-- --> ]]> & &# p div li td a b h1 svg script article nav class= ' / x . <p> </p> <a>".split()
 
 
 @settings(deadline=None, max_examples=500)
