@@ -7,28 +7,32 @@ The work has three steps, with a shuffle between them:
 2. A bucket *answers* those of its entries that have equals.
 3. The slice *resolves* its answers, with the notes that it made in step 1, into result rows.
 
-There are as many buckets as it takes to keep them near ``BUCKET_ENTRIES``.
+There are as many buckets as it takes to keep them near ``BUCKET_ENTRIES``. What one slice has for one bucket
+travels as one row, a *parcel*. With very many buckets parcels would shrink to single entries, so then they
+travel by way of relays, each of which repacks what some of the senders have for some of the addresses.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import runs, scatter, slices, take
+from orderloom.llm.arrays import offsets_of, ranges, runs, scatter, slices, take
 
 BUCKET_ENTRIES = 1_000_000
+MAX_DIRECT_BUCKETS = 1 << 14
 
 Columns = Sequence[np.ndarray]
 
 _BYTES_PER_WORD = 6
-_PARCELS = "bucket long, sender long, is_note boolean, payload binary"
-_PARCEL_TYPES = {"bucket": pa.int64(), "sender": pa.int64(), "is_note": pa.bool_(), "payload": pa.binary()}
+_PARCELS = "address long, notes_of long, size long, payload binary"
 
 
 class Steps(Protocol):
@@ -37,6 +41,7 @@ class Steps(Protocol):
     A slice's rows are in the order of their ids and are numbered from ``sender`` on, uniquely in the corpus.
     """
 
+    note_columns: int
     answer_columns: int
     schema: str
 
@@ -50,34 +55,61 @@ class Steps(Protocol):
         """The result rows of one slice."""
 
 
-def _pack(columns: Columns) -> bytes:
-    """Lay integers out one byte plane after the other, so that the shuffle compresses small ones well."""
-    values = np.concatenate([[len(columns), *map(len, columns)], *columns], dtype=np.int64)
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+def _blocks(sizes: np.ndarray) -> Iterator[tuple[slice, int]]:
+    """The rows in each run of parcels of one size, and that size."""
+    offsets = offsets_of(sizes)
+    for start, count in zip(*runs(sizes), strict=True):
+        yield slice(offsets[start], offsets[start + count]), sizes[start]
 
 
-def _unpack(payload: pa.BinaryScalar) -> list[np.ndarray]:
-    values = np.frombuffer(payload.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
-    header = values[0] + 1
-    return np.split(values[header:], np.cumsum(values[1 : header - 1]))
-
-
-def _deal(addresses: np.ndarray, columns: Columns) -> Iterator[tuple[int, bytes]]:
+def _pack(addresses: np.ndarray, columns: Columns, notes_of: int | None = None) -> pa.Table:
+    """One parcel per address. It holds one byte plane after the other, so the shuffle compresses small numbers."""
     order = np.argsort(addresses, kind="stable")
-    for start, size in zip(*runs(addresses[order]), strict=True):
-        yield addresses[order[start]], _pack(take(order[start : start + size], *columns))
-
-
-def _gather(parcels: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The sender of each row in the parcels that are not notes, and those rows."""
-    wanted = np.flatnonzero(~parcels["is_note"].to_numpy())
-    parts = [_unpack(parcels["payload"][at]) for at in wanted]
-    senders = np.repeat(parcels["sender"].to_numpy()[wanted], [len(part[0]) for part in parts])
-    return senders, [np.concatenate(column) for column in zip(*parts, strict=True)]
-
-
-def _as_table(parcels: list[tuple[int, int, bool, bytes]]) -> pa.Table:
-    return pa.Table.from_struct_array(pa.array(parcels, pa.struct(_PARCEL_TYPES)))
+    starts, sizes = runs(addresses[order])
+    starts, sizes = take(np.argsort(sizes), starts, sizes)
+    width = len(columns)
+    values = np.stack(take(order[ranges(starts, sizes)], *columns)).view(np.uint8).reshape(width, -1, 8)
+    planes = b"".join(
+        values[:, rows].reshape(width, -1, size, 8).transpose(1, 0, 3, 2).tobytes() for rows, size in _blocks(sizes)
+    )
+    buffers = [None, pa.py_buffer(offsets_of(sizes * width * 8)), pa.py_buffer(planes)]
+    return pa.table(
+        {
+            "address": addresses[order[starts]],
+            "notes_of": pa.repeat(pa.scalar(notes_of, pa.int64()), len(sizes)),
+            "size": sizes,
+            "payload": pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary()),
+        }
+    )
+
+
+def _unpack(parcels: pa.Table, width: int | None = None) -> np.ndarray:
+    """The columns of all rows in the parcels. Their number must be given if there may be no parcel."""
+    sizes, payloads = parcels["size"].to_numpy(), parcels["payload"].combine_chunks()
+    width = width or len(payloads[0].as_buffer()) // (8 * sizes[0])
+    values = np.empty((width, sizes.sum(), 8), np.uint8)
+    for rows, size in _blocks(np.sort(sizes)):
+        planes = np.frombuffer(b"".join(payloads.filter(sizes == size).to_pylist()), np.uint8)
+        values[:, rows] = planes.reshape(-1, width, 8, size).transpose(1, 0, 3, 2).reshape(width, -1, 8)
+    return values.view(np.int64).reshape(width, -1)
+
+
+def _at_each_address(parcels: DataFrame, handle: Callable[[int, np.ndarray], pa.Table]) -> DataFrame:
+    """Shuffle, and turn what arrives at an address into new parcels. Notes are only passed on."""
+
+    def receive(arrived: pa.Table) -> pa.Table:
+        is_note = arrived["notes_of"].is_valid()
+        notes = arrived.filter(is_note)
+        if len(notes) == len(arrived):
+            return notes
+        sent = handle(arrived["address"][0].as_py(), _unpack(arrived.filter(pc.invert(is_note))))
+        return pa.concat_tables([sent, notes.cast(sent.schema)])
+
+    return parcels.groupBy("address").applyInArrow(receive, _PARCELS)
+
+
+def _lot(origin: int, n_lots: int) -> int:
+    return scatter(np.array([origin]))[0] % n_lots
 
 
 def exchange(texts: DataFrame, steps: Steps) -> DataFrame:
@@ -85,27 +117,37 @@ def exchange(texts: DataFrame, steps: Steps) -> DataFrame:
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(n_bytes // (_BYTES_PER_WORD * BUCKET_ENTRIES) + 1, n_partitions)
+    # Relays form a square: a row for each lot of addresses, and a column for each lot of senders.
+    side = math.isqrt(n_buckets) + 1 if n_buckets > MAX_DIRECT_BUCKETS else None
+
+    def send(origin: int, addresses: np.ndarray, columns: Columns) -> pa.Table:
+        if not side:
+            return _pack(addresses, columns)
+        return _pack(scatter(addresses) % side * side + _lot(origin, side), [addresses, *columns])
+
+    def relayed(parcels: DataFrame) -> DataFrame:
+        return _at_each_address(parcels, lambda _, columns: _pack(columns[0], columns[1:])) if side else parcels
 
     def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in slices(batches):
             sender = docs["row_id"][0].as_py()
             routes, entries, notes = steps.summarize(docs, sender)
-            parcels = [(bucket, sender, False, payload) for bucket, payload in _deal(routes % n_buckets, entries)]
-            any_bucket = scatter(np.array([sender]))[0] % n_buckets
-            yield from _as_table([*parcels, (any_bucket, sender, True, _pack(notes))]).to_batches()
+            yield from send(sender, routes % n_buckets, [np.full(len(routes), sender), *entries]).to_batches()
+            numbers = np.repeat(np.arange(len(notes)), [len(column) for column in notes])
+            anywhere = np.full(len(numbers), _lot(sender, n_buckets))
+            yield from _pack(anywhere, [numbers, np.concatenate(notes)], notes_of=sender).to_batches()
 
-    def answer(parcels: pa.Table) -> pa.Table:
-        senders, entries = _gather(parcels)
-        dealt = _deal(*steps.answer(senders, entries)) if entries else ()
-        answers = _as_table([(0, sender, False, payload) for sender, payload in dealt])
-        return pa.concat_tables([answers, parcels.filter(parcels["is_note"]).cast(answers.schema)])
+    def answer(bucket: int, columns: np.ndarray) -> pa.Table:
+        return send(bucket, *steps.answer(columns[0], columns[1:]))
 
     def resolve(parcels: pa.Table) -> pa.Table:
-        notes = _unpack(parcels["payload"].filter(parcels["is_note"])[0])
-        answers = _gather(parcels)[1] or np.empty((steps.answer_columns, 0), np.int64)
-        return steps.resolve(parcels["sender"][0].as_py(), notes, answers)
+        numbers, values = _unpack(parcels.filter(parcels["notes_of"].is_valid()), width=2)
+        notes = [values[numbers == number] for number in range(steps.note_columns)]
+        answers = _unpack(parcels.filter(parcels["notes_of"].is_null()), steps.answer_columns)
+        return steps.resolve(parcels["address"][0].as_py(), notes, answers)
 
     # The sort makes a task that is run again, after the loss of an executor, cut the very same slices.
     numbered = texts.sortWithinPartitions("doc_id", "text").withColumn("row_id", F.monotonically_increasing_id())
-    answered = numbered.mapInArrow(summarize, _PARCELS).groupBy("bucket").applyInArrow(answer, _PARCELS)
-    return answered.groupBy("sender").applyInArrow(resolve, steps.schema)
+    answers = relayed(_at_each_address(relayed(numbered.mapInArrow(summarize, _PARCELS)), answer))
+    senders = answers.withColumn("address", F.coalesce("notes_of", "address")).groupBy("address")
+    return senders.applyInArrow(resolve, steps.schema)

@@ -23,7 +23,7 @@ _OFFSET_BITS = 32
 class _LeadSteps:
     width: int
 
-    answer_columns = 4
+    note_columns = answer_columns = 4
     schema = "doc_id long, start long, end long, source long, source_id long, source_start long, source_end long"
 
     def summarize(self, docs: pa.RecordBatch, sender: int) -> tuple[np.ndarray, Columns, Columns]:

@@ -40,6 +40,7 @@ class _ListSteps:
     width: int
     min_percent: int
 
+    note_columns = 5
     answer_columns = 6
     schema = "row_id long, doc_id long, n_shingles long, lists array<long>, weights array<long>, leaders array<long>"
 
