@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import named, record
 from orderloom.operators.joins import lookup
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import Passes
 
 
 def _with_lowest(edges: DataFrame, of: str) -> DataFrame:
@@ -48,7 +48,8 @@ def link_by_token(tokens: DataFrame) -> DataFrame:
     """
     first_holders = tokens.groupBy("token").agg(F.min("node").alias("low"))
     edges = lookup(tokens, first_holders, "token", "inner").select(F.col("node").alias("high"), "low")
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct(), "components")
+    passes = Passes("components")
+    edges = passes.store(edges.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges).distinct()).distinct(), "components")
+        edges = passes.store(_small_star(_large_star(edges).distinct()).distinct())
     return edges.select(*named(node="high", component="low"))

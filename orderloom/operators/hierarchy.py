@@ -6,12 +6,15 @@ Each pass moves every unfinished node on to where its current target has got, so
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions import is_true, named, record
 from orderloom.operators.joins import lookup
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import Passes, materialize
 
 
 def _advance(walks: DataFrame, everyone: DataFrame) -> DataFrame:
@@ -22,14 +25,14 @@ def _advance(walks: DataFrame, everyone: DataFrame) -> DataFrame:
     )
 
 
-def _passes(nodes: DataFrame) -> list[DataFrame]:
+def _passes(nodes: DataFrame, store: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
     """The stored passes of ``climb``. In pass ``k`` an unfinished node's target is ``2 ** k`` steps up."""
     parents = nodes.select(*named(parent="node", target="node", at_stop=is_true("is_stop")))
     first_step = named(via="node", steps=F.lit(1).cast("bigint"), finished=F.coalesce("at_stop", F.lit(True)))
     walks = lookup(nodes, parents, "parent").select("node", "target", *first_step)
     passes, finished_before = [], 0
     while True:
-        walks = materialize(walks, "climb")
+        walks = store(walks)
         passes.append(walks)
         node_count, finished = walks.agg(F.count("*"), F.count_if("finished")).first()
         # Distances to an end have no gaps, so once a pass finishes nobody, only loops are left.
@@ -47,7 +50,7 @@ def climb(nodes: DataFrame) -> DataFrame:
     it; ``target`` is null if a null or unknown parent came first. Where ``finished`` is false, the chain
     runs into a loop that has no stop.
     """
-    return _passes(nodes)[-1]
+    return _passes(nodes, Passes("climb").store)[-1]
 
 
 def loop_nodes(walks: DataFrame) -> DataFrame:
@@ -55,11 +58,11 @@ def loop_nodes(walks: DataFrame) -> DataFrame:
 
     Nodes that nobody arrives at are dropped, with ever longer strides, until everyone left is arrived at.
     """
-    remaining, count_before = walks.where(~F.col("finished")), 0
+    remaining, count_before, passes = walks.where(~F.col("finished")), 0, Passes("loops")
     while True:
         arrived_at = remaining.select(F.col("target").alias("node")).distinct()
         advanced = _advance(remaining.join(arrived_at, "node", "left_semi"), remaining)
-        remaining = materialize(advanced, "loops")
+        remaining = passes.store(advanced)
         if (count := remaining.count()) == count_before:
             return remaining.select("node")
         count_before = count
@@ -76,7 +79,7 @@ def subtree_sums(nodes: DataFrame, amounts: DataFrame, by: str) -> DataFrame:
     After pass ``k`` each node knows the sum over the ``2 ** k`` levels from itself down, and hands it to
     the ancestor that far up, which then knows twice as many.
     """
-    passes = _passes(nodes.withColumn("is_stop", F.lit(False)))
+    passes = _passes(nodes.withColumn("is_stop", F.lit(False)), partial(materialize, purpose="climb"))
     zero, own, own_rows = F.lit(0), F.col("own"), F.col("own_rows")
     initial = {"own": "amount", "own_rows": F.lit(1), "children": zero, "descendants": zero, "descendant_rows": zero}
     rooted = passes[-1].where("finished")

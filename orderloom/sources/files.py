@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The folders that this run has made. No others are ever removed.
+_own_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -31,16 +37,51 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, with any folders above it."""
+def numbers_in(spark: SparkSession, folder: str, prefix: str = "") -> list[int]:
+    """In rising order, the numbers of the entries that are named by the prefix and a number."""
+    rests = (name.removeprefix(prefix) for name in names_in(spark, folder) if name.startswith(prefix))
+    return sorted(int(rest) for rest in rests if rest.isdigit())
+
+
+def write_json(spark: SparkSession, path: str, note: dict) -> None:
+    """Create a small file, with any folders above it. It appears under its name only once it is complete."""
     file_system, location = _locate(spark, path)
-    file_system.createNewFile(location)
+    draft = location.suffix(f".draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft)
+    try:
+        stream.write(json.dumps(note).encode())
+    finally:
+        stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(path)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that does not exist yet and have it removed when the application ends."""
+def read_json(spark: SparkSession, path: str) -> dict:
+    """The contents of a file from ``write_json``."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def make_own_folder(spark: SparkSession, path: str, temporary: bool = False) -> None:
+    """Create a folder that does not exist yet. A temporary one is removed when the application ends."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    _own_folders.add(path)
+    if temporary:
+        file_system.deleteOnExit(location)
+
+
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this run made it with ``make_own_folder``, and tell whether it did."""
+    if path not in _own_folders:
+        return False
+    _own_folders.discard(path)
+    file_system, location = _locate(spark, path)
+    file_system.cancelDeleteOnExit(location)
+    return file_system.delete(location, True)

@@ -27,7 +27,7 @@ def _shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that all executors can reach and that lasts until the application ends."""
     path = f"{_shared_root(spark)}/orderloom-{purpose}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, path)
+    files.make_own_folder(spark, path, temporary=True)
     return path
 
 
@@ -49,3 +49,20 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a cache the table survives the loss of executors, and Spark plans later joins from its real size.
     """
     return write_table(rows, f"{new_folder(rows.sparkSession, purpose)}/rows")
+
+
+class Passes:
+    """The working table of a loop, in which each pass reads only the one before it."""
+
+    def __init__(self, purpose: str) -> None:
+        self._purpose = purpose
+        self._folder: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, but then remove the table of the previous pass."""
+        spark, previous = rows.sparkSession, self._folder
+        self._folder = new_folder(spark, self._purpose)
+        stored = write_table(rows, f"{self._folder}/rows")
+        if previous:
+            files.remove_if_own(spark, previous)
+        return stored

@@ -10,24 +10,34 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderloom.sources import files
 
-# An optional boolean column of a keyed table's batches: true on a row that only removes its key's earlier rows.
+# A boolean column of a keyed table's batches, false if absent: true on a row that only removes its key's rows.
 DELETED = "_deleted"
 
-_BATCH = "_batch"
+SHARDS = 256
+# Ids are handed out in order, so a batch of recent ones falls into few shards if neighbours stay together.
+IDS_PER_RUN = 1 << 14
+
+_BATCH, _SHARD = "_batch", "_shard"
 
 
 class BatchedTable(ABC):
-    """A table of ``batch-N`` folders, and of ``snapshot-N`` folders that sum up all batches until N."""
+    """A table of ``batch-N`` folders, and of ``snapshot-N`` folders that sum up all batches until N.
+
+    ``shard_by`` names an integer id that never changes for a key. Every folder is then divided by it, so that
+    the rows of a few ids can be read without the rest.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], shard_by: str | None = None) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self.shard_by = shard_by
 
     @property
     def last_batch(self) -> int | None:
@@ -36,22 +46,23 @@ class BatchedTable(ABC):
 
     def has_batch(self, number: int) -> bool:
         """Whether a batch is completely stored."""
-        return files.exists(self.spark, f"{self.path}/_commits/batch-{number}")
+        return files.exists(self.spark, self._marker(f"batch-{number}"))
 
     def write(self, rows: DataFrame, number: int) -> None:
         """Store a batch, unless that has been done already. Numbers must rise from batch to batch."""
         if not self.has_batch(number):
             self._commit(rows, "batch", number)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows; given rows with the ``shard_by`` column, only those in the same shards."""
         if not (parts := self._current_parts()):
             raise FileNotFoundError(f"no batch has been written to {self.path}")
-        base = self.spark.read.parquet(parts[0])
+        shards = near and {f"{_SHARD}={shard}" for (shard,) in near.select(self._shard()).distinct().take(SHARDS)}
+        schema = StructType.fromJson(files.read_json(self.spark, self._marker(parts[0])))
+        rows = self._scan(parts[:1], schema, shards)
         if len(parts) > 1:
-            later = self.spark.read.schema(base.schema).parquet(*parts[1:])
-            base = self._merge(base, later).select(*base.columns)
-        present = base.where(~F.col(DELETED)) if DELETED in base.columns else base
+            rows = self._merge(rows, self._scan(parts[1:], schema, shards)).select(*rows.columns)
+        present = rows.where(~F.col(DELETED)) if DELETED in rows.columns else rows
         return present.drop(_BATCH, DELETED)
 
     def compact(self) -> None:
@@ -63,19 +74,34 @@ class BatchedTable(ABC):
     def _merge(self, base: DataFrame, later: DataFrame) -> DataFrame:
         """Apply the rows of later batches to the first batch or latest snapshot."""
 
+    def _shard(self) -> Column:
+        return F.pmod(F.floor(F.col(self.shard_by) / IDS_PER_RUN), F.lit(SHARDS))
+
+    def _scan(self, parts: list[str], schema: StructType, shards: set[str] | None) -> DataFrame:
+        folders = [f"{self.path}/{part}" for part in parts]
+        if shards is not None:
+            present = ((folder, files.names_in(self.spark, folder)) for folder in folders)
+            folders = [f"{folder}/{name}" for folder, names in present for name in shards.intersection(names)]
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
+
     def _commit(self, rows: DataFrame, kind: str, number: int) -> None:
-        numbered = rows.withColumn(_BATCH, F.lit(number).cast("bigint"))
-        numbered.write.mode("overwrite").parquet(f"{self.path}/{kind}-{number}")
-        files.touch(self.spark, f"{self.path}/_commits/{kind}-{number}")
+        rows, part = rows.withColumn(_BATCH, F.lit(number).cast("bigint")), f"{kind}-{number}"
+        writer = rows.write
+        if self.shard_by:
+            writer = rows.withColumn(_SHARD, self._shard()).hint("rebalance", _SHARD).write.partitionBy(_SHARD)
+        writer.mode("overwrite").parquet(f"{self.path}/{part}")
+        files.write_json(self.spark, self._marker(part), rows.schema.jsonValue())
+
+    def _marker(self, part: str) -> str:
+        return f"{self.path}/_commits/{part}"
 
     def _committed(self, kind: str) -> list[int]:
-        markers = (name.partition("-") for name in files.names_in(self.spark, f"{self.path}/_commits"))
-        return sorted(int(number) for prefix, _, number in markers if prefix == kind)
+        return files.numbers_in(self.spark, f"{self.path}/_commits", f"{kind}-")
 
     def _current_parts(self) -> list[str]:
         snapshot = max(self._committed("snapshot"), default=-1)
-        batches = [f"{self.path}/batch-{number}" for number in self._committed("batch") if number > snapshot]
-        return batches if snapshot < 0 else [f"{self.path}/snapshot-{snapshot}", *batches]
+        batches = [f"batch-{number}" for number in self._committed("batch") if number > snapshot]
+        return batches if snapshot < 0 else [f"snapshot-{snapshot}", *batches]
 
 
 class KeyedTable(BatchedTable):
@@ -86,6 +112,10 @@ class KeyedTable(BatchedTable):
         newest = later.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
         return base.join(later.select(*self.keys), self.keys, "left_anti").unionByName(newest)
 
+    def _commit(self, rows: DataFrame, kind: str, number: int) -> None:
+        # Later batches are read with the columns of the first part, so every part must have this one.
+        super()._commit(rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False)), kind, number)
+
 
 class TotalsTable(BatchedTable):
     """A batch's figures are added to the earlier ones with the same key."""

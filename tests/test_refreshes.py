@@ -18,7 +18,7 @@ LATE = {"synced_at": datetime(2024, 5, 1)}
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 
 
-def test_orders_equal_a_full_build_after_every_batch(spark, awkward_dir, tmp_path):
+def test_orders_equal_a_full_build_after_every_batch_and_compaction(spark, awkward_dir, tmp_path):
     orders, tables = IncrementalOrders(spark, str(tmp_path / "orders")), awkward_tables(seed=1)
     for number, until in enumerate([datetime(2023, 5, 1), datetime(2024, 10, 3), datetime(2025, 1, 1)]):
         assert orders.apply(RawTables(spark, awkward_dir), until)
@@ -26,6 +26,7 @@ def test_orders_equal_a_full_build_after_every_batch(spark, awkward_dir, tmp_pat
         so_far = write_sources(tmp_path / f"arrived-{number}", **arrived)
         assert_matches_sql(summarize(orders.table.read()), SPECIFICATIONS["orders_mart"], so_far)
         assert orders.applied_until == until
+        orders.table.compact()
 
 
 def test_each_kind_of_late_row_updates_its_order_and_no_other(spark, sources, tmp_path):
@@ -97,6 +98,7 @@ def test_keyed_table_inserts_updates_deletes_and_compacts(spark, tmp_path):
     table.compact()
     assert write(10, (1, "f", False)) == [(1, "f"), (2, "e")]
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot-2", "batch-10"}
+    assert write(11, (1, None, True), (2, None, True), (2, "g", False)) == [(2, "g")]
 
 
 def test_an_unfinished_batch_is_invisible_and_can_be_written_again(spark, tmp_path):
