@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.plans.views import Views, publish
+from orderloom.plans.views import publish
 
 
 def catalog_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalog products and bundles by sku, in one shape."""
-    return publish(Views.read(spark, source_dir).catalog_products, "catalog_products")
+    return publish(spark, source_dir, "catalog_products")

@@ -6,13 +6,16 @@ import inspect
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import datetime
 
 from orderloom.jobs import batch_jobs
+from orderloom.plans.comparison import compare_builds
 from orderloom.plans.incremental_orders import IncrementalOrders
 from orderloom.plans.period_refresh import refresh_periods
+from orderloom.plans.storage import MARTS, BuildOptions, StoredMarts
 from orderloom.plans.views import GENERATIONS, Views
-from orderloom.plans.warehouse import MARTS, Warehouse
+from orderloom.plans.warehouse import Warehouse
 from orderloom.session import build_session
 from orderloom.sources.legacy_extract import load_extract
 from orderloom.sources.order_documents import load_documents
@@ -38,15 +41,33 @@ _STREAM_JOBS = {
 
 def _build(args: Namespace) -> None:
     """Write the marts and print their control totals."""
-    warehouse = Warehouse(
-        build_session(), args.source, args.target, args.generation, args.ignore_null_references, args.by_period
-    )
+    options = {field.name: getattr(args, field.name) for field in fields(BuildOptions) if field.name != "source_dir"}
+    warehouse = Warehouse(build_session(), args.source, args.target, args.generation, **options)
     warehouse.build(args.marts, resume=args.resume)
     if args.register:
         warehouse.register(args.marts)
     warehouse.control_totals(args.marts).show(len(MARTS), truncate=False)
 
 
+def _sql(args: Namespace) -> None:
+    """Run a statement over the marts and views of a built warehouse."""
+    spark = build_session()
+    StoredMarts(spark, args.warehouse, args.generation).open()
+    spark.sql(args.statement).show(args.rows, truncate=False)
+
+
+def _diff(args: Namespace) -> None:
+    """Compare two built warehouses, and write the rows that differ to <target>/<mart>."""
+    old, new = (StoredMarts(build_session(), folder, args.generation) for folder in (args.old, args.new))
+    compare_builds(old, new, args.target, args.marts).show(len(MARTS), truncate=False)
+
+
+def _list_obsolete(args: Namespace) -> None:
+    """Print the folders of superseded and half-written marts, which can be removed while no build runs."""
+    for folder in StoredMarts(build_session(), args.warehouse, args.generation).obsolete_folders():
+        print(folder)
+
+
 def _list_jobs(_: Namespace) -> None:
     """Print the batch jobs that `run` accepts."""
     for name, job in batch_jobs().items():
@@ -107,18 +128,32 @@ def _parser() -> ArgumentParser:
     null_references.add_argument(
         "--ignore-null-references", action="store_true", help="keep legacy orders even if a storefront note was erased"
     )
+    generation = ArgumentParser(add_help=False)
+    generation.add_argument("--generation", choices=GENERATIONS, default="current")
+    marts = ArgumentParser(add_help=False, parents=[generation])
+    marts.add_argument("--marts", nargs="+", choices=MARTS, default=list(MARTS), metavar="MART", help="default: all")
+    built = ArgumentParser(add_help=False, parents=[generation])
+    built.add_argument("--warehouse", required=True, help="target of a build")
 
     def command(name: str, action: Callable[[Namespace], None], *parents: ArgumentParser) -> ArgumentParser:
         subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__, parents=parents)
         subparser.set_defaults(action=action)
         return subparser
 
-    build = command("build", _build, folders, null_references)
-    build.add_argument("--generation", choices=GENERATIONS, default="current")
-    build.add_argument("--marts", nargs="+", choices=MARTS, default=list(MARTS), metavar="MART", help="default: all")
+    build = command("build", _build, folders, null_references, marts)
+    build.add_argument("--flat-sources", action="store_true", help="the storefront's lists come as child tables")
+    build.add_argument("--loaded-orders", help="target of load-documents, to read in place of store_orders")
     build.add_argument("--resume", action="store_true", help="continue a stopped build")
     build.add_argument("--by-period", action="store_true", help="divide orders and refunds by bonus period")
     build.add_argument("--register", action="store_true", help="also offer the marts in Spark's catalog")
+    sql = command("sql", _sql, built)
+    sql.add_argument("statement")
+    sql.add_argument("--rows", type=int, default=20, help="the most rows to print")
+    diff = command("diff", _diff, marts)
+    diff.add_argument("old", help="target of the earlier build")
+    diff.add_argument("new", help="target of the later build")
+    diff.add_argument("--target", required=True, help="folder to write")
+    command("obsolete", _list_obsolete, built)
     command("jobs", _list_jobs)
     run = command("run", _run, folders)
     run.add_argument("job", choices=batch_jobs(), metavar="job")

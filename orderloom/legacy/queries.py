@@ -4,40 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.legacy import kits, lines, orders
+from orderloom.legacy import kits
 from orderloom.plans.views import Views, publish
 
 
 def legacy_orders_staged(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live legacy order headers with money in cents and real dates and times."""
-    return publish(Views.read(spark, source_dir).legacy_orders, "legacy_orders_staged")
+    return publish(spark, source_dir, "legacy_orders_staged")
 
 
 def legacy_lines_staged(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live legacy lines with their catalog product and their order's currency and buyer status."""
-    staged = Views.read(spark, source_dir).legacy_lines_with_orders.select(*lines.STAGED_COLUMNS)
-    return publish(staged, "legacy_lines_staged")
+    return publish(spark, source_dir, "legacy_lines_staged")
 
 
 def legacy_members_staged(spark: SparkSession, source_dir: str) -> DataFrame:
     """Legacy member records, once each."""
-    return publish(Views.read(spark, source_dir).legacy_members, "legacy_members_staged")
+    return publish(spark, source_dir, "legacy_members_staged")
 
 
 def legacy_sale_refund_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each legacy sale beside each of its refund orders."""
-    pairs = orders.pair_sales_with_refunds(Views.read(spark, source_dir).legacy_orders)
-    return publish(pairs, "legacy_sale_refund_pairs")
+    return publish(spark, source_dir, "legacy_sale_refund_pairs")
 
 
 def legacy_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
     """The legacy refunds that were paid out, under the sale that they refund."""
-    return publish(Views.read(spark, source_dir).legacy_refunds, "legacy_refunds")
+    return publish(spark, source_dir, "legacy_refunds")
 
 
 def legacy_orders_conformed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Legacy sales net of their refunds, with the storefront's statuses and tags."""
-    return publish(Views.read(spark, source_dir).legacy_sales, "legacy_orders_conformed")
+    return publish(spark, source_dir, "legacy_orders_conformed")
 
 
 def legacy_kit_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,16 +45,12 @@ def legacy_kit_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def legacy_kit_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     """The price of each legacy kit sold, spread over its components by list price."""
-    priced = Views.read(spark, source_dir).lines_with_kit_prices(is_refund=False)
-    allocation = kits.allocation_table(priced, "head_line_id")
-    return publish(allocation, "legacy_kit_allocation").drop("member_status", "entry_date")
+    return publish(spark, source_dir, "legacy_kit_allocation").drop("member_status", "entry_date")
 
 
 def legacy_refund_kit_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     """The price of each legacy kit returned, spread over its components by list price."""
-    priced = Views.read(spark, source_dir).lines_with_kit_prices(is_refund=True)
-    allocation = kits.allocation_table(priced, "original_order", "quantity_returned")
-    return publish(allocation, "legacy_refund_kit_allocation").drop("member_status", "entry_date")
+    return publish(spark, source_dir, "legacy_refund_kit_allocation").drop("member_status", "entry_date")
 
 
 def legacy_kit_properties(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,11 +60,9 @@ def legacy_kit_properties(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def legacy_lines_conformed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Legacy sale lines as the storefront shows them: no kit heads, and kit revenue on the components."""
-    sold = Views.read(spark, source_dir).legacy_sold_lines
-    return publish(sold, "legacy_lines_conformed").drop("bundle_properties")
+    return publish(spark, source_dir, "legacy_lines_conformed").drop("bundle_properties")
 
 
 def legacy_line_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refunded legacy lines under their original sale, with kit refunds on the components."""
-    refunded = Views.read(spark, source_dir).legacy_refunded_lines
-    return publish(refunded, "legacy_line_refunds").drop("bundle_properties")
+    return publish(spark, source_dir, "legacy_line_refunds").drop("bundle_properties")

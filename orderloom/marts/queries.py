@@ -1,6 +1,6 @@
 """Marts, and the views between them, over a source folder.
 
-Each ``*_mart`` function writes its full table below ``target`` (see ``Warehouse``), replacing an earlier
+Each ``*_mart`` function writes its full table below ``target`` (see ``Warehouse``), superseding an earlier
 one, and returns rows of the stored table.
 """
 
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.marts import bundles, migration, rewards
+from orderloom.marts import bundles, migration
 from orderloom.plans.views import Views, publish
 from orderloom.plans.warehouse import Warehouse
 from orderloom.storefront.orders import summarize
@@ -26,8 +26,9 @@ def orders_mart(
 
 
 def orders_mart_null_safe(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """The orders table, keeping the legacy history even after a storefront note has been erased."""
-    return orders_mart(spark, source_dir, target, ignore_null_references=True)
+    """The table ``orders_null_safe``, which keeps the legacy history even after a storefront note was erased."""
+    warehouse = Warehouse(spark, source_dir, target, ignore_null_references=True)
+    return summarize(warehouse.write("orders", stored_as="orders_null_safe"))
 
 
 def processed_orders_mart(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -148,19 +149,17 @@ def migrated_order_exclusion(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def legacy_reward_credits(spark: SparkSession, source_dir: str) -> DataFrame:
     """The reward credits redeemed on processed legacy orders."""
-    return publish(Views.read(spark, source_dir).legacy_credits, "legacy_reward_credits")
+    return publish(spark, source_dir, "legacy_reward_credits")
 
 
 def storefront_reward_credits(spark: SparkSession, source_dir: str) -> DataFrame:
     """The pop-up reward codes redeemed on processed storefront orders."""
-    views = Views.read(spark, source_dir)
-    credits = rewards.pop_up_credits(views.redeemed_codes, views.rewardable_orders)
-    return publish(credits, "storefront_reward_credits")
+    return publish(spark, source_dir, "storefront_reward_credits")
 
 
 def gift_card_uses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gift-card payments on processed storefront orders."""
-    return publish(Views.read(spark, source_dir).gift_card_uses, "gift_card_uses")
+    return publish(spark, source_dir, "gift_card_uses")
 
 
 def legacy_kit_purchases(spark: SparkSession, source_dir: str) -> DataFrame:

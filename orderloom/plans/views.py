@@ -6,8 +6,9 @@ The one exception is the pricing of kits and boxes, which first counts the lines
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property
+from operator import attrgetter
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,12 +33,6 @@ from orderloom.storefront.products import list_variants, stage_products
 from orderloom.systems import both_systems
 
 
-def publish(rows: DataFrame, name: str) -> DataFrame:
-    """Offer rows to later SQL in the same session as a temporary view, and return them."""
-    rows.createOrReplaceTempView(name)
-    return rows
-
-
 class Views:
     """The views of the current generation.
 
@@ -117,6 +112,14 @@ class Views:
         """``lines_with_kits``, with each kit's price spread over its components."""
         return self._legacy_order_sizes.apply(self._lines_of(is_refund), kits.allocate)
 
+    @cached_property
+    def kit_allocation(self) -> DataFrame:
+        return kits.allocation_table(self.lines_with_kit_prices(is_refund=False), "head_line_id")
+
+    @cached_property
+    def refund_kit_allocation(self) -> DataFrame:
+        return kits.allocation_table(self.lines_with_kit_prices(is_refund=True), "original_order", "quantity_returned")
+
     @cached_property
     def legacy_sold_lines(self) -> DataFrame:
         return legacy_lines.conform_sold_lines(self.lines_with_kit_prices(is_refund=False))
@@ -239,6 +242,10 @@ class Views:
     def legacy_credits(self) -> DataFrame:
         return rewards.legacy_credits(self.legacy_lines, self.rewardable_orders)
 
+    @cached_property
+    def pop_up_credits(self) -> DataFrame:
+        return rewards.pop_up_credits(self.redeemed_codes, self.rewardable_orders)
+
     @cached_property
     def gift_card_uses(self) -> DataFrame:
         return rewards.gift_card_uses(self.raw["store_transactions"], self.rewardable_orders)
@@ -286,6 +293,15 @@ class Views:
     def order_line_refunds(self) -> DataFrame:
         return refunds.unify_refunded_lines(self.storefront_refunded_lines, self.legacy_refunded_lines)
 
+    @cached_property
+    def refunded_lines(self) -> DataFrame:
+        """``order_line_refunds`` for jobs that need no storefront line's bundle, and so no second pricing of boxes."""
+        if "order_line_refunds" in self.stored:
+            return self.order_line_refunds
+        unbundled = self.classified_lines.withColumns({"bundle_line_id": F.lit(None), "bundle_properties": F.lit(None)})
+        storefront = storefront_lines.conform_refunded_lines(self.raw["store_refunds"], unbundled)
+        return refunds.unify_refunded_lines(storefront, self.legacy_refunded_lines)
+
     @cached_property
     def discount_info(self) -> DataFrame:
         return discounts.discount_info(self.raw["store_price_rules"])
@@ -337,3 +353,34 @@ class V1Views(Views):
 
 
 GENERATIONS = {views.generation: views for views in (Views, V1Views)}
+
+# The staging and intermediate views that analysts can query, by the names that they have in SQL.
+OFFERED_VIEWS: dict[str, Callable[[Views], DataFrame]] = {
+    "catalog_products": attrgetter("catalog_products"),
+    "legacy_members_staged": attrgetter("legacy_members"),
+    "legacy_orders_staged": attrgetter("legacy_orders"),
+    "legacy_lines_staged": lambda views: views.legacy_lines_with_orders.select(*legacy_lines.STAGED_COLUMNS),
+    "legacy_sale_refund_pairs": lambda views: legacy_orders.pair_sales_with_refunds(views.legacy_orders),
+    "legacy_refunds": attrgetter("legacy_refunds"),
+    "legacy_kit_allocation": attrgetter("kit_allocation"),
+    "legacy_refund_kit_allocation": attrgetter("refund_kit_allocation"),
+    "legacy_orders_conformed": attrgetter("legacy_sales"),
+    "legacy_lines_conformed": attrgetter("legacy_sold_lines"),
+    "legacy_line_refunds": attrgetter("legacy_refunded_lines"),
+    "legacy_reward_credits": attrgetter("legacy_credits"),
+    "storefront_products": attrgetter("storefront_products"),
+    "storefront_customers": attrgetter("storefront_customers"),
+    "storefront_refunds": attrgetter("storefront_refunds"),
+    "storefront_lines_conformed": attrgetter("storefront_sold_lines"),
+    "storefront_line_refunds": attrgetter("storefront_refunded_lines"),
+    "storefront_orders_conformed": attrgetter("storefront_orders"),
+    "storefront_reward_credits": attrgetter("pop_up_credits"),
+    "gift_card_uses": attrgetter("gift_card_uses"),
+}
+
+
+def publish(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Offer one of ``OFFERED_VIEWS`` over a source folder to later SQL in the same session, and return it."""
+    rows = OFFERED_VIEWS[name](Views.read(spark, source_dir))
+    rows.createOrReplaceTempView(name)
+    return rows

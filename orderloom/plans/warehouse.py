@@ -1,45 +1,18 @@
-"""Write the marts of one generation to a target folder, in a way that can be stopped and resumed."""
+"""Write the marts of one generation, in a way that never disturbs readers and can be stopped and resumed."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom.concurrency import run_each
-from orderloom.functions import named
-from orderloom.functions.money import FRACTIONAL_CENTS_SUM, total
-from orderloom.operators.frames import union_all
 from orderloom.plans.period_refresh import PERIOD, write_periods
-from orderloom.plans.views import GENERATIONS, Views
-from orderloom.sources import files, scratch
-from orderloom.sources.raw import RawTables, SourceError
-
-
-class Mart(NamedTuple):
-    """The schema that a mart is stored in, and the amount whose sum serves as its control total."""
-
-    schema: str
-    control_column: str | None = None
-
-
-MARTS = {
-    "bundle_variants": Mart("bundles"),
-    "bundle_purchases": Mart("bundles", "pre_tax_cents"),
-    "members": Mart("members"),
-    "orders": Mart("orders", "net_cents"),
-    "processed_orders": Mart("orders", "net_cents"),
-    "order_lines": Mart("orders", "pre_tax_cents"),
-    "order_line_refunds": Mart("orders", "pre_tax_refund_cents"),
-    "order_discounts": Mart("orders", "discount_cents"),
-    "discount_info": Mart("orders", "value_cents"),
-    "product_variants": Mart("products"),
-    "refunds": Mart("transaction_metrics", "refund_cents"),
-    "reward_credits": Mart("transaction_metrics", "credit_cents"),
-}
-_RENAMED_CONTROL_COLUMNS = {("v1", "reward_credits"): "credit_amount"}
+from orderloom.plans.storage import MARTS, Build, BuildOptions, StoredMarts
+from orderloom.plans.views import Views
+from orderloom.sources import scratch
+from orderloom.sources.raw import SourceError
+from orderloom.sources.versions import Version
 
 # The marts of a layer read only marts of earlier layers, so they can be written at the same time.
 _LAYERS = (
@@ -50,15 +23,11 @@ _LAYERS = (
 )
 
 
-class Warehouse:
-    """The marts of one generation, stored as Parquet in ``<target>/<generation>/<schema>/<mart>``.
+class Warehouse(StoredMarts):
+    """Builds the marts from a source folder. ``options`` are the further fields of ``BuildOptions``.
 
-    Without a ``target`` they go to a working folder that lasts as long as the application. ``by_period``
-    divides the marts that have a bonus period by it, which costs a shuffle but lets readers skip months.
-
-    Every build takes the next number, noted in ``_builds``, and leaves a marker with that number in each
-    mart that it finishes. Rewriting a mart takes its marker with it, so neither a half-written mart nor
-    one from an earlier build passes for finished.
+    Without a ``target`` the marts go to a working folder that lasts as long as the application. A mart is
+    written as a new version and published when it is complete, so a failed write leaves the last good table.
     """
 
     def __init__(
@@ -67,117 +36,58 @@ class Warehouse:
         source_dir: str,
         target: str | None = None,
         generation: str = "current",
-        ignore_null_references: bool = False,
-        by_period: bool = False,
+        **options: bool | str | None,
     ) -> None:
-        self.spark = spark
-        self.source_dir = source_dir
-        self.generation = generation
-        self.ignore_null_references = ignore_null_references
-        self.by_period = by_period
-        self.root = f"{target or scratch.new_folder(spark, 'warehouse')}/{generation}"
-        self._open_sources()
-
-    def path(self, mart: str) -> str:
-        """The folder of a mart."""
-        return f"{self.root}/{MARTS[mart].schema}/{mart}"
-
-    def read(self, mart: str) -> DataFrame:
-        """A stored mart."""
-        if mart not in self._views.stored:
-            self._views.use_stored(mart, self.spark.read.parquet(self.path(mart)))
-        return self._views.stored[mart]
-
-    def write(self, mart: str) -> DataFrame:
-        """Compute one mart, replace its stored table and return that table.
-
-        Marts that it depends on are read from storage if this object has written or read them, and are
-        otherwise computed on the way.
-        """
-        if mart in self._views.stored:
-            self._open_sources()
-        self._views.use_stored(mart, self._store(getattr(self._views, mart), self.path(mart)))
-        return self._views.stored[mart]
+        super().__init__(spark, target or scratch.new_folder(spark, "warehouse"), generation)
+        self.options = BuildOptions(str(source_dir), **options)
+
+    def write(self, mart: str, stored_as: str | None = None) -> DataFrame:
+        """Compute one mart from the sources alone, publish it and return the stored table."""
+        table = self.table(mart, stored_as)
+        version = table.stage(getattr(self.options.views(self.spark, self.generation), mart), self.store)
+        table.publish(version)
+        return table.read(version)
 
     def build(self, marts: Collection[str] = MARTS, resume: bool = False) -> set[str]:
-        """Check the sources, then write the given marts, each after those that it reads.
+        """Check the sources, then write the given marts, each after those that it reads. Others stay as they are.
 
-        With ``resume``, continue the latest build and leave the marts that it finished untouched.
-        Returns the names of the marts that were reused in this way.
+        With ``resume``, continue the latest build, which must have had the same options, and leave the marts
+        that it finished untouched. Returns the names of the marts that were reused in this way.
         """
         if unknown := set(marts) - set(MARTS):
             raise ValueError(f"unknown marts: {', '.join(sorted(unknown))}")
-        self._open_sources().validate()
-        number = self._latest_build()
-        if not (resume and number):
-            number += 1
-            files.touch(self.spark, f"{self.root}/_builds/{number}")
-        reused = self._read_finished(number)
+        views = self.options.views(self.spark, self.generation, validate=True)
+        stopped = self.latest_build() if resume else None
+        if stopped and stopped.options != self.options:
+            raise SourceError(f"cannot resume build {stopped.number}, which had {stopped.options}, with {self.options}")
+        build = stopped or self.note_build(self.options)
+        reused = self._finished_by(build) if stopped else {}
 
         def finish(mart: str) -> None:
-            self.write(mart)
-            files.touch(self.spark, self._marker(mart, number))
+            table = self.table(mart)
+            if not (version := reused.get(mart)):
+                version = table.stage(getattr(views, mart), self.store, build.number)
+                table.publish(version)
+            views.use_stored(mart, table.read(version))
 
         for layer in _LAYERS:
-            run_each(self.spark, finish, [mart for mart in layer if mart in marts and mart not in reused])
-        return reused
-
-    def views(self) -> Views:
-        """The views over the sources, in which the marts that the latest build finished are read from storage."""
-        if not self._read_finished(self._latest_build()):
-            raise SourceError(f"no finished mart in {self.root}")
-        return self._views
-
-    def register(self, marts: Collection[str] = MARTS) -> None:
-        """Offer stored marts to SQL as ``<schema>.<mart>``; earlier generations as ``<schema>_v1.<mart>``."""
-        suffix = "" if self.generation == "current" else f"_{self.generation}"
-        for mart in marts:
-            schema, location = MARTS[mart].schema + suffix, self.path(mart).replace("`", "``")
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{mart} AS SELECT * FROM parquet.`{location}`")
-
-    def control_totals(self, marts: Collection[str] = MARTS) -> DataFrame:
-        """The row count and control total of each stored mart, for comparing one build with another."""
-        return union_all(self._control_total(mart) for mart in marts)
-
-    def _control_total(self, mart: str) -> DataFrame:
-        column = _RENAMED_CONTROL_COLUMNS.get((self.generation, mart), MARTS[mart].control_column)
-        amount = F.col(column) if column else F.lit(0)
-        return self.read(mart).agg(
-            *named(
-                table_name=F.lit(mart),
-                schema_name=F.lit(MARTS[mart].schema),
-                row_count=F.count("*"),
-                control_cents=total(amount).cast(FRACTIONAL_CENTS_SUM),
-            )
-        )
-
-    def _store(self, rows: DataFrame, path: str) -> DataFrame:
-        if not (self.by_period and PERIOD in rows.columns):
-            return scratch.write_table(rows, path)
-        stored = write_periods(rows, path)
-        # Without rows there is no period, and so no file from which a reader could learn the columns.
-        return scratch.write_table(rows.limit(0), path) if stored.isEmpty() else stored
-
-    def _open_sources(self) -> RawTables:
-        """Start afresh: plans made earlier hold lists of files that are about to be replaced."""
-        raw = RawTables(self.spark, self.source_dir)
-        self._views = GENERATIONS[self.generation](raw, self.ignore_null_references)
-        return raw
-
-    def _latest_build(self) -> int:
-        names = files.names_in(self.spark, f"{self.root}/_builds")
-        return max((int(name) for name in names if name.isdigit()), default=0)
-
-    def _marker(self, mart: str, build_number: int) -> str:
-        return f"{self.path(mart)}/_FINISHED_{build_number}"
-
-    def _read_finished(self, build_number: int) -> set[str]:
-        finished = {mart for mart in MARTS if files.exists(self.spark, self._marker(mart, build_number))}
-        run_each(self.spark, self.read, finished)
-        return finished
+            run_each(self.spark, finish, [mart for mart in layer if mart in marts or mart in reused])
+        return set(reused)
+
+    def store(self, rows: DataFrame, folder: str) -> None:
+        """Write the files of one version of a mart."""
+        if self.options.by_period and PERIOD in rows.columns:
+            if not write_periods(rows, folder).isEmpty():
+                return
+            # Without rows there is no period, and so no file from which plain SQL could learn the columns.
+            rows = rows.limit(0)
+        rows.write.mode("append").parquet(folder)
+
+    def _finished_by(self, build: Build) -> dict[str, Version]:
+        versions = {mart: self.table(mart).current() for mart in MARTS}
+        return {mart: version for mart, version in versions.items() if version and version.build == build.number}
 
 
 def open_views(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> Views:
-    """The views over a source folder. Given the target of a build, they read its marts instead of computing them."""
-    return Warehouse(spark, source_dir, warehouse).views() if warehouse else Views.read(spark, source_dir)
+    """The views over a source folder or, given the target of a build, over its stored marts and its sources."""
+    return StoredMarts(spark, warehouse).views() if warehouse else Views.read(spark, source_dir)

@@ -6,11 +6,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from orderloom.operators.frames import cached, elements
+from orderloom.operators.frames import cached
+from orderloom.sources.flat import child_tables, with_list
+from orderloom.sources.raw import RawTables
 from orderloom.sources.schemas import SCHEMAS
 from orderloom.sources.scratch import write_tables
-from orderloom.storefront.orders import flat_addresses
+from orderloom.storefront.orders import flat_addresses, nested_addresses
 
 JSON_DIALECT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
@@ -25,7 +28,7 @@ _NESTED_COLUMNS = (
 
 
 class LoadedOrders(NamedTuple):
-    """The stored outputs. Child tables carry ``order_id``; ``quarantine`` holds each broken ``document``."""
+    """The stored outputs. Child rows have ``order_id`` and ``position``; ``quarantine`` each broken ``document``."""
 
     orders: DataFrame
     tags: DataFrame
@@ -49,23 +52,42 @@ def _parse(lines: DataFrame) -> DataFrame:
     )
 
 
+def _split(parsed: DataFrame) -> LoadedOrders:
+    intact = parsed.where(F.col("document").isNull()).drop("document")
+
+    def elements(list_column: str, name: str) -> DataFrame:
+        placed = intact.select("order_id", F.posexplode(list_column).alias("position", name))
+        return placed.where(F.col(name).isNotNull())
+
+    def children(list_column: str) -> DataFrame:
+        return elements(list_column, "child").select("order_id", "position", "child.*")
+
+    return LoadedOrders(
+        orders=intact.select("*", *flat_addresses()).drop(*_NESTED_COLUMNS),
+        tags=elements("tags", "tag"),
+        discount_codes=children("discount_codes"),
+        discount_applications=children("discount_applications"),
+        shipping_lines=children("shipping_lines"),
+        quarantine=parsed.select("document").dropna(),
+    )
+
+
 def load_documents(spark: SparkSession, documents_dir: str, target: str) -> LoadedOrders:
     """Parse every document once and write the tables of ``LoadedOrders`` below ``target``.
 
     No part of a broken document reaches any table but the quarantine.
     """
     with cached(_parse(spark.read.text(documents_dir))) as parsed:
-        intact = parsed.where(F.col("document").isNull()).drop("document")
-
-        def children(list_column: str) -> DataFrame:
-            return elements(intact, list_column, "child", "order_id").select("order_id", "child.*")
-
-        outputs = LoadedOrders(
-            orders=intact.select("*", *flat_addresses()).drop(*_NESTED_COLUMNS),
-            tags=elements(intact, "tags", "tag", "order_id"),
-            discount_codes=children("discount_codes"),
-            discount_applications=children("discount_applications"),
-            shipping_lines=children("shipping_lines"),
-            quarantine=parsed.select("document").dropna(),
-        )
-        return LoadedOrders(**write_tables(spark, outputs._asdict(), target))
+        return LoadedOrders(**write_tables(spark, _split(parsed)._asdict(), target))
+
+
+def read_loaded_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw ``store_orders`` again, from a target of ``load_documents``; a ``SourceError`` if that is incomplete."""
+    declared = _split(_parse(spark.range(0).select(F.lit("").alias("value"))))._asdict()
+    loaded = RawTables(spark, folder, {name: rows.schema for name, rows in declared.items()})
+    loaded.validate(but="quarantine")
+    orders = loaded["orders"].withColumnRenamed("order_id", "id").withColumns(nested_addresses())
+    for child in (child for child in child_tables() if child.parent == "store_orders"):
+        rows = loaded[child.column].withColumnsRenamed({"order_id": "parent_id", "tag": "value"})
+        orders = with_list(orders, rows, child)
+    return orders.select(*StructType.fromDDL(SCHEMAS["store_orders"]).names)

@@ -22,32 +22,34 @@ class SourceError(Exception):
 class RawTables(Mapping[str, DataFrame]):
     """Maps each table name to the Parquet file or folder ``<source_dir>/<name>.parquet``."""
 
-    def __init__(self, spark: SparkSession, source_dir: str) -> None:
+    def __init__(self, spark: SparkSession, source_dir: str, schemas: Mapping[str, str | StructType] = SCHEMAS) -> None:
         self.spark = spark
+        self.schemas = schemas
         self.source_dir = source_dir
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            reader = self.spark.read.schema(SCHEMAS[name])
+            reader = self.spark.read.schema(self.schemas[name])
             if not files.exists(self.spark, self._path(name)):
                 raise SourceError(f"table {name} is missing from {self.source_dir}")
             self._opened[name] = reader.parquet(self._path(name))
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
-        return iter(SCHEMAS)
+        return iter(self.schemas)
 
     def __len__(self) -> int:
-        return len(SCHEMAS)
+        return len(self.schemas)
 
-    def validate(self) -> None:
-        """Raise a ``SourceError`` that names every missing table and column.
+    def validate(self, but: str | None = None) -> None:
+        """Raise a ``SourceError`` that names every missing table and column, but for one table and its children.
 
         Under a declared schema Spark reads a missing column as nulls, so without this check a renamed
         column would silently empty a mart.
         """
-        problems = [problem for problem in run_each(self.spark, self._problem, SCHEMAS) if problem]
+        names = [name for name in self if name.partition(".")[0] != but]
+        problems = [problem for problem in run_each(self.spark, self._problem, names) if problem]
         if problems:
             raise SourceError(f"cannot read {self.source_dir}: {'; '.join(problems)}")
 

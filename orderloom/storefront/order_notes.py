@@ -39,9 +39,14 @@ def legacy_reference() -> Column:
 
 @built_once
 def attribute_columns() -> dict[str, Column]:
-    """Every attribute and reference of a raw order, by column name."""
-    attributes = {
+    """Every attribute in a raw order's ``note_attributes``, by column name."""
+    return {
         column: F.coalesce(first_capture("note_attributes", _ATTRIBUTE_PATTERN.format(name=name)), F.lit(ABSENT))
         for column, name in _ATTRIBUTE_NAMES.items()
     }
-    return {**attributes, "relay_reference": _value_on_note_line(2), "legacy_reference": legacy_reference()}
+
+
+@built_once
+def reference_columns() -> dict[str, Column]:
+    """Both references in a raw order's ``note``, by column name."""
+    return {"relay_reference": _value_on_note_line(2), "legacy_reference": legacy_reference()}

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions import built_once, is_true, named
+from orderloom.functions import built_once, is_true, named, record
 from orderloom.functions.dates import local_time, month_start
 from orderloom.functions.money import cents, list_cents, parse_cents
 from orderloom.operators.frames import elements
@@ -75,6 +75,7 @@ _VOLUME_KEY = "pv_qualifying_amount"
 _SHIPPING_ADJUSTMENT = "shipping_refund"
 
 _TIME_COLUMNS = ("created_at", "processed_at", "updated_at", "cancelled_at")
+_ADDRESS_PREFIXES = {"shipping_address": "ship_to", "billing_address": "bill_to"}
 _ADDRESS_FIELDS = (
     "first_name",
     "last_name",
@@ -218,16 +219,28 @@ def _members_of_orders(headers: DataFrame, members: DataFrame) -> DataFrame:
     return matched.drop("customer_id").dropDuplicates(["order_id"])
 
 
+def _flat_name(prefix: str, field: str) -> str:
+    return f"{prefix}_{'state' if field == 'province_code' else field}"
+
+
 @built_once
 def flat_addresses() -> list[Column]:
     """The fields of a raw order's two addresses as ``ship_to_*`` and ``bill_to_*`` columns."""
     return [
-        F.col(f"{address}.{field}").alias(f"{prefix}_{'state' if field == 'province_code' else field}")
-        for prefix, address in (("ship_to", "shipping_address"), ("bill_to", "billing_address"))
+        F.col(f"{address}.{field}").alias(_flat_name(prefix, field))
+        for address, prefix in _ADDRESS_PREFIXES.items()
         for field in _ADDRESS_FIELDS
     ]
 
 
+def nested_addresses() -> dict[str, Column]:
+    """A raw order's two addresses, from the columns of ``flat_addresses``."""
+    return {
+        address: record(**{field: _flat_name(prefix, field) for field in _ADDRESS_FIELDS})
+        for address, prefix in _ADDRESS_PREFIXES.items()
+    }
+
+
 def conform_orders(
     headers: DataFrame,
     store_order_lines: DataFrame,
@@ -240,9 +253,10 @@ def conform_orders(
 
     The bonus period is the month in UTC, so an order of a month's last evening counts for the next one.
     """
-    attributes = order_notes.attribute_columns()
+    # The long note is cut down before the shuffle. The attributes' text is kept anyway, so they are read after it.
+    references = order_notes.reference_columns()
     return (
-        headers.withColumns(attributes)
+        headers.withColumns(references)
         .transform(with_amounts, store_order_lines, store_transactions)
         .transform(with_refund_amounts, store_refunds, store_order_lines)
         .transform(with_labels, store_metafields)
@@ -260,7 +274,8 @@ def conform_orders(
             *AMOUNT_COLUMNS,
             *REFUND_COLUMNS,
             *LABEL_COLUMNS,
-            *attributes,
+            *named(**order_notes.attribute_columns()),
+            *references,
             *flat_addresses(),
             *_CHECKOUT_COLUMNS,
             "test",

@@ -11,13 +11,12 @@ from orderloom.storefront import discounts, lines, loyalty_boxes, order_notes, o
 
 def storefront_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live storefront products with the catalog id and sub-category from their metafields."""
-    products = Views.read(spark, source_dir).storefront_products
-    return publish(products, "storefront_products").drop("tags", "variants")
+    return publish(spark, source_dir, "storefront_products").drop("tags", "variants")
 
 
 def storefront_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live storefront customers with member ids, status, site tags and default address as columns."""
-    return publish(Views.read(spark, source_dir).storefront_customers, "storefront_customers")
+    return publish(spark, source_dir, "storefront_customers")
 
 
 def storefront_line_classes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -42,19 +41,17 @@ def loyalty_box_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def storefront_lines_conformed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Storefront lines priced after bundle, loyalty-box and order discounts."""
-    sold = Views.read(spark, source_dir).storefront_sold_lines
-    return publish(sold, "storefront_lines_conformed").drop("bundle_properties")
+    return publish(spark, source_dir, "storefront_lines_conformed").drop("bundle_properties")
 
 
 def storefront_line_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refunded storefront lines in cents, with their order and product."""
-    refunded = Views.read(spark, source_dir).storefront_refunded_lines
-    return publish(refunded, "storefront_line_refunds").drop("bundle_properties")
+    return publish(spark, source_dir, "storefront_line_refunds").drop("bundle_properties")
 
 
 def storefront_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
     """The storefront refunds that were paid out, in local time, with their header."""
-    return publish(Views.read(spark, source_dir).storefront_refunds, "storefront_refunds")
+    return publish(spark, source_dir, "storefront_refunds")
 
 
 def storefront_order_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,10 +78,9 @@ def storefront_order_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 def storefront_order_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Party, sponsor and referral attributes and cross-system references from each order's text."""
     headers = Views.read(spark, source_dir).order_headers
-    return headers.select("order_id", *named(**order_notes.attribute_columns()))
+    return headers.select("order_id", *named(**order_notes.attribute_columns(), **order_notes.reference_columns()))
 
 
 def storefront_orders_conformed(spark: SparkSession, source_dir: str) -> DataFrame:
     """The everyday columns of the wide storefront order; the published view has all of them."""
-    wide = Views.read(spark, source_dir).storefront_orders
-    return orders.summarize(publish(wide, "storefront_orders_conformed"))
+    return orders.summarize(publish(spark, source_dir, "storefront_orders_conformed"))

@@ -52,3 +52,17 @@ def test_stream_catches_up_and_stops(spark, run, tmp_path):
     write_rows(tmp_path / "landing/store_transactions/0.parquet", "store_transactions", [{"id": 1, "order_id": 4}])
     assert run(tmp_path / "landing", "stream", "order_payments")[0] == 0
     assert values(OrderPayments(spark, str(tmp_path / "target")).read(), "order_id") == [4]
+
+
+def test_built_warehouses_can_be_queried_compared_and_tidied(run, sources, capsys, tmp_path):
+    target = str(tmp_path / "target")
+    for code in ("OLD", "NEW"):
+        source_dir = sources(store_price_rules=[{"id": 1, "discount_codes": [{"code": code}]}])
+        run(source_dir, "build", "--marts", "discount_info")
+    commands = {
+        "NEW": ["sql", "SELECT discount_code FROM discount_info", "--warehouse", target],
+        "unchanged_rows": ["diff", target, target, "--marts", "discount_info", "--target", str(tmp_path / "diff")],
+        "discount_info/v1": ["obsolete", "--warehouse", target],
+    }
+    for expected, words in commands.items():
+        assert cli.main(words) == 0 and expected in capsys.readouterr().out

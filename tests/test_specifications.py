@@ -6,17 +6,29 @@ import pytest
 
 from orderloom.jobs import batch_jobs
 from orderloom.operators.groups import MAX_GROUP_ROWS_SETTING
+from orderloom.plans.storage import MARTS
+from orderloom.plans.views import GENERATIONS
 from orderloom.session import session_settings
 from tests.support.comparison import SPECIFICATIONS, assert_matches_sql, physical_plan
 
 JOBS = batch_jobs()
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() & SPECIFICATIONS.keys()))
 def test_job_matches_its_specification(spark, awkward_dir, name):
     result = JOBS[name](spark, awkward_dir)
     assert assert_matches_sql(result, SPECIFICATIONS[name], awkward_dir) > 0
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert not UNSCALABLE.search(physical_plan(result))
+
+
+@pytest.mark.parametrize("generation", GENERATIONS.values())
+def test_no_mart_is_computed_by_an_unscalable_step(spark, awkward_dir, generation):
+    views = generation.read(spark, awkward_dir)
+    for mart in MARTS:
+        rows = getattr(views, mart)
+        assert any(awkward_dir in path for path in rows.inputFiles())
+        assert not UNSCALABLE.search(physical_plan(rows)), mart
 
 
 def test_only_estimates_and_models_lack_a_specification():

@@ -5,16 +5,23 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from orderloom.plans.warehouse import MARTS, Warehouse
+from orderloom.marts.queries import orders_mart_null_safe
+from orderloom.plans.storage import MARTS, StoredMarts
+from orderloom.plans.views import OFFERED_VIEWS
+from orderloom.plans.warehouse import Warehouse
 from orderloom.reports.queries import bundle_sales_by_type, monthly_revenue_rollup, product_net_sales
-from orderloom.sources import files
 from orderloom.sources.raw import SourceError
+from orderloom.sources.versions import VersionedTable
 from orderloom.storefront.orders import summarize
 from tests.support.comparison import SPECIFICATIONS, assert_matches_sql, file_times, values
 
 QUICK_MARTS = ["bundle_variants", "discount_info", "product_variants"]
 
 
+def rule_with(code):
+    return [{"id": 1, "discount_codes": [{"code": code}]}]
+
+
 @pytest.fixture(scope="module")
 def built(spark, sample_dir, tmp_path_factory):
     target = str(tmp_path_factory.mktemp("warehouse"))
@@ -27,15 +34,15 @@ def stop_before_marking(monkeypatch):
     """Runs a build that fails after it has written one mart but before it has marked it finished."""
 
     def run(warehouse, mart):
-        touch = files.touch
+        publish = VersionedTable.publish
 
-        def failing_touch(spark, path):
-            if path.startswith(warehouse.path(mart)):
+        def failing_publish(table, version):
+            if table.path == warehouse.table(mart).path:
                 raise OSError("stopped")
-            touch(spark, path)
+            publish(table, version)
 
         with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-            patch.setattr(files, "touch", failing_touch)
+            patch.setattr(VersionedTable, "publish", failing_publish)
             warehouse.build(QUICK_MARTS)
 
     return run
@@ -102,12 +109,12 @@ def test_a_mart_is_never_rewritten_from_its_own_stored_table(spark, sources, tmp
 def test_resuming_keeps_finished_marts_and_rewrites_the_rest(spark, sample_dir, tmp_path, stop_before_marking):
     stop_before_marking(Warehouse(spark, sample_dir, str(tmp_path)), "product_variants")
     restarted = Warehouse(spark, sample_dir, str(tmp_path))
-    before = {mart: file_times(restarted.path(mart)) for mart in QUICK_MARTS}
+    before = {mart: file_times(restarted.table(mart).path) for mart in QUICK_MARTS}
 
     reused = restarted.build(QUICK_MARTS, resume=True)
 
     assert reused == {"bundle_variants", "discount_info"}
-    assert {mart for mart in QUICK_MARTS if file_times(restarted.path(mart)) == before[mart]} == reused
+    assert {mart for mart in QUICK_MARTS if file_times(restarted.table(mart).path) == before[mart]} == reused
     assert_matches_sql(restarted.read("product_variants"), SPECIFICATIONS["product_variants_mart"], sample_dir)
 
 
@@ -118,6 +125,63 @@ def test_resuming_does_not_trust_marts_of_an_earlier_build(spark, sample_dir, tm
     assert warehouse.build(QUICK_MARTS, resume=True) == {"bundle_variants"}
 
 
+def test_a_resume_with_other_options_or_sources_is_refused(spark, sample_dir, empty_dir, tmp_path):
+    Warehouse(spark, empty_dir, str(tmp_path)).build(["discount_info"])
+    before = file_times(tmp_path)
+    for source_dir, options in ((empty_dir, {"ignore_null_references": True}), (sample_dir, {})):
+        with pytest.raises(SourceError, match="cannot resume build 1"):
+            Warehouse(spark, source_dir, str(tmp_path), **options).build(resume=True)
+    assert file_times(tmp_path) == before
+
+
+def test_readers_keep_a_whole_mart_through_failed_and_later_builds(spark, sources, tmp_path):
+    class Failing(Warehouse):
+        def store(self, rows, folder):
+            super().store(rows, folder)
+            raise OSError("disk full")
+
+    target = str(tmp_path / "target")
+    Warehouse(spark, sources(store_price_rules=rule_with("OLD")), target).build(["discount_info"])
+    reader, source_dir = StoredMarts(spark, target), sources(store_price_rules=rule_with("NEW"))
+    with pytest.raises(OSError, match="disk full"):
+        Failing(spark, source_dir, target).build(["discount_info"])
+    held = reader.read("discount_info")
+    Warehouse(spark, source_dir, target).build(["discount_info"])
+    assert values(held, "discount_code") == ["OLD"]
+
+    table = reader.table("discount_info")
+    Path(table.folder(9)).mkdir()
+    assert reader.obsolete_folders() == [table.folder(number) for number in (1, 2, 9)]
+    assert reader.remove_obsolete() == reader.obsolete_folders() == [table.folder(9)]
+    assert values(reader.read("discount_info"), "discount_code") == ["NEW"]
+
+
+def test_a_partial_build_leaves_the_other_marts_finished(spark, empty_dir, tmp_path):
+    warehouse = Warehouse(spark, empty_dir, str(tmp_path), ignore_null_references=True)
+    warehouse.build(["discount_info", "refunds"])
+    warehouse.build(["refunds"])
+    views = StoredMarts(spark, str(tmp_path)).views()
+    assert views.stored.keys() == {"discount_info", "refunds"} and views.ignore_null_references
+
+
+def test_the_null_safe_orders_have_a_table_of_their_own(spark, built, empty_dir):
+    before = file_times(built.table("orders").path)
+    orders_mart_null_safe(spark, empty_dir, str(Path(built.root).parent))
+    assert file_times(built.table("orders").path) == before
+    assert built.table("orders", "orders_null_safe").current()
+
+
+def test_a_new_session_finds_marts_and_views_that_follow_the_sources(spark, sources, tmp_path):
+    def refunds(count):
+        return [{"id": number, "order_id": 1, "kind": "refund"} for number in range(count)]
+
+    Warehouse(spark, sources(store_transactions=refunds(1)), str(tmp_path / "target")).build(["refunds"])
+    sources(store_transactions=refunds(3))
+    session = spark.newSession()
+    assert StoredMarts(session, str(tmp_path / "target")).open() == [*OFFERED_VIEWS, "refunds"]
+    assert session.sql("SELECT (SELECT count(*) FROM refunds), count(*) FROM storefront_refunds").first() == (1, 3)
+
+
 def test_generations_do_not_touch_each_other(spark, sample_dir, tmp_path):
     current, earlier = (Warehouse(spark, sample_dir, str(tmp_path), generation) for generation in ("current", "v1"))
     current.build(["bundle_variants"])
