@@ -56,10 +56,14 @@ def order_totals(store_transactions: DataFrame) -> DataFrame:
     return once_each(settled, "kind", "amount", "created_at").groupBy("order_id").agg(*_settled_totals())
 
 
+def is_refund_payment() -> Column:
+    """Whether a transaction is a successful refund that is known not to be a test."""
+    return (F.col("kind") == REFUND) & succeeded() & ~F.col("test")
+
+
 def refund_payments(store_transactions: DataFrame) -> DataFrame:
-    """The successful refund transactions that are known not to be tests. Also works on a stream."""
-    paid = store_transactions.where((F.col("kind") == REFUND) & succeeded() & ~F.col("test"))
-    return once_each(paid, "refund_id", "amount", "created_at", "processed_at")
+    """The refund payments, once each."""
+    return once_each(store_transactions.where(is_refund_payment()), "refund_id", "amount", "created_at", "processed_at")
 
 
 def paid_refunds(store_transactions: DataFrame, store_refunds: DataFrame) -> DataFrame:

@@ -38,12 +38,13 @@ class StreamJob(ABC):
     keys: ClassVar[tuple[str, ...]]
     output_mode: ClassVar[str] = "update"
     table_type: ClassVar[type[BatchedTable]] = KeyedTable
+    shard_by: ClassVar[str | None] = None
 
     def __init__(self, spark: SparkSession, target: str, compact_every: int = 100) -> None:
         self.spark = spark
         self.folder = f"{target}/{self.name}"
         self.compact_every = compact_every
-        self.table = self.table_type(spark, f"{self.folder}/table", self.keys)
+        self.table = self.table_type(spark, f"{self.folder}/table", self.keys, self.shard_by)
 
     @abstractmethod
     def changes(self, *streams: DataFrame) -> DataFrame:
@@ -57,6 +58,10 @@ class StreamJob(ABC):
         """The job's result over everything that it has processed."""
         return self.table.read()
 
+    def compact(self) -> None:
+        """Sum up the stored batches in a snapshot."""
+        self.table.compact()
+
     def start(self, landing_dir: str, interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
         """Process new files every ``interval``; without one, process those that are there and stop."""
         streams = [read_stream(self.spark, landing_dir, source, max_files) for source in self.sources]
@@ -82,4 +87,4 @@ class StreamJob(ABC):
         else:
             self.store(batch, number)
         if (number + 1) % self.compact_every == 0:
-            self.table.compact()
+            self.compact()

@@ -1,24 +1,28 @@
 """Streaming jobs on storefront transactions.
 
-Money must never be lost for arriving late, so only ``HourlyPayments`` uses a watermark.
+Money must never be lost for arriving late, so none of them uses a watermark.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import is_true, named
-from orderloom.functions.dates import elapsed, epoch_micros, hour_start, time_slot
+from orderloom.functions.dates import elapsed, hour_start, time_slot
 from orderloom.functions.money import cents, total
 from orderloom.operators.frames import cached, union_all
 from orderloom.operators.joins import lookup
-from orderloom.sources.tables import TotalsTable
+from orderloom.sources.tables import KeyedTable, TotalsTable
 from orderloom.storefront import payments
 from orderloom.streaming.job import StreamJob
 
+_REFUND_KEY = ("refund_id", "order_id")
+_PAYMENT_COLUMNS = ("transaction_id", "order_id", "refund_id", "refund_cents", "refunded_at")
+_HEADER_COLUMNS = ("header_created_at", "note", "restock")
+
 
 class OrderPayments(StreamJob):
     """Each order's paid and refunded totals, by the same aggregate as the batch jobs."""
@@ -35,8 +39,7 @@ class HourlyPayments(StreamJob):
     """Payment attempts and failures per UTC hour and gateway, for monitoring.
 
     A transaction that arrives more than 72 hours after it was made is only counted as late, and is written
-    to the side table ``late_transactions``. Files must land in the order of their ``synced_at``, give or
-    take ``arrival_disorder``; ids are forgotten after that long, which bounds the state.
+    to the side table ``late_transactions``. Files may land in any order, for every id is remembered.
     """
 
     name = "hourly_payments"
@@ -46,16 +49,9 @@ class HourlyPayments(StreamJob):
     table_type = TotalsTable
 
     late_after = timedelta(hours=72)
-    arrival_disorder = "7 days"
 
     def changes(self, transactions: DataFrame) -> DataFrame:
-        return (
-            transactions.where((F.col("kind") == payments.SALE) & payments.is_not_test())
-            .withColumn("arrival", F.timestamp_micros(epoch_micros("synced_at")))
-            .withWatermark("arrival", self.arrival_disorder)
-            .dropDuplicates(["id", "arrival"])
-            .drop("arrival")
-        )
+        return transactions.where((F.col("kind") == payments.SALE) & payments.is_not_test()).dropDuplicates(["id"])
 
     def store(self, batch: DataFrame, number: int) -> None:
         is_late = elapsed("created_at", "synced_at") > self.late_after
@@ -76,51 +72,65 @@ class HourlyPayments(StreamJob):
 class RefundMatching(StreamJob):
     """Each refund payment with its header, whichever arrives first and however late the other follows.
 
-    A payment is stored at once as unmatched, and replaced when the two streams join. An outer join would
-    instead hold it back until a watermark gave up on the header.
+    Each header is stored once, in the side table ``headers``. A payment is stored at once, matched or not, and an
+    unmatched one is tried again when its header arrives. Both tables are sharded by order, so a batch reads only
+    the part of them that it touches. A streaming join would instead keep both sides in its state for ever.
     """
 
     name = "refund_matching"
     sources = ("store_transactions", "store_refunds")
     keys = ("transaction_id",)
     output_mode = "append"
+    shard_by = "order_id"
 
     max_apart = timedelta(hours=72)
-    # Spark does not split hot keys in a streaming join, so one refund's payments are dealt over this many.
-    salts = 8
+
+    def __init__(self, spark: SparkSession, target: str, compact_every: int = 100) -> None:
+        super().__init__(spark, target, compact_every)
+        self.headers = KeyedTable(spark, f"{self.folder}/headers", ["refund_id"], self.shard_by)
 
     def changes(self, transactions: DataFrame, refunds: DataFrame) -> DataFrame:
-        paid = payments.refund_payments(transactions).select(
-            "transaction_id", "order_id", "refund_id", *named(refund_cents=cents("amount"), refunded_at="created_at")
-        )
-        every_salt = F.explode(F.lit(list(range(self.salts))))
-        headers = refunds.select(
-            "order_id", *named(refund_id="id", salt=every_salt, header_created_at="created_at"), "note", "restock"
-        )
-        matches = (
-            paid.withColumn("salt", F.pmod(F.hash("transaction_id"), F.lit(self.salts)))
-            .join(headers, ["refund_id", "order_id", "salt"])
-            .where(F.abs(elapsed("header_created_at", "refunded_at")) <= self.max_apart)
-            .drop("salt")
+        # A redelivered payment only writes its row again, so no ids need to be remembered.
+        paid = transactions.where(payments.is_refund_payment()).select(
+            *_REFUND_KEY, *named(transaction_id="id", refund_cents=cents("amount"), refunded_at="created_at")
         )
-        return union_all([paid.withColumn("matched", F.lit(False)), matches.withColumn("matched", F.lit(True))])
+        headers = refunds.select("order_id", *named(refund_id="id", header_created_at="created_at"), "note", "restock")
+        return union_all([paid, headers])
 
     def store(self, batch: DataFrame, number: int) -> None:
-        preference = F.row_number().over(Window.partitionBy("transaction_id").orderBy(F.desc("matched")))
-        self.table.write(batch.withColumn("choice", preference).where("choice = 1").drop("choice"), number)
+        with cached(batch):
+            is_payment = F.col("transaction_id").isNotNull()
+            new_headers, to_match = batch.where(~is_payment), batch.where(is_payment).select(*_PAYMENT_COLUMNS)
+            self.headers.write(new_headers.select(*_REFUND_KEY, *_HEADER_COLUMNS).distinct(), number)
+            if number > 0:
+                waiting = self.table.read(near=new_headers).where(~F.col("matched"))
+                woken = lookup(waiting, new_headers, _REFUND_KEY, "left_semi")
+                to_match = to_match.union(woken.select(*_PAYMENT_COLUMNS))
+            self.table.write(self._match(to_match.distinct(), self.headers.read(near=batch)), number)
+
+    def compact(self) -> None:
+        self.headers.compact()
+        super().compact()
+
+    def _match(self, paid: DataFrame, headers: DataFrame) -> DataFrame:
+        matched = is_true(F.abs(elapsed("header_created_at", "refunded_at")) <= self.max_apart)
+        from_header = {name: F.when(matched, F.col(name)) for name in _HEADER_COLUMNS}
+        return lookup(paid, headers, _REFUND_KEY).select(*_PAYMENT_COLUMNS, *named(matched=matched, **from_header))
 
 
 class PaymentSessions(StreamJob):
     """Each order's payment attempts, grouped into sessions that end after 30 idle minutes.
 
     A late attempt can join two stored sessions, which Spark's session windows cannot express without a
-    watermark. So each batch is merged into the stored sessions of the orders that it touches.
+    watermark. So each batch is merged into the stored sessions of the orders that it touches, and only their
+    shards of the table are read.
     """
 
     name = "payment_sessions"
     sources = ("store_transactions",)
     keys = ("order_id",)
     output_mode = "append"
+    shard_by = "order_id"
 
     idle_time = timedelta(minutes=30)
 
@@ -143,7 +153,7 @@ class PaymentSessions(StreamJob):
         with cached(_merge_sessions(batch, time_slot("started_at", self.idle_time))) as pieces:
             if number > 0:
                 touched = pieces.select("order_id").distinct()
-                pieces = pieces.unionByName(lookup(self.table.read(), touched, "order_id", "left_semi"))
+                pieces = pieces.unionByName(lookup(self.table.read(near=touched), touched, "order_id", "left_semi"))
             self.table.write(self._chain(pieces), number)
 
     def read(self) -> DataFrame:

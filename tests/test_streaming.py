@@ -2,11 +2,13 @@
 
 from datetime import timedelta
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderloom.sources.raw import RawTables
+from orderloom.sources.tables import IDS_PER_RUN
 from orderloom.streaming.members import MemberAttributes
 from orderloom.streaming.payments import HourlyPayments, OrderPayments, PaymentSessions, RefundMatching
 from orderloom.streaming.sales import CategorySales, LegacyRefundRollup
@@ -69,6 +71,34 @@ def test_late_transactions_are_set_aside(spark, target, deliver):
     assert values(spark.read.parquet(f"{job.folder}/late_transactions"), "id") == [2]
 
 
+def test_deliveries_out_of_order_lose_no_payment(spark, target, deliver):
+    def sale(day):
+        return {"id": day, "order_id": 1, "amount": 1, "created_at": after(days=day), "synced_at": after(days=day)}
+
+    job = HourlyPayments(spark, target)
+    for days in ([400], [200], [0, 400, 200]):
+        result = deliver(job, [sale(day) for day in days])
+    assert values(result, "hour_start", "attempt_count") == [(after(days=day), 1) for day in (0, 200, 400)]
+
+
+def test_a_small_batch_reads_only_the_stored_sessions_near_its_orders(spark, target, deliver, monkeypatch):
+    def attempt(number, order_id):
+        return {"id": number, "order_id": order_id, "status": "failure"}
+
+    job, scanned = PaymentSessions(spark, target), []
+    stored = deliver(job, [attempt(number, number * IDS_PER_RUN) for number in range(20)])
+    read = job.table.read
+
+    def recording_read(near=None):
+        scanned.append(len((rows := read(near)).inputFiles()))
+        return rows
+
+    monkeypatch.setattr(job.table, "read", recording_read)
+    result = deliver(job, [attempt(99, 3 * IDS_PER_RUN)])
+    assert (len(stored.inputFiles()), scanned[0]) == (20, 1)
+    assert values(result, "attempt_count") == [1] * 19 + [2]
+
+
 def test_refunds_match_whichever_side_comes_first(spark, target, deliver):
     def payment(number, **more):
         return {"id": number, "order_id": 1, "refund_id": number, "kind": "refund", **more}
@@ -79,6 +109,8 @@ def test_refunds_match_whichever_side_comes_first(spark, target, deliver):
     payments = [payment(1), payment(2, created_at=after(hours=72)), payment(3, created_at=after(hours=-73)), payment(4)]
     result = deliver(job, payments, headers[:1])
     assert values(result, "transaction_id", "matched") == [(1, True), (2, True), (3, False), (4, False)]
+    assert values(spark.read.option("recursiveFileLookup", True).parquet(job.headers.path), "refund_id") == [1, 2, 3]
+    assert not Path(job.folder, "checkpoint", "state").exists()
 
 
 def test_a_late_attempt_joins_two_sessions(spark, target, deliver):
