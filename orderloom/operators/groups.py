@@ -13,7 +13,7 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions import ColumnOrName, named
+from orderloom.functions import ColumnOrName, is_true, named, record
 from orderloom.operators.joins import lookup
 from orderloom.operators.sequences import totals_before
 from orderloom.sources.scratch import materialize
@@ -21,6 +21,9 @@ from orderloom.sources.scratch import materialize
 MAX_GROUP_ROWS_SETTING = "spark.orderloom.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
+# Up to so many oversized keys are told apart by a filter, and more by a join.
+_MAX_LISTED_KEYS = 100
+
 
 class Over(NamedTuple):
     """An aggregate over the rows that agree in ``keys``; nulls agree with each other."""
@@ -29,6 +32,17 @@ class Over(NamedTuple):
     keys: Sequence[ColumnOrName]
 
 
+class Offers(NamedTuple):
+    """Within a ``key``, each row may offer its ``value`` under a ``label``, and has a list of ``wanted`` labels."""
+
+    key: str
+    row_id: str
+    label: Column
+    value: Column
+    wanted: Column
+    first: int
+
+
 class Groups(Protocol):
     """A way to compute over groups. Every set of keys must include the key that was counted."""
 
@@ -41,12 +55,16 @@ class Groups(Protocol):
     def max_before(self, rows: DataFrame, key: str, position: str, value: Column, name: str) -> DataFrame:
         """Add the greatest value among the key's rows with a lower position; neither may be null."""
 
-    def mark_leading(self, rows: DataFrame, flag: str, keys: Sequence[str], row_id: str, first: int) -> DataFrame:
-        """Add ``is_leading``, true only on the ``first`` rows by id of each group whose rows are flagged."""
+    def collect_wanted(self, rows: DataFrame, offers: Offers, every: str, leading: str) -> DataFrame:
+        """Add the sorted values under a row's wanted labels: ``every`` one, and the ``first`` by id of each label.
 
+        Both lists are null where there is none. Rows that want nothing cost nothing, however much is offered.
+        """
 
-def _place(keys: Sequence[str], row_id: str) -> Column:
-    return F.row_number().over(Window.partitionBy(*keys).orderBy(row_id))
+
+def _merged(lists: Column) -> Column:
+    values = F.flatten(lists)
+    return F.when(F.size(values) > 0, F.sort_array(values))
 
 
 class WindowedGroups:
@@ -64,8 +82,26 @@ class WindowedGroups:
         in_order = Window.partitionBy(key).orderBy(F.col(position).cast("bigint"))
         return rows.withColumn(name, F.max(value).over(in_order.rangeBetween(Window.unboundedPreceding, -1)))
 
-    def mark_leading(self, rows: DataFrame, flag: str, keys: Sequence[str], row_id: str, first: int) -> DataFrame:
-        return rows.withColumn("is_leading", F.col(flag) & (_place(keys, row_id) <= first))
+    def collect_wanted(self, rows: DataFrame, offers: Offers, every: str, leading: str) -> DataFrame:
+        # A row appears once as itself and once per wanted label. In each window one role collects from the other
+        # through a frame of strictly earlier rows, which is empty for the role that has no use for the list.
+        asking = F.transform(F.array_distinct(offers.wanted), lambda label: record(_asks=F.lit(1), _label=label))
+        roles = F.array_prepend(F.coalesce(asking, F.array()), record(_asks=F.lit(0), _label=offers.label))
+        same_label, same_row = (Window.partitionBy(offers.key, name) for name in ("_label", offers.row_id))
+        from_offers = same_label.orderBy("_asks").rangeBetween(Window.unboundedPreceding, -1)
+        from_asking = same_row.orderBy(F.desc("_asks")).rangeBetween(Window.unboundedPreceding, -1)
+        is_offer = (F.col("_asks") == 0) & F.col("_label").isNotNull()
+        is_leading = is_offer & (F.col("_place") <= offers.first)
+        offered = {every: F.when(is_offer, offers.value), leading: F.when(is_leading, offers.value)}
+        return (
+            rows.select("*", F.inline(roles))
+            .withColumn("_place", F.row_number().over(same_label.orderBy("_asks", offers.row_id)))
+            .withColumns({name: F.collect_list(value).over(from_offers) for name, value in offered.items()})
+            .withColumns({name: F.collect_list(name).over(from_asking) for name in offered})
+            .where(F.col("_asks") == 0)
+            .withColumns({name: _merged(F.col(name)) for name in offered})
+            .drop("_asks", "_label", "_place")
+        )
 
 
 class SplitGroups:
@@ -86,10 +122,21 @@ class SplitGroups:
     def max_before(self, rows: DataFrame, key: str, position: str, value: Column, name: str) -> DataFrame:
         return self._join_back(rows, totals_before(rows, [key], position, F.max, value, name), [key, position])
 
-    def mark_leading(self, rows: DataFrame, flag: str, keys: Sequence[str], row_id: str, first: int) -> DataFrame:
+    def collect_wanted(self, rows: DataFrame, offers: Offers, every: str, leading: str) -> DataFrame:
+        labelled = [offers.key, "_label"]
+        offered = rows.select(offers.key, offers.row_id, *named(_label=offers.label, _value=offers.value))
+        offered = offered.where(F.col("_label").isNotNull())
         # Spark applies a limit on a row number in every task before it shuffles.
-        leading = rows.where(flag).withColumn("_place", _place(keys, row_id)).where(F.col("_place") <= first)
-        return rows.join(leading.select(row_id, F.lit(True).alias("is_leading")), row_id, "left")
+        place = F.row_number().over(Window.partitionBy(*labelled).orderBy(offers.row_id))
+        firsts = offered.withColumn("_place", place).where(F.col("_place") <= offers.first)
+
+        rows = rows.withColumn("_wish", F.sort_array(F.array_distinct(offers.wanted)))
+        wishes = rows.select(offers.key, "_wish").distinct().withColumn("_label", F.explode("_wish"))
+        for name, values in {every: offered, leading: firsts}.items():
+            per_wish = self._join_back(values, wishes, labelled).dropna(subset="_wish").groupBy(offers.key, "_wish")
+            lists = per_wish.agg(F.sort_array(F.collect_list("_value")).alias(name))
+            rows = self._join_back(rows, lists, [offers.key, "_wish"])
+        return rows.drop("_wish")
 
     @staticmethod
     def _join_back(rows: DataFrame, results: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -102,13 +149,18 @@ class GroupSizes:
 
     def __init__(self, table: DataFrame, key: str) -> None:
         limit = int(table.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-        oversized = table.groupBy(key).count().where(F.col("count") > limit).select(key)
+        oversized = table.groupBy(key).count().where(F.col("count") > limit).select(key).dropna()
         self.key = key
-        self.oversized = None if oversized.isEmpty() else materialize(oversized, "oversized-keys")
+        self._few = [row[key] for row in oversized.take(_MAX_LISTED_KEYS + 1)]
+        self._many = materialize(oversized, "oversized-keys") if len(self._few) > _MAX_LISTED_KEYS else None
 
     def apply(self, rows: DataFrame, job: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
         """Run a job that never looks across keys on rows drawn from the counted table."""
-        if self.oversized is None:
+        if not self._few:
             return job(rows.repartition(self.key), WindowedGroups())
-        ordinary, oversized = (lookup(rows, self.oversized, self.key, how) for how in ("left_anti", "left_semi"))
+        if self._many is None:
+            is_oversized = is_true(F.col(self.key).isin(self._few))
+            ordinary, oversized = rows.where(~is_oversized), rows.where(is_oversized)
+        else:
+            ordinary, oversized = (lookup(rows, self._many, self.key, how) for how in ("left_anti", "left_semi"))
         return job(ordinary.repartition(self.key), WindowedGroups()).unionByName(job(oversized, SplitGroups()))

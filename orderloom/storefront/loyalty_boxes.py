@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import built_once, is_true, record
 from orderloom.functions.money import FRACTIONAL_CENTS, or_zero, prorate, whole
-from orderloom.operators.groups import Groups, Over
+from orderloom.operators.groups import Groups, Offers, Over
 
 # However many boxes a line came in, only the first two count towards its price.
 _CHARGED_BOXES = 2
@@ -30,13 +30,6 @@ def _box() -> Column:
     )
 
 
-@built_once
-def _named_among(order_boxes: str) -> Column:
-    """The boxes in a list that the line's discounts name, by id; null if there are none."""
-    named = F.filter(order_boxes, lambda box: F.array_contains("box_skus", box["sku"]))
-    return F.when(F.arrays_overlap("box_skus", f"{order_boxes}.sku"), F.sort_array(named))
-
-
 def find_boxes(lines: DataFrame, groups: Groups) -> DataFrame:
     """Add ``boxes``: the lines of the same order that a line's discounts name, in whole dollars.
 
@@ -44,11 +37,15 @@ def find_boxes(lines: DataFrame, groups: Groups) -> DataFrame:
     sku, which include the charged ones. Prices depend on that list alone, so they stay cheap even if an order
     repeats a box thousands of times; Spark only builds the full list for a job that returns it.
     """
-    same_sku = ["order_id", "sku"]
-    marked = groups.mark_leading(groups.prepare(lines), "is_box", same_sku, "order_line_id", _CHARGED_BOXES)
-    flags = {"boxes": "is_box", "first_boxes": "is_leading"}
-    of_order = {name: Over(F.collect_list(F.when(F.col(flag), _box())), ["order_id"]) for name, flag in flags.items()}
-    return groups.attach(marked, **of_order).withColumns({name: _named_among(name) for name in flags})
+    offers = Offers(
+        key="order_id",
+        row_id="order_line_id",
+        label=F.when(F.col("is_box"), F.col("sku")),
+        value=_box(),
+        wanted=F.col("box_skus"),
+        first=_CHARGED_BOXES,
+    )
+    return groups.collect_wanted(groups.prepare(lines), offers, every="boxes", leading="first_boxes")
 
 
 def _box_cents(field: str) -> Column:
