@@ -5,7 +5,7 @@ The legacy system books a kit as a priced head line (``kit_line`` 0) followed by
 ``allocate`` add working columns to every line without dropping or repeating any, so the whole allocation
 needs no self-join. The remaining functions cut tables out of those lines.
 
-Where two heads share a line number, the one with the greater id counts.
+Where two heads share a line number, the one with the greater id counts, of those that qualify.
 """
 
 from __future__ import annotations
@@ -81,20 +81,21 @@ def _kit_context() -> dict[str, Over]:
     position, kit_line = F.col("order_line").cast("bigint"), F.col("kit_line")
     price = {"line_id": "order_line_id", "suggested_cents": "suggested_cents"}
     details = {
-        "is_flagged": is_flagged_head(),
+        "line_id": "order_line_id",
         "name": "product_name",
         "price_cents": _unless_giveaway("retail_cents"),
         "quantity": F.when(F.col("is_refund"), F.col("quantity_returned")).otherwise(F.col("quantity_ordered")),
         "total_cents": _unless_giveaway("suggested_cents"),
     }
 
-    def head_at(line: Column, **fields: ColumnOrName) -> Over:
-        return Over(F.max(F.when(F.col("is_head"), record(**fields))), [*_KIT_GROUP, line])
+    def head_at(line: Column, qualifies: Column | bool = True, **fields: ColumnOrName) -> Over:
+        return Over(F.max(F.when(F.col("is_head") & qualifies, record(**fields))), [*_KIT_GROUP, line])
 
     return {
         "component_sum": Over(F.sum(F.when(F.col("is_component"), or_zero("suggested_cents"))), _KIT_GROUP),
         "head_below": head_at(position + kit_line, **price),
-        "head_above": head_at(position - kit_line, **price, **details),
+        "head_above": head_at(position - kit_line, **price),
+        "describing_head": head_at(position - kit_line, F.col("is_refund") | is_flagged_head(), **details),
     }
 
 
@@ -115,7 +116,7 @@ def _allocated_cents() -> Column:
 @built_once
 def _kit_of_component() -> Column:
     """The kit that a component stands properly under. On refunds its head need not be flagged."""
-    head, is_refund = F.col("head_above"), F.col("is_refund")
+    head, is_refund = F.col("describing_head"), F.col("is_refund")
     is_plain_component = F.col("is_component") & F.col("head_sku").isNotNull() & ~is_flagged_head()
     kit = record(
         kit_sku="head_sku",
@@ -127,7 +128,7 @@ def _kit_of_component() -> Column:
         sale_order_id=F.when(is_refund, F.col("original_order")).otherwise(F.col("order_id")),
         component_line_id="order_line_id",
     )
-    return F.when(is_plain_component & head.isNotNull() & (is_refund | head["is_flagged"]), kit)
+    return F.when(is_plain_component & head.isNotNull(), kit)
 
 
 def allocate(lines: DataFrame, groups: Groups) -> DataFrame:

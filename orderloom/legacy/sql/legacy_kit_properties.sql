@@ -12,6 +12,5 @@ FROM legacy_kit_shares c
 JOIN legacy_kit_shares h
   ON h.order_id = c.order_id AND h.head_sku = c.head_sku AND h.promo_id = c.promo_id
  AND h.kit_line = 0 AND h.order_line = c.order_line::BIGINT - c.kit_line
-WHERE c.kit_line > 0 AND c.component_status NOT IN ('M', 'P')
+WHERE c.kit_line > 0 AND c.component_status NOT IN ('M', 'P') AND (h.is_refund OR h.component_status IN ('M', 'P'))
 QUALIFY row_number() OVER (PARTITION BY c.order_line_id ORDER BY h.order_line_id DESC) = 1
-    AND (h.is_refund OR h.component_status IN ('M', 'P'))

@@ -39,6 +39,7 @@ ORDERS = {
     "early": ({"bonus_period": "201912"}, [head(), part(1, "A")]),
     "unflagged_sale": ({}, [head(flag_2="N"), part(1, "A")]),
     "unflagged_refund": ({"order_source": 904, "original_order": 77}, [head(flag_2="N"), part(1, "A")]),
+    "tied_heads": ({}, [head(), head(flag_2="N", order_line=1), part(1, "A", order_line=2)]),
 }
 NAMES = list(ORDERS)
 
@@ -116,3 +117,8 @@ def test_only_sales_need_a_flagged_head(column):
     assert column(legacy_lines_conformed, "unflagged_sale", "pre_tax_cents") == {1: 2500, 2: None}
     assert column(legacy_line_refunds, "unflagged_refund", "pre_tax_refund_cents") == {1: 2500, 2: 2500}
     assert column(legacy_line_refunds, "unflagged_refund", "order_id") == {1: 77, 2: 77}
+
+
+def test_an_unflagged_head_does_not_hide_a_flagged_one_on_the_same_line(column):
+    assert column(legacy_lines_conformed, "tied_heads", "bundle_line_id")[2] == 10 * NAMES.index("tied_heads") + 1
+    assert column(legacy_lines_conformed, "tied_heads", "pre_tax_cents")[2] == 2500
