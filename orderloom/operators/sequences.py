@@ -14,18 +14,24 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.functions import ColumnOrName, is_true, named, record
-from orderloom.functions.dates import elapsed, time_slot
+from orderloom.functions.dates import elapsed
 from orderloom.functions.money import or_zero
 from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import materialize
 
-_HOUR = timedelta(hours=1)
-
 
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _in_segments(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Add ``_segment``, which rises with the order and has about as many rows as any other, however they cluster.
+
+    The bounds come from a sample, so the rows are stored to make all later steps see the same ones.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("_segment", F.spark_partition_id()), "segments")
+
+
 def totals_before(
     rows: DataFrame,
     keys: Sequence[str],
@@ -70,21 +76,31 @@ def with_descending_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     return lookup(ranked, ahead, "_position").withColumn(name, or_zero(name) + 1).drop("_position")
 
 
+def with_row_number(rows: DataFrame, key: str, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Number each key's rows from 1 in an order without ties. The key must not be null."""
+    segmented, segment = _in_segments(rows, key, *order), [key, "_segment"]
+    before = or_zero(F.sum("count").over(_earlier(Window.partitionBy(key).orderBy("_segment"))))
+    offsets = segmented.groupBy(*segment).count().select(*segment, before.alias("_before"))
+    number = F.col("_before") + F.row_number().over(Window.partitionBy(*segment).orderBy(*order))
+    return segmented.join(offsets, segment).withColumn(name, number).drop("_segment", "_before")
+
+
 def close_successors(rows: DataFrame, keys: Sequence[str], moment: str, row_id: str, within: timedelta) -> DataFrame:
     """The rows that follow their predecessor in the group ``within`` a span, with ``previous_id`` and ``gap``.
 
-    Rows are ordered by ``moment``, then ``row_id``. Segments are an hour longer than the span, and a row
-    near the end of one is also lent to the next, where it may be the predecessor.
+    Rows are ordered by ``moment``, then ``row_id``. The last row of each segment is lent to the next one, where
+    it may be a predecessor; being the first there, it has none itself.
     """
-    length = within + _HOUR
-    own_segment = time_slot(moment, length)
-    segments = F.sequence(own_segment, time_slot(F.col(moment) + within, length))
+    order = [*keys, moment, row_id]
+    segmented = _in_segments(rows, *order)
+    lasts = segmented.groupBy("_segment").agg(F.max(F.struct(*order)).alias("last"))
+    lent = lasts.select("last.*", (F.col("_segment") + 1).alias("_segment"))
     in_segment = Window.partitionBy(*keys, "_segment").orderBy(moment, row_id)
     gap = elapsed(F.lag(moment).over(in_segment), moment)
     return (
-        rows.withColumn("_segment", F.explode(segments))
+        segmented.unionByName(lent, allowMissingColumns=True)
         .withColumns({"previous_id": F.lag(row_id).over(in_segment), "gap": gap})
-        .where((F.col("_segment") == own_segment) & (F.col("gap") <= within))
+        .where(F.col("gap") <= within)
         .drop("_segment")
     )
 
@@ -93,12 +109,12 @@ def value_runs(rows: DataFrame, key: str, moment: str, tie_breakers: Sequence[st
     """Collapse each key's rows, in time order, into longest runs of one non-null value.
 
     Returns the key, ``run_number`` from 1, the value, ``started_at``, ``next_started_at`` (null for the
-    key's last run) and ``row_count``. Segments are one hour long.
+    key's last run) and ``row_count``.
     """
     segment = [key, "_segment"]
     in_time = Window.partitionBy(*segment).orderBy(moment, *tie_breakers)
     changes = materialize(
-        rows.withColumn("_segment", time_slot(moment, _HOUR))
+        _in_segments(rows.select(key, moment, *tie_breakers, value), key, moment, *tie_breakers)
         .select(
             *segment,
             value,

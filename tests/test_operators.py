@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from orderloom.operators.components import link_by_token
 from orderloom.operators.cooccurrence import shared_baskets
 from orderloom.operators.hierarchy import climb, loop_nodes, subtree_sums
-from orderloom.operators.sequences import close_successors, totals_before, value_runs, with_descending_rank
+from orderloom.operators.sequences import (
+    close_successors,
+    totals_before,
+    value_runs,
+    with_descending_rank,
+    with_row_number,
+)
+from orderloom.session import session_settings
 from orderloom.sources.scratch import materialize
 from tests.support.comparison import values
 
@@ -36,6 +43,13 @@ def events(rng):
     )
 
 
+@pytest.fixture
+def many_segments(spark):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "12"}
+    with session_settings(spark, settings):
+        yield
+
+
 EVENT_SCHEMA = "key int, at timestamp_ntz, id int, value string"
 
 
@@ -55,6 +69,21 @@ def test_rank_shares_ties(table, rng):
     assert values(ranked, "amount", "rank") == sorted((a, 1 + sum(b > a for b in amounts)) for a in amounts)
 
 
+@pytest.mark.usefixtures("many_segments")
+def test_row_numbers_cross_segments(table, events):
+    expected = [(row[2], n) for _, rows in groupby(events, lambda row: row[0]) for n, row in enumerate(rows, start=1)]
+    assert values(with_row_number(table(events, EVENT_SCHEMA), "key", ["at", "id"], "n"), "id", "n") == sorted(expected)
+
+
+@pytest.mark.usefixtures("many_segments")
+def test_rows_of_one_key_and_moment_are_spread_over_tasks(table):
+    imported = table([(0, datetime(2023, 3, 12), n, "a") for n in range(1200)], EVENT_SCHEMA)
+    found = close_successors(imported, ["key"], "at", "id", timedelta(0)).withColumn("task", F.spark_partition_id())
+    assert values(found, "id", "previous_id") == [(n + 1, n) for n in range(1199)]
+    assert max(Counter(values(found, "task")).values()) < 600
+
+
+@pytest.mark.usefixtures("many_segments")
 @pytest.mark.parametrize("within", [timedelta(minutes=10), timedelta(hours=3)])
 def test_close_successors(table, events, within):
     expected = [
@@ -66,6 +95,7 @@ def test_close_successors(table, events, within):
     assert values(found, "id", "previous_id", "gap") == sorted(expected)
 
 
+@pytest.mark.usefixtures("many_segments")
 def test_value_runs(table, events):
     expected = []
     for key, history in groupby(events, lambda row: row[0]):
