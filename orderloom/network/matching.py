@@ -1,14 +1,17 @@
 """Propose the legacy member behind storefront customers who lack a usable member id.
 
-A *clue* is something known about a person: an e-mail address, phone, street address, or a name with up to
-one letter left out, alone or with one of those. A clue that fits exactly one member nominates that member;
-one that fits several, like a common name or a shared placeholder address, identifies nobody. Nominating is
-therefore a plain lookup, and customers and members are never compared pair by pair. The nominees are then
-scored on all the evidence, and the best is proposed if it is good enough and has no equal.
+A *clue* is something known about a person: any choice among their mailbox, phone and street address, with or
+without their name, from which one letter may be left out. A clue that fits exactly one member nominates that
+member. One that fits several, like a common name or a household's phone, is refined by the clues that add more
+to it; only members whom everything that a customer shares with them leaves indistinguishable are not nominated.
+Nominating is therefore a plain lookup, and customers and members are never compared pair by pair. The nominees
+are then scored on all the evidence, and the best is proposed if it is good enough and has no equal.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +29,9 @@ _POINTS = {"same_mailbox": 4.0, "similar_mailbox": 2.0, "same_phone": 2.5, "same
 _NAME_POINTS = 3.0
 MIN_SCORE = 4.0
 
+# How ``tagged`` writes the choice of no contact detail at all.
+_NO_CONTACT = ":"
+
 
 def _name_key(name: ColumnOrName) -> Column:
     """The words of a name in alphabetical order, so that ``Last, First`` equals ``First Last``."""
@@ -44,23 +50,29 @@ def _mailbox(email: ColumnOrName) -> Column:
 
 
 def _contact_clues() -> Column:
+    """Every choice among a person's known contact details, the empty one included."""
     contacts = {"mailbox": _mailbox("email"), "phone": F.col("phone"), "address": F.col("address")}
-    with_name = {f"name+{kind}": F.concat("name", F.lit("|"), value) for kind, value in contacts.items()}
-    return tagged(email=F.col("email"), **contacts, **with_name)
+    choices = (choice for size in range(len(contacts) + 1) for choice in combinations(contacts, size))
+    joined = {
+        "+".join(choice): F.concat(F.lit(""), *(F.concat(contacts[kind], F.lit("|")) for kind in choice))
+        for choice in choices
+    }
+    return F.transform(tagged(email=F.col("email"), **joined), lambda clue: F.xxhash64(clue))
 
 
 def _clues(people: DataFrame, person_id: str) -> DataFrame:
-    """The distinct hashed clues of each person. Names one typing error apart share a spelling."""
-    name = F.col("name")
-    left_out = F.explode(F.sequence(F.lit(1), F.length(name) + 1))
-    spellings = (
-        people.select(person_id, "name")
+    """The hashed clues of each person. Names one typing error apart share a spelling."""
+    name, left_out = F.col("name"), F.col("left_out")
+    # Position 0 stands for the clue without the name, and the one after the last letter for the whole name.
+    positions = F.sequence(F.lit(0), or_zero(F.length(name) + 1))
+    spelling = F.when(left_out > 0, F.overlay(name, F.lit(""), left_out, 1))
+    return (
+        people.select(person_id, name, F.explode(_contact_clues()).alias("contact"))
         .distinct()
-        .withColumn("left_out", left_out)
-        .select(person_id, F.concat(F.lit("name:"), F.overlay(name, F.lit(""), "left_out", 1)).alias("clue"))
+        .withColumn("left_out", F.explode(positions))
+        .where((left_out > 0) | (F.col("contact") != F.xxhash64(F.lit(_NO_CONTACT))))
+        .select(person_id, F.xxhash64("contact", spelling).alias("clue"))
     )
-    clues = people.select(person_id, F.explode(_contact_clues()).alias("clue")).union(spellings)
-    return clues.select(person_id, F.xxhash64("clue").alias("clue"))
 
 
 def _member_records(legacy_members: DataFrame, legacy_orders: DataFrame) -> DataFrame:

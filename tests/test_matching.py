@@ -21,8 +21,12 @@ def test_proposals_need_a_similar_name_and_something_more(spark, sources):
         (2, "Tam Varnholt", None),
         (3, "Pat Common", "none@shop.test"),
         (4, "Pat Common", "none@shop.test"),
+        (5, "Sam Usual", None),
+        (6, "Sam Usual", None),
+        (7, "Robin Housemate", None),
     ]
     shipments = [(2, "12 Elm St.", "(555) 010-0002"), (3, "3 Oak Way", None), (4, "4 Oak Way", None)]
+    shipments += [(5, "5 Ash Row", "555-010-0005"), (7, "5 Ash Row", "555-010-0005")]
     expected = [
         (customer(11, "zelda Orquill", "zorquill+shop@new.test"), 1),
         (customer(12, "Zelda Orqiull", "z.orquill@old.test"), 1),
@@ -32,6 +36,7 @@ def test_proposals_need_a_similar_name_and_something_more(spark, sources):
         (customer(16, "Tam Varnholt", "someone.else@new.test"), None),
         (customer(17, "Quincy Lodger", street="12 Elm St", phone="5550100002"), None),
         ({"id": 18}, None),
+        (customer(20, "Sam Usal", street="5 Ash Row", phone="555-010-0005"), 5),
     ]
     source_dir = sources(
         legacy_members=[{"member_id": n, "member_name": name, "email_address": email} for n, name, email in members],
