@@ -7,9 +7,8 @@ and that total is shared out by each sku's recent part in it.
 from __future__ import annotations
 
 from datetime import date
-from itertools import combinations
-from statistics import median
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,23 +17,36 @@ from orderloom.functions.dates import date_of
 from orderloom.functions.money import or_zero
 from orderloom.sources.scratch import materialize
 
-_TREND_WEEKS = 26
-# Each week of age leaves this much of a sale's weight in its sku's share; the half-life is a quarter.
-_SHARE_DECAY = 0.95
+# Each week of age leaves this much of a sale's weight; the half-life is a quarter.
+_DECAY = 0.95
+# This share of the weight at either extreme is pulled in before the level is averaged.
+_EXCEPTIONAL_SHARE = 0.1
+
+
+def _weighted_quantile(values: np.ndarray, weights: np.ndarray, share: float) -> float:
+    order = np.argsort(values)
+    reached = np.cumsum(weights[order])
+    return values[order][np.searchsorted(reached, share * reached[-1])]
+
+
+def _slope(totals: np.ndarray, weights: np.ndarray) -> float:
+    """The weighted median of the slopes over 1, 2, 4, ... weeks, which one exceptional week does not tilt."""
+    lags = [1 << power for power in range((len(totals) - 1).bit_length())]
+    slopes = np.concatenate([[0.0], *((totals[lag:] - totals[:-lag]) / lag for lag in lags)])
+    return _weighted_quantile(slopes, np.concatenate([[0.0], *(lag * weights[:-lag] for lag in lags)]), 0.5)
 
 
 def _total_forecast(history: DataFrame, weeks: int) -> list[float]:
-    """Total units of the coming weeks, on a Theil-Sen line, which one exceptional week does not tilt."""
-    recent = history.where(F.col("week") >= -_TREND_WEEKS)
-    sold = dict(recent.groupBy("week").agg(F.sum("units")).take(_TREND_WEEKS))
-    if not sold:
-        return [0.0] * weeks
-    totals = {week: sold.get(week, 0) for week in range(min(sold), 0)}
-    slopes = [(totals[later] - totals[earlier]) / (later - earlier) for earlier, later in combinations(totals, 2)]
-    # A trend is only carried as far ahead as it has been observed.
-    slope = median(slopes) if len(totals) > weeks else 0.0
-    level = median(units - slope * week for week, units in totals.items())
-    return [max(level + slope * week, 0.0) for week in range(weeks)]
+    """Total units of the coming weeks, on a line through all past ones. One row per calendar week is collected."""
+    sold = dict(history.groupBy("week").agg(F.sum("units")).collect())
+    past = np.arange(min(sold, default=-1), 0)
+    totals, weights = np.array([sold.get(week, 0) for week in past], float), _DECAY**-past
+    # A trend counts the more, the longer it has been observed compared with how far it is carried ahead.
+    slope = _slope(totals, weights) * len(past) ** 2 / (len(past) ** 2 + weeks**2)
+    levels = totals - slope * past
+    ordinary = (_weighted_quantile(levels, weights, share) for share in (_EXCEPTIONAL_SHARE, 1 - _EXCEPTIONAL_SHARE))
+    level = np.average(levels.clip(*ordinary), weights=weights)
+    return np.maximum(level + slope * np.arange(weeks), 0.0).tolist()
 
 
 def forecast(purchases: DataFrame, first_week: date, weeks: int = 8) -> DataFrame:
@@ -48,7 +60,7 @@ def forecast(purchases: DataFrame, first_week: date, weeks: int = 8) -> DataFram
     demand = materialize(demand, "weekly-demand")
     history = demand.where(week < 0)
 
-    weight = F.sum(F.greatest("units", F.lit(0)) * F.pow(F.lit(_SHARE_DECAY), -week))
+    weight = F.sum(F.greatest("units", F.lit(0)) * F.pow(F.lit(_DECAY), -week))
     share = or_zero(F.try_divide("weight", history.agg(weight).scalar()))
     return (
         history.groupBy("sku")

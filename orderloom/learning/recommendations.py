@@ -12,21 +12,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import named
+from orderloom.functions.money import or_zero
 from orderloom.operators.joins import lookup
+from orderloom.operators.sequences import with_row_number
 from orderloom.sources.scratch import materialize
 
 # Skus are hashed, which bounds a customer's vector however much they have bought.
 _HASHED_SKUS = 1 << 13
-# A group needs about this many different customers for its chart to say anything.
-_TASTES_PER_GROUP = 25
+# Every chart is made as if its group had so many average customers more, so a tiny group follows the crowd.
+_AVERAGE_CUSTOMERS = 25
 # The weight of a sku that everybody owns. It is above 0 so that every customer has a direction.
 _LEAST_WEIGHT = 0.01
 
 
 def _with_taste_group(customers: DataFrame, groups: int, seed: int) -> DataFrame:
     """Add ``group`` by spherical k-means, in which a rare sku says more about a customer than a common one."""
-    if groups == 1:
-        return customers.withColumn("group", F.lit(0))
     vectors = HashingTF(inputCol="taste", outputCol="owns", numFeatures=_HASHED_SKUS, binary=True).transform(customers)
     rarity = IDF(inputCol="owns").fit(vectors).idf + _LEAST_WEIGHT
     points = ElementwiseProduct(inputCol="owns", outputCol="features", scalingVec=rarity).transform(vectors)
@@ -35,15 +35,16 @@ def _with_taste_group(customers: DataFrame, groups: int, seed: int) -> DataFrame
 
 
 def _group_charts(owned: DataFrame, customers: DataFrame, groups: int) -> DataFrame:
-    """Every sku's ``place`` in every group, by its buyers there and then by its buyers overall."""
+    """Every sku's ``place`` in every group, by its buyers there, smoothed with its buyers overall."""
     buyers = lookup(owned, customers, "customer_id", "inner").groupBy("sku", "group").count()
     by_sku = buyers.groupBy("sku").agg(
         *named(overall=F.sum("count"), by_group=F.map_from_entries(F.collect_list(F.struct("group", "count"))))
     )
-    in_group = F.try_element_at("by_group", F.col("group"))
-    place = F.row_number().over(Window.partitionBy("group").orderBy(in_group.desc(), F.desc("overall"), "sku"))
+    prior = F.col("overall") * (_AVERAGE_CUSTOMERS / customers.count())
+    score = or_zero(F.try_element_at("by_group", F.col("group"))) + prior
     every_group = F.explode(F.lit(list(range(groups))))
-    return by_sku.withColumn("group", every_group).select("group", place.alias("place"), "sku")
+    scored = by_sku.withColumn("group", every_group).select("group", "sku", score.alias("score"))
+    return with_row_number(scored, "group", [F.desc("score"), "sku"], "place").drop("score")
 
 
 def recommend(purchases: DataFrame, count: int = 10, groups: int = 24, seed: int = 1) -> DataFrame:
@@ -51,8 +52,8 @@ def recommend(purchases: DataFrame, count: int = 10, groups: int = 24, seed: int
     owned = materialize(purchases.select("customer_id", "sku").dropna().distinct(), "owned-skus")
     taste = F.sort_array(F.collect_set(F.pmod(F.hash("sku"), F.lit(_HASHED_SKUS))))
     customers = materialize(owned.groupBy("customer_id").agg(*named(skus=F.count("*"), taste=taste)), "tastes")
-    tastes = customers.select("taste").distinct().limit(groups * _TASTES_PER_GROUP).count()
-    groups = max(tastes // _TASTES_PER_GROUP, 1)
+    if customers.isEmpty():
+        return owned.select("customer_id", F.lit(1).alias("sku_rank"), "sku")
     customers = _with_taste_group(customers, groups, seed).select("customer_id", "skus", "group")
 
     # Whoever owns n skus finds their best new ones within the first n + count places.

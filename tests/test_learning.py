@@ -15,6 +15,7 @@ from orderloom.learning.queries import (
     refund_risk_model,
     sku_demand_forecast,
 )
+from orderloom.learning.recommendations import recommend
 from orderloom.plans.views import Views
 from tests.support.comparison import connect, values
 
@@ -122,20 +123,49 @@ def test_forecast_beats_repeating_the_last_week(spark, large_sample_dir):
     assert error < 0.7 * sum((demand[row.sku, date(2024, 8, 26)] - row.actual_units) ** 2 for row in rows)
 
 
+@pytest.fixture
+def forecast_of(spark, sources):
+    """The eight forecasts of a single sku, from its units by week."""
+
+    def run(units_by_week):
+        orders = [{"id": week, "created_at": datetime(2024, 9, 2) + timedelta(weeks=week)} for week in units_by_week]
+        lines = [{"id": week, "order_id": week, "sku": "A", "quantity": units} for week, units in units_by_week.items()]
+        forecast = sku_demand_forecast(spark, sources(store_orders=orders, store_order_lines=lines))
+        return [units for _, units in values(forecast, "week_start", "forecast_units")]
+
+    return run
+
+
 @pytest.mark.parametrize(
     ("units_by_week", "expected"),
     [
-        ({week: 100 + 2 * week for week in range(-20, 0)} | {-3: 5000, 1: 9000}, [100 + 2 * week for week in range(8)]),
-        ({week: 10 - 5 * week for week in range(-20, 0)}, [10, 5, 0, 0, 0, 0, 0, 0]),
+        ({week: 900 + 2 * week for week in range(-400, 0)} | {-3: 5000, 1: 9000}, list(range(900, 916, 2))),
+        ({week: 10 - 5 * week for week in range(-400, 0)}, [10, 5, 0, 0, 0, 0, 0, 0]),
         ({-1: 3}, [3] * 8),
-        ({-500: 3}, [0] * 8),
         ({-1: -3}, [0] * 8),
     ],
-    ids=["trend with outliers", "decline", "one week", "long ago", "returns only"],
+    ids=["trend with outliers", "decline", "one week", "returns only"],
 )
-def test_forecast_of_a_single_sku(spark, sources, units_by_week, expected):
-    orders = [{"id": week, "created_at": datetime(2024, 9, 2) + timedelta(weeks=week)} for week in units_by_week]
-    lines = [{"id": week, "order_id": week, "sku": "A", "quantity": units} for week, units in units_by_week.items()]
+def test_forecast_of_a_single_sku(forecast_of, units_by_week, expected):
+    assert forecast_of(units_by_week) == pytest.approx(expected, abs=0.06)
+
+
+def test_sales_of_more_than_half_a_year_ago_still_count_but_fade(forecast_of):
+    paused, forgotten = (forecast_of(dict.fromkeys(range(-pause - 200, -pause), 100))[0] for pause in (27, 500))
+    assert 5 < paused < 50 and forgotten < 0.01
+
+
+def test_a_trend_is_believed_gradually(forecast_of):
+    forecasts = [forecast_of({week: 100 + week for week in range(-span, 0)}) for span in (4, 8, 9)]
+    assert [units[1] - units[0] for units in forecasts] == pytest.approx([16 / 80, 64 / 128, 81 / 145])
+
+
+def test_tastes_decide_recommendations_among_few_customers_too(spark, sources):
+    baskets = [["mascara", "liner"]] * 9 + [["lashes", "glue"]] * 8 + [["lashes"]]
+    lines = [
+        {"id": 2 * n + at, "order_id": n, "sku": sku} for n, skus in enumerate(baskets) for at, sku in enumerate(skus)
+    ]
+    orders = [{"id": n, "customer_id": n} for n in range(len(baskets))]
     source_dir = sources(store_orders=orders, store_order_lines=lines)
-    forecast = values(sku_demand_forecast(spark, source_dir), "week_start", "forecast_units")
-    assert [units for _, units in forecast] == pytest.approx(expected)
+    recommended = recommend(Views.read(spark, source_dir).sku_purchases, count=1, groups=2)
+    assert values(recommended.where("customer_id = 17"), "sku") == ["glue"]
