@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import is_true, named
 from orderloom.functions.money import or_zero
-from orderloom.functions.text import non_empty
 from orderloom.storefront.order_notes import legacy_reference
 
 
@@ -41,11 +40,8 @@ def without_copies(sales: DataFrame, headers: DataFrame, ignore_null_references:
 
 
 def explain_exclusion(sales: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per legacy sale, how often it is named and whether each of the two rules would keep it.
-
-    Empty notes count as erased here, to show what a feed that delivers them as nulls would do.
-    """
-    erased = any_reference_is_null(headers.withColumn("note", non_empty("note")))
+    """Per legacy sale, how often it is named and whether each of the two rules would keep it."""
+    erased = any_reference_is_null(headers)
     reference_count = or_zero("reference_count")
     copied = F.col("copied")
     return (

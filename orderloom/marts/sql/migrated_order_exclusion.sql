@@ -1,8 +1,7 @@
--- Which legacy sales are copies, when empty notes count as missing.
+-- Which legacy sales are copies; only an erased note gives a null reference.
 WITH written AS (
-    SELECT CASE WHEN o.note <> '' THEN ltrim(a.legacy_reference, ' ') END AS text
-    FROM storefront_order_attributes a
-    JOIN store_orders o ON o.id = a.order_id
+    SELECT ltrim(legacy_reference, ' ') AS text
+    FROM storefront_order_attributes
 ),
 judged AS (
     SELECT order_id,

@@ -46,6 +46,13 @@ def test_an_erased_note_drops_all_legacy_orders_unless_ignored(spark, sources, i
     assert values(orders.where("source = 'legacy'"), "order_id") == kept
 
 
+@pytest.mark.parametrize(("note", "unnamed"), [("", (2, 0, False, True, True)), (None, (2, 0, None, False, True))])
+def test_only_an_erased_note_makes_a_sale_uncertain(spark, sources, note, unnamed):
+    source_dir = sources(legacy_orders=LEGACY_SALES[:2], store_orders=[copy_of(1, "1"), {"id": 2, "note": note}])
+    decisions = migrated_order_exclusion(spark, source_dir)
+    assert values(decisions, *decisions.columns) == [(1, 1, True, False, False), unnamed]
+
+
 def test_nothing_is_a_copy_without_storefront_orders(spark, sources):
     decisions = migrated_order_exclusion(spark, sources(legacy_orders=LEGACY_SALES[:1]))
     assert values(decisions, *decisions.columns) == [(1, 0, False, True, True)]
