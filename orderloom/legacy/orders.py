@@ -112,10 +112,14 @@ def pair_sales_with_refunds(orders: DataFrame) -> DataFrame:
     return pairs.fillna(0, subset=[name for name in _REFUNDED_AMOUNTS if name in refunds.columns])
 
 
+def is_paid_refund() -> Column:
+    """Whether a staged order is a refund that was paid out."""
+    return is_refund() & ~F.col("order_status").isin(codes.STATUS_UNFULFILLED, codes.STATUS_CANCELLED)
+
+
 def paid_refunds(orders: DataFrame) -> DataFrame:
     """The staged refund orders that were paid out, under the id of their sale, if that sale is known."""
-    is_paid = ~F.col("order_status").isin(codes.STATUS_UNFULFILLED, codes.STATUS_CANCELLED)
-    refunds = _refunds_by_sale(orders.where(is_refund() & is_paid))
+    refunds = _refunds_by_sale(orders.where(is_paid_refund()))
     return lookup(refunds, orders.where(~is_refund()), "order_id", "left_semi").select(
         "refund_order_id",
         "order_id",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.legacy.orders import net_volumes
 from orderloom.plans.views import Views
 from orderloom.plans.warehouse import open_views
-from orderloom.reports import audiences, members, products, promotions, revenue
+from orderloom.reports import audiences, members, products, promotions, revenue, taxes
 from orderloom.sources import scratch
 
 
@@ -31,6 +31,13 @@ def refund_lag_profile(spark: SparkSession, source_dir: str, warehouse: str | No
     return revenue.refund_lags(views.refunds, views.orders)
 
 
+def sales_tax_by_state(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Sales tax collected and paid back per state and month, each refund in the month in which it was made."""
+    views = open_views(spark, source_dir, warehouse)
+    refunds = taxes.refunded_tax(views.raw["store_refunds"], views.legacy_orders)
+    return taxes.tax_by_state(views.processed_orders, refunds)
+
+
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Estimated typical and extreme order values per system and bonus period."""
     return revenue.order_value_quantiles(open_views(spark, source_dir, warehouse).processed_orders)
@@ -39,7 +46,7 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str, warehouse
 def product_net_sales(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Units and revenue per sku and bonus period across both systems, after allocation and refunds."""
     views = open_views(spark, source_dir, warehouse)
-    return products.net_sales(views.sold_lines, views.order_line_refunds, views.processed_orders)
+    return products.net_sales(views.sold_lines, views.refunded_lines, views.processed_orders)
 
 
 def top_products_by_category(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
