@@ -9,6 +9,7 @@ from orderloom.functions import named
 from orderloom.functions.money import FRACTIONAL_CENTS, or_zero, total
 from orderloom.functions.text import parse_id, trim_white_space
 from orderloom.legacy.kits import is_flagged_head
+from orderloom.legacy.lines import with_revenue
 from orderloom.operators.joins import lookup
 from orderloom.storefront.order_notes import legacy_reference
 
@@ -43,13 +44,15 @@ def reconcile_copies(order_amounts: DataFrame, legacy_sales: DataFrame) -> DataF
     )
 
 
-def reconcile_kits(sale_lines: DataFrame, sold_lines: DataFrame) -> DataFrame:
-    """Each flagged kit head among ``find_kits`` lines, beside the revenue that reached its components."""
-    heads = sale_lines.where(F.col("is_head") & is_flagged_head()).select(
-        F.col("order_line_id").alias("head_line_id"), "order_id", "sku", or_zero("suggested_cents").alias("kit_cents")
-    )
-    received = sold_lines.groupBy(F.col("bundle_line_id").alias("head_line_id")).agg(
-        *named(component_count=F.count("*"), allocated_cents=total("pre_tax_cents").cast(FRACTIONAL_CENTS))
+def reconcile_kits(sale_lines: DataFrame) -> DataFrame:
+    """Each flagged kit head among ``allocate`` lines, beside the revenue that reached its components."""
+    is_head = F.col("is_head") & is_flagged_head()
+    head_line_id = F.when(is_head, F.col("order_line_id")).when(F.col("is_goods"), F.col("bundle_line_id"))
+    figures = named(
+        sku=F.max(F.when(is_head, F.col("sku"))),
+        kit_cents=total(F.when(is_head, F.col("suggested_cents"))),
+        component_count=F.count_if("is_goods"),
+        allocated_cents=total(F.when(F.col("is_goods"), F.col("revenue_cents"))).cast(FRACTIONAL_CENTS),
     )
     gap = F.col("kit_cents") - F.col("allocated_cents")
     finding = (
@@ -59,7 +62,10 @@ def reconcile_kits(sale_lines: DataFrame, sold_lines: DataFrame) -> DataFrame:
         .otherwise("over")
     )
     return (
-        heads.join(received, "head_line_id", "left")
-        .fillna(0, subset=["component_count", "allocated_cents"])
+        with_revenue(sale_lines)
+        .withColumn("head_line_id", head_line_id)
+        .dropna(subset="head_line_id")
+        .groupBy("head_line_id", "order_id")
+        .agg(*figures)
         .withColumns({"gap_cents": gap.cast(FRACTIONAL_CENTS), "finding": finding})
     )

@@ -52,5 +52,4 @@ def migration_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kit_allocation_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each legacy kit's price arrives in full on its components, and how much is lost."""
-    views = Views.read(spark, source_dir)
-    return legacy.reconcile_kits(views.lines_with_kits(is_refund=False), views.legacy_sold_lines)
+    return legacy.reconcile_kits(Views.read(spark, source_dir).lines_with_kit_prices(is_refund=False))

@@ -20,7 +20,7 @@ def parse_id(text: ColumnOrName) -> Column:
 
 def first_capture(text: ColumnOrName, pattern: str) -> Column:
     """Group 1 of the pattern's first match. No match gives null, which keeps it apart from empty text."""
-    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+    return F.when(F.rlike(text, F.lit(pattern)), F.regexp_extract(text, pattern, 1))
 
 
 def ascii_lower(text: ColumnOrName) -> Column:

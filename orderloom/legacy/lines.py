@@ -104,10 +104,14 @@ def _prices() -> dict[str, Column]:
     }
 
 
-def _priced_goods(lines: DataFrame) -> DataFrame:
-    """Allocated lines without kit heads and bookkeeping entries, each with the revenue that it carries."""
+def with_revenue(lines: DataFrame) -> DataFrame:
+    """Add to allocated lines their prices, and ``is_goods``: not true for kit heads and bookkeeping entries."""
     is_goods = ~F.col("sku").isin(codes.DISCOUNT_SKU, codes.REWARD_CREDIT_SKU) & ~is_flagged_head()
-    return lines.where(is_goods).withColumns(_prices())
+    return lines.withColumns({"is_goods": is_goods, **_prices()})
+
+
+def _priced_goods(lines: DataFrame) -> DataFrame:
+    return with_revenue(lines).where("is_goods")
 
 
 def conform_sold_lines(lines: DataFrame) -> DataFrame:

@@ -5,8 +5,6 @@ A line belongs to at most one purchase, so all four kinds come out of one pass o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +12,7 @@ from orderloom.bundle_properties import BOX, KIT, OWN
 from orderloom.catalog.products import BUNDLE
 from orderloom.functions import built_once, record
 from orderloom.functions.money import parse_cents, whole
-from orderloom.operators.joins import lookup
-from orderloom.systems import LEGACY, ORDER_KEY, STOREFRONT, on_orders
+from orderloom.systems import LEGACY, STOREFRONT, both_systems, from_system, on_orders
 
 # A legacy bundle that was sold as a single line, without components.
 _UNITEMIZED = "unitemized"
@@ -82,14 +79,14 @@ def _line_kind() -> Column:
     return F.get("bundle_properties.kind", 0)
 
 
-def _purchases(lines: DataFrame, order_key: Sequence[str], purchase: Column) -> DataFrame:
+def _purchases(lines: DataFrame, purchase: Column) -> DataFrame:
     """One row per distinct non-null ``purchase`` of the lines, with the sorted skus of its contents."""
     is_itemized = F.col("kind").isin(KIT, BOX)
     content_skus = F.sort_array(F.collect_list(F.when(is_itemized, F.col("sku"))))
     return (
-        lines.select(*order_key, "sku", F.inline(F.array(purchase)))
+        lines.select("order_id", "sku", F.inline(F.array(purchase)))
         .where(F.col("kind").isNotNull())
-        .groupBy(*order_key, *_DETAILS, "kind", "stated_skus", "box_skus")
+        .groupBy("order_id", *_DETAILS, "kind", "stated_skus", "box_skus")
         .agg(F.when(is_itemized, content_skus).otherwise(F.col("stated_skus")).alias("product_skus"))
         .drop("kind", "stated_skus", "box_skus")
         .distinct()
@@ -97,7 +94,7 @@ def _purchases(lines: DataFrame, order_key: Sequence[str], purchase: Column) ->
 
 
 def _itemized_purchases(sold_lines: DataFrame, kind: str) -> DataFrame:
-    return _purchases(sold_lines, ["order_id"], F.when(_line_kind() == kind, _kit_or_box_purchase()))
+    return _purchases(sold_lines, F.when(_line_kind() == kind, _kit_or_box_purchase()))
 
 
 def kit_purchases(legacy_sold_lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -112,16 +109,23 @@ def box_purchases(storefront_sold_lines: DataFrame, orders: DataFrame) -> DataFr
 
 def custom_purchases(storefront_lines: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per distinct bundle that a buyer put together on one of the orders; staged lines suffice."""
-    purchases = _purchases(storefront_lines, ["order_id"], _custom_purchase("properties"))
+    purchases = _purchases(storefront_lines, _custom_purchase("properties"))
     return on_orders(purchases.drop("bundle_line_id", "bundle_sku"), orders, STOREFRONT)
 
 
 def unify_purchases(sold_lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """The purchases of all kinds on the given orders, with their order's buyer status and time."""
+    """The purchases of all kinds on the given orders, with their order's buyer status and time.
+
+    Each system is handled before the two are stacked, because its lines are already partitioned by order.
+    """
     purchase = (
         F.when(_line_kind() == OWN, _custom_purchase("bundle_properties"))
         .when(_line_kind().isNotNull(), _kit_or_box_purchase())
         .when(F.col("skuable_type") == BUNDLE, _unitemized_purchase())
     )
-    from_order = orders.select(*ORDER_KEY, "member_status", "created_at")
-    return lookup(_purchases(sold_lines, ORDER_KEY, purchase), from_order, ORDER_KEY, "inner")
+
+    def of_system(source: str) -> DataFrame:
+        purchases = _purchases(from_system(sold_lines, source), purchase)
+        return on_orders(purchases, orders, source, "member_status", "created_at")
+
+    return both_systems(of_system(STOREFRONT), of_system(LEGACY))

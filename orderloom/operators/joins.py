@@ -9,12 +9,10 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.session import unless_configured
 from orderloom.sources import files
 
 MAX_BROADCAST_FILE_BYTES = 8 * 1024 * 1024
 _MORE_THAN_ANY_PARTITION_COUNT = 2**31 - 1
-_ALWAYS_SPLIT = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -24,12 +22,10 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
 
     * The dimension was just aggregated or joined on the key, and so needs no shuffle of its own.
       Coalescing to more partitions than there are moves no data but makes Spark forget that partitioning.
-    * The next step would need another shuffle. Unless the session says otherwise, that is accepted here.
+    * The next step would need another shuffle. ``session.RECOMMENDED_SETTINGS`` make Spark accept that.
 
     Spark can still broadcast the dimension, or drop the join if none of its columns is used.
     """
-    for setting, value in unless_configured(facts.sparkSession, _ALWAYS_SPLIT).items():
-        facts.sparkSession.conf.set(setting, value)
     keys = [on] if isinstance(on, str) else list(on)
     return facts.join(dimension.coalesce(_MORE_THAN_ANY_PARTITION_COUNT), keys, how)
 

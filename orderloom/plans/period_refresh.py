@@ -13,6 +13,10 @@ PERIOD = "bonus_period"
 
 # The folder name that Spark gives to the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FULL_PRECISION = {
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+}
 
 
 def in_periods(periods: set[date | None]) -> Column:
@@ -42,14 +46,16 @@ def write_periods(rows: DataFrame, path: str, keep_other_periods: bool = False)
 def _changed_periods(stored: DataFrame, fresh: DataFrame) -> dict[date | None, bool]:
     """Each period in which some row occurs more or less often than before, and whether it still has rows.
 
-    The comparison is exact and distributed; only one row per calendar month is collected.
+    Periods are compared by the sums of two 60-bit parts of each row's digest. So no row is shuffled, and only one
+    per calendar month is collected.
     """
     both = stored.withColumn("_sign", F.lit(-1)).unionByName(fresh.withColumn("_sign", F.lit(1)))
+    digest = F.md5(F.to_json(F.struct(*fresh.columns), _FULL_PRECISION))
+    parts = (F.conv(F.substring(digest, start, 15), 16, 10).cast("decimal(19,0)") for start in (1, 16))
+    first, second = (F.sum(part * F.col("_sign")) for part in parts)
     return dict(
-        both.groupBy(*fresh.columns)
-        .agg((F.sum("_sign") != 0).alias("_differs"), (F.max("_sign") > 0).alias("_is_fresh"))
-        .groupBy(PERIOD)
-        .agg(F.bool_or("_differs").alias("_differs"), F.bool_or("_is_fresh").alias("_has_rows"))
+        both.groupBy(PERIOD)
+        .agg(((first != 0) | (second != 0)).alias("_differs"), (F.max("_sign") > 0).alias("_has_rows"))
         .where("_differs")
         .select(PERIOD, "_has_rows")
         .collect()

@@ -1,25 +1,33 @@
 """The properties of the physical plans that the jobs need in order to scale."""
 
 import re
+import time
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.audits.queries import kit_allocation_audit
 from orderloom.legacy.queries import legacy_lines_conformed
 from orderloom.marts.queries import legacy_kit_purchases
 from orderloom.operators import joins
+from orderloom.operators.frames import union_all
 from orderloom.operators.groups import MAX_GROUP_ROWS_SETTING, GroupSizes, Over
 from orderloom.plans.views import Views
-from orderloom.reports.queries import party_sales, subscription_streaks
+from orderloom.reports.queries import party_sales, product_net_sales, subscription_streaks
 from orderloom.session import session_settings
 from orderloom.sources import scratch
+from orderloom.sources.raw import RawTables
+from orderloom.storefront.loyalty_boxes import box_links
 from orderloom.storefront.queries import storefront_lines_conformed
 from tests.support.comparison import physical_plan
 
 # Makes small tables behave like large ones: nothing is broadcast unasked, and a few kilobytes are a lot.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.minPartitionNum": "8",
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
@@ -79,6 +87,59 @@ def test_pricing_shuffles_lines_and_orders_once_each(spark, sample_dir, job):
     assert [re.sub("#.*", "", keys) for keys in shuffle_keys if "order" in keys] == ["order_id", "order_id"]
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("job", "table", "n_scans", "most_shuffles"),
+    [
+        (kit_allocation_audit, "legacy_order_lines", 1, 2),
+        (lambda spark, folder: Views.read(spark, folder).bundle_purchases, "store_order_lines", 1, 10),
+        (product_net_sales, "store_order_lines", 2, 15),
+    ],
+    ids=["kit audit", "bundle purchases", "net sales"],
+)
+def test_lines_are_priced_once(spark, sample_dir, job, table, n_scans, most_shuffles):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(job(spark, sample_dir))
+    assert plan.count(f"{table}.parquet") == n_scans
+    beyond_the_catalog = re.findall(r"Exchange hashpartitioning\((?!sku|product_id)(.*)", plan)
+    assert len(beyond_the_catalog) <= most_shuffles and not any("bundle" in keys for keys in beyond_the_catalog)
+
+
+def test_lookup_leaves_the_session_alone(spark):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    before = session.conf.getAll
+    joins.lookup(session.range(1), session.range(1), "id")
+    assert session.conf.getAll == before
+
+
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    passes = scratch.Passes("test")
+    first = passes.store(spark.range(3))
+    second = passes.store(first.where("id > 0"))
+    assert second.count() == 2
+    assert not any(Path(urlparse(path).path).exists() for path in first.inputFiles())
+
+
+@pytest.mark.parametrize("max_group_rows", ["1000000", "1000"], ids=["windowed", "split"])
+def test_an_order_with_very_many_lines_and_boxes_is_linked_in_linear_time(spark, sources, max_group_rows):
+    """Handing every line all boxes would take four billion steps here, and many minutes."""
+    box_discount = {"application_index": 0, "title": "Monthly - BOX"}
+    source_dir = sources(store_orders=[{"id": 1, "discount_applications": [box_discount]}])
+    raw, number = RawTables(spark, source_dir), F.col("id")
+    lines = spark.range(200_000).select(
+        number,
+        F.lit(1).alias("order_id"),
+        F.when(number % 10 == 1, "BOX").otherwise("A").alias("sku"),
+        F.when(number == 0, F.expr("array(named_struct('application_index', 0))")).alias("discount_allocations"),
+    )
+    views = Views({**raw, "store_order_lines": union_all([raw["store_order_lines"], lines])})
+    started = time.monotonic()
+    with session_settings(spark, {MAX_GROUP_ROWS_SETTING: max_group_rows}):
+        assert box_links(views.lines_with_boxes).select("order_line_id", F.size("boxes")).collect() == [(0, 20_000)]
+    assert time.monotonic() - started < 90
+
+
 def test_pricing_shuffles_lines_once_when_the_orders_are_broadcast(spark, sample_dir):
     assert physical_plan(storefront_lines_conformed(spark, sample_dir)).count("hashpartitioning(order_id") == 1
 
