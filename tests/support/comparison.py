@@ -67,6 +67,11 @@ def values(result: DataFrame, *columns: str) -> list:
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
+def all_values(result: DataFrame) -> list[tuple]:
+    """All rows as sorted tuples; nulls sort last."""
+    return values(result, *result.columns)
+
+
 def file_times(folder: str | Path) -> dict[Path, int]:
     """When each file below a folder was last written, to tell whether a job has touched it."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
