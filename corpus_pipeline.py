@@ -6,16 +6,20 @@ return the columns that they were given. How a stage treats nulls, ties and repe
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.decontamination import drop_contaminated
-from orderloom.llm.frames import stored
+from orderloom.llm.frames import WHILE_STORING
 from orderloom.llm.jaccard_join import drop_near_duplicates
 from orderloom.llm.language_id import fit_language_model, keep_identified
 from orderloom.llm.mixing import replicate, source_rates
 from orderloom.llm.pseudonyms import pseudonymized_text
 from orderloom.llm.queries import pseudonym_key, read_table
+from orderloom.session import build_session, session_settings
+from orderloom.sources.scratch import Passes
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +58,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each one's result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+    docs, passes = read_table(spark, sf_dir, "documents"), Passes("corpus")
+    with session_settings(spark, WHILE_STORING):
+        for _, stage in STAGES:
+            docs = passes.store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--source", required=True, help="folder with the tables documents and benchmark")
+    parser.add_argument("--target", required=True, help="new folder for the mix")
+    args = parser.parse_args()
+    run(build_session(), args.source).write.parquet(args.target)

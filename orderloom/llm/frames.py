@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.session import session_settings
 from orderloom.sources.scratch import materialize
 
-_WHILE_STORING = {
+WHILE_STORING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
@@ -18,7 +18,7 @@ _WHILE_STORING = {
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows into a working table, splitting skewed joins, and free their shuffle files at once."""
-    with session_settings(rows.sparkSession, _WHILE_STORING):
+    with session_settings(rows.sparkSession, WHILE_STORING):
         return materialize(rows, purpose)
 
 
