@@ -77,7 +77,7 @@ def host_reputation(
     rows with a null ``is_bad`` not at all. Without any outcome every host has the rate 0.5 and a bound near 0.
     """
     lineage = {**host_lineage(F.coalesce("host", F.lit("")), suffixes), "web": F.lit("")}
-    labelled = outcomes.where(F.col("is_bad").isNotNull()).select(host_and_path(F.col("url"))[0].alias("host"), "is_bad")
+    labelled = outcomes.select(host_and_path(F.col("url"))[0].alias("host"), "is_bad").dropna()
     groups = labelled.groupBy(*named(**lineage)).agg(F.count("*").alias("n"), F.count_if("is_bad").alias("bad"))
 
     levels = []
@@ -88,12 +88,14 @@ def host_reputation(
         groups = groups.groupBy(*groups.drop(level, "n", "bad").columns).agg(*sums)
 
     n, bad = groups.agg(F.zeroifnull(F.sum("n")), F.zeroifnull(F.sum("bad"))).first()
-    judged = hosts.select("host").distinct().withColumns({**lineage, "alpha": F.lit(1 + bad), "beta": F.lit(1 + n - bad)})
+    of_the_web = {"alpha": F.lit(1 + bad), "beta": F.lit(1 + n - bad)}
+    judged = hosts.select("host").distinct().withColumns({**lineage, **of_the_web})
     for level, groups, correlation in reversed(levels):
         judged = lookup(judged.drop("n", "bad"), broadcast_if_small(groups.select(level, "n", "bad")), level)
         judged = judged.fillna(0, ["n", "bad"]).withColumns(_posterior(correlation))
     alpha, beta = F.col("alpha"), F.col("beta")
-    figures = named(n_labelled="n", bad_rate=alpha / (alpha + beta), bad_rate_bound=_lower_bound(alpha, beta, confidence))
+    bound = _lower_bound(alpha, beta, confidence)
+    figures = named(n_labelled="n", bad_rate=F.round(alpha / (alpha + beta), 6), bad_rate_bound=F.round(bound, 6))
     return stored(judged.select("host", *figures), "host-reputation")
 
 

@@ -41,7 +41,8 @@ def _similar_sets(tile: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarra
     reach = np.maximum.reduceat(may_lead * (weight_before[bounds[1:]][rows] - weight_before[:-1]), bounds[:-1])
     can_be_smaller = (100 + percent) * reach >= 2 * percent * sizes
 
-    for searching, searched in {(tile[a][0].as_py(), tile[b][0].as_py()) for a, b in (("low", "high"), ("high", "low"))}:
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    for searching, searched in {(low, high), (high, low)}:
         is_indexed = can_be_smaller & (chunks == searched)
         if not (indexed := np.flatnonzero(is_indexed)).size:
             continue

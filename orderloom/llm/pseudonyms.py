@@ -36,7 +36,8 @@ _TELLTALE = r"""[0-9@=_"']|A[KS]IA|xox"""
 
 def _rewrite(text: Column, pattern: str, replacements: Column) -> Column:
     """The text with its n-th match of the pattern replaced by the n-th replacement."""
-    return F.array_join(F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new)), "")
+    pieces = F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new))
+    return F.array_join(pieces, "")
 
 
 def _symbols(text: Column) -> Column:

@@ -83,7 +83,8 @@ def language_references(profiles: DataFrame) -> DataFrame:
     counts = F.col("class_counts")
     medians = (F.median(F.round(F.try_divide(counts[at], total(counts)), 3)) for at in range(N_CLASSES))
     languages = F.explode(F.array_compact(F.array(_language(), F.lit(ANY_LANGUAGE))))
-    classes = profiles.select(counts, languages.alias("lang")).groupBy("lang").agg(F.array(*medians).alias("class_shares"))
+    by_language = profiles.select(counts, languages.alias("lang")).groupBy("lang")
+    classes = by_language.agg(F.array(*medians).alias("class_shares"))
     words = (
         profiles.select(_language().alias("lang"), F.posexplode("word_counts").alias("bin", "count"))
         .groupBy("lang", "bin")
@@ -124,9 +125,11 @@ def judge_quality(profiles: DataFrame, references: DataFrame, rule: QualityRule
         return is_true(distance**2 > limit**2 + by_chance)
 
     def verdict(reference: Column) -> Column:
-        by_class = F.when(total(classes) >= rule.min_chars_measured, jensen_shannon_distance(classes, reference.class_shares))
+        has_enough_chars = total(classes) >= rule.min_chars_measured
+        by_class = F.when(has_enough_chars, jensen_shannon_distance(classes, reference.class_shares))
         by_word = F.when(n_words >= rule.min_words_measured, jensen_shannon_distance(words, reference.word_counts))
-        diverges = is_too_far(by_class, rule.max_char_distance, classes) | is_too_far(by_word, rule.max_word_distance, words)
-        return record(char_distance=by_class, word_distance=by_word, base_failed=base_failed, kept=~(base_failed | diverges))
+        odd_classes = is_too_far(by_class, rule.max_char_distance, classes)
+        kept = ~(base_failed | odd_classes | is_too_far(by_word, rule.max_word_distance, words))
+        return record(char_distance=by_class, word_distance=by_word, base_failed=base_failed, kept=kept)
 
     return _with_fields_by_language(profiles, references, verdict)

@@ -92,7 +92,8 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's statistics, and whether it resembles the corpus's other documents in its language."""
     docs = read_table(spark, source_dir, "documents")
-    profiles = stored(profile_documents(docs.select("doc_id", "lang", "text"), common_words(docs)).drop("text"), "profiles")
+    profiles = profile_documents(docs.select("doc_id", "lang", "text"), common_words(docs))
+    profiles = stored(profiles.drop("text"), "profiles")
     return judge_quality(profiles, language_references(profiles)).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"),
         *("char_distance", "word_distance"),

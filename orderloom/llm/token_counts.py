@@ -24,7 +24,8 @@ MAX_VOCABULARY_BYTES = 64 << 20
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _COUNTS = "n_tokens long, token_tree struct<chars: array<int>, tokens: array<int>>"
-_COUNT_TYPES = {"n_tokens": pa.int64(), "token_tree": pa.struct(dict.fromkeys(("chars", "tokens"), pa.list_(pa.int32())))}
+_TREE_TYPE = pa.struct(dict.fromkeys(("chars", "tokens"), pa.list_(pa.int32())))
+_COUNT_TYPES = {"n_tokens": pa.int64(), "token_tree": _TREE_TYPE}
 
 
 def _share_vocabulary(spark: SparkSession, path: str | None) -> Broadcast[bytes]:

@@ -35,7 +35,9 @@ def numbered(start: int, end: int) -> str:
 def prose(seed: int, n_words: int = 120, lang: str = "en") -> str:
     """Sentences of an invented language, a third of whose words are its common ones."""
     rng, (common, syllables) = random.Random(seed), _LANGUAGES[lang]
-    words = [rng.choice(common) if rng.random() < 0.35 else "".join(rng.choices(syllables, k=3)) for _ in range(n_words)]
+    words = [
+        rng.choice(common) if rng.random() < 0.35 else "".join(rng.choices(syllables, k=3)) for _ in range(n_words)
+    ]
     return " ".join(" ".join(words[start : start + 12]).capitalize() + "." for start in range(0, n_words, 12))
 
 

@@ -61,7 +61,8 @@ def test_lineage(spark):
         "": ("", "", ""),
     }
     hosts = table(spark, zip(expected), "host string")
-    assert {row[0]: row[1:] for row in hosts.select("host", *named(**host_lineage(F.col("host")))).collect()} == expected
+    found = hosts.select("host", *named(**host_lineage(F.col("host")))).collect()
+    assert {row[0]: row[1:] for row in found} == expected
 
 
 def test_hosts_with_few_labels_inherit_from_their_domain_and_suffix(spark):
@@ -95,7 +96,8 @@ def test_estimates_beat_raw_rates_and_bounds_hold(spark):
     judged = judge_hosts(spark, truth, outcomes)
     error = sum((judged[host].bad_rate - rate) ** 2 for host, rate in truth.items())
     assert error < 0.4 * sum((raw[host] - rate) ** 2 for host, rate in truth.items())
-    assert sum(judged[host].bad_rate_bound < rate for host, rate in truth.items()) / 600 == pytest.approx(0.95, abs=0.05)
+    held = [judged[host].bad_rate_bound < rate for host, rate in truth.items()]
+    assert sum(held) / len(held) == pytest.approx(0.95, abs=0.05)
 
 
 def test_an_empty_table(spark):

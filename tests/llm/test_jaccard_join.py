@@ -13,7 +13,8 @@ from tests.llm import brute_force
 from tests.llm.samples import families, mutated, numbered, prose, table
 from tests.support.comparison import values
 
-WEIGHTED_LISTS = st.lists(st.tuples(st.sets(st.integers(0, 12), min_size=1), st.integers(1, 40)), min_size=1, max_size=9)
+RECORDS = st.sets(st.integers(0, 12), min_size=1)
+WEIGHTED_LISTS = st.lists(st.tuples(RECORDS, st.integers(1, 40)), min_size=1, max_size=9)
 
 
 @settings(deadline=None, max_examples=300)
@@ -71,7 +72,8 @@ def test_odd_rows(spark):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(3, "a b", "x"), (2, "A  b", "y"), (2, "A  b", "y"), (4, None, None), (5, None, "z"), (None, "c", "n")]
-    kept = drop_near_duplicates(table(spark, rows, "doc_id long, text string, rank string").select("rank", "doc_id", "text"))
+    docs = table(spark, rows, "doc_id long, text string, rank string")
+    kept = drop_near_duplicates(docs.select("rank", "doc_id", "text"))
     assert kept.columns == ["rank", "doc_id", "text"]
     assert values(kept, "doc_id", "rank") == [(2, "y"), (4, None), (5, "z")]
 

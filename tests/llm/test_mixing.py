@@ -42,7 +42,8 @@ def test_counts_are_the_poisson_quantiles_of_the_hashes(docs):
     mixed = replicate(docs, rates, seed=5)
     drawn = docs.join(rates, "source").select("doc_id", "rate", F.xxhash64(F.lit(5), "doc_id", "text")).collect()
     counts = {doc_id: poisson_quantile(rate, hashed % 2**64 / 2**64) for doc_id, rate, hashed in drawn}
-    assert values(mixed, "doc_id", "copy") == sorted((doc_id, copy) for doc_id, n in counts.items() for copy in range(n))
+    copies = [(doc_id, copy) for doc_id, count in counts.items() for copy in range(count)]
+    assert values(mixed, "doc_id", "copy") == sorted(copies)
     assert Counter(values(mixed, "source")) == pytest.approx({"big": 5000, "small": 5000}, rel=0.05)
     assert "Python" not in physical_plan(mixed)
 

@@ -32,7 +32,8 @@ def test_statistics_equal_brute_force(spark):
     pieces = ["a ", "a ", "a ", "a\n", "b\t", "é#", "😀\x0c", "\n", " \r", "\xa0", "<|>"]
     texts = ["".join(rng.choices(pieces[: rng.randint(4, 11)], k=rng.randrange(60))) for _ in range(300)]
     texts += [None, "", "a " * 8, "a " * 9, f"{numbered(0, 100_000)} {numbered(500, 510)}", "x\n" * 30_000]
-    profiles = profile_documents(table(spark, [(n, text, None) for n, text in enumerate(texts)], LABELLED), table(spark, [], COMMON))
+    docs = table(spark, [(n, text, None) for n, text in enumerate(texts)], LABELLED)
+    profiles = profile_documents(docs, table(spark, [], COMMON))
     found = values(profiles, "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     assert found == [(n, *brute_force.statistics(text)) for n, text in enumerate(texts)]
     assert "Python" not in physical_plan(profiles)
@@ -42,7 +43,8 @@ def test_histograms_and_ties_among_common_words(spark):
     docs = table(spark, [(1, "to be to be or Or, 42 42 42 | 東", "en")], LABELLED)
     common = common_words(docs, count=3)
     assert values(common, "words") == [["be", "or", "to"]]
-    assert values(profile_documents(docs, common), "class_counts", "word_counts") == [([12, 10, 1, 6, 1, 1], [2, 1, 2, 6])]
+    profile = profile_documents(docs, common).first()
+    assert (profile.class_counts, profile.word_counts) == ([12, 10, 1, 6, 1, 1], [2, 1, 2, 6])
 
 
 def test_distances(spark):

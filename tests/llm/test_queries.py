@@ -79,7 +79,8 @@ def test_quality_verdicts_agree_with_the_labels(spark, sample_dir):
     labels = rows_of(sample_dir, "labels")
     judged = [row for row in queries.quality_verdicts(spark, sample_dir).collect() if row.doc_id in labels]
     for quality, least_share in ((1, 0.98), (0, 0.9)):
-        agreed = [row.kept == quality for row in judged if labels[row.doc_id]["quality"] == quality and not row.base_failed]
+        alike = [row for row in judged if labels[row.doc_id]["quality"] == quality]
+        agreed = [row.kept == quality for row in alike if not row.base_failed]
         assert sum(agreed) > least_share * len(agreed)
 
 

@@ -65,7 +65,8 @@ def test_odd_rows(spark, count):
         (6, "<|endoftext|>", None, "<|endoftext|>"),
         (None, "😀 é", [(2, 1, "e")], "😀 e"),
     ]
-    docs = table(spark, [(*row[:3], "mine") for row in rows], f"doc_id long, text string, edits {STEPS}, n_tokens string")
+    schema = f"doc_id long, text string, edits {STEPS}, n_tokens string"
+    docs = table(spark, [(*row[:3], "mine") for row in rows], schema)
     expected = [(doc_id, text, count(text or "")) for doc_id, _, _, text in rows]
     counted = count_tokens(docs)
     without_trees = counted.withColumn("token_tree", F.when(F.lit(False), F.col("token_tree")))
