@@ -100,7 +100,7 @@ def _refresh_orders(args: Namespace) -> None:
     orders = IncrementalOrders(spark, args.target, args.ignore_null_references)
     changed = orders.apply(RawTables(spark, args.source), args.until)
     if args.compact:
-        orders.table.compact()
+        orders.compact()
     print(f"{'applied' if changed else 'already applied'} until {orders.applied_until}")
 
 

@@ -58,3 +58,8 @@ def explain_exclusion(sales: DataFrame, headers: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def telling_notes(headers: DataFrame) -> DataFrame:
+    """The few headers whose note is erased or names something, which are all that ``without_copies`` needs."""
+    return headers.where(~legacy_reference().eqNullSafe("")).select("order_id", "note", "synced_at")

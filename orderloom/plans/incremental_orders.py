@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.dates import timestamp_literal
 from orderloom.legacy.orders import sale_number
 from orderloom.marts import migration
 from orderloom.marts.orders import unify_orders
@@ -94,12 +95,14 @@ class IncrementalOrders:
     """The full orders mart at ``path``, equal after each ``apply`` to a build over all rows arrived so far.
 
     A batch is numbered by the arrival time that it reaches, so the rows and the note of how far the sources
-    have been applied are committed in one step.
+    have been applied are committed in one step. The storefront notes that name legacy copies are kept beside the
+    table, so that a refresh parses only new notes and those.
     """
 
     def __init__(self, spark: SparkSession, path: str, ignore_null_references: bool = False) -> None:
         self.table = KeyedTable(spark, path, ORDER_KEY)
         self.ignore_null_references = ignore_null_references
+        self._notes = KeyedTable(spark, f"{path}/notes", ["order_id"])
 
     @property
     def applied_until(self) -> datetime | None:
@@ -113,15 +116,23 @@ class IncrementalOrders:
         until = until or _just_after_last_arrival(raw)
         if since is not None and until <= since:
             return False
-        known = arrived_between(raw, SOURCE_TABLES, None, until)
+        known, new = (arrived_between(raw, SOURCE_TABLES, start, until) for start in (None, since))
+        number = (until - datetime.min) // _TICK
+        self._notes.write(migration.telling_notes(order_headers(new["store_orders"])), number)
         if since is None:
-            changes = Views(known, self.ignore_null_references).orders.withColumn(DELETED, F.lit(False))
+            changes = Views(known, self.ignore_null_references).orders
         else:
-            changes = self._changes(arrived_between(raw, SOURCE_TABLES, since, until), known)
-        self.table.write(changes, (until - datetime.min) // _TICK)
+            notes = self._notes.read().where(F.col("synced_at") < timestamp_literal(until))
+            changes = self._changes(new, known, notes)
+        self.table.write(changes, number)
         return True
 
-    def _changes(self, new: Tables, known: Tables) -> DataFrame:
+    def compact(self) -> None:
+        """Sum up the stored batches in a snapshot."""
+        self._notes.compact()
+        self.table.compact()
+
+    def _changes(self, new: Tables, known: Tables, notes: DataFrame) -> DataFrame:
         """A deletion of every touched order, and the new row of each that belongs in the mart."""
         touched = both_systems(
             _touched_storefront_orders(new, known),
@@ -130,8 +141,7 @@ class IncrementalOrders:
         touched = materialize(touched.dropna().distinct(), "touched-orders")
         views = Views(_rows_behind(touched, known))
         # Any storefront order, touched or not, may name a touched legacy order as its copy.
-        all_headers = order_headers(known["store_orders"])
-        sales = migration.without_copies(views.legacy_sales, all_headers, self.ignore_null_references)
+        sales = migration.without_copies(views.legacy_sales, notes, self.ignore_null_references)
         current = unify_orders(views.storefront_orders, sales).withColumn(DELETED, F.lit(False))
         return union_all([current, touched.withColumn(DELETED, F.lit(True))])
 

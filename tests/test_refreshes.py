@@ -26,7 +26,7 @@ def test_orders_equal_a_full_build_after_every_batch_and_compaction(spark, awkwa
         so_far = write_sources(tmp_path / f"arrived-{number}", **arrived)
         assert_matches_sql(summarize(orders.table.read()), SPECIFICATIONS["orders_mart"], so_far)
         assert orders.applied_until == until
-        orders.table.compact()
+        orders.compact()
 
 
 def test_each_kind_of_late_row_updates_its_order_and_no_other(spark, sources, tmp_path):
