@@ -14,7 +14,7 @@ from orderloom.functions import built_once, is_true, named, record
 from orderloom.functions.dates import local_time, month_start
 from orderloom.functions.money import cents, list_cents, parse_cents
 from orderloom.operators.frames import elements
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import broadcast_if_small, lookup
 from orderloom.sources.raw import live
 from orderloom.storefront import order_notes, payments
 
@@ -149,9 +149,12 @@ def refunded_lines(store_refunds: DataFrame) -> DataFrame:
 
 
 def with_order_of_line(rows: DataFrame, store_order_lines: DataFrame) -> DataFrame:
-    """Add the ``order_id`` of the raw line that ``order_line_id`` names; rows of unknown lines vanish."""
+    """Add the ``order_id`` of the raw line that ``order_line_id`` names; rows of unknown lines vanish.
+
+    While the rows are few they are sent to the lines, which then need no shuffle.
+    """
     line_orders = store_order_lines.select(F.col("id").alias("order_line_id"), "order_id")
-    return lookup(rows, line_orders, "order_line_id", "inner")
+    return lookup(broadcast_if_small(rows), line_orders, "order_line_id", "inner")
 
 
 @built_once
