@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from collections import ChainMap
 from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,11 +112,13 @@ class StoredMarts:
         files.write_json(self.spark, f"{self.root}/_builds/{build.number}", note)
         return build
 
-    def views(self) -> Views:
+    def views(self, source_dir: str) -> Views:
         """Views that read every stored mart, and compute the rest with the options of the latest build."""
-        views = self._required_build().options.views(self.spark, self.generation)
+        views = replace(self._required_build().options, source_dir=source_dir).views(self.spark, self.generation)
         for mart, table in self._finished().items():
             views.use_stored(mart, table)
+        if missing := sorted(MARTS.keys() - views.stored):
+            logging.getLogger(__name__).warning("never built in %s, so computed if needed: %s", self.root, missing)
         return views
 
     def open(self) -> list[str]:

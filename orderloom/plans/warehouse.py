@@ -89,5 +89,5 @@ class Warehouse(StoredMarts):
 
 
 def open_views(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> Views:
-    """The views over a source folder or, given the target of a build, over its stored marts and its sources."""
-    return StoredMarts(spark, warehouse).views() if warehouse else Views.read(spark, source_dir)
+    """The views over a source folder. Given the target of a build, they read its marts instead of computing them."""
+    return StoredMarts(spark, warehouse).views(source_dir) if warehouse else Views.read(spark, source_dir)

@@ -160,7 +160,7 @@ def test_a_partial_build_leaves_the_other_marts_finished(spark, empty_dir, tmp_p
     warehouse = Warehouse(spark, empty_dir, str(tmp_path), ignore_null_references=True)
     warehouse.build(["discount_info", "refunds"])
     warehouse.build(["refunds"])
-    views = StoredMarts(spark, str(tmp_path)).views()
+    views = StoredMarts(spark, str(tmp_path)).views(empty_dir)
     assert views.stored.keys() == {"discount_info", "refunds"} and views.ignore_null_references
 
 
