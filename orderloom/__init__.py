@@ -1,3 +1,3 @@
 """Spark jobs that merge a live storefront and a retired order system into one warehouse."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
