@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from typing import NamedTuple
+
+from orderloom.llm.html_tokens import tokens
 
 # Kinds of HTML elements.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -71,39 +73,54 @@ class Page:
     path_parents: list[int] = field(default_factory=lambda: [0])
 
 
-class _Reader(HTMLParser):
+class _OpenTag(NamedTuple):
+    """A tag that has not ended yet, with the element that its text belongs to."""
+
+    name: str
+    element: Element
+    is_shown: bool
+
+
+class _Reader:
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.elements = [Element("")]
-        # The open tags, each with the element that its text belongs to and whether that text is shown.
-        self._open: list[tuple[str, Element, bool]] = [("", self.elements[0], True)]
+        self._open = [_OpenTag("", self.elements[0], is_shown=True)]
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        for token in tokens(html):
+            if isinstance(token, str):
+                self._add_text(token)
+            elif token.attributes is None:
+                self._end_tag(token.name)
+            else:
+                self._start_tag(*token)
+        self._end_block()
+
+    def _start_tag(self, tag: str, values: dict[str, str]) -> None:
         if tag in ("br", "hr"):
-            self.handle_data(" ")
+            self._add_text(" ")
         if tag in _VOID or tag in _IMPLIED:
             return
-        values = {name: value or "" for name, value in attrs}
         # The id of a heading usually repeats its words, and so says nothing about its role.
         names = "" if tag in HEADINGS else " ".join(values.get(name, "") for name in ("class", "id", "role"))
         words = frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))))
         hides = tag in _NOT_TEXT or "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", ""))
         if tag in _INLINE or tag in _NOT_TEXT:
-            element, hides = self._open[-1][1], hides or not words.isdisjoint(_FURNITURE_WORDS)
+            element, hides = self._open[-1].element, hides or not words.isdisjoint(_FURNITURE_WORDS)
         else:
             self._end_block()
-            while self._open[-1][1].tag == "p" or self._open[-1][1].tag in _ENDS.get(tag, ()):
-                self.handle_endtag(self._open[-1][1].tag)
-            element = Element(tag, self._open[-1][1], values.get("class", ""), words, landmarks={tag} & _LANDMARKS)
+            while self._open[-1].element.tag == "p" or self._open[-1].element.tag in _ENDS.get(tag, ()):
+                self._end_tag(self._open[-1].element.tag)
+            element = Element(tag, self._open[-1].element, values.get("class", ""), words, landmarks={tag} & _LANDMARKS)
             self.elements.append(element)
-        self._open.append((tag, element, self._open[-1][2] and not hides))
+        self._open.append(_OpenTag(tag, element, self._open[-1].is_shown and not hides))
         self._n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         while self._n_open[tag]:
             closed, element, _ = self._open[-1]
             if closed == element.tag:
@@ -115,22 +132,14 @@ class _Reader(HTMLParser):
             if closed == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
-        if self._open[-1][2]:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._n_open["a"] else 0
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as browsers do; the base class raises on sections that it does not know."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        super().close()
-        self._end_block()
+    def _add_text(self, text: str) -> None:
+        if self._open[-1].is_shown:
+            self._pieces.append(text)
+            self._link_chars += len(text.strip()) if self._n_open["a"] else 0
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            element = self._open[-1][1]
+            element = self._open[-1].element
             element.n_chars += len(text)
             self.blocks.append(Block(element, text, min(self._link_chars, len(text))))
         self._pieces, self._link_chars = [], 0
@@ -153,8 +162,7 @@ def _step(element: Element) -> tuple:
 def read_page(html: str) -> Page:
     """The visible text of a page, with character references decoded. Inline tags are no part of a path."""
     reader = _Reader()
-    reader.feed(html)
-    reader.close()
+    reader.read(html)
     root, *elements = reader.elements
     for element in reversed(elements):
         element.parent.n_chars += element.n_chars

@@ -29,6 +29,7 @@ _OUTSIDE_ARTICLE = 0.01
 _BESIDE_HEADLINE = 3
 # What is left of a score for each step that smoothing takes out of the container of a path.
 _STEP_OUTWARD = 0.2
+_CONTAINERS = frozenset("article div main section td".split())
 # These only give a text its form, so smoothing passes through them without loss.
 _STRUCTURE = frozenset("blockquote dd dl figure li ol section table tbody thead tr ul".split())
 
@@ -63,22 +64,35 @@ def _path_scores(page: Page, blocks: list[Block]) -> dict[int, float]:
     return {path: _fused_ratio(own) * weight(path) for path, own in by_path.items()}
 
 
+def _containers(page: Page) -> set[int]:
+    """The paths on which a single element holds the text itself, where others would have paragraphs."""
+    holders: dict[int, set[int]] = defaultdict(set)
+    for block in page.blocks:
+        if block.element.tag in _CONTAINERS:
+            holders[block.element.path].add(id(block.element))
+    return {path for path, elements in holders.items() if len(elements) == 1}
+
+
 def _smooth(page: Page, scores: dict[int, float]) -> list[float]:
-    """Give each path the best score that reaches it, first up the tree of paths and then down."""
-    parents, tags = page.path_parents, page.path_tags
+    """Give each path the best score that reaches it, first up the tree of paths and then down.
+
+    A paragraph's score reaches its container in full, and from there everything else in that container.
+    """
+    parents, tags, containers = page.path_parents, page.path_tags, _containers(page)
+    paths = range(1, len(parents))
     below_article = [False] * len(parents)
-    for path in range(1, len(parents)):
+    for path in paths:
         below_article[path] = below_article[parents[path]] or tags[parents[path]] == "article"
 
-    smoothed = [0.0] * len(parents)
-    for path in reversed(range(len(parents))):
-        own, is_free = scores.get(path, 0.0), below_article[path] or (tags[path] in _STRUCTURE and parents[path] > 0)
-        is_container = tags[path] in ("article", "main") or (tags[path] == "div" and parents[path] == 0)
-        inner = smoothed[path] * (1 if is_free else _STEP_OUTWARD)
-        smoothed[path] = max(smoothed[path], own)
-        smoothed[parents[path]] = max(smoothed[parents[path]], inner, own * (_STEP_OUTWARD if is_container else 1))
-    for path in range(1, len(parents)):
-        smoothed[path] = max(smoothed[path], smoothed[parents[path]])
+    smoothed = [scores.get(path, 0.0) for path in range(len(parents))]
+    for path in reversed(paths):
+        parent = parents[path]
+        is_open = below_article[path] or (tags[path] in _STRUCTURE and parent > 0)
+        as_paragraph = 0.0 if path in containers else scores.get(path, 0.0)
+        smoothed[parent] = max(smoothed[parent], as_paragraph, smoothed[path] * (1 if is_open else _STEP_OUTWARD))
+    for path in paths:
+        is_page_region = parents[path] == 0 and tags[path] in _CONTAINERS
+        smoothed[path] = max(smoothed[path], 0.0 if is_page_region else smoothed[parents[path]])
     return smoothed
 
 

@@ -56,6 +56,15 @@ def test_smoothing_keeps_the_short_parts_of_an_article():
     assert blocks == [FIRST, "Part", "one", "two", "So.", "x = 1", "3", "4", "A whole link"]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [f'<div><div class="a">{FIRST}</div><div class="b">Call us, now.</div></div>', f"<div>Hello!</div><p>{FIRST}</p>"],
+    ids=["text without paragraphs", "paragraphs without a container"],
+)
+def test_smoothing_does_not_spill_into_other_regions(page):
+    assert main_blocks(page) == [FIRST]
+
+
 def test_references_are_decoded_and_inline_tags_split_no_word():
     page = "<p> caf&eacute; &#x41;&lt;b&gt;\n\t<em>un</em>do<!-- <p>no -->ne<br>&amp;amp; </p>"
     assert main_blocks(page) == ["café A<b> undone &amp;"]
@@ -73,6 +82,15 @@ def test_very_deep_and_very_long_pages_are_read_whole():
     assert len(main_blocks("<article>" + "<p>Again, and again.</p>" * 30_000)) == 30_000
 
 
+@pytest.mark.parametrize("junk", ["<!--", "<a ", "<a b='", "<script>", "<![CDATA["])
+def test_endless_unclosed_markup_is_skipped_in_one_pass(junk):
+    assert main_blocks("<p>Kept, 1 < 2.</p>" + junk * 300_000) == ["Kept, 1 < 2."]
+
+
+def test_brackets_in_attributes_and_absurd_references():
+    assert main_blocks(f'<P title="a > b" CLASS=x>&#{"0" * 9000}65; &#{"9" * 9000};<svg/> b') == ["A \ufffd b"]
+
+
 MARKUP = "< > </ <! <![ <!-- --> ]]> & &# p div li td a b h1 svg script article nav class= ' / x . <p> </p> <a>".split()
 
 
