@@ -24,7 +24,7 @@ from orderloom.llm.divide_skip import InvertedIndex
 from orderloom.llm.frames import id_and_text, stored, unused_name
 from orderloom.llm.shingle_lists import shingle_lists
 from orderloom.operators.components import link_by_token
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import broadcast_if_small, lookup
 
 
 def _similar_sets(tile: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -95,10 +95,15 @@ def _search(members: DataFrame, percent: int, chunk_lists: int) -> DataFrame:
     n_open, n_settled = F.col("n_open"), F.col("n_settled")
     chunk = F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
     n_opposite = F.when(settled, n_open).otherwise(n_open + n_settled)
+    # Stored, its size is known in advance. A join that became a broadcast only after its shuffle would not be split.
+    layout = stored(layout.where((F.col("n_members") > 1) & (n_open > 0)), "neighbourhoods")
+    # Tiles are small but slow, so Spark must not merge their partitions by size.
+    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiles = (
-        lookup(members, layout.where((F.col("n_members") > 1) & (n_open > 0)), "leader", "inner")
+        lookup(members, broadcast_if_small(layout), "leader", "inner")
         .select("*", chunk.alias("chunk"), F.explode(F.sequence(F.lit(0), n_opposite - 1)).alias("opposite"))
         .withColumns({"low": F.least("chunk", "opposite"), "high": F.greatest("chunk", "opposite")})
+        .repartition(n_tasks, "leader", "low", "high")
         .groupBy("leader", "low", "high")
     )
     schema = "row_id long, node long, token long, n_links long"
@@ -114,13 +119,14 @@ def _connecting_links(members: DataFrame, percent: int, chunk_lists: int) -> Dat
     crowds = members.groupBy("leader").agg(F.ceil(F.sum(F.size("lists")) / chunk_lists).alias("n_chunks"))
     crowds = stored(crowds.where(F.col("n_chunks") > 2), "crowds")
     is_scout = F.pmod(F.xxhash64("row_id", "leader"), "n_chunks") == 0
-    crowded = lookup(members, crowds, "leader", "inner").withColumn("settled", ~is_scout)
+    crowded = lookup(members, broadcast_if_small(crowds), "leader", "inner").withColumn("settled", ~is_scout)
     scouted = _search(crowded, percent, chunk_lists)
 
     grouped = members.join(link_by_token(scouted).withColumnRenamed("node", "class_id"), "class_id", "left")
     sizes = grouped.where(F.col("component").isNotNull()).groupBy("leader", "component").count()
     largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "component")).component.alias("component"))
-    marked = lookup(grouped, largest.withColumn("settled", F.lit(True)), ["leader", "component"])
+    largest = stored(largest.withColumn("settled", F.lit(True)), "settled-groups")
+    marked = lookup(grouped, broadcast_if_small(largest), ["leader", "component"])
     return scouted.unionByName(_search(stored(marked.fillna({"settled": False}), "members"), percent, chunk_lists))
 
 
