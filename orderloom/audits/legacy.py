@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions import named
-from orderloom.functions.money import FRACTIONAL_CENTS, or_zero, total
+from orderloom.functions.money import FRACTIONAL_CENTS, total
 from orderloom.functions.text import parse_id, trim_white_space
 from orderloom.legacy.kits import is_flagged_head
 from orderloom.legacy.lines import with_revenue
