@@ -21,17 +21,19 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import offsets_of, ranges, runs, scatter, slices, take
+from orderloom.llm.frames import shuffle_partitions
 
-BUCKET_ENTRIES = 1_000_000
-MAX_DIRECT_BUCKETS = 1 << 14
+BUCKET_ENTRIES = 500_000
+MAX_DIRECT_BUCKETS = 1 << 15
 
 Columns = Sequence[np.ndarray]
 
 _BYTES_PER_WORD = 6
+_ROW_NUMBER_BITS = 33
 _PARCELS = "address long, notes_of long, size long, payload binary"
 
 
@@ -85,7 +87,7 @@ def _pack(addresses: np.ndarray, columns: Columns, notes_of: int | None = None)
 
 def _unpack(parcels: pa.Table, width: int | None = None) -> np.ndarray:
     """The columns of all rows in the parcels. Their number must be given if there may be no parcel."""
-    sizes, payloads = parcels["size"].to_numpy(), parcels["payload"].combine_chunks()
+    sizes, payloads = parcels["size"].to_numpy(), parcels["payload"]
     width = width or len(payloads[0].as_buffer()) // (8 * sizes[0])
     values = np.empty((width, sizes.sum(), 8), np.uint8)
     for rows, size in _blocks(np.sort(sizes)):
@@ -94,18 +96,26 @@ def _unpack(parcels: pa.Table, width: int | None = None) -> np.ndarray:
     return values.view(np.int64).reshape(width, -1)
 
 
+def _by_address(parcels: DataFrame) -> GroupedData:
+    """Deal addresses out to tasks in turn; hashing so few and so large groups would load the tasks unevenly."""
+    address, n_tasks = F.col("address"), shuffle_partitions(parcels)
+    # A sender's number has its input partition in the upper bits.
+    task = ((F.shiftright(address, _ROW_NUMBER_BITS) + address % (1 << _ROW_NUMBER_BITS)) % n_tasks).cast("int")
+    return parcels.withColumn("task", task).repartitionById(n_tasks, "task").groupBy("task", "address")
+
+
 def _at_each_address(parcels: DataFrame, handle: Callable[[int, np.ndarray], pa.Table]) -> DataFrame:
     """Shuffle, and turn what arrives at an address into new parcels. Notes are only passed on."""
 
     def receive(arrived: pa.Table) -> pa.Table:
         is_note = arrived["notes_of"].is_valid()
-        notes = arrived.filter(is_note)
+        notes = arrived.filter(is_note).drop_columns("task")
         if len(notes) == len(arrived):
             return notes
         sent = handle(arrived["address"][0].as_py(), _unpack(arrived.filter(pc.invert(is_note))))
         return pa.concat_tables([sent, notes.cast(sent.schema)])
 
-    return parcels.groupBy("address").applyInArrow(receive, _PARCELS)
+    return _by_address(parcels).applyInArrow(receive, _PARCELS)
 
 
 def _lot(origin: int, n_lots: int) -> int:
@@ -115,8 +125,7 @@ def _lot(origin: int, n_lots: int) -> int:
 def exchange(texts: DataFrame, steps: Steps) -> DataFrame:
     """Run the steps over ``texts`` (``doc_id``, ``text``), which has about one entry per word."""
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(n_bytes // (_BYTES_PER_WORD * BUCKET_ENTRIES) + 1, n_partitions)
+    n_buckets = max(n_bytes // (_BYTES_PER_WORD * BUCKET_ENTRIES) + 1, shuffle_partitions(texts))
     # Relays form a square: a row for each lot of addresses, and a column for each lot of senders.
     side = math.isqrt(n_buckets) + 1 if n_buckets > MAX_DIRECT_BUCKETS else None
 
@@ -149,5 +158,5 @@ def exchange(texts: DataFrame, steps: Steps) -> DataFrame:
     # The sort makes a task that is run again, after the loss of an executor, cut the very same slices.
     numbered = texts.sortWithinPartitions("doc_id", "text").withColumn("row_id", F.monotonically_increasing_id())
     answers = relayed(_at_each_address(relayed(numbered.mapInArrow(summarize, _PARCELS)), answer))
-    senders = answers.withColumn("address", F.coalesce("notes_of", "address")).groupBy("address")
+    senders = _by_address(answers.withColumn("address", F.coalesce("notes_of", "address")))
     return senders.applyInArrow(resolve, steps.schema)

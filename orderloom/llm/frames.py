@@ -22,6 +22,11 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def id_and_text(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Only the id and the text, with the types that the tasks expect."""
     return docs.select(F.col(id_column).cast("bigint").alias(id_column), F.col("text").cast("string").alias("text"))

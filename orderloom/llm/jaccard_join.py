@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from orderloom.functions import named, record
 from orderloom.llm.arrays import offsets_of
 from orderloom.llm.divide_skip import InvertedIndex
-from orderloom.llm.frames import id_and_text, stored, unused_name
+from orderloom.llm.frames import id_and_text, shuffle_partitions, stored, unused_name
 from orderloom.llm.shingle_lists import shingle_lists
 from orderloom.operators.components import link_by_token
 from orderloom.operators.joins import broadcast_if_small, lookup
@@ -98,12 +98,11 @@ def _search(members: DataFrame, percent: int, chunk_lists: int) -> DataFrame:
     # Stored, its size is known in advance. A join that became a broadcast only after its shuffle would not be split.
     layout = stored(layout.where((F.col("n_members") > 1) & (n_open > 0)), "neighbourhoods")
     # Tiles are small but slow, so Spark must not merge their partitions by size.
-    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiles = (
         lookup(members, broadcast_if_small(layout), "leader", "inner")
         .select("*", chunk.alias("chunk"), F.explode(F.sequence(F.lit(0), n_opposite - 1)).alias("opposite"))
         .withColumns({"low": F.least("chunk", "opposite"), "high": F.greatest("chunk", "opposite")})
-        .repartition(n_tasks, "leader", "low", "high")
+        .repartition(shuffle_partitions(members), "leader", "low", "high")
         .groupBy("leader", "low", "high")
     )
     schema = "row_id long, node long, token long, n_links long"

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import record
-from orderloom.llm.frames import let, stored, unused_name
+from orderloom.llm.frames import let, shuffle_partitions, stored, unused_name
 from orderloom.operators.joins import broadcast_if_small, lookup
 
 # The most copies that are made from one row. A document with more is first dealt out to several rows.
@@ -99,7 +99,7 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
         .withColumn(first, F.explode(F.sequence(F.lit(0), F.col(total) - 1, F.lit(COPIES_PER_ROW))))
     )
     if not tables.where(F.col("least") > COPIES_PER_ROW).isEmpty():
-        counted = counted.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id", first)
+        counted = counted.repartition(shuffle_partitions(docs), "doc_id", first)
     copies = F.sequence(first, F.least(F.col(total), F.col(first) + COPIES_PER_ROW) - 1)
     copied = counted.withColumn("copy", F.explode(copies)).drop(total, first)
     return copied.withColumn("shuffle_key", F.xxhash64(identity, "copy")).orderBy("shuffle_key")
