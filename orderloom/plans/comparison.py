@@ -12,7 +12,6 @@ from orderloom.functions import named
 from orderloom.functions.money import total
 from orderloom.operators.frames import union_all
 from orderloom.plans.storage import MARTS, StoredMarts
-from orderloom.sources.scratch import write_table
 from orderloom.storefront.orders import summarize
 from orderloom.systems import ORDER_KEY
 
@@ -86,7 +85,7 @@ def _summary(mart: str, changes: DataFrame, new_rows: int) -> DataFrame:
 
 
 def compare_builds(old: StoredMarts, new: StoredMarts, target: str, marts: Collection[str] = MARTS) -> DataFrame:
-    """Write every differing row to ``<target>/<mart>``, and return the counts and changed columns of each mart.
+    """Write every differing row to the new folder ``<target>/<mart>``, and return a summary row per mart.
 
     The marts are compared on their everyday columns, by their key if they have one. Neither build is touched.
     """
@@ -94,6 +93,7 @@ def compare_builds(old: StoredMarts, new: StoredMarts, target: str, marts: Colle
     def compare(mart: str) -> DataFrame:
         before, after, key = _reported_columns(old, mart), _reported_columns(new, mart), MARTS[mart].key
         changes = keyed_changes(before, after, key) if key else unkeyed_changes(before, after)
-        return _summary(mart, write_table(changes, f"{target}/{mart}"), after.count())
+        changes.write.parquet(f"{target}/{mart}")
+        return _summary(mart, new.spark.read.schema(changes.schema).parquet(f"{target}/{mart}"), after.count())
 
     return union_all(run_each(new.spark, compare, marts))
