@@ -1,7 +1,8 @@
 """From raw documents to a shuffled training mix, in five stages.
 
 A stage takes a session, the documents that the stage before it kept, and the corpus folder. All but the last
-return the columns that they were given. How a stage treats nulls, ties and repeated rows is told by its operator.
+return the columns that they were given. Every stage uses long texts whole, carries extra columns along whatever
+their names, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -23,27 +24,43 @@ from orderloom.sources.scratch import Passes
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or are in none of the labelled languages with confidence."""
+    """Drop the texts that are null, have no letter, or are in none of the labelled languages with confidence.
+
+    The model learns from the rows that have a ``lang``, and a null ``lang`` is filled in. A tie between languages
+    is no identification. Repeated rows stay repeated.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies, once."""
+    """Keep the document with the least id of each group of exact and near copies, once.
+
+    A similarity of exactly 0.8 links. Null or empty texts and rows without an id are copies of nothing, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that copy an item of the folder's ``benchmark``; an empty benchmark drops none."""
+    """Drop the documents that copy an item of the folder's ``benchmark``; an empty benchmark drops none.
+
+    Null and empty texts stay. Rows that share an id, null included, stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the personal data in every text. Lengths do not change, so ``n_chars`` stays true."""
+    """Replace the personal data in every text. Lengths do not change, so ``n_chars`` stays true.
+
+    Every row stays, repeated or not, and null and empty texts stay as they are.
+    """
     return docs.withColumn("text", pseudonymized_text(F.col("text"), pseudonym_key(spark)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch that lifts small sources, adding ``copy`` and ``shuffle_key``."""
+    """Draw one shuffled epoch that lifts small sources, adding or replacing ``copy`` and ``shuffle_key``.
+
+    Null is a source of its own, and a source without any text is left out. Repeated rows draw the same count.
+    """
     return replicate(docs, source_rates(docs))
 
 

@@ -183,7 +183,8 @@ def jaccard_components(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
     """Keep one row of each component of ``jaccard_components``, with all its columns: that with the least id.
 
-    Of several rows with that id the one with the least text stays. Rows without an id are dropped.
+    Of several rows with that id the one with the least text stays. Texts without words and rows without an id
+    link with nothing, and so all stay.
     """
     components = jaccard_components(docs, shingle_words, min_percent, count_links=False)
     firsts = components.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
@@ -191,4 +192,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: i
     ranked = docs.join(stored(firsts, "kept-ids"), "doc_id", "left_semi").withColumn(
         rank, F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
     )
-    return ranked.where(F.col(rank) == 1).to(docs.schema)
+    return docs.where(F.col("doc_id").isNull()).unionByName(ranked.where(F.col(rank) == 1).drop(rank))

@@ -75,7 +75,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = table(spark, rows, "doc_id long, text string, rank string")
     kept = drop_near_duplicates(docs.select("rank", "doc_id", "text"))
     assert kept.columns == ["rank", "doc_id", "text"]
-    assert values(kept, "doc_id", "rank") == [(2, "y"), (4, None), (5, "z")]
+    assert values(kept, "doc_id", "rank") == [(2, "y"), (4, None), (5, "z"), (None, "n")]
 
 
 def test_an_empty_table(spark):

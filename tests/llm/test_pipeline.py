@@ -39,7 +39,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
     ]
     folder = corpus(odd + clean)
     docs = source = spark.read.parquet(f"{folder}/documents.parquet")
-    survivors = [[4, 5, 5, 6, 7, None], [4, 5, 7], [4, 5], [4, 5]]
+    survivors = [[4, 5, 5, 6, 7, None], [4, 5, 7, None], [4, 5, None], [4, 5, None]]
     for (name, stage), expected in zip(corpus_pipeline.STAGES, survivors, strict=False):
         docs = stored(stage(spark, docs, folder), name)
         assert docs.dtypes == source.dtypes
