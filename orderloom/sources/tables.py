@@ -8,36 +8,38 @@ read. Stored files are never changed: a crash or a repeated batch cannot damage
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from bisect import bisect_left
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.functions import ColumnOrName
+from orderloom.operators.joins import lookup
 from orderloom.sources import files
+from orderloom.sources.scratch import write_table
 
 # A boolean column of a keyed table's batches, false if absent: true on a row that only removes its key's rows.
 DELETED = "_deleted"
 
-SHARDS = 256
-# Ids are handed out in order, so a batch of recent ones falls into few shards if neighbours stay together.
-IDS_PER_RUN = 1 << 14
-
-_BATCH, _SHARD = "_batch", "_shard"
+_BATCH = "_batch"
+# The wanted ids are summed up as at most about so many spans, to be compared with those of the files.
+_ID_SPANS = 4096
 
 
 class BatchedTable(ABC):
     """A table of ``batch-N`` folders, and of ``snapshot-N`` folders that sum up all batches until N.
 
-    ``shard_by`` names an integer id that never changes for a key. Every folder is then divided by it, so that
-    the rows of a few ids can be read without the rest.
+    ``sorted_by`` names an integer id that is never null and never changes for a key. Each file then holds one
+    range of it. As ids are handed out in order, the rows of recent ids can be read without all the history.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], shard_by: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], sorted_by: str | None = None) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self.shard_by = shard_by
+        self.sorted_by = sorted_by
 
     @property
     def last_batch(self) -> int | None:
@@ -54,14 +56,20 @@ class BatchedTable(ABC):
             self._commit(rows, "batch", number)
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The current rows; given rows with the ``shard_by`` column, only those in the same shards."""
+        """The current rows. Given rows ``near``, only those that have the ``sorted_by`` id of one of them."""
         if not (parts := self._current_parts()):
             raise FileNotFoundError(f"no batch has been written to {self.path}")
-        shards = near and {f"{_SHARD}={shard}" for (shard,) in near.select(self._shard()).distinct().take(SHARDS)}
-        schema = StructType.fromJson(files.read_json(self.spark, self._marker(parts[0])))
-        rows = self._scan(parts[:1], schema, shards)
-        if len(parts) > 1:
-            rows = self._merge(rows, self._scan(parts[1:], schema, shards)).select(*rows.columns)
+        schema = StructType.fromJson(files.read_json(self.spark, self._marker(parts[0]))["schema"])
+        first, *later = [[f"{self.path}/{part}"] for part in parts] if near is None else self._files_near(parts, near)
+
+        def scan(paths: list[str]) -> DataFrame:
+            rows = self.spark.read.schema(schema).parquet(*paths)
+            if near is not None:
+                rows = lookup(rows, near.select(self.sorted_by).distinct(), self.sorted_by, "left_semi")
+            return rows
+
+        rows = self._merge(scan(first), scan(sum(later, []))) if later else scan(first)
+        rows = rows.select(*schema.names)
         present = rows.where(~F.col(DELETED)) if DELETED in rows.columns else rows
         return present.drop(_BATCH, DELETED)
 
@@ -74,23 +82,31 @@ class BatchedTable(ABC):
     def _merge(self, base: DataFrame, later: DataFrame) -> DataFrame:
         """Apply the rows of later batches to the first batch or latest snapshot."""
 
-    def _shard(self) -> Column:
-        return F.pmod(F.floor(F.col(self.shard_by) / IDS_PER_RUN), F.lit(SHARDS))
+    def _id_ranges(self, rows: DataFrame, group: ColumnOrName) -> dict[object, list[int]]:
+        ranges = rows.groupBy(group).agg(F.min(self.sorted_by), F.max(self.sorted_by))
+        return {name: bounds for name, *bounds in ranges.collect()}
+
+    def _files_near(self, parts: list[str], near: DataFrame) -> list[list[str]]:
+        """Of each part, the files whose range of ids may hold one of those in ``near``."""
+        ranges = [files.read_json(self.spark, self._marker(part))["ranges"] for part in parts]
+        ids = [bound for of_part in ranges for bounds in of_part.values() for bound in bounds] or [0]
+        cell = F.width_bucket(self.sorted_by, F.lit(min(ids)), F.lit(max(ids)), _ID_SPANS)
+        spans = sorted(self._id_ranges(near, cell).values())
+
+        def is_wanted(least: int, greatest: int) -> bool:
+            at = bisect_left(spans, least, key=lambda span: span[1])
+            return at < len(spans) and spans[at][0] <= greatest
 
-    def _scan(self, parts: list[str], schema: StructType, shards: set[str] | None) -> DataFrame:
-        folders = [f"{self.path}/{part}" for part in parts]
-        if shards is not None:
-            present = ((folder, files.names_in(self.spark, folder)) for folder in folders)
-            folders = [f"{folder}/{name}" for folder, names in present for name in shards.intersection(names)]
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
+        return [
+            [f"{self.path}/{part}/{name}" for name, bounds in of_part.items() if is_wanted(*bounds)]
+            for part, of_part in zip(parts, ranges, strict=True)
+        ]
 
     def _commit(self, rows: DataFrame, kind: str, number: int) -> None:
         rows, part = rows.withColumn(_BATCH, F.lit(number).cast("bigint")), f"{kind}-{number}"
-        writer = rows.write
-        if self.shard_by:
-            writer = rows.withColumn(_SHARD, self._shard()).hint("rebalance", _SHARD).write.partitionBy(_SHARD)
-        writer.mode("overwrite").parquet(f"{self.path}/{part}")
-        files.write_json(self.spark, self._marker(part), rows.schema.jsonValue())
+        stored = write_table(rows.orderBy(self.sorted_by) if self.sorted_by else rows, f"{self.path}/{part}")
+        ranges = self._id_ranges(stored, "_metadata.file_name") if self.sorted_by else {}
+        files.write_json(self.spark, self._marker(part), {"schema": rows.schema.jsonValue(), "ranges": ranges})
 
     def _marker(self, part: str) -> str:
         return f"{self.path}/_commits/{part}"

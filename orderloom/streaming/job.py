@@ -38,13 +38,13 @@ class StreamJob(ABC):
     keys: ClassVar[tuple[str, ...]]
     output_mode: ClassVar[str] = "update"
     table_type: ClassVar[type[BatchedTable]] = KeyedTable
-    shard_by: ClassVar[str | None] = None
+    sorted_by: ClassVar[str | None] = None
 
     def __init__(self, spark: SparkSession, target: str, compact_every: int = 100) -> None:
         self.spark = spark
         self.folder = f"{target}/{self.name}"
         self.compact_every = compact_every
-        self.table = self.table_type(spark, f"{self.folder}/table", self.keys, self.shard_by)
+        self.table = self.table_type(spark, f"{self.folder}/table", self.keys, self.sorted_by)
 
     @abstractmethod
     def changes(self, *streams: DataFrame) -> DataFrame:

@@ -73,21 +73,21 @@ class RefundMatching(StreamJob):
     """Each refund payment with its header, whichever arrives first and however late the other follows.
 
     Each header is stored once, in the side table ``headers``. A payment is stored at once, matched or not, and an
-    unmatched one is tried again when its header arrives. Both tables are sharded by order, so a batch reads only
-    the part of them that it touches. A streaming join would instead keep both sides in its state for ever.
+    unmatched one is tried again when its header arrives. Both tables are sorted by order, so a batch reads only
+    the files that it touches. A streaming join would instead keep both sides in its state for ever.
     """
 
     name = "refund_matching"
     sources = ("store_transactions", "store_refunds")
     keys = ("transaction_id",)
     output_mode = "append"
-    shard_by = "order_id"
+    sorted_by = "order_id"
 
     max_apart = timedelta(hours=72)
 
     def __init__(self, spark: SparkSession, target: str, compact_every: int = 100) -> None:
         super().__init__(spark, target, compact_every)
-        self.headers = KeyedTable(spark, f"{self.folder}/headers", ["refund_id"], self.shard_by)
+        self.headers = KeyedTable(spark, f"{self.folder}/headers", ["refund_id"], self.sorted_by)
 
     def changes(self, transactions: DataFrame, refunds: DataFrame) -> DataFrame:
         # A redelivered payment only writes its row again, so no ids need to be remembered.
@@ -123,14 +123,14 @@ class PaymentSessions(StreamJob):
 
     A late attempt can join two stored sessions, which Spark's session windows cannot express without a
     watermark. So each batch is merged into the stored sessions of the orders that it touches, and only their
-    shards of the table are read.
+    files of the table are read.
     """
 
     name = "payment_sessions"
     sources = ("store_transactions",)
     keys = ("order_id",)
     output_mode = "append"
-    shard_by = "order_id"
+    sorted_by = "order_id"
 
     idle_time = timedelta(minutes=30)
 
@@ -152,8 +152,7 @@ class PaymentSessions(StreamJob):
         # window below two rows an hour at most, however often an order was attempted.
         with cached(_merge_sessions(batch, time_slot("started_at", self.idle_time))) as pieces:
             if number > 0:
-                touched = pieces.select("order_id").distinct()
-                pieces = pieces.unionByName(lookup(self.table.read(near=touched), touched, "order_id", "left_semi"))
+                pieces = pieces.unionByName(self.table.read(near=pieces))
             self.table.write(self._chain(pieces), number)
 
     def read(self) -> DataFrame:

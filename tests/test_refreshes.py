@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.plans.incremental_orders import IncrementalOrders
 from orderloom.plans.period_refresh import read_periods, refresh_periods
@@ -101,6 +102,16 @@ def test_keyed_table_inserts_updates_deletes_and_compacts(spark, tmp_path):
     assert write(11, (1, None, True), (2, None, True), (2, "g", False)) == [(2, "g")]
 
 
+def test_a_read_near_some_ids_sees_their_latest_rows_and_no_others(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], sorted_by="id")
+    for number, ids in enumerate([spark.range(10), spark.range(0), spark.range(4, 6), spark.range(50, 60)]):
+        table.write(ids.withColumn("batch", F.lit(number)), number)
+    near = table.read(near=spark.range(3, 5))
+    assert values(near, "id", "batch") == [(3, 0), (4, 2)]
+    assert {path.split("/")[-2] for path in near.inputFiles()} == {"batch-0", "batch-2"}
+    assert table.read(near=spark.range(0)).collect() == []
+
+
 def test_an_unfinished_batch_is_invisible_and_can_be_written_again(spark, tmp_path):
     table = TotalsTable(spark, str(tmp_path), ["key"])
     rows = spark.range(1).selectExpr("'a' AS key", "5L AS amount")

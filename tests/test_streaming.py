@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from orderloom.session import session_settings
 from orderloom.sources.raw import RawTables
-from orderloom.sources.tables import IDS_PER_RUN
 from orderloom.streaming.members import MemberAttributes
 from orderloom.streaming.payments import HourlyPayments, OrderPayments, PaymentSessions, RefundMatching
 from orderloom.streaming.sales import CategorySales, LegacyRefundRollup
@@ -86,7 +86,8 @@ def test_a_small_batch_reads_only_the_stored_sessions_near_its_orders(spark, tar
         return {"id": number, "order_id": order_id, "status": "failure"}
 
     job, scanned = PaymentSessions(spark, target), []
-    stored = deliver(job, [attempt(number, number * IDS_PER_RUN) for number in range(20)])
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        stored = deliver(job, [attempt(number, number) for number in range(20)])
     read = job.table.read
 
     def recording_read(near=None):
@@ -94,9 +95,9 @@ def test_a_small_batch_reads_only_the_stored_sessions_near_its_orders(spark, tar
         return rows
 
     monkeypatch.setattr(job.table, "read", recording_read)
-    result = deliver(job, [attempt(99, 3 * IDS_PER_RUN)])
-    assert (len(stored.inputFiles()), scanned[0]) == (20, 1)
-    assert values(result, "attempt_count") == [1] * 19 + [2]
+    result = deliver(job, [attempt(97, 3), attempt(98, 17), attempt(99, 500)])
+    assert (len(stored.inputFiles()), scanned[0]) == (20, 2)
+    assert values(result, "attempt_count") == [1] * 19 + [2, 2]
 
 
 def test_refunds_match_whichever_side_comes_first(spark, target, deliver):
