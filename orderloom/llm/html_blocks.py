@@ -13,8 +13,8 @@ from orderloom.llm.html_tokens import tokens
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q ruby s samp small "
-    "span strike strong sub sup time tt u var".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture q ruby s samp "
+    "small span strike strong sub sup time tt u var".split()
 )
 _NOT_TEXT = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
@@ -109,7 +109,7 @@ class _Reader:
         names = "" if tag in HEADINGS else " ".join(values.get(name, "") for name in ("class", "id", "role"))
         words = frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))))
         hides = tag in _NOT_TEXT or "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", ""))
-        if tag in _INLINE or tag in _NOT_TEXT:
+        if tag in _INLINE or tag in _NOT_TEXT or self._is_outside_text():
             element, hides = self._open[-1].element, hides or not words.isdisjoint(_FURNITURE_WORDS)
         else:
             self._end_block()
@@ -120,6 +120,9 @@ class _Reader:
         self._open.append(_OpenTag(tag, element, self._open[-1].is_shown and not hides))
         self._n_open[tag] += 1
 
+    def _is_outside_text(self) -> bool:
+        return not self._open[-1].is_shown and any(self._n_open[tag] for tag in _NOT_TEXT)
+
     def _end_tag(self, tag: str) -> None:
         while self._n_open[tag]:
             closed, element, _ = self._open[-1]

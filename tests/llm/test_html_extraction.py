@@ -70,6 +70,11 @@ def test_references_are_decoded_and_inline_tags_split_no_word():
     assert main_blocks(page) == ["café A<b> undone &amp;"]
 
 
+def test_pictures_and_controls_inside_a_paragraph_do_not_break_it():
+    page = "<p>One <svg><g><text>label</text></g></svg>two <select><option>no<option>no</select>three.</p>"
+    assert main_blocks(page) == ["One two three."]
+
+
 def test_equally_good_paths_are_all_kept():
     assert main_blocks('<div class="a"><p>One, two.</p></div><div class="b"><p>Two, one.</p></div>') == [
         "One, two.",
