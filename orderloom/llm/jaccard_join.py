@@ -26,6 +26,9 @@ from orderloom.llm.shingle_lists import shingle_lists
 from orderloom.operators.components import link_by_token
 from orderloom.operators.joins import broadcast_if_small, lookup
 
+# How many members of a crowd are compared with all others first. It changes the work, not the result.
+_SCOUTS = 16
+
 
 def _similar_sets(tile: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each row of a tile that is sorted by size, with the earlier rows that it links with in this tile."""
@@ -70,10 +73,14 @@ def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
     return linked.filter(n_links > 0)
 
 
+def _unshared() -> Column:
+    """How many of a set's shingles no other document has."""
+    return F.aggregate("weights", F.col("n_shingles"), lambda rest, weight: rest - weight)
+
+
 def _neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
     """Each set once per leader of a list from which on it still has enough weight for a link."""
-    spare = F.aggregate("weights", F.lit(0).cast("bigint"), lambda total, weight: total + weight)
-    start = record(spare=100 * spare - percent * F.col("n_shingles"), length=F.lit(0))
+    start = record(spare=(100 - percent) * F.col("n_shingles") - 100 * _unshared(), length=F.lit(0))
 
     def advance(state: Column, weight: Column) -> Column:
         return record(spare=state.spare - 100 * weight, length=state.length + (state.spare >= 0).cast("int"))
@@ -112,14 +119,18 @@ def _search(members: DataFrame, percent: int, chunk_lists: int) -> DataFrame:
 def _connecting_links(members: DataFrame, percent: int, chunk_lists: int) -> DataFrame:
     """Links that give the same components as all links do, in linear time for a crowd of close copies.
 
-    One chunk of each crowded neighbourhood is first compared with the rest. The members of the largest group
-    that this connects need not be compared with each other; every other pair still is.
+    The most typical members of each crowded neighbourhood are first compared with the rest. The members of the
+    largest group that this connects need not be compared with each other; every other pair still is.
     """
-    crowds = members.groupBy("leader").agg(F.ceil(F.sum(F.size("lists")) / chunk_lists).alias("n_chunks"))
-    crowds = stored(crowds.where(F.col("n_chunks") > 2), "crowds")
-    is_scout = F.pmod(F.xxhash64("row_id", "leader"), "n_chunks") == 0
-    crowded = lookup(members, broadcast_if_small(crowds), "leader", "inner").withColumn("settled", ~is_scout)
-    scouted = _search(crowded, percent, chunk_lists)
+    n_lists = members.groupBy("leader").agg(F.sum(F.size("lists")).alias("n_lists"))
+    crowds = stored(n_lists.where(F.col("n_lists") > chunk_lists), "crowds")
+    crowded = lookup(members, broadcast_if_small(crowds), "leader", "left_semi")
+    # Spark applies the limit on the rank in every task before it shuffles.
+    typical_first = Window.partitionBy("leader").orderBy(F.desc("copies"), _unshared(), "row_id")
+    scouts = crowded.select("leader", "row_id", F.row_number().over(typical_first).alias("rank"))
+    scouts = stored(scouts.where(F.col("rank") <= _SCOUTS), "scouts")
+    with_scouts = crowded.join(scouts, ["leader", "row_id"], "left")
+    scouted = _search(with_scouts.withColumn("settled", F.col("rank").isNull()), percent, chunk_lists)
 
     grouped = members.join(link_by_token(scouted).withColumnRenamed("node", "class_id"), "class_id", "left")
     sizes = grouped.where(F.col("component").isNotNull()).groupBy("leader", "component").count()
@@ -153,8 +164,7 @@ def jaccard_components(
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingle_words must be positive and min_percent from 1 to 100")
     rows = shingle_lists(id_and_text(docs), shingle_words, min_percent)
-    unshared = F.aggregate("weights", F.col("n_shingles"), lambda rest, weight: rest - weight)
-    content = F.when((unshared == 0) & (F.size("lists") > 0), F.to_json("lists"))
+    content = F.when((_unshared() == 0) & (F.size("lists") > 0), F.to_json("lists"))
     set_key = F.coalesce(F.unhex(F.md5(content)), F.col("row_id").cast("string").cast("binary"))
     rows = stored(rows.withColumn("set_key", set_key), "shingle-lists")
 
