@@ -27,32 +27,54 @@ _ENDS["tr"] = {"td", "th", "tr"}
 
 # The elements, and the words in a class, id or role, with which pages mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_COMMENT_WORDS = frozenset("comment commentlist comments discussion replies reply respond responses".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs complementary consent "
-    "contentinfo cookie cookies copyright dialog foot footer gdpr header masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related share sharing side sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
+_COMMENT_WORDS = frozenset(
+    "comentario comentarios comment commentaire commentaires commentlist comments discussion disqus kommentar "
+    "kommentare replies reply respond responses".split()
 )
+_HEADER_WORDS = frozenset("banner header masthead".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | _HEADER_WORDS | frozenset(
+    "ad adbox ads adsbygoogle adslot advert advertisement advertising adverts alert anzeige breadcrumb breadcrumbs "
+    "complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo publicidad publicite recommended related share "
+    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar werbung widget".split()
+)
+_STORY_WORDS = frozenset("article entry post story".split())
+# A heading that announces what readers wrote.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |readers?'? |user )?(?:comments?|comentarios?|commentaires?|kommentare?)(?: ?\(\d+\))?:?"
+    r"|\d+ (?:reply|replies|responses?)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+# The names of these tell nothing about their role: a heading's id repeats its words, and tables have own headers.
+_NAMELESS = HEADINGS | {"th", "thead", "tr"}
 # Classes that start like this describe an element's state or topic, and not what it is.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# On a page without landmarks, an element with more than this share of the text is a frame, whatever its name.
+_WHOLE_PAGE = 0.9
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
-    """An element that holds blocks. ``landmarks`` are the telling tags in it, and ``path`` numbers its tag path."""
+    """An element that holds ``n_blocks`` of the page's blocks, from ``first_block`` on.
+
+    ``landmarks`` are the telling tags in it, ``path`` numbers its tag path, and ``article`` is the nearest
+    ``article`` or ``main`` element that it is part of.
+    """
 
     tag: str
     parent: Element | None = None
     classes: str = ""
     name_words: frozenset[str] = frozenset()
+    first_block: int = 0
+    n_blocks: int = 0
     n_chars: int = 0
     landmarks: set[str] = field(default_factory=set)
     path: int = 0
     is_furniture: bool = False
-    in_article: bool = False
+    in_story_header: bool = False
+    article: Element | None = None
 
 
 @dataclass(slots=True)
@@ -66,9 +88,10 @@ class Block:
 
 @dataclass
 class Page:
-    """The blocks in page order, and for each tag path its last tag and the path above it. Path 0 is the root."""
+    """Blocks and elements in page order, and for each tag path its last tag and the path above it; 0 is the root."""
 
-    blocks: list[Block] = field(default_factory=list)
+    blocks: list[Block]
+    elements: list[Element]
     path_tags: list[str] = field(default_factory=lambda: [""])
     path_parents: list[int] = field(default_factory=lambda: [0])
 
@@ -81,6 +104,14 @@ class _OpenTag(NamedTuple):
     is_shown: bool
 
 
+def _name_words(attributes: dict[str, str]) -> frozenset[str]:
+    """The words of an element's class, id and role, and its label unless that is a whole phrase."""
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+    if (label := attributes.get("aria-label", "")).isalpha():
+        names += f" {label}"
+    return frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))))
+
+
 class _Reader:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
@@ -105,9 +136,8 @@ class _Reader:
             self._add_text(" ")
         if tag in _VOID or tag in _IMPLIED:
             return
-        # The id of a heading usually repeats its words, and so says nothing about its role.
-        names = "" if tag in HEADINGS else " ".join(values.get(name, "") for name in ("class", "id", "role"))
-        words = frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))))
+        is_highlighted_code = tag in _INLINE and (self._n_open["pre"] or self._n_open["code"])
+        words = frozenset() if tag in _NAMELESS or is_highlighted_code else _name_words(values)
         hides = tag in _NOT_TEXT or "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", ""))
         if tag in _INLINE or tag in _NOT_TEXT or self._is_outside_text():
             element, hides = self._open[-1].element, hides or not words.isdisjoint(_FURNITURE_WORDS)
@@ -115,7 +145,8 @@ class _Reader:
             self._end_block()
             while self._open[-1].element.tag == "p" or self._open[-1].element.tag in _ENDS.get(tag, ()):
                 self._end_tag(self._open[-1].element.tag)
-            element = Element(tag, self._open[-1].element, values.get("class", ""), words, landmarks={tag} & _LANDMARKS)
+            element = Element(tag, self._open[-1].element, values.get("class", ""), words, len(self.blocks))
+            element.landmarks = {tag} & _LANDMARKS
             self.elements.append(element)
         self._open.append(_OpenTag(tag, element, self._open[-1].is_shown and not hides))
         self._n_open[tag] += 1
@@ -143,23 +174,39 @@ class _Reader:
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             element = self._open[-1].element
+            opens_parent = element.tag in HEADINGS and element.parent.first_block == len(self.blocks)
+            if opens_parent and element.tag != "h1" and _COMMENTS_HEADING.fullmatch(text):
+                element.parent.name_words |= {"comments"}
+            element.n_blocks += 1
             element.n_chars += len(text)
             self.blocks.append(Block(element, text, min(self._link_chars, len(text))))
         self._pieces, self._link_chars = [], 0
 
 
-def _is_furniture(element: Element, page_chars: int) -> bool:
+def _is_furniture(element: Element, root: Element) -> bool:
     """Whether an element is marked as furniture, and is not in truth a frame around the article."""
     if element.tag not in _FURNITURE_TAGS and element.name_words.isdisjoint(_FURNITURE_WORDS):
         return False
     holds_articles = element.tag == "aside" or not element.name_words.isdisjoint(_COMMENT_WORDS)
+    if not root.landmarks:
+        may_be_frame = element.tag in ("div", "form") and not holds_articles and element.n_blocks > 2
+        return not (may_be_frame and element.n_chars > _WHOLE_PAGE * root.n_chars)
     landmarks = element.landmarks - {"article"} if holds_articles else element.landmarks
-    return not ("main" in landmarks or landmarks and 2 * element.n_chars > page_chars)
+    return not ("main" in landmarks or landmarks and 2 * element.n_chars > root.n_chars)
+
+
+def _is_story_header(element: Element) -> bool:
+    """Whether an element is the header of the article and not of the site, so that its headings are text."""
+    parent = element.parent
+    if parent.is_furniture or (element.tag != "header" and element.name_words.isdisjoint(_HEADER_WORDS)):
+        return False
+    return parent.article is not None or not _STORY_WORDS.isdisjoint(element.name_words | parent.name_words)
 
 
 def _step(element: Element) -> tuple:
-    """A step of a tag path: a block tag with its names or, if it has none, with whether it holds the headline."""
-    return element.tag, element.classes, element.name_words or "h1" in element.landmarks
+    """A step of a tag path: a block tag with its names. The headline sets an article or unnamed element apart."""
+    has_headline = "h1" in element.landmarks and (element.tag == "article" or not element.name_words)
+    return element.tag, element.classes, element.name_words, has_headline
 
 
 def read_page(html: str) -> Page:
@@ -168,15 +215,17 @@ def read_page(html: str) -> Page:
     reader.read(html)
     root, *elements = reader.elements
     for element in reversed(elements):
+        element.parent.n_blocks += element.n_blocks
         element.parent.n_chars += element.n_chars
         element.parent.landmarks |= element.landmarks
 
-    page, paths = Page(reader.blocks), {}
+    page, paths = Page(reader.blocks, elements), {}
     for element in elements:
         parent = element.parent
-        is_headline = element.tag == "h1" and parent.in_article
-        element.is_furniture = (parent.is_furniture or _is_furniture(element, root.n_chars)) and not is_headline
-        element.in_article = parent.in_article or (element.tag in ("article", "main") and not element.is_furniture)
+        element.in_story_header = _is_story_header(element) or (parent.in_story_header and element.tag != "nav")
+        is_headline = element.tag in HEADINGS and element.in_story_header
+        element.is_furniture = (parent.is_furniture or _is_furniture(element, root)) and not is_headline
+        element.article = element if element.tag in ("article", "main") and not element.is_furniture else parent.article
         element.path = paths.setdefault((parent.path, _step(element)), len(page.path_tags))
         if element.path == len(page.path_tags):
             page.path_tags.append(element.tag)

@@ -9,8 +9,8 @@ that the headings, lists and quotations between the paragraphs pass the threshol
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import decoded, text_portions
 from orderloom.llm.frames import with_fields
-from orderloom.llm.html_blocks import HEADINGS, Block, Page, read_page
+from orderloom.llm.html_blocks import HEADINGS, Block, Element, Page, read_page
 
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
 # A path with more of its text in links is a list of links.
@@ -32,6 +32,9 @@ _STEP_OUTWARD = 0.2
 _CONTAINERS = frozenset("article div main section td".split())
 # These only give a text its form, so smoothing passes through them without loss.
 _STRUCTURE = frozenset("blockquote dd dl figure li ol section table tbody thead tr ul".split())
+# The elements that a comment or teaser comes in, and the line that opens it: a few words that are no sentence.
+_ENTRIES = frozenset("article div li section".split())
+_BYLINE = re.compile(r"(?=.{0,59}[^\W\d]).{0,59}[^.!?。！？]")
 
 
 def _fused_ratio(blocks: list[Block]) -> float:
@@ -45,23 +48,61 @@ def _is_link_list(blocks: list[Block]) -> bool:
     return sum(block.link_chars for block in blocks) > _MAX_LINK_SHARE * sum(len(block.text) for block in blocks)
 
 
+def _is_entry(page: Page, element: Element) -> bool:
+    """Whether an element looks like a comment or teaser: a text under a byline or under a linked heading."""
+    if element.tag not in _ENTRIES or element.n_blocks < 2 or "h1" in element.landmarks:
+        return False
+    opening = page.blocks[element.first_block]
+    if opening.element.tag in HEADINGS:
+        return _is_link_list([opening])
+    return 2 * len(opening.text) < element.n_chars and _BYLINE.fullmatch(opening.text) is not None
+
+
+def _thread_lengths(page: Page) -> list[int]:
+    """For each path, among how many entries of a thread its text is divided; 1 outside of threads."""
+    filled = [element for element in page.elements if element.n_blocks]
+    mixed = {element.path for element in filled if not _is_entry(page, element)}
+    n_entries = Counter(element.path for element in filled if element.path not in mixed)
+    lengths = [1]
+    for path, parent in enumerate(page.path_parents[1:], 1):
+        lengths.append(max(lengths[parent], n_entries[path]))
+    return lengths
+
+
+def _with_descendants(page: Page, paths: Iterable[int]) -> set[int]:
+    found = set(paths)
+    for path, parent in enumerate(page.path_parents):
+        if parent in found:
+            found.add(path)
+    return found
+
+
+def _article_paths(page: Page, blocks: list[Block]) -> set[int]:
+    """The paths in the first marked article that has a headline and a body; failing that, in all marked ones."""
+    marked = [block.element for block in blocks if block.element.article]
+    titled = [element for element in marked if element.tag == "h1" and element.article.n_blocks > 1]
+    return _with_descendants(page, (element.article.path for element in titled[:1] or marked))
+
+
 def _path_scores(page: Page, blocks: list[Block]) -> dict[int, float]:
-    """The fused ratio of each path that is not a list of links, weighted by where on the page it is."""
+    """The fused ratio of each path that is not a list of links, weighted by where on the page it is.
+
+    The entries of a thread are separate texts, so they divide their path's score among them.
+    """
     by_path: dict[int, list[Block]] = defaultdict(list)
     for block in blocks:
         by_path[block.element.path].append(block)
     by_path = {path: own for path, own in by_path.items() if not _is_link_list(own)}
 
-    beside_headline = {block.element.parent.path for block in blocks if block.element.tag == "h1"}
-    for path, parent in enumerate(page.path_parents):
-        if parent in beside_headline:
-            beside_headline.add(path)
-    in_article = {path for path, own in by_path.items() if own[0].element.in_article} or by_path.keys()
+    headlines = (block.element for block in blocks if block.element.tag == "h1")
+    beside_headline = _with_descendants(page, (headline.parent.path for headline in headlines))
+    in_article = _article_paths(page, blocks) & by_path.keys() or by_path.keys()
+    thread_lengths = _thread_lengths(page)
 
     def weight(path: int) -> float:
         return (1 if path in in_article else _OUTSIDE_ARTICLE) * (_BESIDE_HEADLINE if path in beside_headline else 1)
 
-    return {path: _fused_ratio(own) * weight(path) for path, own in by_path.items()}
+    return {path: _fused_ratio(own) * weight(path) / thread_lengths[path] for path, own in by_path.items()}
 
 
 def _containers(page: Page) -> set[int]:

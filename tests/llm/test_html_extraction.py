@@ -12,6 +12,8 @@ FIRST, SECOND, CHATTER = prose(1, 70), prose(2, 50), prose(3, 400)
 STORY = f"<p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
 BLOCKS = ["Headline", FIRST, "Short.", SECOND]
 LINKS = "".join(f'<li><a href="/{n}">Section {n}, and more.</a>' for n in range(40))
+THREAD = "".join(f'<div class="x"><div class="u">Reader {n}</div><p>{prose(50 + n, 70)}</p></div>' for n in range(12))
+TEASERS = "".join(f'<article class="post"><h3><a href="/">More</a></h3><p>{prose(n)}</p></article>' for n in range(12))
 
 DESIGNS = {
     "semantic tags": f"""
@@ -41,6 +43,18 @@ DESIGNS = {
         <div class="ad-slot"><p>{CHATTER}</p></div><p hidden>Unseen.</p>
         <div class="part"><p>{SECOND}<span style="display: none">unseen</span></p></div></div>""",
     "unclosed tags": f"<article><h1>Headline</h1><p><b>{FIRST}<br><p>Short.</i></div><p>{SECOND}",
+    "a long unnamed thread": f'<div class="a"><h1>Headline</h1>{STORY}</div><div class="b">{THREAD}</div>',
+    "a thread under its heading": f"<article><h1>Headline</h1>{STORY}<section><h2>12 Comments</h2>{THREAD}</section>",
+    "chatter beside the article": f"<main><article><h1>Headline</h1>{STORY}</article><div><p>{CHATTER}</p></div>",
+    "teasers marked like the article": f'<article class="post"><h1>Headline</h1>{STORY}</article>{TEASERS}',
+    "names in other languages": f"""
+        <div><h1>Headline</h1>{STORY}<div class="werbung">Kaufen!</div><div id="commentaires">{CHATTER}</div></div>""",
+    "a labelled advert": f'<article><h1>Headline</h1>{STORY}<div aria-label="Advertisement">Buy.</div></article>',
+    "a header for site and post": f"""
+        <header><h1>Site</h1></header><div class="post"><header><h1>Headline</h1></header><div>{STORY}</div></div>""",
+    "a lesser headline": f"<header><h1>Site</h1></header><article><header><h2>Headline</h2></header>{STORY}</article>",
+    "a titled aside": f"<article><h1>Headline</h1><aside><h1>See also</h1><p>This.</p></aside>{STORY}</article>",
+    "a frame without landmarks": f'<form><div><h2>Headline</h2>{STORY}</div><div id="sidebar">Hello.</div></form>',
 }
 
 
@@ -75,6 +89,23 @@ def test_pictures_and_controls_inside_a_paragraph_do_not_break_it():
     assert main_blocks(page) == ["One two three."]
 
 
+def test_code_comments_and_table_headers_are_text():
+    code = '<pre><code>x <span class="hljs-comment"># one</span></code></pre>'
+    page = f'<article><p>{FIRST}</p>{code}<table><tr class="header"><th>Year<tr><td>2020</table></article>'
+    assert main_blocks(page) == [FIRST, "x # one", "Year", "2020"]
+
+
+def test_repeated_entries_stay_where_they_are_the_article():
+    entries = [text for n in range(12) for text in (f"Reader {n}", prose(50 + n, 70))]
+    assert main_blocks(f"<nav>Home</nav><div>{THREAD}</div>") == entries
+    assert main_blocks(f"<div><h1>Headline</h1>{STORY}{THREAD}</div>") == BLOCKS + entries
+
+
+def test_an_empty_article_is_not_replaced_by_its_surroundings():
+    assert main_blocks(f'<article></article><div class="sidebar">{STORY}</div>') == []
+    assert main_blocks(f'<div id="comments">{THREAD}</div>') == []
+
+
 def test_equally_good_paths_are_all_kept():
     assert main_blocks('<div class="a"><p>One, two.</p></div><div class="b"><p>Two, one.</p></div>') == [
         "One, two.",
