@@ -1,4 +1,8 @@
-"""Identify languages with multinomial naive Bayes over hashed character n-grams."""
+"""Identify languages with multinomial naive Bayes over hashed character n-grams.
+
+The learned languages compete with one more class, under which all features are equally likely. It takes the
+posterior of a text in a script that none of them uses, which would otherwise go to the least unlike language.
+"""
 
 from __future__ import annotations
 
@@ -27,6 +31,8 @@ _N_FEATURES = 1 << FEATURE_BITS
 _MULTIPLIER = np.uint32(2654435761)
 _LETTERS_AND_MARKS = "LM"
 _PORTION_BYTES = SLICE_BYTES // MAX_ORDER
+# The prior odds that a text is in none of the learned languages.
+_UNKNOWN_ODDS = 0.01
 
 
 @dataclass(frozen=True)
@@ -99,7 +105,9 @@ def _predict(texts: pa.Array, model: LanguageModel, folding: np.ndarray) -> pa.S
     evidence = np.array([np.add.reduceat(logs[features] * counts, row_starts) for logs in model.log_likelihoods])
     # Each order of n-grams tells the same text again, which must not multiply the confidence.
     scores = evidence / MAX_ORDER + model.log_priors[:, None]
-    posteriors = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
+    unknown = np.log(_UNKNOWN_ODDS) - np.log(_N_FEATURES) * np.add.reduceat(counts, row_starts) / MAX_ORDER
+    odds = np.exp(np.vstack([scores, unknown]) - np.maximum(scores.max(axis=0), unknown))
+    posteriors = odds[:-1].max(axis=0) / odds.sum(axis=0)
     has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
     languages = pc.if_else(has_letter, pa.array(model.languages).take(scores.argmax(axis=0)), UNDETERMINED)
     return pa.StructArray.from_arrays([languages, pc.if_else(has_letter, posteriors, 0.0)], ["lang_pred", "score"])
@@ -123,8 +131,9 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its posterior ``score``, from the whole ``text`` and nothing else.
 
-    A text that is null or has no letter gets ``und`` and 0, as do all under a model without languages. A tie
-    goes to the language that sorts first. Every row is kept, and columns with those two names are replaced.
+    A text that is null or has no letter gets ``und`` and 0, as do all under a model without languages. One in
+    an unknown script gets the nearest language and a score near 0. A tie goes to the language that sorts first.
+    Every row is kept, and columns with those two names are replaced.
     """
     return with_fields(docs, _prediction(docs.sparkSession, model))
 

@@ -39,6 +39,15 @@ def test_odd_rows(spark, model):
     assert [score for *_, score in found] == pytest.approx([0, 0, 0, 1, 1, 1, 1], abs=0.01)
 
 
+def test_unknown_scripts_are_rejected_but_a_quotation_in_one_is_not(spark, model):
+    foreign = ["Это текст на другом языке.", "这是另一种语言的文本。", "هذا نص بلغة أخرى " * 5000]
+    docs = table(spark, [(n, text, None) for n, text in enumerate([*foreign, f"{prose(1)} {foreign[0]}"])], LABELLED)
+    assert [score for _, score in values(identify_languages(docs, model), "doc_id", "score")] == pytest.approx(
+        [0, 0, 0, 1], abs=0.001
+    )
+    assert values(keep_identified(docs, model), "doc_id", "lang") == [(3, "en")]
+
+
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
     docs = table(spark, [(1, "same text", "nb"), (2, "same text", "da")], LABELLED)
     twins = fit_language_model(docs)
