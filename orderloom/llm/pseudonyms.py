@@ -7,6 +7,7 @@ length. No table of the values is built, and nothing is shuffled.
 
 from __future__ import annotations
 
+import calendar
 import hashlib
 from collections.abc import Callable
 from datetime import date
@@ -26,12 +27,19 @@ _DAY_RADICES = 17, 4297
 
 _SYMBOL = "[0-9A-Za-z]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_HEX = "[0-9A-Fa-f]"
+_IPV6_GROUP = f"{_HEX}{{1,4}}"
+# The first group of a global or local address, which tells a shortened one from code like ``add::dec``.
+_IPV6_START = f"(?i:[23]{_HEX}{{3}}|f[cd]{_HEX}{{2}}|fe80)"
+_US_PHONE = r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
+# What stands before a phone number whose grouping alone does not give it away.
+_PHONE_LABEL = r"(?i:t[eé]l|tel[eé]fono?|t[eé]l[eé]phone|phone|mobile|fax)\.?:? ?"
 _ISO_DATE = r"(\d{4})-(\d\d)-(\d\d)"
 # What stands before a credential: the name of a setting, or the fixed start of a kind of access key.
 _SECRET_LABEL = r"""(?i:\w{0,30}?(?:password|passwd|secret|token|api_?key))(?: ?= ?["']?|["']?: ?["'])"""
 _KEY_PREFIX = r"(?:A[KS]IA(?=[0-9A-Z]{16}\b)|gh[pousr]_|sk_live_|xox[bp]-)"
 # Every value has one of these, and most texts have none.
-_TELLTALE = r"""[0-9@=_"']|A[KS]IA|xox"""
+_TELLTALE = r"""[0-9@=_:"']|A[KS]IA|xox"""
 
 
 def _rewrite(text: Column, pattern: str, replacements: Column) -> Column:
@@ -44,24 +52,24 @@ def _symbols(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_SYMBOL), 0)
 
 
-def _scramble(text: Column, key: Column) -> Column:
-    """Permute the digits among digits and the letters A-Z among letters. Case and other characters stay."""
+def _scramble(text: Column, key: Column, n_letters: int = 26) -> Column:
+    """Permute digits among digits, and letters among the first ``n_letters``. Case and other characters stay."""
 
     def origin(code: Column) -> Column:
         return F.when(code >= ord("a"), ord("a")).when(code >= ord("A"), ord("A")).otherwise(ord("0"))
 
     def permuted(codes: Column) -> Column:
-        radices = F.transform(codes, lambda code: F.when(code >= ord("A"), 26).otherwise(10))
+        radices = F.transform(codes, lambda code: F.when(code >= ord("A"), n_letters).otherwise(10))
         digits = permute(F.transform(codes, lambda code: code - origin(code)), radices, key)
         return F.zip_with(codes, digits, lambda code, digit: F.char(origin(code) + digit))
 
     return _rewrite(text, _SYMBOL, let(F.transform(_symbols(text), F.ascii), permuted))
 
 
-def _scramble_between(value: Column, key: Column, head: str = "", tail: str = "") -> Column:
+def _scramble_between(value: Column, key: Column, head: str = "", tail: str = "", n_letters: int = 26) -> Column:
     """Scramble all but the start and the end that two patterns match."""
     kept_head, middle, kept_tail = (F.regexp_extract(value, f"^({head})(.*?)({tail})$", part) for part in (1, 2, 3))
-    return F.concat(kept_head, _scramble(middle, key), kept_tail)
+    return F.concat(kept_head, _scramble(middle, key, n_letters), kept_tail)
 
 
 def _luhn_remainder(number: Column) -> Column:
@@ -129,6 +137,34 @@ def _date(value: Column, key: Column, to_iso: str, from_iso: str) -> Column:
     return F.when(day.between(FIRST_DAY, LAST_DAY), F.regexp_replace(new_day.cast("string"), _ISO_DATE, from_iso))
 
 
+def _unpadded_date(value: Column, key: Column, day_first: bool) -> Column:
+    """Day and month keep their numbers of digits. After the 28th, which not every month has, only the year changes."""
+    first, second, year = (F.split(value, "[./]")[part].cast("int") for part in range(3))
+    starts_with_day = value.contains(".") | F.lit(day_first)
+    day, month = F.when(starts_with_day, first).otherwise(second), F.when(starts_with_day, second).otherwise(first)
+
+    def span(least: Column | int, count: int, step: int = 1) -> Column:
+        return record(least=F.lit(least), radix=F.lit(count), step=F.lit(step))
+
+    def peers(number: Column, greatest: int) -> Column:
+        return F.when(day > 28, span(number, 1)).when(number < 10, span(1, 9)).otherwise(span(10, greatest - 9))
+
+    def permuted(spans: Column) -> Column:
+        digits = F.zip_with(F.array(day, year, month), spans, lambda number, own: (number - own.least) / own.step)
+        return F.zip_with(permute(digits, spans.radix, key), spans, lambda digit, own: own.least + digit * own.step)
+
+    def written(new: Column) -> Column:
+        ordered = F.when(starts_with_day, F.array(new[0], new[2], new[1])).otherwise(F.array(new[2], new[0], new[1]))
+        return _rewrite(value, r"\d+", ordered.cast("array<string>"))
+
+    years = range(FIRST_DAY.year, LAST_DAY.year + 1)
+    leap_years = list(filter(calendar.isleap, years))
+    own_years = F.when((month == 2) & (day == 29), span(leap_years[0], len(leap_years), 4))
+    spans = F.array(peers(day, 28), own_years.otherwise(span(years[0], len(years))), peers(month, 12))
+    is_valid = F.concat_ws("-", year, month, day).try_cast("date").between(FIRST_DAY, LAST_DAY)
+    return F.when(is_valid, let(let(spans, permuted), written))
+
+
 class _Format(NamedTuple):
     """``pseudonym`` takes a value that has the pattern, and a key. It gives null if the value is not valid."""
 
@@ -154,16 +190,29 @@ def _formats(day_first: bool) -> list[_Format]:
         _Format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)", _iban),
         _Format(
             "phone",
-            r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+1(?:[ ()-]{0,2}\d){10}"
-            r"|\+[2-9](?:[ ()-]{0,2}\d){7,14}(?!\.\d)",
-            partial(_scramble_between, head=r"\+[17]|\+\d\d|"),
+            rf"(?:\+1[ .-]?)?{_US_PHONE}|\+1(?:[ ()-]{{0,2}}\d){{10}}|\+[2-9](?:[ ()-]{{0,2}}\d){{7,14}}(?!\.\d)"
+            rf"|\+[2-9]\d(?:\.\d{{1,4}}){{3,5}}"
+            rf"|{_PHONE_LABEL}(?!(?:1[ .-])?{_US_PHONE})\(?\d(?:[ ()./-]{{0,2}}\d){{6,12}}",
+            partial(_scramble_between, head=rf"\+[17]|\+\d\d|{_PHONE_LABEL}|"),
         ),
         _Format("card", r"(?<!\d\.)\d{13,19}|(?!19|20)\d{4}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})", _card),
         _Format("ssn", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _social_security_number),
         _Format("ip", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ip_address),
+        _Format(
+            "ip",
+            rf"{_IPV6_GROUP}(?::{_IPV6_GROUP}){{7}}|{_IPV6_START}(?::{_IPV6_GROUP}){{0,5}}:(?::{_IPV6_GROUP}){{1,6}}",
+            partial(_scramble_between, head=_IPV6_GROUP, n_letters=6),
+        ),
+        _Format("mac", rf"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}", partial(_scramble, n_letters=6)),
         _Format("date", _ISO_DATE, partial(_date, to_iso="$1-$2-$3", from_iso="$1-$2-$3")),
         _Format("date", r"\d\d\.\d\d\.\d{4}", partial(_date, to_iso="$3-$2-$1", from_iso="$3.$2.$1")),
         _Format("date", r"\d\d/\d\d/\d{4}", partial(_date, to_iso=slashed[0], from_iso=slashed[1])),
+        _Format("date", r"\d{4}/\d\d/\d\d", partial(_date, to_iso="$1-$2-$3", from_iso="$1/$2/$3")),
+        _Format(
+            "date",
+            r"(?<!\d[./])[1-9]\d?(?:/[1-9]\d?/|\.[1-9]\d?\.)\d{4}(?!\.\d)",
+            partial(_unpadded_date, day_first=day_first),
+        ),
     ]
 
 
@@ -209,10 +258,11 @@ def pseudonymized_text(text: Column, key: str, day_first: bool = False) -> Colum
 def pseudonymize(docs: DataFrame, key: str, day_first: bool = False) -> DataFrame:
     """Replace the personal data in ``text``, and add their number ``n_pseudonyms`` and their ``pii_kinds``.
 
-    Covered are card numbers (Luhn), IBANs (modulo 97), US social security numbers, IPv4 addresses, dates from
-    1900 to 2099, phone numbers, e-mail addresses and credentials. A pseudonym passes the same check as its
-    value, and a value that fails its check is left alone. A card's first digit, a country code and a top-level
-    domain stay. ``day_first`` says how to read 01/02/2003.
+    Covered are card numbers (Luhn), IBANs (modulo 97), US social security numbers, IP and MAC addresses, dates
+    from 1900 to 2099, phone numbers, e-mail addresses and credentials. A pseudonym passes the same check as its
+    value, and a value that fails its check is left alone. A card's first digit, a country code, a top-level
+    domain and the first group of an IPv6 address stay. ``day_first`` says how to read 01/02/2003. A date without
+    padding, like 1/2/2003, must keep its length, and so is linked only with other unpadded spellings.
 
     Whoever has ``key``, or can read the query plan, can undo the pseudonyms.
 
