@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.sources import files
+from orderloom.sources import files, scratch
 
 PERIOD = "bonus_period"
 
@@ -66,11 +66,13 @@ def refresh_periods(fresh: DataFrame, path: str) -> set[date | None]:
     """Make the table at ``path`` equal to ``fresh`` and return the periods that had to be replaced.
 
     The files of all other periods stay untouched. What to replace is found by comparison, so running this
-    again completes a refresh that was interrupted.
+    again completes a refresh that was interrupted. ``fresh`` is computed once, so the rows that are written are
+    those that were compared.
     """
-    changed = _changed_periods(read_periods(fresh, path), fresh)
-    if any(changed.values()):
-        write_periods(fresh.where(in_periods(set(changed))), path, keep_other_periods=True)
+    with scratch.working_table(fresh, "fresh") as rows:
+        changed = _changed_periods(read_periods(rows, path), rows)
+        if any(changed.values()):
+            write_periods(rows.where(in_periods(set(changed))), path, keep_other_periods=True)
     for period in (period for period, has_rows in changed.items() if not has_rows):
         no_rows = fresh.drop(PERIOD).limit(0)
         no_rows.write.mode("overwrite").parquet(f"{path}/{PERIOD}={period or _NULL_PARTITION}")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, f"{new_folder(rows.sparkSession, purpose)}/rows")
 
 
+@contextmanager
+def working_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table is removed at the end of the block."""
+    folder = new_folder(rows.sparkSession, purpose)
+    try:
+        yield write_table(rows, f"{folder}/rows")
+    finally:
+        files.remove_if_own(rows.sparkSession, folder)
+
+
 class Passes:
     """The working table of a loop, in which each pass reads only the one before it."""
 

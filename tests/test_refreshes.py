@@ -1,6 +1,7 @@
 """Stored tables that are brought up to date without a full rebuild."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.plans.incremental_orders import IncrementalOrders
 from orderloom.plans.period_refresh import read_periods, refresh_periods
 from orderloom.sources.raw import RawTables
+from orderloom.sources.scratch import CHECKPOINT_SETTING
 from orderloom.sources.tables import DELETED, KeyedTable, TotalsTable
 from orderloom.storefront.orders import summarize
 from tests.support.awkward import awkward_tables
@@ -85,6 +87,20 @@ def test_only_changed_periods_are_replaced(spark, tmp_path):
     assert january and file_times(f"{path}/bonus_period={JANUARY}") == january
 
 
+def test_a_period_refresh_computes_its_rows_once_and_leaves_no_working_table(spark, tmp_path):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(number):
+        n_computed.add(1)
+        return number
+
+    fresh = spark.range(5, numPartitions=1).select(F.lit(JANUARY).alias("bonus_period"), counted("id").alias("cents"))
+    assert refresh_periods(fresh, str(tmp_path / "refunds")) == {JANUARY}
+    assert n_computed.value == 5
+    assert not list(Path(spark.conf.get(CHECKPOINT_SETTING)).glob("orderloom-fresh-*"))
+
+
 def test_keyed_table_inserts_updates_deletes_and_compacts(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
 
