@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from orderloom.network.matching import propose_members
 from orderloom.network.queries import member_fuzzy_matching
 from orderloom.plans.views import Views
-from tests.support.comparison import values
+from tests.support.comparison import physical_plan, values
 
 
 def customer(customer_id, name, email=None, street=None, phone=None):
@@ -54,6 +54,17 @@ def test_proposals_need_a_similar_name_and_something_more(spark, sources):
     assert values(proposals, "customer_id", "member_id") == [(row["id"], member) for row, member in expected]
 
 
+def test_clues_are_not_broadcast_however_small_their_files_look(spark, sources):
+    source_dir = sources(
+        legacy_members=[{"member_id": 1, "member_name": "Tam Varnholt", "email_address": "tam@old.test"}],
+        store_customers=[customer(11, "Tam Varnholt", "tam@new.test")],
+    )
+    proposals = member_fuzzy_matching(spark, source_dir)
+    assert "Broadcast" not in physical_plan(proposals)
+    assert [(row.customer_id, row.member_id) for row in proposals.collect()] == [(11, 1)]
+    assert "Broadcast" not in physical_plan(proposals)
+
+
 def test_hidden_member_ids_are_recovered_and_strangers_left_alone(spark, large_sample_dir):
     views = Views.read(spark, large_sample_dir)
     known = views.members.join(views.legacy_members, "member_id", "left_semi")
