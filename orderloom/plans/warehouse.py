@@ -10,6 +10,7 @@ from orderloom.concurrency import run_each
 from orderloom.plans.period_refresh import PERIOD, write_periods
 from orderloom.plans.storage import MARTS, Build, BuildOptions, StoredMarts
 from orderloom.plans.views import Views
+from orderloom.session import wide_rows
 from orderloom.sources import scratch
 from orderloom.sources.raw import SourceError
 from orderloom.sources.versions import Version
@@ -70,8 +71,9 @@ class Warehouse(StoredMarts):
                 table.publish(version)
             views.use_stored(mart, table.read(version))
 
-        for layer in _LAYERS:
-            run_each(self.spark, finish, [mart for mart in layer if mart in marts or mart in reused])
+        with wide_rows(self.spark):
+            for layer in _LAYERS:
+                run_each(self.spark, finish, [mart for mart in layer if mart in marts or mart in reused])
         return set(reused)
 
     def store(self, rows: DataFrame, folder: str) -> None:

@@ -16,8 +16,9 @@ from orderloom.operators import joins
 from orderloom.operators.frames import union_all
 from orderloom.operators.groups import MAX_GROUP_ROWS_SETTING, GroupSizes, Over
 from orderloom.plans.views import Views
+from orderloom.plans.warehouse import Warehouse
 from orderloom.reports.queries import party_sales, product_net_sales, subscription_streaks
-from orderloom.session import session_settings
+from orderloom.session import session_settings, wide_rows
 from orderloom.sources import scratch
 from orderloom.sources.raw import RawTables
 from orderloom.storefront.loyalty_boxes import box_links
@@ -113,6 +114,28 @@ def test_lookup_leaves_the_session_alone(spark):
     assert session.conf.getAll == before
 
 
+def test_a_build_does_not_fuse_the_code_for_all_order_columns(spark, empty_dir, tmp_path):
+    plans = []
+
+    class Watched(Warehouse):
+        def store(self, rows, folder):
+            plans.append(physical_plan(rows))
+            super().store(rows, folder)
+
+    Watched(spark, empty_dir, str(tmp_path)).build(["orders", "processed_orders"])
+    assert "FileScan" in plans[-1] and "*(1)" not in plans[-1]
+
+
+def test_overlapping_builds_keep_their_settings_until_the_last_has_ended(spark):
+    before, first, second = spark.conf.getAll, wide_rows(spark), wide_rows(spark)
+    first.__enter__()
+    during = spark.conf.getAll
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.getAll == during != before
+    assert spark.conf.getAll == before
+
+
 def test_a_loop_keeps_only_its_latest_pass(spark):
     passes = scratch.Passes("test")
     first = passes.store(spark.range(3))
