@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.operators.groups import TASK_ROWS_SETTING
 from orderloom.plans.views import OFFERED_VIEWS, Views
@@ -37,6 +38,18 @@ def assert_dealt_by_line_count(rows, systems=1):
     assert len(counts) == systems and all(int(count) >= LINES / TASK_ROWS for count in counts)
 
 
+def assert_small_parts(sizes, total=LINES):
+    assert sum(sizes) == total and max(sizes) < 2 * TASK_ROWS
+
+
+def rows_per_task(rows):
+    return [row[1] for row in rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*"))).collect()]
+
+
 @pytest.mark.parametrize("name", ["legacy_kit_allocation", "legacy_line_refunds", "storefront_line_refunds"])
 def test_offered_views_are_priced_in_small_tasks(spark, source_dir, name):
     assert_dealt_by_line_count(OFFERED_VIEWS[name](Views.read(spark, source_dir)))
+
+
+def test_no_task_prices_many_storefront_lines(spark, source_dir):
+    assert_small_parts(rows_per_task(Views.read(spark, source_dir).storefront_sold_lines))
