@@ -106,6 +106,10 @@ def test_lines_are_priced_once(spark, sample_dir, job, table, n_scans, most_shuf
     assert len(beyond_the_catalog) <= most_shuffles and not any("bundle" in keys for keys in beyond_the_catalog)
 
 
+def test_the_sum_of_a_kit_needs_no_sort_of_its_own(spark, empty_dir):
+    assert physical_plan(legacy_lines_conformed(spark, empty_dir)).count("Sort [order_id") == 3
+
+
 def test_lookup_leaves_the_session_alone(spark):
     session = spark.newSession()
     session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
