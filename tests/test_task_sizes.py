@@ -53,3 +53,7 @@ def test_offered_views_are_priced_in_small_tasks(spark, source_dir, name):
 
 def test_no_task_prices_many_storefront_lines(spark, source_dir):
     assert_small_parts(rows_per_task(Views.read(spark, source_dir).storefront_sold_lines))
+
+
+def test_no_task_prices_many_legacy_lines(spark, source_dir):
+    assert_small_parts(rows_per_task(Views.read(spark, source_dir).legacy_sold_lines))
