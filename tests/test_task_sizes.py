@@ -1,12 +1,16 @@
 """Pricing gives a task a set number of order lines, however many there are and however well they compress."""
 
 import re
+from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from orderloom.operators.groups import TASK_ROWS_SETTING
 from orderloom.plans.views import OFFERED_VIEWS, Views
+from orderloom.plans.warehouse import Warehouse
 from orderloom.session import session_settings
 from tests.support.comparison import physical_plan
 from tests.support.rows import write_sources
@@ -46,6 +50,11 @@ def rows_per_task(rows):
     return [row[1] for row in rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*"))).collect()]
 
 
+def rows_per_file_and_system(folder):
+    files = (pq.read_table(path, columns=["source"]) for path in Path(folder).rglob("part-*.parquet"))
+    return [count for rows in files for count in Counter(rows["source"].to_pylist()).values()]
+
+
 @pytest.mark.parametrize("name", ["legacy_kit_allocation", "legacy_line_refunds", "storefront_line_refunds"])
 def test_offered_views_are_priced_in_small_tasks(spark, source_dir, name):
     assert_dealt_by_line_count(OFFERED_VIEWS[name](Views.read(spark, source_dir)))
@@ -57,3 +66,8 @@ def test_no_task_prices_many_storefront_lines(spark, source_dir):
 
 def test_no_task_prices_many_legacy_lines(spark, source_dir):
     assert_small_parts(rows_per_task(Views.read(spark, source_dir).legacy_sold_lines))
+
+
+def test_a_build_writes_order_lines_from_small_tasks(spark, source_dir, tmp_path):
+    Warehouse(spark, source_dir, str(tmp_path)).build(["order_lines"])
+    assert_small_parts(rows_per_file_and_system(tmp_path), total=2 * LINES)
