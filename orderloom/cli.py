@@ -145,6 +145,7 @@ def _parser() -> ArgumentParser:
     build.add_argument("--loaded-orders", help="target of load-documents, to read in place of store_orders")
     build.add_argument("--resume", action="store_true", help="continue a stopped build")
     build.add_argument("--by-period", action="store_true", help="divide orders and refunds by bonus period")
+    build.add_argument("--synced-before", help="only rows that arrived before this ISO date or time")
     build.add_argument("--register", action="store_true", help="also offer the marts in Spark's catalog")
     sql = command("sql", _sql, built)
     sql.add_argument("statement")

@@ -6,6 +6,7 @@ import logging
 from collections import ChainMap
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, replace
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from orderloom.plans.views import GENERATIONS, OFFERED_VIEWS, Views
 from orderloom.sources import files
 from orderloom.sources.flat import FlatTables
 from orderloom.sources.order_documents import read_loaded_orders
-from orderloom.sources.raw import RawTables, SourceError
+from orderloom.sources.raw import RawTables, SourceError, arrived_between
 from orderloom.sources.versions import Version, VersionedTable
 from orderloom.systems import ORDER_KEY
 
@@ -55,7 +56,8 @@ class BuildOptions:
     ``flat_sources`` says that lists come as child tables (see ``sources.flat``). ``loaded_orders`` is a target of
     ``load_documents`` that stands in for ``store_orders``. For ``ignore_null_references`` see
     ``migration.without_copies``. ``by_period`` divides the marts that have a bonus period by it, which costs a
-    shuffle but lets readers skip months.
+    shuffle but lets readers skip months. With ``synced_before``, an ISO date or time, the build sees the sources
+    as they were then: only the rows that had arrived.
     """
 
     source_dir: str
@@ -63,6 +65,7 @@ class BuildOptions:
     loaded_orders: str | None = None
     ignore_null_references: bool = False
     by_period: bool = False
+    synced_before: str | None = None
 
     def views(self, spark: SparkSession, generation: str, validate: bool = False) -> Views:
         """New views over the files that the sources have now; with ``validate``, only if nothing is missing."""
@@ -70,7 +73,10 @@ class BuildOptions:
         if validate:
             raw.validate(but="store_orders" if self.loaded_orders else None)
         loaded = {"store_orders": read_loaded_orders(spark, self.loaded_orders)} if self.loaded_orders else {}
-        return GENERATIONS[generation](ChainMap(loaded, raw), self.ignore_null_references)
+        tables = ChainMap(loaded, raw)
+        if self.synced_before:
+            tables = arrived_between(tables, raw, None, datetime.fromisoformat(self.synced_before))
+        return GENERATIONS[generation](tables, self.ignore_null_references)
 
 
 class Build(NamedTuple):

@@ -203,3 +203,17 @@ def test_a_missing_column_stops_the_build_before_any_write(spark, sources, tmp_p
 def test_every_missing_table_is_named(spark, tmp_path):
     with pytest.raises(SourceError, match="legacy_orders is missing.*store_price_rules is missing"):
         Warehouse(spark, str(tmp_path), str(tmp_path / "target")).build()
+
+
+def rules_arriving(**times):
+    return [
+        {"id": n, "discount_codes": [{"code": code}], "synced_at": time} for n, (code, time) in enumerate(times.items())
+    ]
+
+
+def test_a_build_of_an_earlier_day_reads_the_sources_in_place(spark, sources, tmp_path):
+    source_dir = sources(store_price_rules=rules_arriving(EARLY="2023-03-31T23:59:59", LATE="2023-04-01"))
+    warehouse = Warehouse(spark, source_dir, str(tmp_path / "target"), synced_before="2023-04-01")
+    warehouse.build(["discount_info"])
+    assert values(warehouse.read("discount_info"), "discount_code") == ["EARLY"]
+    assert warehouse.latest_build().options == warehouse.options
