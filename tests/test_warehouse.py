@@ -217,3 +217,13 @@ def test_a_build_of_an_earlier_day_reads_the_sources_in_place(spark, sources, tm
     warehouse.build(["discount_info"])
     assert values(warehouse.read("discount_info"), "discount_code") == ["EARLY"]
     assert warehouse.latest_build().options == warehouse.options
+
+
+def test_a_rebuild_brings_a_build_of_an_earlier_day_up_to_date(spark, sources, tmp_path):
+    source_dir = sources(store_price_rules=rules_arriving(EARLY="2024-06-30", LATE="2024-07-02"))
+    earlier = Warehouse(spark, source_dir, str(tmp_path / "target"), synced_before="2024-07-01")
+    earlier.build(["discount_info"])
+    held = earlier.read("discount_info")
+    Warehouse(spark, source_dir, str(tmp_path / "target")).build(["discount_info"])
+    assert values(held, "discount_code") == ["EARLY"]
+    assert values(earlier.read("discount_info"), "discount_code") == ["EARLY", "LATE"]
