@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.operators.groups import TASK_ROWS_SETTING
-from orderloom.plans.views import OFFERED_VIEWS, Views
+from orderloom.plans.views import OFFERED_VIEWS, V1Views, Views
 from orderloom.plans.warehouse import Warehouse
 from orderloom.session import session_settings
 from tests.support.comparison import physical_plan
@@ -71,3 +71,7 @@ def test_no_task_prices_many_legacy_lines(spark, source_dir):
 def test_a_build_writes_order_lines_from_small_tasks(spark, source_dir, tmp_path):
     Warehouse(spark, source_dir, str(tmp_path)).build(["order_lines"])
     assert_small_parts(rows_per_file_and_system(tmp_path), total=2 * LINES)
+
+
+def test_earlier_order_lines_are_priced_in_small_tasks(spark, source_dir):
+    assert_dealt_by_line_count(V1Views.read(spark, source_dir).order_lines, systems=2)
