@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.groups import TASK_ROWS_SETTING
 from orderloom.plans.views import OFFERED_VIEWS, V1Views, Views
 from orderloom.plans.warehouse import Warehouse
+from orderloom.reports.queries import bundle_sales_by_type
 from orderloom.session import session_settings
 from tests.support.comparison import physical_plan
 from tests.support.rows import write_sources
@@ -75,3 +76,7 @@ def test_a_build_writes_order_lines_from_small_tasks(spark, source_dir, tmp_path
 
 def test_earlier_order_lines_are_priced_in_small_tasks(spark, source_dir):
     assert_dealt_by_line_count(V1Views.read(spark, source_dir).order_lines, systems=2)
+
+
+def test_bundle_sales_are_priced_in_small_tasks(spark, source_dir):
+    assert_dealt_by_line_count(bundle_sales_by_type(spark, source_dir), systems=2)
