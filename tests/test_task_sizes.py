@@ -84,3 +84,7 @@ def test_bundle_sales_are_priced_in_small_tasks(spark, source_dir):
 
 def test_bundle_purchases_are_priced_in_small_tasks(spark, source_dir):
     assert_dealt_by_line_count(Views.read(spark, source_dir).bundle_purchases, systems=2)
+
+
+def test_earlier_bundle_purchases_are_priced_in_small_tasks(spark, source_dir):
+    assert_dealt_by_line_count(V1Views.read(spark, source_dir).bundle_purchases, systems=2)
