@@ -93,3 +93,7 @@ def test_earlier_bundle_purchases_are_priced_in_small_tasks(spark, source_dir):
 def test_an_earlier_build_writes_order_lines_from_small_tasks(spark, source_dir, tmp_path):
     Warehouse(spark, source_dir, str(tmp_path), "v1").build(["order_lines"])
     assert_small_parts(rows_per_file_and_system(tmp_path), total=2 * LINES)
+
+
+def test_order_lines_are_priced_in_small_tasks(spark, source_dir):
+    assert_dealt_by_line_count(Views.read(spark, source_dir).order_lines, systems=2)
