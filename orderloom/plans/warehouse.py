@@ -23,6 +23,11 @@ _LAYERS = (
     ("bundle_purchases",),
 )
 
+# Most columns of the wide order tables are names, addresses, tokens and times, whose dictionaries are slow
+# to build. A small limit leaves dictionaries to the columns with few values.
+_WIDE_TABLE_COLUMNS = 64
+_WIDE_TABLE_OPTIONS = {"parquet.dictionary.page.size": "2048"}
+
 
 class Warehouse(StoredMarts):
     """Builds the marts from a source folder. ``options`` are the further fields of ``BuildOptions``.
@@ -83,7 +88,8 @@ class Warehouse(StoredMarts):
                 return
             # Without rows there is no period, and so no file from which plain SQL could learn the columns.
             rows = rows.limit(0)
-        rows.write.mode("append").parquet(folder)
+        options = _WIDE_TABLE_OPTIONS if len(rows.columns) > _WIDE_TABLE_COLUMNS else {}
+        rows.write.mode("append").options(**options).parquet(folder)
 
     def _finished_by(self, build: Build) -> dict[str, Version]:
         versions = {mart: self.table(mart).current() for mart in MARTS}

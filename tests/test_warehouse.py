@@ -227,3 +227,14 @@ def test_a_rebuild_brings_a_build_of_an_earlier_day_up_to_date(spark, sources, t
     Warehouse(spark, source_dir, str(tmp_path / "target")).build(["discount_info"])
     assert values(held, "discount_code") == ["EARLY"]
     assert values(earlier.read("discount_info"), "discount_code") == ["EARLY", "LATE"]
+
+
+def test_wide_tables_keep_dictionaries_only_for_columns_with_few_values(spark, sources, tmp_path):
+    orders = [{"id": n, "user_agent": f"browser {n % 500}", "financial_status": "paid"} for n in range(4000)]
+    warehouse = Warehouse(spark, sources(store_orders=orders), str(tmp_path / "target"))
+    warehouse.store(warehouse.options.views(spark, "current").orders.coalesce(1), str(tmp_path / "stored"))
+    [stored] = map(pq.ParquetFile, (tmp_path / "stored").glob("part-*.parquet"))
+    columns = stored.metadata.row_group(0).to_dict()["columns"]
+    with_dictionary = {column["path_in_schema"] for column in columns if column["has_dictionary_page"]}
+    assert "financial_status" in with_dictionary and "user_agent" not in with_dictionary
+    assert sorted(stored.read()["user_agent"].to_pylist()) == sorted(order["user_agent"] for order in orders)
