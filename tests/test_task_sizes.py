@@ -51,6 +51,11 @@ def rows_per_task(rows):
     return [row[1] for row in rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*"))).collect()]
 
 
+def assert_one_system_per_task(rows):
+    per_task = rows.groupBy(F.spark_partition_id()).agg(F.collect_set("source"), F.max(F.hash("*"))).collect()
+    assert {tuple(row[1]) for row in per_task} == {("storefront",), ("legacy",)}
+
+
 def rows_per_file_and_system(folder):
     files = (pq.read_table(path, columns=["source"]) for path in Path(folder).rglob("part-*.parquet"))
     return [count for rows in files for count in Counter(rows["source"].to_pylist()).values()]
@@ -97,3 +102,17 @@ def test_an_earlier_build_writes_order_lines_from_small_tasks(spark, source_dir,
 
 def test_order_lines_are_priced_in_small_tasks(spark, source_dir):
     assert_dealt_by_line_count(Views.read(spark, source_dir).order_lines, systems=2)
+
+
+@pytest.mark.parametrize("generation", [Views])
+def test_no_task_gathers_the_bundle_purchases_of_both_systems(spark, sources, generation):
+    own_bundle = [{"value": "Gift set"}, {"value": "$10"}]
+    orders = range(2 * TASK_ROWS)
+    source_dir = sources(
+        catalog_skus=[{"sku": "KIT", "skuable_type": "Bundle"}],
+        store_orders=[{"id": n} for n in orders],
+        store_order_lines=[{"id": n, "order_id": n, "sku": "A", "properties": own_bundle} for n in orders],
+        legacy_orders=[{"order_number": n} for n in orders],
+        legacy_order_lines=[{"id": n, "order_number": n, "order_line": 1, "item_code": "KIT"} for n in orders],
+    )
+    assert_one_system_per_task(generation.read(spark, source_dir).bundle_purchases)
