@@ -104,7 +104,7 @@ def test_order_lines_are_priced_in_small_tasks(spark, source_dir):
     assert_dealt_by_line_count(Views.read(spark, source_dir).order_lines, systems=2)
 
 
-@pytest.mark.parametrize("generation", [Views])
+@pytest.mark.parametrize("generation", [V1Views, Views])
 def test_no_task_gathers_the_bundle_purchases_of_both_systems(spark, sources, generation):
     own_bundle = [{"value": "Gift set"}, {"value": "$10"}]
     orders = range(2 * TASK_ROWS)
