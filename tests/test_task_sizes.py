@@ -104,6 +104,11 @@ def test_order_lines_are_priced_in_small_tasks(spark, source_dir):
     assert_dealt_by_line_count(Views.read(spark, source_dir).order_lines, systems=2)
 
 
+@pytest.mark.parametrize("generation", [V1Views, Views])
+def test_no_task_prices_the_order_lines_of_both_systems(spark, source_dir, generation):
+    assert_one_system_per_task(generation.read(spark, source_dir).order_lines)
+
+
 @pytest.mark.parametrize("generation", [V1Views, Views])
 def test_no_task_gathers_the_bundle_purchases_of_both_systems(spark, sources, generation):
     own_bundle = [{"value": "Gift set"}, {"value": "$10"}]
