@@ -109,7 +109,7 @@ def test_no_task_prices_the_order_lines_of_both_systems(spark, source_dir, gener
     assert_one_system_per_task(generation.read(spark, source_dir).order_lines)
 
 
-@pytest.mark.parametrize("generation", ["current"])
+@pytest.mark.parametrize("generation", ["v1", "current"])
 def test_no_task_of_a_build_writes_the_order_lines_of_both_systems(spark, source_dir, tmp_path, generation):
     Warehouse(spark, source_dir, str(tmp_path), generation).build(["order_lines"])
     assert_small_parts([pq.read_metadata(path).num_rows for path in tmp_path.rglob("part-*.parquet")], total=2 * LINES)
