@@ -56,6 +56,12 @@ def assert_one_system_per_task(rows):
     assert {tuple(row[1]) for row in per_task} == {("storefront",), ("legacy",)}
 
 
+def assert_orders_are_shuffled(spark, job):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        joins = re.findall(r"(\w+Join) \[order_id#\w+\], \[order_id#\w+\], Inner", physical_plan(job()))
+    assert joins.count("SortMergeJoin") >= 2
+
+
 def rows_per_file_and_system(folder):
     files = (pq.read_table(path, columns=["source"]) for path in Path(folder).rglob("part-*.parquet"))
     return [count for rows in files for count in Counter(rows["source"].to_pylist()).values()]
@@ -127,3 +133,7 @@ def test_no_task_gathers_the_bundle_purchases_of_both_systems(spark, sources, ge
         legacy_order_lines=[{"id": n, "order_number": n, "order_line": 1, "item_code": "KIT"} for n in orders],
     )
     assert_one_system_per_task(generation.read(spark, source_dir).bundle_purchases)
+
+
+def test_order_lines_meet_the_orders_table_in_a_shuffle(spark, source_dir):
+    assert_orders_are_shuffled(spark, lambda: V1Views.read(spark, source_dir).order_lines)
