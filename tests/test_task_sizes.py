@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.operators import joins
 from orderloom.operators.groups import TASK_ROWS_SETTING
 from orderloom.plans.views import OFFERED_VIEWS, V1Views, Views
 from orderloom.plans.warehouse import Warehouse
@@ -38,6 +39,14 @@ def small_tasks(spark):
         yield
 
 
+@pytest.fixture
+def underestimated_tables(spark, monkeypatch):
+    """The files count as large, but Spark's own estimate would broadcast them."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_FILE_BYTES", 100)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        yield
+
+
 def assert_dealt_by_line_count(rows, systems=1):
     counts = re.findall(r"hashpartitioning\(order_id#\w+, (\d+)\), REPARTITION_BY_NUM", physical_plan(rows))
     assert len(counts) == systems and all(int(count) >= LINES / TASK_ROWS for count in counts)
@@ -58,8 +67,8 @@ def assert_one_system_per_task(rows):
 
 def assert_orders_are_shuffled(spark, job):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
-        joins = re.findall(r"(\w+Join) \[order_id#\w+\], \[order_id#\w+\], Inner", physical_plan(job()))
-    assert joins.count("SortMergeJoin") >= 2
+        kinds = re.findall(r"(\w+Join) \[order_id#\w+\], \[order_id#\w+\], Inner", physical_plan(job()))
+    assert kinds.count("SortMergeJoin") >= 2
 
 
 def rows_per_file_and_system(folder):
@@ -137,3 +146,8 @@ def test_no_task_gathers_the_bundle_purchases_of_both_systems(spark, sources, ge
 
 def test_order_lines_meet_the_orders_table_in_a_shuffle(spark, source_dir):
     assert_orders_are_shuffled(spark, lambda: V1Views.read(spark, source_dir).order_lines)
+
+
+@pytest.mark.usefixtures("underestimated_tables")
+def test_box_pricing_does_not_broadcast_many_orders(spark, source_dir):
+    assert "BroadcastHashJoin [order_id" not in physical_plan(Views.read(spark, source_dir).storefront_sold_lines)
