@@ -151,3 +151,8 @@ def test_order_lines_meet_the_orders_table_in_a_shuffle(spark, source_dir):
 @pytest.mark.usefixtures("underestimated_tables")
 def test_box_pricing_does_not_broadcast_many_orders(spark, source_dir):
     assert "BroadcastHashJoin [order_id" not in physical_plan(Views.read(spark, source_dir).storefront_sold_lines)
+
+
+@pytest.mark.usefixtures("underestimated_tables")
+def test_kit_pricing_does_not_broadcast_many_orders(spark, source_dir):
+    assert "BroadcastHashJoin [order_id" not in physical_plan(Views.read(spark, source_dir).legacy_sold_lines)
