@@ -156,3 +156,9 @@ def test_box_pricing_does_not_broadcast_many_orders(spark, source_dir):
 @pytest.mark.usefixtures("underestimated_tables")
 def test_kit_pricing_does_not_broadcast_many_orders(spark, source_dir):
     assert "BroadcastHashJoin [order_id" not in physical_plan(Views.read(spark, source_dir).legacy_sold_lines)
+
+
+@pytest.mark.usefixtures("underestimated_tables")
+def test_bundle_sales_do_not_broadcast_many_orders_to_the_lines(spark, source_dir):
+    """Each system meets its orders twice: for pricing, and for the time of a purchase."""
+    assert physical_plan(bundle_sales_by_type(spark, source_dir)).count("SortMergeJoin [order_id") >= 4
