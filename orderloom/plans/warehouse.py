@@ -50,7 +50,7 @@ class Warehouse(StoredMarts):
     def write(self, mart: str, stored_as: str | None = None) -> DataFrame:
         """Compute one mart from the sources alone, publish it and return the stored table."""
         table = self.table(mart, stored_as)
-        version = table.stage(getattr(self.options.views(self.spark, self.generation), mart), self.store)
+        version = table.stage(self.options.views(self.spark, self.generation).in_full(mart), self.store)
         table.publish(version)
         return table.read(version)
 
@@ -72,7 +72,7 @@ class Warehouse(StoredMarts):
         def finish(mart: str) -> None:
             table = self.table(mart)
             if not (version := reused.get(mart)):
-                version = table.stage(getattr(views, mart), self.store, build.number)
+                version = table.stage(views.in_full(mart), self.store, build.number)
                 table.publish(version)
             views.use_stored(mart, table.read(version))
 

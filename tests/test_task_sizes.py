@@ -162,3 +162,25 @@ def test_kit_pricing_does_not_broadcast_many_orders(spark, source_dir):
 def test_bundle_sales_do_not_broadcast_many_orders_to_the_lines(spark, source_dir):
     """Each system meets its orders twice: for pricing, and for the time of a purchase."""
     assert physical_plan(bundle_sales_by_type(spark, source_dir)).count("SortMergeJoin [order_id") >= 4
+
+
+@pytest.mark.parametrize("generation", ["v1", "current"])
+def test_stored_orders_meet_all_their_children_in_one_join(spark, source_dir, tmp_path, generation):
+    """One outer join completes the storefront's orders, and one gives the legacy sales their refunds."""
+    plans = []
+
+    class Watched(Warehouse):
+        def store(self, rows, folder):
+            plans.append(physical_plan(rows))
+
+    warehouse = Watched(spark, source_dir, str(tmp_path), generation)
+    warehouse.build(["orders"])
+    warehouse.write("processed_orders")
+    assert [len(re.findall(r"Join \[order_id#\w+\], \[order_id#\w+\], LeftOuter", plan)) for plan in plans] == [2, 2]
+
+
+def test_one_join_gives_the_same_orders_as_a_join_per_child(spark, awkward_dir):
+    views = V1Views.read(spark, awkward_dir)
+    together, apart = views.in_full("orders"), views.orders
+    assert together.schema == apart.schema
+    assert Counter(map(repr, together.collect())) == Counter(map(repr, apart.collect())) != Counter()
