@@ -14,7 +14,7 @@ from orderloom.plans.views import OFFERED_VIEWS, V1Views, Views
 from orderloom.plans.warehouse import Warehouse
 from orderloom.reports.queries import bundle_sales_by_type
 from orderloom.session import session_settings
-from tests.support.comparison import physical_plan
+from tests.support.comparison import physical_plan, values
 from tests.support.rows import write_sources
 
 ORDERS, LINES, TASK_ROWS = 1000, 2000, 100
@@ -184,3 +184,26 @@ def test_one_join_gives_the_same_orders_as_a_join_per_child(spark, awkward_dir):
     together, apart = views.in_full("orders"), views.orders
     assert together.schema == apart.schema
     assert Counter(map(repr, together.collect())) == Counter(map(repr, apart.collect())) != Counter()
+
+
+def test_customers_without_a_member_id_are_spread_over_tasks_and_match_no_member(spark, sources):
+    ids = range(400)
+    source_dir = sources(
+        store_customers=[{"id": n} for n in ids],
+        store_metafields=[{"id": 1, "owner_id": 3, "meta_key": "LegacyID", "meta_value": "7"}],
+        legacy_members=[{"member_id": n, "member_name": f"Member {n}"} for n in ids],
+    )
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        members = Views.read(spark, source_dir).members
+        assert_small_parts(rows_per_task(members), total=len(ids))
+    assert values(members.dropna(subset="member_name"), "customer_id", "member_name") == [(3, "Member 7")]
+
+
+@pytest.mark.usefixtures("underestimated_tables")
+def test_refunds_do_not_broadcast_many_legacy_sales(spark, source_dir):
+    assert "BroadcastHashJoin" not in physical_plan(Views.read(spark, source_dir).legacy_refunds)
+
+
+@pytest.mark.usefixtures("underestimated_tables")
+def test_orders_do_not_broadcast_many_members(spark, source_dir):
+    assert "SortMergeJoin [customer_id" in physical_plan(Views.read(spark, source_dir).orders)
